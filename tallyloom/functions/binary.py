@@ -6,20 +6,22 @@ from pyspark.sql import functions as F
 # This charset maps each byte to one character and back, so patterns can work on raw bytes.
 _BYTE_FOR_BYTE = "ISO-8859-1"
 
-# An optional UTF-8 byte-order mark at the very start, a line, and its CRLF, LF or CR ending.
-_LINE = r"\G(?:\A\xEF\xBB\xBF)?+(?!\z)([^\r\n]*+)(?:\r\n|\n|\r|\z)"
+# A line with its CRLF, LF or CR ending, and a UTF-8 byte-order mark if it opens the file.
+_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|\n|\r|\z)"
+_LEADING_MARK = r"(?:\A\xEF\xBB\xBF)?+"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 
-def raw_lines(content: Column) -> Column:
-    """The lines of a file as an array of bytes, without endings or a leading byte-order mark.
+def raw_lines(content: Column, keep_mark: bool = False) -> Column:
+    """The lines of a file as an array of bytes, without their endings.
 
     The last line needs no ending, and a final ending starts no further line. Ill-formed bytes
-    are kept as they are.
+    are kept as they are. One leading byte-order mark is dropped, unless ``keep_mark`` is set.
     """
-    lines = F.regexp_extract_all(F.decode(content, _BYTE_FOR_BYTE), F.lit(_LINE), 1)
+    next_line = r"\G" + ("" if keep_mark else _LEADING_MARK) + _LINE
+    lines = F.regexp_extract_all(F.decode(content, _BYTE_FOR_BYTE), F.lit(next_line), 1)
     return F.transform(lines, lambda line: F.encode(line, _BYTE_FOR_BYTE))
 
 

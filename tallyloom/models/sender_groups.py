@@ -1,13 +1,18 @@
-"""Grouping senders that use similar words: k-means on unit vectors of word counts."""
+"""Grouping senders that use similar words: k-means on unit vectors of word counts.
 
-import json
-from collections.abc import Sequence
+MLlib's k-means can leave a group empty, and fails if there are fewer distinct vectors than groups.
+The passes here are the same Lloyd steps, with both cases handled. Tasks assign their own senders
+and sum their vectors; only the sums per group, whose size is fixed, are fetched.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import RANK, by_count, top
@@ -16,14 +21,17 @@ from tallyloom.scratch import materialize
 # A grouping is settled once no more than this share of senders is nearer to another group's mean.
 _MAX_MISPLACED = 0.01
 
-# Squared distances below this are floating-point noise.
-_NOISE = 1e-13
+# The first centres are picked among this many senders per group. All passes read all senders.
+_START_CANDIDATES_PER_GROUP = 16
+
+# Vectors that are closer than this count as the same.
+_NOISE = 1e-6
 
 
 def sender_vectors(sender_counts: DataFrame, n_dimensions: int) -> DataFrame:
     """Each sender's counts of the ``n_dimensions`` most frequent words, scaled to length 1.
 
-    Returns ``sender, n_words, vector``; a vector is an array of ``index, value`` in index order.
+    Returns ``sender``, ``n_words`` and the sparse vector in the arrays ``indices`` and ``values``.
     """
     counts = sender_counts.where(F.col("sender").isNotNull())
     overall = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
@@ -37,16 +45,15 @@ def sender_vectors(sender_counts: DataFrame, n_dimensions: int) -> DataFrame:
         .agg(
             F.sum("cnt").alias("n_words"),
             F.sqrt(F.sum(F.pow("cnt", 2))).alias("length"),
-            F.sort_array(F.collect_list(F.struct("index", "cnt"))).alias("entries"),
+            F.collect_list(F.struct("index", "cnt")).alias("entries"),
         )
     )
-    vector = F.transform(
-        "entries",
-        lambda entry: F.struct(
-            entry["index"].alias("index"), (entry["cnt"] / F.col("length")).alias("value")
-        ),
+    return profiles.select(
+        "sender",
+        "n_words",
+        F.col("entries.index").alias("indices"),
+        F.transform("entries.cnt", lambda cnt: cnt / F.col("length")).alias("values"),
     )
-    return profiles.select("sender", "n_words", vector.alias("vector"))
 
 
 def group_senders(
@@ -55,98 +62,105 @@ def group_senders(
     """``sender, n_words, cluster_id, distance``, where ``distance`` is to the group's mean.
 
     There are exactly ``n_groups`` non-empty groups, or one per distinct vector if that is fewer.
-    MLlib's k-means does not promise that, so its result is checked and, where needed, improved
-    by further steps in which the farthest sender starts any missing group.
+    Whenever a group is missing, the sender farthest from its mean starts one.
     """
     vectors = materialize(sender_vectors(sender_counts, n_dimensions), "sender-vectors")
-    if vectors.isEmpty():
-        return _result(vectors.withColumn("cluster_id", F.lit(0)), F.lit(0.0))
-    centres = _k_means(vectors, n_groups, n_dimensions, seed)
-    while True:
-        grouped = vectors.withColumn("to_centres", _squared_distances(centres))
-        grouped, means = _with_means(grouped, _nearest(F.col("to_centres")), n_dimensions)
-        own = F.col("to_means")[F.col("cluster_id")]
-        misplaced, widest, farthest = grouped.agg(
-            F.avg((own > F.array_min("to_means") + _NOISE).cast("double")),
-            F.max(own),
-            F.max_by("vector", F.struct(own, "sender")),
-        ).first()
-        if len(means) < n_groups and widest > _NOISE:
-            centres = [*means, _dense(farthest, n_dimensions)]
-        elif misplaced > _MAX_MISPLACED:
-            centres = means
-        else:
-            return _result(grouped, F.sqrt(own))
-
-
-def _k_means(vectors: DataFrame, n_groups: int, n_dimensions: int, seed: int) -> list[np.ndarray]:
-    dense = vectors.select(array_to_vector(_padded(n_dimensions)).alias("dense"))
-    # The assembler stores each vector sparsely where that is smaller.
-    features = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense)
-    return KMeans(k=n_groups, seed=seed, maxIter=30).fit(features).clusterCenters()
-
-
-def _with_means(
-    vectors: DataFrame, group: Column, n_dimensions: int
-) -> tuple[DataFrame, list[np.ndarray]]:
-    """Number the non-empty groups from 0 in ``cluster_id``, and measure ``to_means`` of all."""
-    # Index -1 counts the members. At most n_dimensions + 1 sums per group are fetched.
-    member = F.struct(F.lit(-1).alias("index"), F.lit(1.0).alias("value"))
-    entries = vectors.select(group.alias("group"), F.inline(F.array_append("vector", member)))
-    sums: dict[int, np.ndarray] = {}
-    for number, index, total in entries.groupBy("group", "index").sum("value").collect():
-        sums.setdefault(number, np.zeros(n_dimensions + 1))[index] = total
-    numbers = sorted(sums)
-    means = [sums[number][:-1] / sums[number][-1] for number in numbers]
-    measured = {
-        "cluster_id": F.array_position(F.lit(numbers), group) - 1,
-        "to_means": _squared_distances(means),
-    }
-    return vectors.withColumns(measured), means
-
-
-def _squared_distances(centres: Sequence[np.ndarray]) -> Column:
-    """From a unit ``vector`` to each centre: 1 - 2 v.c + c.c, which needs only its non-zeros."""
-    described = [{"at": centre.tolist(), "square": float(centre @ centre)} for centre in centres]
-    literal = F.from_json(
-        F.lit(json.dumps(described)), "array<struct<at: array<double>, square: double>>"
-    )
-
-    def distance(centre: Column) -> Column:
-        dot = F.aggregate(
-            "vector",
-            F.lit(0.0),
-            lambda total, entry: total + entry["value"] * centre["at"][entry["index"]],
-        )
-        squared = 1 - 2 * dot + centre["square"]
-        return F.greatest(squared, F.lit(0.0))
-
-    return F.transform(literal, distance)
-
-
-def _nearest(distances: Column) -> Column:
-    return F.array_position(distances, F.array_min(distances))
-
-
-def _padded(n_dimensions: int) -> Column:
-    """A sparse ``vector`` as a plain array, with zeros in the gaps."""
-    indices = F.col("vector")["index"]
-
-    def zeros_then_value(entry: Column, place: Column) -> Column:
-        gap = entry["index"] - F.coalesce(F.get("vector", place - 1)["index"], F.lit(-1)) - 1
-        return F.array_append(F.array_repeat(F.lit(0.0), gap), entry["value"])
-
-    tail = F.array_repeat(F.lit(0.0), n_dimensions - 1 - F.element_at(indices, -1))
-    return F.concat(F.flatten(F.transform("vector", zeros_then_value)), tail)
-
-
-def _dense(entries: Sequence[tuple[int, float]], n_dimensions: int) -> np.ndarray:
-    dense = np.zeros(n_dimensions)
-    for index, value in entries:
-        dense[index] = value
+    grouping = _Grouping.around(vectors, _first_centres(vectors, n_groups, n_dimensions, seed))
+    while len(grouping.means):
+        outliers = grouping.farthest(vectors) if len(grouping.means) < n_groups else []
+        if outliers:
+            centres = np.vstack([grouping.means, _dense(outliers, n_dimensions)])
+            grouping = _Grouping.around(vectors, centres)
+            continue
+        improved, misplaced = grouping.step(vectors)
+        if misplaced <= _MAX_MISPLACED:
+            break
+        grouping = improved
+    return grouping.measure(vectors).select("sender", "n_words", "cluster_id", "distance")
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """Each sender belongs to the nearest of ``centres``; ``means`` are those groups' means."""
+
+    centres: np.ndarray
+    means: np.ndarray
+
+    @classmethod
+    def around(cls, vectors: DataFrame, centres: np.ndarray) -> _Grouping:
+        """The groups around ``centres``, leaving out the empty ones."""
+        return cls(centres, centres).step(vectors)[0]
+
+    def step(self, vectors: DataFrame) -> tuple[_Grouping, float]:
+        """The groups around the present means, and the share of senders that changes group."""
+        assign, shape = self._assigner(), self.means.shape
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # After a group's coordinates come its numbers of members and of newcomers.
+            sums = np.zeros((shape[0], shape[1] + 2))
+            for batch in batches:
+                dense, old, new = assign(batch)
+                sums += np.eye(shape[0])[new].T @ np.c_[dense, np.ones(len(new)), old != new]
+            (cells,) = sums.ravel().nonzero()
+            yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
+
+        partial = vectors.select("indices", "values").mapInArrow(add_up, "cell long, total double")
+        cells, totals = partial.groupBy("cell").sum("total").toArrow().columns
+        sums = np.zeros((shape[0], shape[1] + 2))
+        sums.flat[cells.to_numpy()] = totals.to_numpy()
+        coordinates, members, newcomers = sums[:, :-2], sums[:, -2], sums[:, -1]
+        used = members > 0
+        regrouped = _Grouping(self.means[used], coordinates[used] / members[used, None])
+        return regrouped, newcomers.sum() / max(members.sum(), 1)
+
+    def measure(self, vectors: DataFrame) -> DataFrame:
+        """Add each sender's ``cluster_id`` and ``distance`` to the mean of that group."""
+        assign, means = self._assigner(), self.means
+
+        def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                dense, group, _ = assign(batch)
+                distance = np.linalg.norm(dense - means[group], axis=1)
+                yield batch.append_column("cluster_id", group).append_column("distance", distance)
+
+        added = {"cluster_id": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")}
+        return vectors.mapInArrow(add_columns, vectors.withColumns(added).schema)
+
+    def farthest(self, vectors: DataFrame) -> list[Row]:
+        """The sender farthest from its group's mean, or none if all lie on their means."""
+        apart = self.measure(vectors).where(F.col("distance") > _NOISE)
+        return apart.orderBy(F.desc("distance"), "sender").take(1)
+
+    def _assigner(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+        """A closure for the tasks: a batch's dense vectors, nearest centres and nearest means."""
+        targets = self.centres, self.means
+
+        def assign(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            indices = batch["indices"]
+            dense = np.zeros((len(batch), targets[0].shape[1]))
+            rows = np.repeat(np.arange(len(batch)), indices.value_lengths().to_numpy())
+            dense[rows, indices.flatten().to_numpy()] = batch["values"].flatten().to_numpy()
+            # Cutting off the last digits makes a tie fall the same way in every pass.
+            gaps = (np.round((to**2).sum(axis=1) - 2 * dense @ to.T, 13) for to in targets)
+            return dense, *(gap.argmin(axis=1) for gap in gaps)
+
+        return assign
+
+
+def _first_centres(vectors: DataFrame, n_groups: int, n_dimensions: int, seed: int) -> np.ndarray:
+    """From a few senders, pick in turn the one that brings the others closest to a centre."""
+    shuffled = vectors.orderBy(F.xxhash64(F.lit(seed), "sender"))
+    candidates = _dense(shuffled.take(_START_CANDIDATES_PER_GROUP * n_groups), n_dimensions)
+    between = 2 - 2 * candidates @ candidates.T
+    to_nearest, picked = np.full(len(candidates), np.inf), []
+    while len(picked) < n_groups and (to_nearest > _NOISE).any():
+        picked.append(np.minimum(between, to_nearest).sum(axis=1).argmin())
+        to_nearest = np.minimum(between[picked[-1]], to_nearest)
+    return candidates[picked]
+
+
+def _dense(senders: Sequence[Row], n_dimensions: int) -> np.ndarray:
+    dense = np.zeros((len(senders), n_dimensions))
+    for vector, sender in zip(dense, senders):
+        vector[sender["indices"]] = sender["values"]
     return dense
-
-
-def _result(grouped: DataFrame, distance: Column) -> DataFrame:
-    cluster_id = F.col("cluster_id").cast("bigint")
-    return grouped.select("sender", "n_words", cluster_id, distance.alias("distance"))

@@ -16,7 +16,7 @@ MAX_INLINE_ENTRY_BYTES = 256
 
 
 class StopList:
-    """Words to leave out. They match exactly; blank and repeated entries have no effect.
+    """Words to leave out. Entries match exactly, so one that is blank or padded stops no word.
 
     A list of ordinary size becomes a filter, which Spark moves ahead of any shuffle. A larger one
     stays distributed and is joined, with the same results.
@@ -24,7 +24,7 @@ class StopList:
 
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
         """``entries`` has a ``word`` column."""
-        self._entries = entries.select("word").where(F.col("word") != "")
+        self._entries = entries.select("word").dropna()
         self._max_inline_entries = max_inline_entries
 
     @classmethod
@@ -35,7 +35,7 @@ class StopList:
 
     @property
     def words(self) -> DataFrame:
-        """The distinct, non-empty entries, in ``word``."""
+        """The distinct entries, in ``word``."""
         return self._entries.distinct()
 
     def drop(self, rows: DataFrame, column: str = "word") -> DataFrame:

@@ -63,15 +63,15 @@ def find_candidates(texts: DataFrame, stop_list: StopList, min_share: float = 0.
     events = without_retries(texts.select("event_id", "sender", "text")).select(
         "sender", F.array_distinct(words(F.col("text"))).alias("words")
     )
-    # No word is empty, so the empty string can count the events with words in the same pass.
-    with_marker = F.when(F.size("words") > 0, F.array_append("words", ""))
+    # A null word, added to each event that has words, counts those events in the same pass.
+    with_marker = F.when(F.size("words") > 0, F.array_append("words", F.lit(None).cast("string")))
     reach = (
         events.select("sender", F.explode(with_marker).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_events"), F.count_distinct("sender").alias("n_senders"))
     )
     reach = materialize(stop_list.drop(reach), "word-reach")
-    is_marker = F.col("word") == ""
+    is_marker = F.col("word").isNull()
     share = F.col("n_events") / reach.where(is_marker).select("n_events").scalar()
     return (
         reach.where(~is_marker)
@@ -84,4 +84,5 @@ def find_leaks(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
     """Capitalised or punctuated forms of stop words, which the exact match lets through."""
     stop_word = evaluated_once(fold(F.col("word"))).alias("stop_word")
     folded = stop_list.drop(token_counts).select("word", stop_word, "cnt")
-    return stop_list.flag(folded, "stop_word").where("is_stop").drop("is_stop")
+    leaks = stop_list.flag(folded, "stop_word").where(F.col("is_stop") & (F.col("stop_word") != ""))
+    return leaks.drop("is_stop")

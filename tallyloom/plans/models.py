@@ -3,10 +3,13 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.jobs import label_topics
 from tallyloom.models import sender_groups, word_graph
+from tallyloom.models.themes import ThemeFinder
 from tallyloom.operators.counting import word_count
+from tallyloom.operators.events import decode_events
 from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
 
@@ -35,3 +38,16 @@ def sender_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of senders that use similar words and could share a stop list."""
     data = Dataset(spark, data_dir)
     return sender_groups.group_senders(word_count(data.texts(), data.stop_list(), by=["sender"]))
+
+
+def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's themes, found without labels.
+
+    Rows of ``kind`` ``theme_word`` give each theme's leading words, and rows of ``kind``
+    ``event_theme`` the weight of each theme in each event.
+    """
+    data = Dataset(spark, data_dir)
+    found = ThemeFinder().find(decode_events(data.events()), data.stop_list())
+    leading_words = found.leading_words.select(F.lit("theme_word").alias("kind"), "*")
+    event_mixes = found.event_mixes.select(F.lit("event_theme").alias("kind"), "*")
+    return leading_words.unionByName(event_mixes, allowMissingColumns=True)

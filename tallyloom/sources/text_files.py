@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.binary import raw_lines
 from tallyloom.functions.text import decode_utf8
 from tallyloom.operators.ordered import BLOCK, OrderedRows
 from tallyloom.operators.stop_list import StopList
@@ -57,8 +58,8 @@ def read_stop_list(spark: SparkSession, path: str) -> StopList:
     """
     files.require(stop_words=path)
     content = _recursive_reader(spark, path).format("binaryFile").load(path)
-    entries = F.split(decode_utf8(F.col("content")), _LINE_BREAK)
-    return StopList(content.select(F.explode(entries).alias("word")))
+    lines = content.select(F.explode(raw_lines(F.col("content"), keep_mark=True)).alias("line"))
+    return StopList(lines.select(decode_utf8(F.col("line")).alias("word")))
 
 
 def write_stop_list(entries: DataFrame, path: str) -> None:

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,10 +79,7 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     key = list(key)
 
-    def thin_out(batches):
-        import numpy as np
-        import pyarrow as pa
-
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])

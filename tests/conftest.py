@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyloom.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,24 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return str(odd_tables.write(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return str(odd_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False))
+
+
+@pytest.fixture
+def place(tmp_path):
+    """Turns a name into a location in the test's own folder."""
+    return lambda name: str(tmp_path / name)

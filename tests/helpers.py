@@ -1,7 +1,6 @@
 """Building small inputs, and comparing results."""
 
 import importlib.util
-import inspect
 from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -16,17 +15,6 @@ from pyspark.sql.types import StructType
 
 from tallyloom.sources.event_log import EVENT_SCHEMA
 
-PLAN_MODULES = (
-    "counting",
-    "vocabulary",
-    "event_log",
-    "properties",
-    "migration",
-    "streams",
-    "estimates",
-    "models",
-)
-
 
 def at(day: int = 1, hour: float = 0, microsecond: int = 0) -> datetime:
     """A moment in March 2025, UTC."""
@@ -109,16 +97,6 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def all_queries() -> dict[str, Callable]:
-    modules = [importlib.import_module(f"tallyloom.plans.{name}") for name in PLAN_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def sql_of(query: Callable) -> str | None:
     """The SQL statement of a query: the constant of the same name in the module beside it."""
     if importlib.util.find_spec(f"{query.__module__}_sql") is None:
@@ -132,7 +110,7 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
