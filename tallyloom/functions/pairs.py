@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _SPACE = r"\t-\r \x85\xA0\x{1680}\x{180E}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
 _PIECE = rf"[^={_SPACE}](?:[^=]*[^={_SPACE}])?"
+_UP_TO_SECOND_PIECE = rf"\A[={_SPACE}]*+[^=]++[={_SPACE}]++[^=]"
 
 
 def pieces(line: Column) -> Column:
@@ -14,6 +15,6 @@ def pieces(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_PIECE), 0)
 
 
-def is_pair(line_pieces: Column) -> Column:
-    """Whether a line's pieces make a key and a value. Never null."""
-    return F.get(line_pieces, 1).isNotNull()
+def is_pair(line: Column) -> Column:
+    """Whether a line has two :func:`pieces` or more, without extracting them. Never null."""
+    return F.coalesce(line.rlike(_UP_TO_SECOND_PIECE), F.lit(False))

@@ -32,9 +32,9 @@ def train_and_label(
     spark = events.sparkSession
     accuracy = KeyedTable(spark, report, ACCURACY)
     texts = topics.with_roles(decode_events(events), test_from)
-    texts = without_retries(texts.select("event_id", "event_role", "topic", "text"))
-    topics.train(texts.where(F.col("event_role") == "train"), stop_list, model)
-    predicted = topics.TopicModel.load(spark, model).predict(texts, stop_list)
+    texts = texts.select("event_id", "event_role", "topic", "text")
+    topics.train(without_retries(texts.where(F.col("event_role") == "train")), stop_list, model)
+    predicted = topics.TopicModel.load(spark, model).predict(without_retries(texts), stop_list)
     predictions = materialize(predicted, "predictions")
     accuracy.replace(topics.accuracy(predictions))
     return Labelled(predictions, accuracy.read())

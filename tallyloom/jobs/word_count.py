@@ -24,19 +24,27 @@ DAILY_COUNTS = "event_day date, word string, cnt bigint, n_events bigint"
 
 
 def count_words(
-    spark: SparkSession, log: str, stop_words: str, table: str, run: int | None = None
+    spark: SparkSession,
+    log: str,
+    stop_words: str,
+    table: str,
+    run: int | None = None,
+    logged_before: datetime | None = None,
 ) -> DataFrame:
     """Count the words of the whole log, leaving out stop words, and upsert the counts.
 
     A written count replaces the stored one, so running again changes nothing. Nothing is deleted:
     a word that has become a stop word keeps its last count until :func:`purge_stop_words` runs.
-    With ``run``, the table also records in ``last_run`` which run wrote each row.
+    With ``run``, the table also records in ``last_run`` which run wrote each row. With
+    ``logged_before``, the log is counted as it was at that moment, which makes a run repeatable.
 
     Returns the table as read back.
     """
     files.require(log=log, stop_words=stop_words, table=table)
-    texts = decode_events(spread(read_events(spark, log)))
-    counts = word_count(texts, read_stop_list(spark, stop_words))
+    events = read_events(spark, log)
+    if logged_before is not None:
+        events = events.where(F.col("logged_at") < instant(logged_before))
+    counts = word_count(decode_events(spread(events)), read_stop_list(spark, stop_words))
     stored = KeyedTable(spark, table, COUNTS if run is None else COUNTS_BY_RUN)
     stored.upsert(counts.withColumn("last_run", F.lit(run)))
     return stored.read()

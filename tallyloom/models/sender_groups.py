@@ -33,7 +33,8 @@ def sender_vectors(sender_counts: DataFrame, n_dimensions: int) -> DataFrame:
 
     Returns ``sender``, ``n_words`` and the sparse vector in the arrays ``indices`` and ``values``.
     """
-    counts = sender_counts.where(F.col("sender").isNotNull())
+    # The join below implies the check on the word. Stating it lets both uses share one shuffle.
+    counts = sender_counts.where(F.col("sender").isNotNull() & F.col("word").isNotNull())
     overall = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
     dimensions = top(overall, by_count(), n_dimensions).select(
         "word", (F.col(RANK) - 1).cast("int").alias("index")

@@ -143,7 +143,8 @@ class ThemeFinder:
         By share alone, the same common words would lead every theme.
         """
         mix = [F.col("mix")[theme] for theme in range(self.n_themes)]
-        sizes = [size or 0.0 for size in mixed.agg(*(F.sum(m * F.size("kept")) for m in mix)).first()]
+        totals = mixed.agg(*(F.sum(share * F.size("kept")) for share in mix)).first()
+        sizes = [total or 0.0 for total in totals]
         credited = (
             mixed.select(F.explode("kept").alias("word"), "mix")
             .groupBy("word")

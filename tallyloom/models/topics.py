@@ -3,6 +3,8 @@
 The model is a table with one row per word, so the vocabulary is neither cut nor hashed.
 """
 
+from __future__ import annotations
+
 import math
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,8 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import words
 from tallyloom.functions.times import instant
-from tallyloom.operators.counting import kept_tokens_or_null, tokenize
+from tallyloom.operators.counting import tokenize
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources.keyed_table import KeyedTable, Layout
@@ -19,6 +22,11 @@ from tallyloom.sources.keyed_table import KeyedTable, Layout
 # Every word carries one count per topic. More labels than this are refused, not cut off.
 MAX_TOPICS = 1000
 
+# How much of a model is broadcast, and what a word is taken to need besides its weights.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_ROW_OVERHEAD_BYTES = 64
+_COMMON_WORD_BYTES = 64
+
 WORD_TOPIC_COUNTS = Layout("word string, counts array<bigint>", key=["word"])
 
 # Log-probabilities are summed as integers of this scale, so that word order cannot tip a tie.
@@ -39,29 +47,44 @@ def train(texts: DataFrame, stop_list: StopList, path: str) -> None:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A trained model: ``weights`` holds each word's scaled log-probability under each topic."""
+    """A trained model. ``weights`` are a word's scaled log-probabilities under the ``topics``.
+
+    The ``common`` words, which make up most of any text, are broadcast. Only occurrences of the
+    ``rare`` words, if any did not fit, are shuffled to their weights.
+    """
 
     topics: list[str]
     priors: list[int]
-    weights: DataFrame
+    common: DataFrame
+    rare: DataFrame | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TopicModel":
+    def load(
+        cls, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> TopicModel:
         """The model that :func:`train` stored at ``path``."""
         stored = KeyedTable(spark, path)
         n_events = stored.notes["events_per_topic"]
         topics = sorted(n_events)
+        priors = [int(math.log(n_events[topic]) * _SCALE) for topic in topics]
         counts = [F.col("counts")[index] for index in range(len(topics))]
-        n_words, *totals = stored.read().agg(F.count("*"), *map(F.sum, counts)).first()
+        sums = stored.read().agg(*map(F.sum, [F.lit(1), F.octet_length("word"), *counts])).first()
+        n_words, word_bytes, *totals = (value or 0 for value in sums)
         weights = (
             (F.log((count + 1) / (total + n_words)) * _SCALE).cast("bigint")
-            for count, total in zip(counts, (total or 0 for total in totals))
-        )
-        return cls(
-            topics,
-            priors=[int(math.log(n_events[topic]) * _SCALE) for topic in topics],
-            weights=stored.read().select("word", F.array(*weights).alias("weights")),
+            for count, total in zip(counts, totals)
         )
+        weighed = stored.read().withColumn("weights", F.array(*weights))
+
+        row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(topics)
+        if word_bytes + n_words * row_bytes <= max_broadcast_bytes:
+            return cls(topics, priors, weighed.drop("counts"))
+        # No more than n words can each make up 1/n of the text.
+        n_common = max_broadcast_bytes // (row_bytes + _COMMON_WORD_BYTES)
+        is_frequent = sum(counts) * float(n_common) >= sum(totals)
+        is_common = is_frequent & (F.octet_length("word") <= _COMMON_WORD_BYTES)
+        common, rare = weighed.where(is_common), weighed.where(~is_common)
+        return cls(topics, priors, common.drop("counts"), rare.drop("counts"))
 
     def predict(self, texts: DataFrame, stop_list: StopList) -> DataFrame:
         """Replace ``text`` by ``predicted_topic``. The other columns must identify the row.
@@ -72,15 +95,18 @@ class TopicModel:
         identity = [name for name in texts.columns if name != "text"]
         if not self.topics:
             return texts.select(*identity, F.lit(None).cast("string").alias("predicted_topic"))
-        tokens = kept_tokens_or_null(texts, stop_list, identity)
+        tokens = texts.select(*identity, F.explode_outer(words(F.col("text"))).alias("word"))
+        evidence = tokens.join(F.broadcast(stop_list.drop(self.common)), "word", "left")
+        if self.rare is not None:
+            others = stop_list.drop(evidence.where(F.col("weights").isNull()).drop("weights"))
+            evidence = evidence.unionByName(lookup(others, self.rare, ["word"]))
         scores = (
             prior + F.coalesce(F.sum(F.col("weights")[index]), F.lit(0))
             for index, prior in enumerate(self.priors)
         )
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return (
-            lookup(tokens, self.weights, ["word"], "left")
-            .groupBy(*identity)
+            evidence.groupBy(*identity)
             .agg(F.array(*scores).alias("scores"))
             .select(*identity, F.element_at(F.lit(self.topics), best).alias("predicted_topic"))
         )

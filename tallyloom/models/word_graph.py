@@ -3,6 +3,7 @@
 This is TextRank (Mihalcea and Tarau, 2004) with a window of two words.
 """
 
+import logging
 from itertools import count
 
 from pyspark import StorageLevel
@@ -14,6 +15,8 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Up to this many scores, of 16 bytes each, are broadcast in every iteration; more are shuffled.
 MAX_BROADCAST_WORDS = 2_000_000
 
@@ -24,7 +27,7 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 
 def word_links(texts: DataFrame, stop_list: StopList) -> DataFrame:
-    """``low, high, weight``: how often two different words are adjacent once stop words are gone."""
+    """``low, high, weight``: how often two different words are adjacent without stop words."""
     kept = stop_list.keep_words(texts.select("text"), words(F.col("text")))
     return (
         kept.select(F.inline(neighbours(F.col("kept"))).alias("one", "other"))
@@ -66,6 +69,7 @@ def rank_words(
     try:
         for done in range(1, iterations + 1):
             shares = scores.withColumn("share", F.col("score") / F.col("strength"))
+            received = F.sum(F.col("share") * F.col("weight"))
             # Links are undirected, so the edges into a word also give its strength and degree.
             scores = (
                 graph.edges_with(shares)
@@ -73,11 +77,12 @@ def rank_words(
                 .agg(
                     F.sum("weight").alias("strength"),
                     F.count("*").alias("degree"),
-                    (1 - damping + damping * F.sum(F.col("share") * F.col("weight"))).alias("score"),
+                    (1 - damping + damping * received).alias("score"),
                 )
             )
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores, "word-scores")
+                logger.info("Scored %d words in %d of %d iterations", n_words, done, iterations)
     finally:
         graph.edges.unpersist()
     return nodes.join(scores.select("node", "score"), "node").select("word", "strength", "score")
@@ -90,7 +95,8 @@ class _BroadcastGraph:
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges = edges.repartition("target").persist(StorageLevel.MEMORY_AND_DISK)
+        by_target = edges.repartition("target").sortWithinPartitions("node")
+        self.edges = by_target.persist(StorageLevel.MEMORY_AND_DISK)
 
     def edges_with(self, shares: DataFrame) -> DataFrame:
         return self.edges.join(F.broadcast(shares.select("node", "share")), "node")

@@ -70,7 +70,8 @@ def kept_tokens_or_null(texts: DataFrame, stop_list: StopList, by: Sequence[str]
     A group whose texts are empty or hold only stop words thus still has rows.
     """
     tokens = texts.select(*by, F.explode_outer(words(F.col("text"))).alias("word"))
-    return stop_list.flag(tokens).select(*by, F.when(~F.col("is_stop"), F.col("word")).alias("word"))
+    if_kept = F.when(~F.col("is_stop"), F.col("word"))
+    return stop_list.flag(tokens).select(*by, if_kept.alias("word"))
 
 
 def first_sightings(texts: DataFrame, stop_list: StopList) -> DataFrame:

@@ -40,14 +40,15 @@ def extract_pairs(lines: DataFrame) -> DataFrame:
         "prop_value": F.get(line_pieces, 1),
         "discarded": F.when(F.size(line_pieces) > 2, rest),
     }
-    well_formed = split_fields(lines).where(is_pair(line_pieces))
+    well_formed = split_fields(lines).where(F.size(line_pieces) >= 2)
     return well_formed.withColumns(parsed).drop("line", "pieces")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines without both a key and a value, with ``n_pieces``, which is null for null."""
-    malformed = split_fields(lines).where(~is_pair(F.col("pieces")))
-    return malformed.withColumn("n_pieces", F.array_size("pieces").cast("bigint")).drop("pieces")
+    line = F.col("line")
+    n_pieces = F.array_size(pieces(line)).cast("bigint")
+    return lines.where(~is_pair(line)).withColumn("n_pieces", n_pieces)
 
 
 def check_files(lines: DataFrame, submitted: DataFrame) -> DataFrame:
@@ -59,11 +60,13 @@ def check_files(lines: DataFrame, submitted: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, submitted: DataFrame) -> DataFrame:
     """The lines that no load can write, with the ``reason``: ``unknown_file`` or ``malformed``."""
     known = submitted.select("file_id", F.lit(True).alias("known"))
-    reason = F.when(F.col("known").isNull(), "unknown_file").when(
-        ~is_pair(F.col("pieces")), "malformed"
+    is_unknown = F.col("known").isNull()
+    reason = F.when(is_unknown, "unknown_file").otherwise("malformed")
+    return (
+        lookup(lines, known, ["file_id"], "left")
+        .where(is_unknown | ~is_pair(F.col("line")))
+        .select("file_id", "line_no", "line", reason.alias("reason"))
     )
-    judged = split_fields(lookup(lines, known, ["file_id"], "left")).withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 
 def accepted_files(lines: DataFrame, submitted: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def file_outcomes(lines: DataFrame, submitted: DataFrame) -> DataFrame:
     ``status`` is ``loaded`` or ``failed``; ``n_lines``, ``bad_lines``, ``first_bad_line`` and
     ``keys_written`` give the details.
     """
-    well_formed = is_pair(F.col("pieces"))
+    well_formed = F.get("pieces", 1).isNotNull()
     keyed = split_fields(lines).select(
         "file_id",
         F.when(well_formed, F.get("pieces", 0)).alias("prop_key"),

@@ -154,12 +154,9 @@ def orphans(lines: DataFrame, submitted: DataFrame, stored: DataFrame) -> DataFr
     ``last_file_id`` is null for a key that only ``stored``, the table before any file, holds.
     """
     accepted = accepted_files(lines, submitted)
-    current = accepted.groupBy("file_path").agg(
-        F.max_by("file_id", F.struct(*FILE_ORDER)).alias("file_id")
-    )
-    files = accepted.join(current.select("file_id", F.lit(True).alias("current")), "file_id", "left")
+    current = _current_files(accepted).select("file_id", F.lit(True).alias("current"))
     keys = (
-        writes_of(lines, files)
+        writes_of(lines, accepted.join(current, "file_id", "left"))
         .unionByName(stored, allowMissingColumns=True)
         .groupBy("prop_key")
         .agg(
@@ -172,6 +169,12 @@ def orphans(lines: DataFrame, submitted: DataFrame, stored: DataFrame) -> DataFr
     )
 
 
+def _current_files(accepted: DataFrame) -> DataFrame:
+    """The last file of each path."""
+    last = F.max(F.struct(*FILE_ORDER)).alias("last")
+    return accepted.groupBy("file_path").agg(last).select("file_path", "last.*")
+
+
 def _file_settings(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The value that each of ``files`` leaves each of its keys with."""
     last_lines = latest_by_key(extract_pairs(lines), ["file_id", "prop_key"], ["line_no"])

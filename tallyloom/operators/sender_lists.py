@@ -5,17 +5,22 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.counting import count_tokens
 from tallyloom.operators.joins import lookup, lookup_as_of
-from tallyloom.operators.properties import latest_by_key
+from tallyloom.operators.properties import accepted_files, latest_by_key, writes_of
 
 SETTING_SUFFIX = ".stopwords.file"
 
 
-def list_assignments(writes: DataFrame, list_lines: DataFrame, default_list: str) -> DataFrame:
-    """``sender, valid_from, list_name`` for each moment at which a sender was given a list.
+def list_assignments(
+    lines: DataFrame, submitted: DataFrame, list_lines: DataFrame, default_list: str
+) -> DataFrame:
+    """``sender, valid_from, list_name`` for each moment at which a load gave a sender a list.
 
     A setting that names no list of ``list_lines`` puts the sender back on ``default_list``.
     """
     key = F.col("prop_key")
+    # Every line has a say in whether its file is accepted, but few need to be parsed.
+    mentions = lines.where(F.col("line").contains(SETTING_SUFFIX))
+    writes = writes_of(mentions, accepted_files(lines, submitted))
     settings = latest_by_key(
         writes.where(key.endswith(SETTING_SUFFIX)),
         key=["prop_key", "submitted_at"],

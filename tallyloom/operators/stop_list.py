@@ -30,7 +30,7 @@ class StopList:
     @classmethod
     def of(cls, spark: SparkSession, entries: Iterable[str]) -> StopList:
         """A stop list from Python strings."""
-        listed = F.lit(list(entries)).cast("array<string>")
+        listed = F.expr(f"array({_sql_strings(entries)})").cast("array<string>")
         return cls(spark.range(1, numPartitions=1).select(F.explode(listed).alias("word")))
 
     @property
@@ -41,20 +41,21 @@ class StopList:
     def drop(self, rows: DataFrame, column: str = "word") -> DataFrame:
         """The rows whose ``column`` is not a stop word."""
         if self._inline is not None:
-            return rows.where(~self._contains(F.col(column)))
+            return rows.where(f"NOT {self._sql_contains(column)}")
         return lookup(rows, self.words.toDF(column), [column], "left_anti")
 
     def flag(self, rows: DataFrame, column: str = "word") -> DataFrame:
         """Add ``is_stop``, never null, which says whether ``column`` is a stop word."""
         if self._inline is not None:
-            return rows.withColumn("is_stop", self._contains(F.col(column)))
+            return rows.withColumn("is_stop", F.expr(self._sql_contains(column)))
         listed = self.words.toDF(column).withColumn("is_stop", F.lit(True))
         return lookup(rows, listed, [column], "left").fillna({"is_stop": False})
 
     def keep_words(self, rows: DataFrame, words: Column) -> DataFrame:
         """Add ``kept``: the array ``words`` without stop words, in order; empty for null."""
         if self._inline is not None:
-            marked = rows.withColumn("kept", F.filter(words, lambda word: ~self._contains(word)))
+            others = F.expr(f"filter(kept, each -> NOT {self._sql_contains('each')})")
+            marked = rows.withColumn("kept", words).withColumn("kept", others)
         else:
             marked = self._keep_words_by_join(rows, words)
         return marked.withColumn("kept", F.coalesce("kept", F.array().cast("array<string>")))
@@ -64,12 +65,15 @@ class StopList:
         keyed = rows.withColumn("_digest", F.sha2(F.array_join(words, " "), 256))
         sequences = keyed.select("_digest", words.alias("words")).dropDuplicates(["_digest"])
         tokens = sequences.select("_digest", F.posexplode("words").alias("pos", "word"))
+        # A list is no longer than the one row that its words came from.
         in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))
         kept = self.drop(tokens).groupBy("_digest").agg(in_order["word"].alias("kept"))
         return lookup(keyed, kept, ["_digest"], "left").drop("_digest")
 
-    def _contains(self, word: Column) -> Column:
-        return word.isNotNull() & word.isin(self._inline) if self._inline else F.lit(False)
+    def _sql_contains(self, column: str) -> str:
+        if not self._inline:
+            return "false"
+        return f"coalesce(`{column}` IN ({_sql_strings(self._inline)}), false)"
 
     @cached_property
     def _inline(self) -> list[str] | None:
@@ -80,3 +84,11 @@ class StopList:
         if len(fetched) > self._max_inline_entries or None in entries:
             return None
         return sorted(entries)
+
+
+def _sql_strings(values: Iterable[str]) -> str:
+    """``values`` as SQL literals, in hexadecimal so that no character needs escaping.
+
+    ``Column.isin`` and ``lit`` would make several calls to the JVM for each value.
+    """
+    return ", ".join(f"CAST(X'{value.encode().hex()}' AS STRING)" for value in values)

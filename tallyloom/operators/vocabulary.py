@@ -98,5 +98,6 @@ def sender_keywords(sender_counts: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rarity") > 0)
     )
     scored = lookup(counts, rarity, ["word"]).withColumn("score", F.col("cnt") * F.col("rarity"))
-    leaders = top_per_group(scored, ["sender"], [F.round("score", 6).desc(), F.asc("word")], k)
+    millionths = F.rint(F.col("score") * 10**6)
+    leaders = top_per_group(scored, ["sender"], [millionths.desc(), F.asc("word")], k)
     return leaders.select("sender", "word", "word_rank", "cnt", "n_senders", "score")

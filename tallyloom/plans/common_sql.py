@@ -57,8 +57,8 @@ def lines_of(text_files: str) -> str:
     """SQL for the lines of the files in ``text_files``, with ``line_no`` and ``body_hex``."""
     return f"""
     WITH spaced AS (
-        SELECT file_id, file_path, modified_at,
-            regexp_replace(regexp_replace(hex(content), '^EFBBBF', ''), '(..)', '\\1 ', 'g') AS bytes
+        SELECT file_id, file_path, modified_at, regexp_replace(
+            regexp_replace(hex(content), '^EFBBBF', ''), '(..)', '\\1 ', 'g') AS bytes
         FROM {text_files}),
     split AS (
         SELECT file_id, file_path, modified_at, regexp_split_to_array(

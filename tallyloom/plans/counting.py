@@ -5,15 +5,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import from_epoch_micros, instant
+from tallyloom.functions.times import from_epoch_micros
 from tallyloom.jobs import word_count as jobs
 from tallyloom.operators import aliases, counting, sender_lists
 from tallyloom.operators.partitioning import spread
-from tallyloom.operators.properties import accepted_writes
 from tallyloom.operators.stop_list import StopList
-from tallyloom.plans.workspace import Workspace, halves
+from tallyloom.plans.workspace import Workspace, in_first_half
 from tallyloom.sources.dataset import BASE_LIST, REVISED_LIST, Dataset
-from tallyloom.sources.event_log import EventLog
 
 # When the revised stop list takes over from the base list.
 LIST_CHANGE = datetime(2025, 3, 15, tzinfo=timezone.utc)
@@ -38,12 +36,9 @@ def word_count_rerun(
     Both runs write to one table. ``last_run`` shows the words that the second left behind.
     """
     data, work = Dataset(spark, data_dir), Workspace(spark, "word-count-rerun")
-    earlier_log, table = work.path("earlier-log"), work.path("counts")
-    EventLog(spark, earlier_log).append(
-        data.events().where(F.col("logged_at") < instant(list_change))
-    )
+    table = work.path("counts")
     base = work.stop_file("base.txt", data.stop_list(BASE_LIST))
-    jobs.count_words(spark, earlier_log, base, table, run=1)
+    jobs.count_words(spark, data.log, base, table, run=1, logged_before=list_change)
     revised = work.stop_file("revised.txt", data.stop_list(REVISED_LIST))
     return jobs.count_words(spark, data.log, revised, table, run=2)
 
@@ -65,7 +60,7 @@ def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the counts per event day when half of the log is in, and refresh them at its end."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "daily-counts")
     events, stop_list = data.events(), data.stop_list()
-    logged_first, _ = halves(events, F.unix_micros("logged_at"))
+    logged_first = events.where(in_first_half(events, "logged_at"))
     jobs.refresh_daily_counts(logged_first, stop_list, work.path("counts"))
     return jobs.refresh_daily_counts(events, stop_list, work.path("counts"))
 
@@ -139,6 +134,6 @@ def word_count_configured_lists(spark: SparkSession, data_dir: str) -> DataFrame
     """The word count under the stop list that the loaded settings gave each sender at the time."""
     data = Dataset(spark, data_dir)
     lists = data.stopword_lines()
-    settings = accepted_writes(data.property_lines(), data.property_files())
-    assignments = sender_lists.list_assignments(settings, lists, BASE_LIST)
+    lines, submitted = data.property_lines(), data.property_files()
+    assignments = sender_lists.list_assignments(lines, submitted, lists, BASE_LIST)
     return sender_lists.count_under_assigned_lists(data.texts(), assignments, lists, BASE_LIST)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.jobs import event_log as jobs
 from tallyloom.jobs.word_count import count_words
 from tallyloom.operators import events
-from tallyloom.plans.workspace import Workspace, halves
+from tallyloom.plans.workspace import Workspace, in_first_half
 from tallyloom.sources.dataset import Dataset
 from tallyloom.sources.event_log import EventLog
 
@@ -33,7 +33,8 @@ def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "append-events")
     log = _writable_log(data, work)
     rows = data.table("events", "event_id bigint, ts timestamp_ntz, props string")
-    for load in halves(rows, F.col("event_id")):
+    comes_first = in_first_half(rows, "event_id")
+    for load in (rows.where(comes_first), rows.where(~comes_first)):
         jobs.append_rows(load, "props", "ts", log.path, set_aside=work.path("without-time"))
     return log.read().select("ts", F.hex("body").alias("body_hex"))
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.partitioning import spread
-from tallyloom.plans.workspace import Workspace, halves
+from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
-from tallyloom.sources.event_log import LINE_EVENT_SCHEMA, read_events
+from tallyloom.sources.event_log import LINE_EVENT_SCHEMA, EventLog
 from tallyloom.streaming import ingest, top_words, word_counts
 
 
@@ -15,7 +14,8 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-counts")
     stop_list, table = data.stop_list(), work.path("counts")
     work.replay(
-        _log_deliveries(data),
+        data.events(),
+        "logged_at",
         lambda log, checkpoint: word_counts.count_words(spark, log, stop_list, table, checkpoint),
     )
     return work.read("counts", word_counts.COUNTS)
@@ -26,7 +26,8 @@ def stream_word_count_once(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-distinct-counts")
     stop_list, table = data.stop_list(), work.path("counts")
     work.replay(
-        _log_deliveries(data),
+        data.events(),
+        "logged_at",
         lambda log, checkpoint: word_counts.count_distinct_events(
             spark, log, stop_list, table, checkpoint
         ),
@@ -39,7 +40,8 @@ def stream_hourly_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-hourly-counts")
     stop_list, table, late_log = data.stop_list(), work.path("counts"), work.path("late")
     work.replay(
-        _log_deliveries(data),
+        data.events(),
+        "logged_at",
         lambda log, checkpoint: word_counts.count_by_hour(
             spark, log, stop_list, table, late_log, checkpoint
         ),
@@ -52,7 +54,8 @@ def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-top-words")
     stop_list, table, panes = data.stop_list(), work.path("lists"), work.path("panes")
     work.replay(
-        _log_deliveries(data),
+        data.events(),
+        "logged_at",
         lambda log, checkpoint: top_words.track_top_words(
             spark, log, stop_list, table, panes, checkpoint
         ),
@@ -65,7 +68,8 @@ def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-new-words")
     stop_list, known, table = data.stop_list(), data.stored_counts(), work.path("sightings")
     work.replay(
-        _log_deliveries(data),
+        data.events(),
+        "logged_at",
         lambda log, checkpoint: word_counts.watch_for_new_words(
             spark, log, stop_list, known, table, checkpoint
         ),
@@ -80,7 +84,8 @@ def stream_load_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-properties")
     submitted, table, quarantine = data.property_files(), work.path("pairs"), work.path("rejected")
     work.replay(
-        halves(data.property_lines(), F.col("line_no")),
+        data.property_lines(),
+        "line_no",
         lambda inbox, checkpoint: ingest.load_properties(
             spark, inbox, submitted, table, quarantine, checkpoint
         ),
@@ -93,12 +98,9 @@ def stream_append_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace(spark, "stream-text-files")
     log = work.path("log")
     work.replay(
-        halves(data.text_files(), F.col("file_id")),
+        data.text_files(),
+        "file_id",
         lambda inbox, checkpoint: ingest.append_text_files(spark, inbox, log, checkpoint),
     )
-    events = read_events(spark, log, LINE_EVENT_SCHEMA)
+    events = EventLog(spark, log).read(LINE_EVENT_SCHEMA)
     return events.select("file_path", "ts", "line_no", F.hex("body").alias("body_hex"))
-
-
-def _log_deliveries(data: Dataset) -> list[DataFrame]:
-    return [spread(part) for part in halves(data.events(), F.unix_micros("logged_at"))]

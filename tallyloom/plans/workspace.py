@@ -1,11 +1,12 @@
 """A scratch home for the files and tables of one run of a ready-made query."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.operators.partitioning import spread
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import scratch_folder
 from tallyloom.sources import files
@@ -39,20 +40,24 @@ class Workspace:
         return self.path(name)
 
     def replay(
-        self, deliveries: Iterable[DataFrame], start: Callable[[str, str], StreamingQuery]
+        self, rows: DataFrame, arrival: str, start: Callable[[str, str], StreamingQuery]
     ) -> None:
-        """Put stored rows through a streaming job, as a scheduler would as they arrive.
+        """Put all stored ``rows`` through a streaming job, in two deliveries cut by ``arrival``.
 
         After each delivery to the inbox, ``start(inbox, checkpoint)`` runs until it has caught up
         and stops. The next run has nothing but the checkpoint and its tables to resume from.
         """
-        inbox, checkpoint = self.path("inbox"), self.path("checkpoint")
-        for delivery in deliveries:
-            delivery.write.mode("append").parquet(inbox)
-            start(inbox, checkpoint).awaitTermination()
-
-
-def halves(rows: DataFrame, position: Column) -> list[DataFrame]:
-    """All ``rows`` in two parts: up to the median of the non-null ``position``, and after it."""
-    (median,) = rows.agg(F.percentile_approx(position, 0.5, 100)).first()
-    return [rows.where(position <= median), rows.where(position > median)]
+        waiting, inbox = self.path("waiting"), self.path("inbox")
+        delivery = F.when(in_first_half(rows, arrival), 1).otherwise(2)
+        spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        files.make_temporary_folder(self.spark, inbox)
+        for name in ("delivery=1", "delivery=2"):
+            if files.exists(self.spark, files.join(waiting, name)):
+                files.publish(self.spark, files.join(waiting, name), files.join(inbox, name))
+            start(inbox, self.path("checkpoint")).awaitTermination()
+
+
+def in_first_half(rows: DataFrame, column: str) -> Column:
+    """Whether a row's ``column``, an integer or a time that is never null, is up to the median."""
+    (median,) = rows.agg(F.percentile_approx(column, 0.5, 100).cast("bigint")).first()
+    return F.col(column) <= F.lit(median).cast(rows.schema[column].dataType)

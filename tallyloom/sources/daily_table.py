@@ -1,5 +1,6 @@
 """Parquet tables with one folder per day, in which whole days are replaced."""
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.sources import files
-from tallyloom.sources.versions import VersionedFolder
+from tallyloom.sources.versions import VersionedFolder, no_rows
+
+logger = logging.getLogger(__name__)
 
 DAY = "event_day"
 
@@ -29,7 +32,7 @@ class DailyTable(VersionedFolder):
     def read(self) -> DataFrame:
         """The table's rows. A filter on ``event_day`` skips the folders of other days."""
         if not self._days:
-            return self.spark.createDataFrame([], self._schema)
+            return no_rows(self.spark, self._schema.toDDL())
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         return reader.parquet(*self.day_folders().values()).select(*self._schema.names)
 
@@ -42,9 +45,11 @@ class DailyTable(VersionedFolder):
         with self.next_version(notes) as draft:
             # Rebalancing gives each day a few full-sized files and splits a busy day over tasks.
             rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(draft.path)
-            for folder in files.matches(self.spark, files.join(draft.path, f"{DAY}=*")):
+            written = files.matches(self.spark, files.join(draft.path, f"{DAY}=*"))
+            for folder in written:
                 current[folder.rpartition("=")[2]] = draft.number
             draft.notes["days"] = current
+        logger.info("Wrote %d of %d days to %s", len(written), len(current), self.head.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""

@@ -1,10 +1,14 @@
 """The event log: an append-only folder of Parquet files with a binary body per event."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources import files
-from tallyloom.sources.versions import VersionedFolder
+from tallyloom.sources.versions import VersionedFolder, no_rows
+
+logger = logging.getLogger(__name__)
 
 # ``ts`` is the sender's clock and ``logged_at`` the log's. A retried write repeats the whole row.
 EVENT_SCHEMA = (
@@ -36,12 +40,16 @@ class EventLog(VersionedFolder):
         if "logged_at" not in events.columns:
             events = events.withColumn("logged_at", F.current_timestamp())
         written = Observation()
+        measures = F.count("*").alias("n_events"), F.max("event_id").alias("last_id")
         with self.next_version(notes) as draft:
-            events.observe(written, F.max("event_id").alias("last_id")).write.parquet(draft.path)
+            events.observe(written, *measures).write.parquet(draft.path)
             last_id = written.get.get("last_id")
             if last_id is not None:
                 draft.notes["next_event_id"] = max(next_id, last_id + 1)
+        logger.info("Appended %d events as %s", written.get.get("n_events", 0), self.head.path)
 
     def read(self, schema: str = EVENT_SCHEMA) -> DataFrame:
-        """Every event of the log."""
+        """Every event of the log; none before the first append."""
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, schema)
         return read_events(self.spark, self.path, schema)

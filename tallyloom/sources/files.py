@@ -23,6 +23,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, in name order."""
     system, path = _resolve(spark, pattern)

@@ -1,5 +1,10 @@
-"""Parquet tables with one row per key, and upserts that cost only as much as the rows written."""
+"""Parquet tables with one row per key, and upserts that cost only as much as the rows written.
 
+An upsert adds a folder with just its own rows, and a read combines the folders with a join or an
+aggregation. Rewriting the table each time would make a small load as costly as the whole table.
+"""
+
+import logging
 import operator
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -8,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.versions import VersionedFolder
+from tallyloom.sources.versions import VersionedFolder, no_rows
+
+logger = logging.getLogger(__name__)
 
 _VERSION = "_version"
 _MERGE_RULES = {
@@ -60,9 +67,13 @@ class KeyedTable(VersionedFolder):
     def read(self) -> DataFrame:
         """The table's rows; none before the first write."""
         if not self._live:
-            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in self._schema)
-            return self.spark.range(0).select(*nulls)
-        return self._merged({number: self._scan(number) for number in self._live})
+            return no_rows(self.spark, self.layout.schema)
+        parts = {number: self._scan(number) for number in self._live}
+        if self.layout.merge or len(parts) == 1:
+            return self._merged(parts)
+        # The oldest version tends to be the largest. It is not shuffled if the others are small.
+        oldest, newer = parts.pop(self._live[0]), self._merged(parts)
+        return newer.unionByName(oldest.join(newer, self.layout.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Insert new keys and merge stored ones. Keys that ``rows`` lacks are left as they are.
@@ -72,13 +83,15 @@ class KeyedTable(VersionedFolder):
         number = self.head.number + 1
         kept = [live for live in self._live if live <= number - _fold_span(number)]
         parts = {live: self._scan(live) for live in self._live if live not in kept}
-        parts[number], faults = self._watch_keys(rows)
-        self._write(self._merged(parts), kept, notes, faults)
+        watched, offered = self._watch_keys(rows)
+        if parts:
+            watched = self._in_key_order(self._merged({**parts, number: watched}))
+        self._write(watched, kept, notes, offered)
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        watched, faults = self._watch_keys(rows)
-        self._write(watched, [], notes, faults)
+        watched, offered = self._watch_keys(rows)
+        self._write(watched, [], notes, offered)
 
     def delete(self, keys: DataFrame) -> None:
         """Drop the rows whose key is in ``keys``."""
@@ -86,7 +99,7 @@ class KeyedTable(VersionedFolder):
 
     def compact(self) -> None:
         """Rewrite the table as a single version, which any Parquet reader can use as it is."""
-        self._write(self.read(), [])
+        self._write(self._in_key_order(self.read()), [])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need. Removing them is up to the owner."""
@@ -99,6 +112,10 @@ class KeyedTable(VersionedFolder):
     def _scan(self, number: int) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(self.version_path(number))
 
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Sort each file, so that a filter on the key can skip most of it."""
+        return rows.sortWithinPartitions(*self.layout.key)
+
     def _merged(self, parts: dict[int, DataFrame]) -> DataFrame:
         if len(parts) == 1:
             return next(iter(parts.values()))
@@ -118,7 +135,7 @@ class KeyedTable(VersionedFolder):
 
         Rows that come from an aggregation on the key are not shuffled again.
         """
-        faults = Observation()
+        offered = Observation()
         has_null = reduce(operator.or_, (F.col(name).isNull() for name in self.layout.key))
         watched = (
             rows.select(*self._schema.names)
@@ -126,28 +143,34 @@ class KeyedTable(VersionedFolder):
             .groupBy(*self.layout.key)
             .agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in self._values))
             .observe(
-                faults,
+                offered,
+                F.count("*").alias("keys"),
                 F.count_if(has_null).alias("null"),
                 F.count_if(F.col("_rows") > 1).alias("repeated"),
             )
         )
-        return watched.select(*self._schema.names), faults
+        return watched.select(*self._schema.names), offered
 
     def _write(
         self,
         rows: DataFrame,
         kept: list[int],
         notes: dict | None = None,
-        faults: Observation | None = None,
+        offered: Observation | None = None,
     ) -> None:
         with self.next_version(notes) as draft:
             rows.write.parquet(draft.path)
-            found = [kind for kind, count in faults.get.items() if count] if faults else []
-            if found:
+            counts = offered.get if offered else {}
+            faults = " and ".join(kind for kind in ("null", "repeated") if counts.get(kind))
+            if faults:
                 raise InvalidKeysError(
-                    f"refusing to write {' and '.join(found)} keys {self.layout.key} to {self.path}"
+                    f"refusing to write {faults} keys {self.layout.key} to {self.path}"
                 )
             draft.notes.update(layout=asdict(self.layout), live=[*kept, draft.number])
+        if offered:
+            logger.info("Wrote %d keys to %s", counts.get("keys", 0), self.head.path)
+        else:
+            logger.info("Rewrote the table as %s", self.head.path)
 
 
 def _fold_span(number: int) -> int:

@@ -63,7 +63,7 @@ def read_stop_list(spark: SparkSession, path: str) -> StopList:
 
 
 def write_stop_list(entries: DataFrame, path: str) -> None:
-    """Write the ``word`` column as a new stop-word file.
+    """Write the distinct values of the ``word`` column as a new stop-word file.
 
     An entry with a line break is left out: it can match no word, but its halves could. A list
     that is too large for one task becomes a folder of files, which is read just the same.
@@ -71,7 +71,7 @@ def write_stop_list(entries: DataFrame, path: str) -> None:
     spark = entries.sparkSession
     lines = entries.select("word").where(~F.col("word").rlike(_LINE_BREAK))
     with files.draft_of(spark, path) as draft:
-        lines.hint("rebalance").sortWithinPartitions("word").write.text(draft, compression="none")
+        lines.distinct().sortWithinPartitions("word").write.text(draft, compression="none")
         parts = files.matches(spark, files.join(draft, "part-*"))
         files.publish(spark, parts[0] if len(parts) == 1 else draft, path)
 

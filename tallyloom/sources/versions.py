@@ -9,7 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.sources import files
 
@@ -74,5 +76,11 @@ class VersionedFolder:
         self.head = Version(number, path, draft.notes)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame that the planner knows to be empty, so that joins with it cost nothing."""
+    row = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
+
+
 def _number_of(version_path: str) -> int:
     return int(version_path.rpartition("=")[2])

@@ -1,5 +1,6 @@
 """What the streaming jobs share: the source, exactly-once writes and duplicate removal."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.sources import files
 from tallyloom.sources.versions import VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 # A backlog is worked off in batches of this size, each of which is committed on its own.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -51,7 +54,10 @@ class MicroBatch:
         """
         if table.notes.get("stream_id", self.stream_id) != self.stream_id:
             raise ValueError(f"{table.path} is fed by a stream with another checkpoint")
-        return self.number > table.notes.get("batch", -1)
+        is_new = self.number > table.notes.get("batch", -1)
+        if not is_new:
+            logger.info("Batch %d is a replay; %s has it already", self.number, table.path)
+        return is_new
 
     def skip(self) -> None:
         """Run the batch without output. A stream with state saves it only as its batches run."""

@@ -21,7 +21,8 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 def log(data_dir: str) -> list[dict]:
     """The rows of the event log, each with ``kept``, its words that are not on the base list."""
-    stopped = {row["line"] for row in table(data_dir, "stopword_lines") if row["list_name"] == "base"}
+    entries = table(data_dir, "stopword_lines")
+    stopped = {entry["line"] for entry in entries if entry["list_name"] == "base"}
     return [
         {**row, "kept": [word for word in words(row["body"]) if word not in stopped]}
         for row in table(data_dir, "stream_events")

@@ -45,6 +45,12 @@ def test_a_stop_word_breaks_a_phrase_and_a_line_break_does_not(spark, stop_list)
     assert rows_of(phrases) == [("a", "b", 2, 2 * 6 / 9), ("b", "b", 1, 6 / 9)]
 
 
+def test_no_character_of_an_entry_has_a_special_meaning(spark):
+    entries = ["don't", "back\\slash", "${spark.master}", "`", "%", "\0", "\N{ROCKET}"]
+    counts = counting.word_count(texts(spark, *entries, "kept"), StopList.of(spark, entries))
+    assert as_dict(counts) == {"kept": 1}
+
+
 def test_an_empty_stop_list_drops_nothing(spark):
     counts = counting.word_count(texts(spark, "the the"), StopList.of(spark, []))
     assert as_dict(counts) == {"the": 2}
@@ -68,7 +74,8 @@ def test_counts_do_not_depend_on_partitioning(spark, lines, stopped, partitions)
     counts = counting.word_and_event_count(source, StopList.of(spark, stopped))
     occurrences = Counter(word for line in lines for word in line.split() if word not in stopped)
     assert rows_of(counts) == sorted(
-        (word, cnt, sum(word in line.split() for line in lines)) for word, cnt in occurrences.items()
+        (word, cnt, sum(word in line.split() for line in lines))
+        for word, cnt in occurrences.items()
     )
 
 

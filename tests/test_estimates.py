@@ -30,7 +30,7 @@ def test_vocabulary_sizes(spark, data_dir):
     assert [day for day, *_ in found] == sorted(by_day)
     for day, *sizes in found:
         for estimate, n_days in zip(sizes, (1, 7, math.inf)):
-            in_range = (words for other, words in by_day.items() if 0 <= (day - other).days < n_days)
+            in_range = (by_day[other] for other in by_day if 0 <= (day - other).days < n_days)
             assert estimate == pytest.approx(len(set().union(*in_range)), rel=0.05, abs=2)
 
 

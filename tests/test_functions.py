@@ -27,7 +27,8 @@ def sequences(parts, max_length):
 
 
 def test_only_five_characters_separate_words(spark):
-    unsplit = ["a\vb", "a\xa0b", "a\x85", "a\x1fb", "a\N{IDEOGRAPHIC SPACE}b", "a\N{LINE SEPARATOR}"]
+    unsplit = ["a\vb", "a\xa0b", "a\x85", "a\x1fb"]
+    unsplit += ["a\N{IDEOGRAPHIC SPACE}b", "a\N{LINE SEPARATOR}"]
     expected = {
         "  a  b ": ["a", "b"],
         "a\tb\nc\rd\fe": ["a", "b", "c", "d", "e"],
@@ -92,6 +93,12 @@ def test_pieces_are_trimmed_and_never_empty(spark):
     assert_maps(spark, pairs.pieces, "string", expected)
 
 
+def test_a_line_is_a_pair_exactly_if_it_has_two_pieces(spark):
+    lines = [line.decode() for line in sequences([b"a", b"=", b" ", b"\n", "\xa0".encode()], 5)]
+    expected = [sum(bool(piece.strip()) for piece in line.split("=")) >= 2 for line in lines]
+    assert evaluate(spark, pairs.is_pair, "string", [*lines, None]) == [*expected, False]
+
+
 def test_pieces_of_a_very_long_line(spark):
     value = "é\N{ROCKET} x" * 50_000
     assert evaluate(spark, pairs.pieces, "string", [f"k={value}{' ' * 100_000}"]) == [["k", value]]

@@ -82,12 +82,11 @@ def test_a_lookup_as_of_finds_the_last_change_at_or_before_each_row(spark):
 @pytest.mark.parametrize("threshold, trims_in_tasks", [("1000", True), ("-1", False)])
 def test_top_lists_are_trimmed_before_a_group_is_gathered(spark, threshold, trims_in_tasks):
     rows = [(None if n % 4 else "small", f"w{n:03}", n % 50) for n in range(300)]
+    ranked = sorted(rows, key=lambda row: (-row[2], row[1]))
     expected = [
         (*row, place)
         for group in (None, "small")
-        for place, row in enumerate(
-            sorted((row for row in rows if row[0] == group), key=lambda row: (-row[2], row[1]))[:3], 1
-        )
+        for place, row in enumerate([row for row in ranked if row[0] == group][:3], 1)
     ]
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
         counts = frame(spark, "sender string, word string, cnt int", rows).repartition(4)

@@ -95,11 +95,27 @@ def test_topics_are_those_of_naive_bayes_on_the_earlier_events(spark, request, p
 def test_a_stored_topic_model_labels_new_events(spark, place, no_stop_words):
     lessons = [("pets", "cat dog"), ("pets", None), ("bills", "pay pay due"), (None, "pay")]
     topics.train(frame(spark, "topic string, text string", lessons), no_stop_words, place("model"))
-    new = events(spark, event(1, "pay due"), event(1, "pay due"), event(2, "unseen"), event(3, None))
+    new = events(spark, *[event(1, "pay due")] * 2, event(2, "unseen"), event(3, None))
     labels = label_topics.label(new, no_stop_words, place("model"))
     assert as_dict(labels) == {1: "bills", 2: "pets", 3: "pets"}
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 100_000])
+def test_a_model_beyond_the_broadcast_limit_predicts_the_same(
+    spark, sample_dir, place, max_broadcast_bytes
+):
+    data = Dataset(spark, sample_dir)
+    stop_list, texts = data.stop_list(), data.texts().select("event_id", "text").distinct()
+    topics.train(data.texts(), stop_list, place("model"))
+    whole = topics.TopicModel.load(spark, place("model"))
+    split = topics.TopicModel.load(spark, place("model"), max_broadcast_bytes)
+    assert whole.rare is None
+    assert split.common.count() <= max_broadcast_bytes / 192 < split.rare.count()
+    assert split.common.isEmpty() == (max_broadcast_bytes == 0)
+    with as_on_large_data(spark):
+        assert rows_of(split.predict(texts, stop_list)) == rows_of(whole.predict(texts, stop_list))
+
+
 @pytest.mark.parametrize("topic, predicted", [(None, None), ("wordless", "wordless")])
 def test_topics_with_nothing_to_learn_from(spark, place, no_stop_words, topic, predicted):
     logged = events(spark, event(1, None, at(1), topic=topic), event(2, "x", at(9), topic="later"))

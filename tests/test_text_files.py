@@ -42,7 +42,8 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
 
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "lines.txt.gz").write_bytes(gzip.compress(b"a\nb\n"))
-    assert rows_of(read_lines(spark, str(tmp_path)).select("line_no", "line")) == [(1, "a"), (2, "b")]
+    lines = read_lines(spark, str(tmp_path))
+    assert rows_of(lines.select("line_no", "line")) == [(1, "a"), (2, "b")]
 
 
 def test_stop_words_are_read_verbatim(spark, tmp_path):
@@ -61,7 +62,9 @@ def test_a_stop_file_may_be_empty_but_not_missing_or_hidden(spark, tmp_path, pla
         read_stop_list(spark, place(".stop"))
 
 
-@pytest.mark.parametrize("words", [[], ["b", "é", " a", ""], ["\N{ZERO WIDTH NO-BREAK SPACE}first"]])
+@pytest.mark.parametrize(
+    "words", [[], ["b", "é", " a", ""], ["\N{ZERO WIDTH NO-BREAK SPACE}first"]]
+)
 def test_a_written_stop_list_is_one_file_that_reads_back_the_same(spark, place, words):
     write_stop_list(StopList.of(spark, [*words, "two\nlines"]).words, place("stop.txt"))
     assert Path(place("stop.txt")).read_text("utf-8").splitlines() == sorted(words)
