@@ -7,6 +7,7 @@
 ``jobs``        batch jobs that read locations and keep stored tables current
 ``streaming``   the same work as Structured Streaming queries
 ``plans``       ready-made queries over a folder of Parquet tables
+``commands``    the jobs as commands of ``python -m tallyloom``
 """
 
 __version__ = "0.1.0"

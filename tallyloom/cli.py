@@ -2,196 +2,69 @@
 
 import argparse
 import inspect
-import sys
-from collections.abc import Callable, Sequence
+import logging
+import time
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tallyloom.jobs import event_log, label_topics, migration, word_count
-from tallyloom.jobs import load_properties as loader
+from tallyloom import __version__
+from tallyloom.commands import COMMANDS
 from tallyloom.plans.catalog import all_queries
 from tallyloom.session import build_session
-from tallyloom.sources.dataset import LEGACY_ROWS
-from tallyloom.sources.event_log import read_events
-from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.text_files import read_property_files, read_stop_list
-from tallyloom.streaming import word_counts
 
-# Each command is a function whose keyword-only parameters become its options.
-_COMMANDS: list[Callable] = []
+logger = logging.getLogger(__name__)
 
+# An option means the same in every command that takes it.
 _OPTIONS = {
-    "log": {"help": "the event log: a Parquet file or folder"},
-    "stop_words": {"help": "a UTF-8 file with one stop word per line; it may be empty"},
-    "table": {"help": "the stored table; the first write creates it"},
-    "source": {"help": "a text file or a folder of text files"},
-    "report": {"help": "the table that gets this run's report"},
-    "quarantine": {"help": "the table that gets the rejected rows"},
-    "ledger": {"help": "the table that records each file's run"},
     "checkpoint": {"help": "the folder for the stream's progress"},
-    "interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
-    "output": {"help": "a new location for the result"},
     "counts": {"help": "the count table"},
-    "pairs": {"help": "the pair table"},
+    "data": {"help": "the folder of input tables"},
     "dump": {"help": "Parquet rows of store_name, row_key and row_value"},
+    "inbox": {"help": "the folder in which Parquet files arrive"},
+    "interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "late_log": {"help": "the log that gets the late events"},
+    "ledger": {"help": "the table that records each file's run"},
+    "load_id": {"help": "a name for this load, so that a retry appends nothing twice"},
+    "log": {"help": "the event log: a Parquet file or folder"},
+    "logged_before": {"help": "an ISO time, UTC by default", "type": datetime.fromisoformat},
+    "max_files": {"help": "stop after this many files", "type": int},
+    "min_share": {"help": "a share of the events (default: %(default)s)", "type": float},
     "model": {"help": "the stored topic model"},
-    "data": {"help": "the folder of input tables"},
     "name": {"help": "one of %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
-    "until": {"help": "an ISO time, UTC by default", "type": datetime.fromisoformat},
-    "test_from": {"help": "an ISO time, UTC by default", "type": datetime.fromisoformat},
-    "max_files": {"help": "stop after this many files", "type": int},
+    "output": {"help": "a new location for the result"},
+    "pairs": {"help": "the pair table"},
+    "panes": {"help": "the table for the counts that the lists are ranked from"},
+    "parquet": {"help": "a Parquet file or folder"},
+    "quarantine": {"help": "the table that gets the rejected rows"},
+    "report": {"help": "the table that gets this run's report"},
     "rows": {"help": "how many rows to print (default: %(default)s)", "type": int},
+    "run": {"help": "this run's number, to record with each count", "type": int},
+    "source": {"help": "a text file or a folder of text files"},
+    "stop_words": {"help": "a UTF-8 file with one stop word per line; it may be empty"},
+    "submitted": {"help": "Parquet rows of file_id, file_path and submitted_at"},
+    "table": {"help": "the stored table; the first write creates it"},
+    "test_from": {"help": "an ISO time, UTC by default", "type": datetime.fromisoformat},
+    "text_column": {"help": "the column with the text"},
+    "time_column": {"help": "the column with the time, UTC if it has no zone"},
+    "top": {"help": "how many words to list (default: %(default)s)", "type": int},
+    "until": {"help": "an ISO time, UTC by default", "type": datetime.fromisoformat},
+    "words": {"help": "a UTF-8 file with one word per line"},
 }
 
 
-def _command(function: Callable) -> Callable:
-    _COMMANDS.append(function)
-    return function
-
-
-@_command
-def append_files(spark, *, source, log):
-    """Append each line of text files to the event log."""
-    event_log.append_text_files(spark, source, log)
-
-
-@_command
-def compact_log(spark, *, log, table):
-    """Copy the log without retried writes into one folder per day, and print the manifest."""
-    manifest = event_log.compact(read_events(spark, log), table)
-    manifest.orderBy("event_day", ascending=False).show(truncate=False)
-
-
-@_command
-def count_words(spark, *, log, stop_words, table):
-    """Count the log's words, leaving out stop words, and upsert the counts."""
-    word_count.count_words(spark, log, stop_words, table)
-
-
-@_command
-def add_new_events(spark, *, log, stop_words, table, until):
-    """Add the events logged since the last run to all-time word totals."""
-    stop_list = read_stop_list(spark, stop_words)
-    word_count.add_new_events(read_events(spark, log), stop_list, table, until)
-
-
-@_command
-def count_by_day(spark, *, log, stop_words, table):
-    """Refresh the word counts of the days that have gained events."""
-    stop_list = read_stop_list(spark, stop_words)
-    word_count.refresh_daily_counts(read_events(spark, log), stop_list, table)
-
-
-@_command
-def stream_words(spark, *, log, stop_words, table, checkpoint, interval=None):
-    """Keep the count table current as events arrive."""
-    stop_list = read_stop_list(spark, stop_words)
-    word_counts.count_words(spark, log, stop_list, table, checkpoint, interval).awaitTermination()
-
-
-@_command
-def purge_stop_words(spark, *, stop_words, table):
-    """Delete the stop words from a count table."""
-    word_count.purge_stop_words(spark, read_stop_list(spark, stop_words), table)
-
-
-@_command
-def extend_stop_list(spark, *, log, stop_words, output):
-    """Write a stop-word file that also has the words found in 1 in 100 events or more."""
-    word_count.extend_stop_list(read_events(spark, log), read_stop_list(spark, stop_words), output)
-
-
-@_command
-def load_properties(spark, *, source, table, report):
-    """Load key=value files, each all or nothing. The exit status is 1 if a file failed."""
-    rejected = loader.load_text_files(spark, source, table, report).rejected
-    if rejected.isEmpty():
-        return 0
-    print(f"Files with malformed lines were not loaded; see {report}.", file=sys.stderr)
-    rejected.drop("file_id").orderBy("file_path", "line_no").show(truncate=False)
-    return 1
-
-
-@_command
-def load_good_lines(spark, *, source, table, quarantine):
-    """Load the well-formed lines of key=value files, and quarantine the others."""
-    loader.load_good_lines(*read_property_files(spark, source), table, quarantine)
-
-
-@_command
-def load_backlog(spark, *, source, table, ledger, max_files=None):
-    """Load the key=value files that the ledger does not have yet, oldest first."""
-    loader.load_backlog(*read_property_files(spark, source), table, ledger, max_files)
-
-
-@_command
-def export_tables(spark, *, counts, pairs, output):
-    """Export the count table and the pair table as binary keys and values."""
-    exported = migration.export_tables(
-        KeyedTable(spark, counts).read(), KeyedTable(spark, pairs).read(), output
-    )
-    print(f"Counts too large to export: {exported.set_aside.count()}")
-
-
-@_command
-def import_dump(spark, *, dump, counts, pairs, quarantine):
-    """Import a dump of binary keys and values into the count table and the pair table."""
-    rows = spark.read.schema(LEGACY_ROWS).parquet(dump)
-    imported = migration.import_dump(rows, counts, pairs, quarantine)
-    print(f"Rows in quarantine: {imported.set_aside.count()}")
-
-
-@_command
-def train_topics(spark, *, log, stop_words, model, report, test_from):
-    """Train the topic model on earlier events, and print its accuracy on later ones."""
-    events, stop_list = read_events(spark, log), read_stop_list(spark, stop_words)
-    label_topics.train_and_label(events, stop_list, model, report, test_from).accuracy.show()
-
-
-@_command
-def label_events(spark, *, log, stop_words, model, output):
-    """Write a predicted topic for each event, using a stored model."""
-    events, stop_list = read_events(spark, log), read_stop_list(spark, stop_words)
-    label_topics.label(events, stop_list, model).write.parquet(output)
-
-
-@_command
-def show(spark, *, table, rows=20):
-    """Print the first rows of a keyed table in key order."""
-    stored = KeyedTable(spark, table)
-    stored.read().orderBy(*stored.layout.key).show(rows, truncate=False)
-
-
-@_command
-def compact_table(spark, *, table):
-    """Rewrite a keyed table as one version, and list the folders that it no longer needs."""
-    stored = KeyedTable(spark, table)
-    stored.compact()
-    print(*stored.superseded(), sep="\n")
-
-
-@_command
-def query(spark, *, name, data, output=None, rows=20):
-    """Run a ready-made query, and print its first rows or write all of them as Parquet."""
-    result: DataFrame = all_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(rows)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line, with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in _COMMANDS:
-        name, summary = function.__name__.replace("_", "-"), function.__doc__
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(run=function)
-        for option in inspect.signature(function).parameters.values():
+    parser.add_argument("--version", action="version", version=__version__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, command in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=name)
+        for option in inspect.signature(command).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
-                command.add_argument(
+                subparser.add_argument(
                     "--" + option.name.replace("_", "-"),
                     required=option.default is option.empty,
                     default=option.default,
@@ -203,5 +76,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
-    run = options.pop("run")
-    return run(spark or build_session(), **options) or 0
+    name = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
+    spark = spark or build_session(f"tallyloom {name}")
+    started = time.monotonic()
+    status = COMMANDS[name](spark, **options) or 0
+    logger.info("%s ended with status %d after %.1f s", name, status, time.monotonic() - started)
+    return status

@@ -9,6 +9,9 @@ _SPACE = r"\t-\r \x85\xA0\x{1680}\x{180E}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202
 _PIECE = rf"[^={_SPACE}](?:[^=]*[^={_SPACE}])?"
 _UP_TO_SECOND_PIECE = rf"\A[={_SPACE}]*+[^=]++[={_SPACE}]++[^=]"
 
+# Leading comment signs, and control and format characters, which do not show.
+_OVERLOOKED = r"\A[# ]+|[\p{Cc}\p{Cf}]"
+
 
 def pieces(line: Column) -> Column:
     """The trimmed, non-empty pieces between the ``=`` signs of a line; null for null."""
@@ -18,3 +21,8 @@ def pieces(line: Column) -> Column:
 def is_pair(line: Column) -> Column:
     """Whether a line has two :func:`pieces` or more, without extracting them. Never null."""
     return F.coalesce(line.rlike(_UP_TO_SECOND_PIECE), F.lit(False))
+
+
+def key_as_read(key: Column) -> Column:
+    """A key as a person reads it: regardless of case, invisible characters and a leading ``#``."""
+    return F.lower(F.regexp_replace(key, _OVERLOOKED, ""))

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # Words are separated by space, tab, line feed, carriage return and form feed, and nothing else.
 WORD = r"[^ \t\n\r\f]+"
 
+# A part of a word between characters that show as a gap but separate nothing: the Unicode spaces,
+# vertical tab, the information separators and the next-line character.
+_VISIBLE_PART = r"[^\p{Z}\x0B\x1C-\x1F\x85]+"
+
 # From the first letter or mark of a word to its last.
 _WORD_CORE = r"(?s)[\p{L}\p{M}](?:.*[\p{L}\p{M}])?"
 
@@ -44,6 +48,11 @@ def fold(word: Column) -> Column:
     return F.regexp_extract(F.lower(word), _WORD_CORE, 0)
 
 
+def visible_parts(word: Column) -> Column:
+    """The words that a reader sees in ``word``, which may hold a no-break space or the like."""
+    return F.regexp_extract_all(word, F.lit(_VISIBLE_PART), 0)
+
+
 def neighbours(items: Column) -> Column:
     """Each element of an array with the one after it, as an array of two-field structs."""
     n_pairs = F.greatest(F.size(items) - 1, F.lit(0))

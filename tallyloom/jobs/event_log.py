@@ -1,4 +1,10 @@
-"""Feeding the event log, and compacting it."""
+"""Feeding the event log, and compacting it.
+
+The log never merges events, so appending the same rows twice logs them twice. A scheduler that
+retries runs should pass a ``load_id``: a load that the log has already taken is then skipped.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,28 +13,51 @@ from tallyloom.operators import events as event_ops
 from tallyloom.sources.daily_table import DailyTable
 from tallyloom.sources.event_log import EVENT_SCHEMA, EventLog
 from tallyloom.sources.text_files import read_lines
+from tallyloom.sources.versions import VersionedFolder
+
+logger = logging.getLogger(__name__)
 
 COMPACTED_EVENTS = f"{EVENT_SCHEMA}, event_day date"
 
+# A retry is recognised as long as no more than this many named loads have come in between.
+REMEMBERED_LOADS = 1000
+
 
 def append_rows(
-    rows: DataFrame, text_column: str, time_column: str, log: str, set_aside: str
+    rows: DataFrame,
+    text_column: str,
+    time_column: str,
+    log: str,
+    set_aside: str,
+    load_id: str | None = None,
 ) -> None:
-    """Append one event per row of a table. Rows without a time go to ``set_aside``, unchanged."""
+    """Append one event per row of a table.
+
+    Rows without a time go unchanged to ``set_aside``, which gets one folder per load.
+    """
     has_time = F.col(time_column).isNotNull()
     event_log = EventLog(rows.sparkSession, log)
-    rows.where(~has_time).write.mode("append").parquet(set_aside)
-    event_log.append(event_ops.events_from_rows(rows.where(has_time), text_column, time_column))
+    untimed = VersionedFolder(rows.sparkSession, set_aside)
+    if _is_new(load_id, untimed):
+        with untimed.next_version(_receipt(load_id, untimed)) as draft:
+            rows.where(~has_time).write.parquet(draft.path)
+    if _is_new(load_id, event_log):
+        events = event_ops.events_from_rows(rows.where(has_time), text_column, time_column)
+        event_log.append(events, _receipt(load_id, event_log))
 
 
-def append_lines(lines: DataFrame, log: str) -> None:
+def append_lines(lines: DataFrame, log: str, load_id: str | None = None) -> None:
     """Append one event per line of text files, with the line's bytes as its body."""
-    EventLog(lines.sparkSession, log).append(event_ops.events_from_lines(lines))
+    event_log = EventLog(lines.sparkSession, log)
+    if _is_new(load_id, event_log):
+        event_log.append(event_ops.events_from_lines(lines), _receipt(load_id, event_log))
 
 
-def append_text_files(spark: SparkSession, source: str, log: str) -> None:
+def append_text_files(
+    spark: SparkSession, source: str, log: str, load_id: str | None = None
+) -> None:
     """:func:`append_lines` for one text file or a folder of them."""
-    append_lines(read_lines(spark, source), log)
+    append_lines(read_lines(spark, source), log, load_id)
 
 
 def compact(events: DataFrame, table: str) -> DataFrame:
@@ -39,3 +68,17 @@ def compact(events: DataFrame, table: str) -> DataFrame:
     compacted = DailyTable(events.sparkSession, table, COMPACTED_EVENTS)
     compacted.replace(event_ops.with_event_day(event_ops.without_retries(events)))
     return event_ops.compaction_manifest(events, compacted.read())
+
+
+def _is_new(load_id: str | None, folder: VersionedFolder) -> bool:
+    is_retry = load_id in folder.notes.get("loads", [])
+    if is_retry:
+        logger.info("Load %s is a retry; %s has it already", load_id, folder.path)
+    return not is_retry
+
+
+def _receipt(load_id: str | None, folder: VersionedFolder) -> dict:
+    """Notes to store in the same write as the load's rows, for :func:`_is_new`."""
+    if load_id is None:
+        return {}
+    return {"loads": [*folder.notes.get("loads", [])[-REMEMBERED_LOADS:], load_id]}

@@ -55,7 +55,7 @@ def load_files(lines: DataFrame, submitted: DataFrame, table: str, report: str)
     files.require(table=table, report=report)
     pairs = KeyedTable(lines.sparkSession, table, PAIRS)
     failures = KeyedTable(lines.sparkSession, report, FAILURES)
-    failures.replace(lookup(properties.malformed_lines(lines), submitted, ["file_id"]))
+    failures.replace(properties.check_files(lines, submitted))
     accepted = submitted.join(failures.read().select("file_id").distinct(), "file_id", "left_anti")
     pairs.upsert(properties.latest_by_key(properties.writes_of(lines, accepted)))
     return Loaded(pairs.read(), failures.read())

@@ -55,9 +55,7 @@ def import_dump(dump: DataFrame, count_table: str, pair_table: str, quarantine:
     pairs = KeyedTable(spark, pair_table, PAIRS)
     damaged = KeyedTable(spark, quarantine, DAMAGED_ROWS)
     decoded = byte_store.decode_dump(dump)
-    is_sound, store_name = F.col("status") == "ok", F.col("store_name")
-    damaged.upsert(decoded.where(~is_sound))
-    sound = decoded.where(is_sound)
-    counts.upsert(sound.where(store_name == COUNT_STORE).withColumnRenamed("key_text", "word"))
-    pairs.upsert(sound.where(store_name == PAIR_STORE).withColumnRenamed("key_text", "prop_key"))
+    damaged.upsert(decoded.where(F.col("status") != "ok"))
+    counts.upsert(byte_store.sound_counts(decoded))
+    pairs.upsert(byte_store.sound_pairs(decoded))
     return Migrated(counts.read(), pairs.read(), damaged.read())

@@ -37,6 +37,39 @@ def apply_aliases(token_counts: DataFrame, aliases: DataFrame, stop_list: StopLi
     return stop_list.drop(counts)
 
 
+def suggest_aliases(
+    token_counts: DataFrame,
+    aliases: DataFrame,
+    min_ratio: int = 20,
+    lengths: tuple[int, int] = (5, 40),
+) -> DataFrame:
+    """Likely misspellings: words one edit away from a word ``min_ratio`` times as frequent.
+
+    ``suggestion`` is the most frequent such word, ties going to the first in byte order. Only
+    words within ``lengths`` characters take part: most shorter ones are an edit apart by chance,
+    and longer ones are no spellings. Neither do words that have an alias.
+
+    Words are never paired up. Each stencil knows its most frequent word, and a word asks its own.
+    """
+    spellings = token_counts.where(F.length("word").between(*lengths))
+    spellings = materialize(spellings.join(aliases, "word", "left_anti"), "spellings")
+    merit = F.struct((-F.col("cnt")).alias("rarity"), "word", "cnt")
+    leaders = (
+        _with_stencils(spellings.where(F.col("cnt") >= min_ratio))
+        .groupBy("head", "tail")
+        .agg(F.min(merit).alias("leader"))
+    )
+    return (
+        lookup(_with_stencils(spellings), materialize(leaders, "stencils"), ["head", "tail"])
+        .where(F.col("leader.cnt") >= min_ratio * F.col("cnt"))
+        .where(F.col("leader.word") != F.col("word"))
+        .groupBy("word", "cnt")
+        .agg(F.min("leader").alias("best"))
+        .select("word", "cnt", "best.word", "best.cnt")
+        .toDF("word", "cnt", "suggestion", "suggestion_cnt")
+    )
+
+
 def resolve_chains(aliases: DataFrame) -> DataFrame:
     """Follow each alias to ``final_word``, which has none, in ``hops`` steps.
 
@@ -78,6 +111,18 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
+def _with_stencils(spellings: DataFrame) -> DataFrame:
+    """A row for each way to cut a word into ``head`` and ``tail`` with at most a letter between.
+
+    Two different words share such a stencil exactly if one insertion, deletion or replacement
+    turns the one into the other.
+    """
+    cuts = F.explode(F.sequence(F.lit(0), 2 * F.length("word")))
+    head = F.left("word", F.floor(F.col("cut") / 2).cast("int"))
+    tail = F.substr("word", F.ceil(F.col("cut") / 2).cast("int") + 1)
+    return spellings.withColumn("cut", cuts).withColumns({"head": head, "tail": tail}).drop("cut")
+
+
 def _store_pass(chains: DataFrame) -> tuple[DataFrame, bool]:
     """Store a pass, and say whether it is the last: it finished all of its words or none."""
     outcome = Observation()

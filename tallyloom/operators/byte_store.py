@@ -54,3 +54,18 @@ def decode_dump(dump: DataFrame) -> DataFrame:
         "prop_value": F.when(is_ok & is_pair, value.cast("string")),
     }
     return dump.withColumn("status", status).withColumns(decoded)
+
+
+def sound_counts(decoded: DataFrame) -> DataFrame:
+    """The ``word, cnt`` table in the ``ok`` rows of a decoded dump."""
+    return _sound_rows(decoded, COUNT_STORE).select(F.col("key_text").alias("word"), "cnt")
+
+
+def sound_pairs(decoded: DataFrame) -> DataFrame:
+    """The ``prop_key, prop_value`` table in the ``ok`` rows of a decoded dump."""
+    pairs = _sound_rows(decoded, PAIR_STORE)
+    return pairs.select(F.col("key_text").alias("prop_key"), "prop_value")
+
+
+def _sound_rows(decoded: DataFrame, store_name: str) -> DataFrame:
+    return decoded.where((F.col("store_name") == store_name) & (F.col("status") == "ok"))

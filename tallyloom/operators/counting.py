@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import evaluated_once
-from tallyloom.functions.text import fold, neighbours, words
+from tallyloom.functions.text import fold, neighbours, visible_parts, words
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 
@@ -110,6 +110,22 @@ def fold_counts(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
     return stop_list.drop(merged.where(F.col("word") != ""))
 
 
+def count_glued(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
+    """The words that are undercounted because look-alike spaces glue them to their neighbours.
+
+    ``cnt`` is what the word count gives the word, and ``glued_cnt`` what it misses.
+    """
+    parts = token_counts.select(
+        F.col("word").alias("token"), F.explode(visible_parts(F.col("word"))).alias("word"), "cnt"
+    )
+    is_glued = F.col("word") != F.col("token")
+    counts = parts.groupBy("word").agg(
+        F.sum(F.when(is_glued, 0).otherwise(F.col("cnt"))).alias("cnt"),
+        F.sum(F.when(is_glued, F.col("cnt"))).alias("glued_cnt"),
+    )
+    return stop_list.drop(counts.where(F.col("glued_cnt") > 0))
+
+
 def count_phrases(texts: DataFrame, stop_list: StopList, min_count: int = 3) -> DataFrame:
     """Two-word phrases without a stop word that occur at least ``min_count`` times.
 

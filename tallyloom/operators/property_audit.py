@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.pairs import key_as_read
 from tallyloom.functions.times import instant
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordered import OrderedRows
@@ -169,6 +170,51 @@ def orphans(lines: DataFrame, submitted: DataFrame, stored: DataFrame) -> DataFr
     )
 
 
+def contested(lines: DataFrame, submitted: DataFrame) -> DataFrame:
+    """Keys that the current files of several paths set to different values.
+
+    Whichever path was submitted last wins, so the value flips when another is submitted again.
+    ``overruled_paths`` is the number of paths that want another value than the winning one.
+    """
+    current = _current_files(accepted_files(lines, submitted))
+    settings = latest_by_key(writes_of(lines, current), ["file_path", "prop_key"])
+    write = F.struct(*FILE_ORDER, "file_path")
+    values = settings.groupBy("prop_key", "prop_value").agg(
+        F.count("*").alias("n_paths"), F.max(write).alias("last")
+    )
+    keys = values.groupBy("prop_key").agg(
+        F.sum("n_paths").alias("n_paths"),
+        F.count("*").alias("n_values"),
+        F.max_by("prop_value", "last").alias("winning_value"),
+        F.max("last")["file_path"].alias("winning_path"),
+        (F.sum("n_paths") - F.max_by("n_paths", "last")).alias("overruled_paths"),
+    )
+    return keys.where(F.col("n_values") > 1)
+
+
+def lookalikes(lines: DataFrame, submitted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys of the loaded table that read like another one, and were probably meant to be it.
+
+    They differ from ``usual_key``, the form written most often, by case, by an invisible
+    character, or by a ``#`` that was taken to start a comment. A stored key counts as one write.
+    """
+    written = accepted_writes(lines, submitted).select("prop_key").union(stored.select("prop_key"))
+    keys = written.groupBy("prop_key").agg(F.count("*").alias("n_writes"))
+    keys = materialize(keys.withColumn("as_read", key_as_read(F.col("prop_key"))), "keys")
+    key, n_writes = F.col("prop_key"), F.col("n_writes")
+    plainest_first = F.struct(-n_writes, key != F.col("as_read"), key)
+    usual = keys.groupBy("as_read").agg(
+        F.min_by(key, plainest_first).alias("usual_key"),
+        F.max(n_writes).alias("usual_writes"),
+        F.count("*").alias("n_forms"),
+    )
+    return (
+        lookup(keys, usual.where(F.col("n_forms") > 1), ["as_read"])
+        .where(key != F.col("usual_key"))
+        .select(key, n_writes, "usual_key", "usual_writes")
+    )
+
+
 def _current_files(accepted: DataFrame) -> DataFrame:
     """The last file of each path."""
     last = F.max(F.struct(*FILE_ORDER)).alias("last")

@@ -4,6 +4,8 @@
 holds the count of every word, stop words included, so the text is read once for all lists.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,24 +62,21 @@ def find_candidates(texts: DataFrame, stop_list: StopList, min_share: float = 0.
 
     The share is of the events that have any word, and a retried write counts once.
     """
-    events = without_retries(texts.select("event_id", "sender", "text")).select(
-        "sender", F.array_distinct(words(F.col("text"))).alias("words")
-    )
-    # A null word, added to each event that has words, counts those events in the same pass.
-    with_marker = F.when(F.size("words") > 0, F.array_append("words", F.lit(None).cast("string")))
-    reach = (
-        events.select("sender", F.explode(with_marker).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("n_events"), F.count_distinct("sender").alias("n_senders"))
-    )
-    reach = materialize(stop_list.drop(reach), "word-reach")
-    is_marker = F.col("word").isNull()
-    share = F.col("n_events") / reach.where(is_marker).select("n_events").scalar()
-    return (
-        reach.where(~is_marker)
-        .select("word", "n_events", share.alias("event_share"), "n_senders")
-        .where(F.col("event_share") >= min_share)
-    )
+    reach, totals = _summed_reach(_reach_by_sender(texts, stop_list), by=[])
+    return _reaching(min_share, reach.withColumn("all_events", totals.scalar()), by=[])
+
+
+def find_group_candidates(
+    texts: DataFrame, stop_list: StopList, groups: DataFrame, min_share: float = 0.01
+) -> DataFrame:
+    """:func:`find_candidates` within each group of senders, for a stop list of its own.
+
+    ``groups`` gives each ``sender`` a ``cluster_id``. The events of other senders are ignored.
+    """
+    by = ["cluster_id"]
+    members = lookup(_reach_by_sender(texts, stop_list), groups.select("sender", *by), ["sender"])
+    reach, totals = _summed_reach(members, by)
+    return _reaching(min_share, lookup(reach, totals, by), by)
 
 
 def find_leaks(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
@@ -86,3 +85,29 @@ def find_leaks(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
     folded = stop_list.drop(token_counts).select("word", stop_word, "cnt")
     leaks = stop_list.flag(folded, "stop_word").where(F.col("is_stop") & (F.col("stop_word") != ""))
     return leaks.drop("is_stop")
+
+
+def _reach_by_sender(texts: DataFrame, stop_list: StopList) -> DataFrame:
+    """``n_events`` that hold each kept word, per sender. A null word stands for any word."""
+    events = without_retries(texts.select("event_id", "sender", "text")).select(
+        "sender", F.array_distinct(words(F.col("text"))).alias("words")
+    )
+    with_null = F.when(F.size("words") > 0, F.array_append("words", F.lit(None).cast("string")))
+    tokens = events.select("sender", F.explode(with_null).alias("word"))
+    return stop_list.drop(tokens.groupBy("sender", "word").agg(F.count("*").alias("n_events")))
+
+
+def _summed_reach(by_sender: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Per value of ``by``: the reach of each word, and ``all_events`` that have any word."""
+    summed = by_sender.groupBy(*by, "word").agg(
+        F.sum("n_events").alias("n_events"), F.count("sender").alias("n_senders")
+    )
+    stored, any_word = materialize(summed, "word-reach"), F.col("word").isNull()
+    totals = stored.where(any_word).select(*by, F.col("n_events").alias("all_events"))
+    return stored.where(~any_word), totals
+
+
+def _reaching(min_share: float, reach: DataFrame, by: Sequence[str]) -> DataFrame:
+    share = (F.col("n_events") / F.col("all_events")).alias("event_share")
+    shares = reach.select(*by, "word", "n_events", share, "n_senders")
+    return shares.where(F.col("event_share") >= min_share)

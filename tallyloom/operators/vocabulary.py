@@ -83,6 +83,35 @@ def vocabulary_growth(texts: DataFrame, stop_list: StopList) -> DataFrame:
     )
 
 
+def vocabulary_drift(daily_counts: DataFrame) -> DataFrame:
+    """How far each day's use of words is from the day before's, where both have words.
+
+    ``divergence`` is the Jensen-Shannon divergence in bits: 0 for the same shares of all words,
+    and 1 for days without a word in common. It jumps when a sender changes what it logs.
+    """
+    counts = materialize(daily_counts, "daily-counts")
+    totals = counts.groupBy("event_day").agg(F.sum("cnt").alias("total"))
+    day, share, absent = F.col("event_day"), F.col("cnt") / F.col("total"), F.lit(0.0)
+    # A share is one side of its own day's comparison and the other side of the next day's.
+    sides = F.stack(F.lit(2), day, share, absent, F.date_add(day, 1), absent, share)
+    now, before = F.col("now"), F.col("before")
+    bits = (F.when(side > 0, side * F.log2(2 * side / (now + before))) for side in (now, before))
+    return (
+        lookup(counts, totals, ["event_day"])
+        .select("word", sides.alias("event_day", "now", "before"))
+        .groupBy("event_day", "word")
+        .agg(F.sum(now).alias("now"), F.sum(before).alias("before"))
+        .groupBy("event_day")
+        .agg(
+            F.count_if((now > 0) & (before > 0)).alias("shared_words"),
+            F.count_if(before == 0).alias("gained_words"),
+            F.count_if(now == 0).alias("lost_words"),
+            (sum(map(F.sum, bits)) / 2).alias("divergence"),
+        )
+        .where(F.col("divergence").isNotNull())
+    )
+
+
 def sender_keywords(sender_counts: DataFrame, k: int = 10) -> DataFrame:
     """Each sender's ``k`` words with the highest TF-IDF, taking a sender as one document.
 

@@ -117,6 +117,12 @@ def folded_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.fold_counts(counting.count_tokens(data.texts()), data.stop_list())
 
 
+def glued_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that are undercounted because a look-alike space glues them to a neighbour."""
+    data = Dataset(spark, data_dir)
+    return counting.count_glued(counting.count_tokens(data.texts()), data.stop_list())
+
+
 def word_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring two-word phrases without stop words, and their lift over chance."""
     data = Dataset(spark, data_dir)
@@ -130,6 +136,13 @@ def word_count_aliased(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.apply_aliases(counting.count_tokens(data.texts()), spellings, data.stop_list())
 
 
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases to add to the pair table: rare words one edit away from a far more frequent one."""
+    data = Dataset(spark, data_dir)
+    spellings = aliases.aliases_in(data.stored_pairs())
+    return aliases.suggest_aliases(counting.count_tokens(data.texts()), spellings)
+
+
 def word_count_configured_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count under the stop list that the loaded settings gave each sender at the time."""
     data = Dataset(spark, data_dir)

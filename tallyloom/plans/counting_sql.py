@@ -61,6 +61,13 @@ SELECT word, sum(cnt)::BIGINT AS cnt, count(*) AS n_forms,
     first(form ORDER BY forms.cnt DESC, form) AS top_form
 FROM forms ANTI JOIN base USING (word) WHERE word <> '' GROUP BY word"""
 
+GLUED_WORDS = rf"""{WITH_WORDS},
+parts AS (
+    SELECT word AS token, unnest(regexp_split_to_array(word, '[\pZ\x0B\x1C-\x1F\x85]')) AS word
+    FROM tokens)
+SELECT word, count(*) FILTER (word = token) AS cnt, count(*) FILTER (word <> token) AS glued_cnt
+FROM parts ANTI JOIN base USING (word) WHERE word <> '' GROUP BY word HAVING glued_cnt > 0"""
+
 WORD_PAIR_COUNTS = f"""{WITH_WORDS},
 phrases AS (
     SELECT one.word AS first_word, other.word AS second_word, count(*) AS cnt

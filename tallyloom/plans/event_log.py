@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs import event_log as jobs
 from tallyloom.jobs.word_count import count_words
-from tallyloom.operators import events
+from tallyloom.operators import events, log_noise
 from tallyloom.plans.workspace import Workspace, in_first_half
 from tallyloom.sources.dataset import Dataset
 from tallyloom.sources.event_log import EventLog
@@ -34,8 +34,9 @@ def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _writable_log(data, work)
     rows = data.table("events", "event_id bigint, ts timestamp_ntz, props string")
     comes_first = in_first_half(rows, "event_id")
-    for load in (rows.where(comes_first), rows.where(~comes_first)):
-        jobs.append_rows(load, "props", "ts", log.path, set_aside=work.path("without-time"))
+    loads = {"first": rows.where(comes_first), "second": rows.where(~comes_first)}
+    for load_id, load in loads.items():
+        jobs.append_rows(load, "props", "ts", log.path, work.path("without-time"), load_id)
     return log.read().select("ts", F.hex("body").alias("body_hex"))
 
 
@@ -59,6 +60,18 @@ def sender_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.sender_report(Dataset(spark, data_dir).events())
 
 
+def retry_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to subtract from each word's count to undo the retried writes, without a recount."""
+    data = Dataset(spark, data_dir)
+    return log_noise.retry_surplus(events.decode_events(data.events()), data.stop_list())
+
+
+def heartbeat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that senders log again and again under new ids, and what they add to the counts."""
+    data = Dataset(spark, data_dir)
+    return log_noise.heartbeats(events.decode_events(data.events()), data.stop_list())
+
+
 def _writable_log(data: Dataset, work: Workspace) -> EventLog:
     """A log in the workspace that starts with the times and bodies of the dataset's log."""
     log = EventLog(data.spark, work.path("log"))

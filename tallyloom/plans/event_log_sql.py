@@ -37,3 +37,15 @@ SELECT sender, count(*) AS n_rows, count(*) - count(DISTINCT event_id) AS repeat
     count(*) FILTER (logged_at > ts + INTERVAL 2 HOUR) AS late_rows,
     max(octet_length(body)) AS max_body_bytes
 FROM stream_events GROUP BY sender"""
+
+RETRY_OVERCOUNT = f"""{WITH_WORDS},
+occurrences AS (SELECT event_id, pos, word, count(*) AS copies FROM kept GROUP BY ALL)
+SELECT word, sum(copies - 1)::BIGINT AS surplus, count(DISTINCT event_id) AS n_events
+FROM occurrences WHERE copies > 1 GROUP BY word"""
+
+HEARTBEAT_TEXTS = f"""{WITH_WORDS},
+kept_per_row AS (SELECT row_id, count(*) AS n FROM kept GROUP BY row_id)
+SELECT text, count(DISTINCT event_id) AS n_events, count(DISTINCT sender) AS n_senders,
+    min(ts) AS first_ts, max(ts) AS last_ts, coalesce(sum(n), 0)::BIGINT AS n_kept
+FROM texts LEFT JOIN kept_per_row USING (row_id)
+WHERE len(words) > 0 GROUP BY text HAVING n_events >= 10"""

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import migration
-from tallyloom.operators.byte_store import COUNT_STORE, PAIR_STORE
+from tallyloom.jobs.word_count import COUNTS
+from tallyloom.operators.byte_store import COUNT_STORE, PAIR_STORE, decode_dump, sound_counts
 from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
+from tallyloom.sources.keyed_table import KeyedTable
 
 
 def export_binary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,14 @@ def import_legacy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the dump's sound counts into the stored count table, whose other rows survive."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "restore-counts")
+    table = KeyedTable(spark, work.table_from("counts", COUNTS, data.stored_counts()))
+    table.upsert(sound_counts(decode_dump(data.legacy_rows())))
+    return table.read()
+
+
 def _address(store_name: Column, key: str) -> list[Column]:
     return [store_name.alias("store_name"), F.hex(F.col(key).cast("binary")).alias("key_hex")]
 

@@ -25,3 +25,9 @@ SELECT store_name, hex(row_key) AS key_hex, status,
         THEN ('0x' || hex(row_value))::BIGINT END AS cnt,
     CASE WHEN status = 'ok' AND store_name = 'spark_output' THEN decode(row_value) END AS prop_value
 FROM judged"""
+
+UPSERT_TABLE = f"""
+WITH restored AS (SELECT key_text AS word, cnt FROM ({IMPORT_LEGACY_ROWS}) WHERE cnt IS NOT NULL)
+SELECT word, cnt FROM restored
+UNION ALL
+SELECT word, cnt FROM stored_counts ANTI JOIN restored USING (word)"""

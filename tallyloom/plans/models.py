@@ -10,6 +10,7 @@ from tallyloom.models import sender_groups, word_graph
 from tallyloom.models.themes import ThemeFinder
 from tallyloom.operators.counting import word_count
 from tallyloom.operators.events import decode_events
+from tallyloom.operators.stop_list_reports import find_group_candidates
 from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
 
@@ -40,6 +41,13 @@ def sender_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sender_groups.group_senders(word_count(data.texts(), data.stop_list(), by=["sender"]))
 
 
+def group_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each group of similar senders, the words in 1% of its events that the list misses."""
+    data = Dataset(spark, data_dir)
+    groups = sender_clusters(spark, data_dir)
+    return find_group_candidates(decode_events(data.events()), data.stop_list(), groups)
+
+
 def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's themes, found without labels.
 

@@ -105,6 +105,19 @@ def orphaned_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_audit.orphans(data.property_lines(), data.property_files(), data.stored_pairs())
 
 
+def contested_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that the current files of several paths disagree on, so that load order decides."""
+    data = Dataset(spark, data_dir)
+    return property_audit.contested(data.property_lines(), data.property_files())
+
+
+def lookalike_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that differ from another only by case, an invisible character or a leading ``#``."""
+    data = Dataset(spark, data_dir)
+    lines, submitted = data.property_lines(), data.property_files()
+    return property_audit.lookalikes(lines, submitted, data.stored_pairs())
+
+
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word alias of the pair table followed to its final spelling, or marked as endless."""
     return aliases.resolve_chains(aliases.aliases_in(Dataset(spark, data_dir).stored_pairs()))

@@ -109,6 +109,31 @@ loaded AS (
 SELECT * FROM loaded
 WHERE prop_key NOT IN (SELECT prop_key FROM pairs JOIN current_files USING (file_id))"""
 
+CONTESTED_PROPERTIES = f"""{WITH_PAIRS},
+current_files AS (
+    SELECT last(file_id ORDER BY submitted_at, file_id) AS file_id
+    FROM accepted GROUP BY file_path),
+wishes AS (
+    SELECT prop_key, prop_value, first_value(prop_value) OVER newest_first AS winning_value,
+        first_value(file_path) OVER newest_first AS winning_path
+    FROM settings JOIN current_files USING (file_id)
+    WINDOW newest_first AS (PARTITION BY prop_key ORDER BY submitted_at DESC, file_id DESC))
+SELECT prop_key, count(*) AS n_paths, count(DISTINCT prop_value) AS n_values, winning_value,
+    winning_path, count(*) FILTER (prop_value <> winning_value) AS overruled_paths
+FROM wishes GROUP BY prop_key, winning_value, winning_path HAVING n_values > 1"""
+
+LOOKALIKE_KEYS = rf"""{WITH_PAIRS},
+forms AS (
+    SELECT prop_key, count(*) AS n_writes,
+        lower(regexp_replace(ltrim(prop_key, '# '), '[\p{{Cc}}\p{{Cf}}]', '', 'g')) AS as_read
+    FROM (SELECT prop_key FROM writes UNION ALL SELECT prop_key FROM stored_pairs)
+    GROUP BY prop_key)
+SELECT prop_key, n_writes, first_value(prop_key) OVER usual_first AS usual_key,
+    first_value(n_writes) OVER usual_first AS usual_writes
+FROM forms
+WINDOW usual_first AS (PARTITION BY as_read ORDER BY n_writes DESC, prop_key <> as_read, prop_key)
+QUALIFY prop_key <> usual_key"""
+
 RESOLVE_ALIAS_CHAINS = """
 WITH RECURSIVE aliases AS (
     SELECT substr(prop_key, 7) AS word, prop_value AS target

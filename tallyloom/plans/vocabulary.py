@@ -54,6 +54,13 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.vocabulary_growth(with_event_day(data.texts()), data.stop_list())
 
 
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's use of words is from the day before's, to notice a changed feed."""
+    data = Dataset(spark, data_dir)
+    counts = word_count(with_event_day(data.texts()), data.stop_list(), by=["event_day"])
+    return vocabulary.vocabulary_drift(counts)
+
+
 def stop_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-list entries with their copies and hits, to find those that remove nothing."""
     data = Dataset(spark, data_dir)

@@ -59,6 +59,20 @@ SELECT event_day,
     (SELECT count(*) FROM first_days WHERE first_day <= event_day) AS total_words
 FROM (SELECT DISTINCT event_day FROM texts) AS days"""
 
+VOCABULARY_DRIFT = f"""{WITH_WORDS},
+today AS (
+    SELECT event_day, word, count(*) / sum(count(*)) OVER (PARTITION BY event_day) AS share
+    FROM kept GROUP BY event_day, word),
+yesterday AS (SELECT event_day + 1 AS event_day, word, share FROM today),
+compared AS (
+    SELECT event_day, today.share AS p, yesterday.share AS q,
+        (coalesce(today.share, 0) + coalesce(yesterday.share, 0)) / 2 AS mean
+    FROM today FULL JOIN yesterday USING (event_day, word))
+SELECT event_day, count(p + q) AS shared_words, count(*) - count(q) AS gained_words,
+    count(*) - count(p) AS lost_words,
+    (sum(p * log2(p / mean)) + sum(q * log2(q / mean))) / 2 AS divergence
+FROM compared GROUP BY event_day HAVING count(p) > 0 AND count(q) > 0"""
+
 STOP_LIST_AUDIT = rf"""{WITH_WORDS}
 SELECT list_name, line, count(*) AS copies, min(line_no) AS first_line_no,
     line <> '' AND NOT regexp_matches(line, '[ \t\n\r\f]') AS can_match,

@@ -83,4 +83,5 @@ def track_top_words(
             lists = top_words_by(windows.totals(panes.read(), changed), "window_start", k)
             KeyedTable(batch.spark, table, TOP_LISTS).upsert(lists)
 
-    return start(read_stream(spark, log, EVENT_SCHEMA), update_lists, checkpoint, interval)
+    events = read_stream(spark, log, EVENT_SCHEMA).select("ts", "body")
+    return start(events, update_lists, checkpoint, interval)

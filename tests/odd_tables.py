@@ -37,6 +37,10 @@ EVENTS = [
     event(21, "before-1970", at(-20200, 1)),
     event(2**63 - 1, "tie first", at(10), sender="later-id"),
     event(22, "tie", at(10), sender=None),
+    event(23, "\xa0 zo\xa0cat\x1fcat", at(10)),
+    *(event(100 + n // 2, "zo still here", at(10, n // 2)) for n in range(20)),
+    *(event(200 + n, "zo", at(11), sender=None) for n in range(10)),
+    *(event(300 + n, " ", at(11)) for n in range(10)),
 ]
 
 STOP_LISTS = {
@@ -69,7 +73,8 @@ PROPERTY_FILES = {
     8: ("other", at(15), ["feed.stopwords.file=revised", "b=9", "gone=1"]),
     1: ("other", at(16), []),
     9: ("third", at(20), ["b=10", "fresh=1", "old=new", "e\\=f=g"]),
-    10: ("fourth", at(1), [".stopwords.file=revised"]),
+    10: ("fourth", at(1), [".stopwords.file=revised", "a=1", "b=10", "b=11"]),
+    11: ("fifth", at(9), ["a=8", "# b=10", "FRESH=1"]),
     99: (None, None, ["a=stray", "a=again", "bad"]),
 }
 

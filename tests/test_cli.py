@@ -3,8 +3,12 @@
 import pytest
 
 from tallyloom import cli
+from tallyloom.jobs.word_count import COUNTS
+from tallyloom.sources import dataset
+from tallyloom.sources.event_log import EventLog
 from tallyloom.sources.keyed_table import KeyedTable
-from tests.helpers import as_dict
+from tallyloom.streaming.ingest import current_pairs
+from tests.helpers import as_dict, at, event, events, frame, rows_of
 
 
 @pytest.fixture
@@ -44,6 +48,67 @@ def test_from_a_text_file_to_word_counts(run, stored, tmp_path, capsys):
     assert stored("batch") == {}
 
 
+@pytest.fixture
+def inputs(spark, tmp_path, place):
+    """The options for a small log, with one retried and one late event, and its stop list."""
+    (tmp_path / "stop.txt").write_text("the\n")
+    logged = [*[event(1, "the cat cat")] * 2, event(2, "dog", logged_at=at(3))]
+    EventLog(spark, place("log")).append(events(spark, *logged))
+    return "--log @log --stop-words @stop.txt"
+
+
+@pytest.mark.parametrize(
+    "command, expected",
+    [
+        ("stream-words-once", [("cat", 2, 1), ("dog", 1, 1)]),
+        ("stream-hourly-words --late-log @late", [(at(), "cat", 4)]),
+        (
+            "stream-top-words --panes @panes --top 1",
+            [(at(hour=hour), "cat", 1, 4) for hour in (-18, -12, -6, 0)],
+        ),
+        (
+            "stream-new-words --counts @known",
+            [("dog", {"logged_at": at(3), "event_id": 2, "sender": "feed"})],
+        ),
+    ],
+)
+def test_a_stream_of_the_log_fills_its_table(spark, run, inputs, place, command, expected):
+    KeyedTable(spark, place("known"), COUNTS).upsert(frame(spark, COUNTS.schema, [("cat", 1)]))
+    assert run(f"{command} {inputs} --table @table --checkpoint @progress") == 0
+    assert rows_of(KeyedTable(spark, place("table")).read()) == expected
+
+
+def test_lines_and_files_are_taken_from_an_inbox(spark, run, place):
+    frame(spark, dataset.PROPERTY_FILES, [(1, "app", at())]).write.parquet(place("submitted"))
+    frame(spark, dataset.PROPERTY_LINES, [(1, 1, "a=1")]).write.parquet(place("lines"))
+    tables = "--submitted @submitted --table @pairs --quarantine @rejected"
+    assert run(f"stream-properties --inbox @lines {tables} --checkpoint @lines-progress") == 0
+    assert rows_of(current_pairs(spark, place("pairs"))) == [("a", "1", at(), 1)]
+
+    frame(spark, dataset.TEXT_FILES, [(1, "a.txt", at(), b"x\ny")]).write.parquet(place("files"))
+    assert run("stream-text-files --inbox @files --log @log --checkpoint @files-progress") == 0
+    columns = "--text-column file_path --time-column submitted_at"
+    assert run(f"append-rows --parquet @submitted {columns} --log @log --quarantine @aside") == 0
+    bodies = EventLog(spark, place("log")).read().select("body")
+    assert rows_of(bodies) == [(b"app",), (b"x",), (b"y",)]
+
+
+def test_estimates_are_answered_from_stored_summaries(spark, run, inputs, tmp_path, capsys):
+    assert run(f"summarize-vocabulary {inputs} --table @days") == 0
+    assert run("estimate-vocabulary --table @days") == 0
+    assert "|2025-03-01|2|2|2|" in capsys.readouterr().out.replace(" ", "")
+    (tmp_path / "asked.txt").write_text("cat\nthe\n")
+    assert run(f"summarize-counts {inputs} --table @sketch") == 0
+    assert run("estimate-counts --words @asked.txt --table @sketch --output @answers") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answers")) == [("cat", 4, 5), ("the", 0, 5)]
+
+
+def test_a_run_logs_what_it_wrote(run, inputs, caplog):
+    assert run(f"count-words {inputs} --table @counts --run 1 --logged-before 2025-03-02") == 0
+    assert "Wrote 1 keys to" in caplog.text
+    assert "count-words ended with status 0" in caplog.text
+
+
 def test_a_failed_file_is_reported_and_sets_the_exit_status(run, stored, tmp_path, capsys):
     (tmp_path / "good.conf").write_text("a=1\nb = 2\n")
     (tmp_path / "bad.conf").write_text("a=9\nno separator\n")
@@ -53,6 +118,7 @@ def test_a_failed_file_is_reported_and_sets_the_exit_status(run, stored, tmp_pat
     assert run("load-backlog --source @*.conf --table @backlog --ledger @ledger") == 0
     assert stored("pairs") == stored("backlog") == {"a": "1", "b": "2"}
     assert run("load-good-lines --source @bad.conf --table @lenient --quarantine @rejected") == 0
+    assert run("record-history --source @*.conf --table @history") == 0
 
 
 def test_a_dump_is_imported_and_exported(run, stored, odd_dir, capsys):

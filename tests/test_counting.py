@@ -1,5 +1,6 @@
 """Counting words, with stop lists that travel as a set and with those that are joined."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,6 +9,8 @@ from hypothesis import strategies as st
 
 from tallyloom.operators import aliases, counting
 from tallyloom.operators.stop_list import MAX_INLINE_ENTRY_BYTES, StopList
+from tallyloom.plans.counting import alias_suggestions
+from tests import brute_force
 from tests.helpers import as_dict, as_on_large_data, executed_plan, frame, rows_of, texts
 
 
@@ -79,6 +82,49 @@ def test_counts_do_not_depend_on_partitioning(spark, lines, stopped, partitions)
     )
 
 
+def one_edit_apart(one: str, other: str) -> bool:
+    short, long = sorted((one, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
+
+
+def suggestions_by_trying_all_pairs(counts: dict[str, int], aliased: set[str]) -> list[tuple]:
+    spellings = sorted(word for word in counts if 5 <= len(word) <= 40 and word not in aliased)
+    frequent = sorted((word for word in spellings if counts[word] >= 20), key=lambda w: -counts[w])
+    found = []
+    for word in spellings:
+        near = [other for other in frequent if one_edit_apart(word, other)]
+        if near and counts[near[0]] >= 20 * counts[word]:
+            found.append((word, counts[word], near[0], counts[near[0]]))
+    return found
+
+
+def test_alias_suggestions_among_many_similar_words(spark):
+    draw = random.Random(4)
+    made_up = ("".join(draw.choices("aé\N{ROCKET}", k=draw.randint(4, 7))) for _ in range(900))
+    counts = {word: draw.choice([1, 1, 2, 19, 20, 40, 900]) for word in made_up}
+    counts |= {"x" * 39: 20, "x" * 40: 1, "x" * 41: 900}
+    aliased = set(draw.sample(sorted(counts), 50))
+    with as_on_large_data(spark):
+        found = aliases.suggest_aliases(
+            frame(spark, "word string, cnt bigint", counts.items()),
+            frame(spark, "word string, target string", [(word, "any") for word in aliased]),
+        )
+        assert rows_of(found) == suggestions_by_trying_all_pairs(counts, aliased) != []
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_alias_suggestions_for_the_log(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    bodies = (row["body"] for row in brute_force.table(data_dir, "stream_events"))
+    counts = Counter(word for body in bodies for word in brute_force.words(body))
+    keys = {row["prop_key"] for row in brute_force.table(data_dir, "stored_pairs")}
+    aliased = {word for word in counts if f"alias.{word}" in keys}
+    expected = suggestions_by_trying_all_pairs(counts, aliased)
+    assert rows_of(alias_suggestions(spark, data_dir)) == expected
+
+
 def test_alias_chains_of_any_length_end_or_are_endless(spark):
     chain = [(f"w{n}", f"w{n + 1}") for n in range(70)]
     ring = [(f"r{n}", f"r{(n + 1) % 7}") for n in range(7)] + [("into", "r3"), ("self", "self")]

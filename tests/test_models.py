@@ -27,7 +27,13 @@ def no_stop_words(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [models.topic_classifier, models.sender_clusters, models.topic_discovery]
+    "query",
+    [
+        models.topic_classifier,
+        models.sender_clusters,
+        models.group_stop_lists,
+        models.topic_discovery,
+    ],
 )
 def test_an_empty_log_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
@@ -166,6 +172,23 @@ def test_missing_groups_are_filled_from_a_poor_start(spark, monkeypatch):
     assert_settled_groups(found, counts, n_groups=3)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_each_group_gets_the_words_that_fill_its_own_events(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    group_of = as_dict(models.sender_clusters(spark, data_dir).select("sender", "cluster_id"))
+    sizes, senders = Counter(), defaultdict(list)
+    for row in {row["event_id"]: row for row in brute_force.log(data_dir)}.values():
+        if row["sender"] in group_of and brute_force.words(row["body"]):
+            sizes[group_of[row["sender"]]] += 1
+            for word in set(row["kept"]):
+                senders[group_of[row["sender"]], word].append(row["sender"])
+    assert rows_of(models.group_stop_lists(spark, data_dir)) == sorted(
+        (group, word, len(of_events), len(of_events) / sizes[group], len(set(of_events)))
+        for (group, word), of_events in senders.items()
+        if 100 * len(of_events) >= sizes[group]
+    )
+
+
 def test_planted_themes_are_recovered(spark):
     draw = random.Random(3)
     planted = [[f"{stem}{n}" for n in range(12)] for stem in ("pet", "bill")]

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -100,7 +101,21 @@ def test_rows_without_a_time_are_set_aside(spark, place):
     event_log.append_rows(rows, "note", "seen", place("log"), place("aside"))
     logged = read_events(spark, place("log")).select("ts", "body")
     assert rows_of(logged) == [(at(1), "é".encode()), (at(2), None)]
-    assert rows_of(spark.read.parquet(place("aside"))) == [("x", None)]
+    assert rows_of(spark.read.parquet(place("aside")).drop("version")) == [("x", None)]
+
+
+def test_a_named_load_is_taken_once_whenever_it_is_retried(spark, place, monkeypatch):
+    def load(load_id):
+        rows = frame(spark, "note string, seen timestamp", [(load_id, at(1)), (load_id, None)])
+        event_log.append_rows(rows, "note", "seen", place("log"), place("aside"), load_id)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(EventLog, "append", Mock(side_effect=ConnectionError))
+        load("a")
+    for load_id in ("a", "b", "a"):
+        load(load_id)
+    assert rows_of(read_events(spark, place("log")).select("body")) == [(b"a",), (b"b",)]
+    assert rows_of(spark.read.parquet(place("aside")).select("note")) == [("a",), ("b",)]
 
 
 def test_compaction_keeps_each_event_once_and_unchanged(spark, place):
