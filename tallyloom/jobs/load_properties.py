@@ -103,7 +103,7 @@ def load_backlog(
 def record_history(lines: DataFrame, submitted: DataFrame, table: str) -> DataFrame:
     """Store every value that each key has had. Returns the history table as read back."""
     versions = KeyedTable(lines.sparkSession, table, HISTORY)
-    versions.replace(history(lines, submitted))
+    versions.replace(history(lines, submitted), known_unique=True)
     return versions.read()
 
 

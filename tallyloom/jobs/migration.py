@@ -28,14 +28,14 @@ class Migrated(NamedTuple):
 
 
 def export_tables(counts: DataFrame, pairs: DataFrame, folder: str) -> Migrated:
-    """Write one table of ``row_key, row_value`` bytes per store into ``folder``.
+    """Write one table of ``row_key, row_value`` bytes per keyed table into ``folder``.
 
     A count beyond 32 signed bits is never wrapped: it goes to the table ``too_large`` instead.
     """
 
     def store(name: str, layout: Layout, rows: DataFrame) -> DataFrame:
         table = KeyedTable(rows.sparkSession, files.join(folder, name), layout)
-        table.replace(rows)
+        table.replace(rows, known_unique=True)
         return table.read()
 
     files.require(folder=folder)

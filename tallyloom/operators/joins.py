@@ -2,35 +2,81 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordered import OrderedRows
+from tallyloom.scratch import materialize
 
-_KEY = "_lookup_key"
+# In an as-of lookup, a row is compared with at most this many changes.
+MAX_COMPARED_CHANGES = 500
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` that is unique on its non-null key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``table`` with one or a few rows per key.
+
+    The table's key must not be null. With ``condition``, only the rows that also meet it match.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the hot
     keys over tasks, but only in a join that shares its shuffles with no neighbouring aggregation
     or join. Joining on the key wrapped in a struct keeps the shuffles to this join.
     """
-    wrapped = F.struct(*key)
-    looked_up = table.withColumn(_KEY, wrapped).drop(*key)
-    return rows.withColumn(_KEY, wrapped).join(looked_up, _KEY, how).drop(_KEY)
+    asking = rows.withColumn("_asked", F.struct(*key))
+    offering = table.withColumn("_offered", F.struct(*key)).drop(*key)
+    matches = F.col("_asked") == F.col("_offered")
+    joined = asking.join(offering, matches if condition is None else matches & condition, how)
+    return joined.drop("_asked", "_offered")
 
 
-def lookup_as_of(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame,
+    changes: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    max_compared: int = MAX_COMPARED_CHANGES,
+) -> DataFrame:
     """Add to each row the ``value`` of its key's last change at or before the row's ``time``.
 
     ``changes`` is unique on ``key`` and ``time``. Rows before their key's first change get null.
-    The rows' distinct times are sorted in among the changes, so no row meets more than one change
-    however often a key changes, and the rows' other columns take no part in the sort.
+
+    Most keys change rarely, and their rows are joined to the periods between the changes. For a
+    key with more than ``max_compared`` changes that would be quadratic, so it is sorted instead.
     """
+    changes = materialize(changes.select(key, time, value), "changes")
+    busy = changes.groupBy(key).count().where(F.col("count") > max_compared).select(key)
+    if busy.isEmpty():
+        return _as_of_by_periods(rows, changes, key, time, value)
+    busy = materialize(busy, "busy-keys")
+    of_calm = [lookup(side, busy, [key], "left_anti") for side in (rows, changes)]
+    of_busy = [lookup(side, busy, [key], "left_semi") for side in (rows, changes)]
+    return _as_of_by_periods(*of_calm, key, time, value).unionByName(
+        _as_of_by_sorting(*of_busy, key, time, value)
+    )
+
+
+def _as_of_by_periods(
+    rows: DataFrame, changes: DataFrame, key: str, time: str, value: str
+) -> DataFrame:
+    next_change = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    periods = changes.select(key, value, F.col(time).alias("_from"), next_change.alias("_to"))
+    start, end = F.col("_from"), F.col("_to")
+    within = (start <= F.col(time)) & (end.isNull() | (F.col(time) < end))
+    return lookup(rows, periods, [key], "left", within).drop("_from", "_to")
+
+
+def _as_of_by_sorting(
+    rows: DataFrame, changes: DataFrame, key: str, time: str, value: str
+) -> DataFrame:
+    """Sort the rows' distinct times in among the changes; their other columns take no part."""
     moments = rows.select(key, time).dropna().distinct().withColumn("_asks", F.lit(True))
-    timeline = changes.select(key, time, value, F.lit(False).alias("_asks")).unionByName(
+    timeline = changes.withColumn("_asks", F.lit(False)).unionByName(
         moments, allowMissingColumns=True
     )
     answers = (

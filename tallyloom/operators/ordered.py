@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.scratch import materialize
@@ -28,6 +28,7 @@ class OrderedRows:
     blocked: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    is_one_block: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
@@ -36,7 +37,9 @@ class OrderedRows:
         The cuts come from a sample. They are fixed in a scratch table, as all readers must agree.
         """
         ranges = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(ranges, "ordered"), keys, order)
+        blocks = Observation()
+        stored = materialize(ranges.observe(blocks, F.max(BLOCK).alias("last")), "ordered")
+        return cls(stored, keys, order, is_one_block=blocks.get.get("last") == 0)
 
     def where(self, condition: Column) -> OrderedRows:
         """The rows that meet ``condition``, in the same blocks."""
@@ -77,6 +80,8 @@ class OrderedRows:
             summary[name] = F.min_by(value, position)
             carried[name] = F.lead(name).over(over_blocks)
             combined[name] = F.coalesce(name, F.col("_carried")[name])
+        if self.is_one_block:
+            return replace(self, blocked=self.blocked.withColumns(local))
 
         other_block = F.coalesce(F.lag(BLOCK).over(over_blocks), F.lead(BLOCK).over(over_blocks))
         carries = (

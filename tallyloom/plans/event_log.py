@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.jobs import event_log as jobs
 from tallyloom.jobs.word_count import count_words
 from tallyloom.operators import events, log_noise
+from tallyloom.operators.partitioning import spread
 from tallyloom.plans.workspace import Workspace, in_first_half
 from tallyloom.sources.dataset import Dataset
 from tallyloom.sources.event_log import EventLog
@@ -24,7 +25,7 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw text files as numbered lines, whatever their line endings and encoding faults."""
-    lines = events.split_lines(Dataset(spark, data_dir).text_files())
+    lines = events.split_lines(spread(Dataset(spark, data_dir).text_files()))
     return lines.select("file_id", "line_no", "line")
 
 
@@ -44,7 +45,7 @@ def text_files_to_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the lines of the raw text files to the log, then count the words of all of it."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "text-files-to-counts")
     log = _writable_log(data, work)
-    jobs.append_lines(events.split_lines(data.text_files()), log.path)
+    jobs.append_lines(events.split_lines(spread(data.text_files())), log.path)
     stop_words = work.stop_file("stop-words.txt", data.stop_list())
     return count_words(spark, log.path, stop_words, work.path("counts"))
 

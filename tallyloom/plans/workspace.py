@@ -26,8 +26,8 @@ class Workspace:
         return files.join(self.folder, name)
 
     def table_from(self, name: str, layout: Layout, rows: DataFrame) -> str:
-        """Create a keyed table that starts as ``rows``, and return its location."""
-        KeyedTable(self.spark, self.path(name), layout).replace(rows)
+        """Copy the ``rows`` of a keyed table into a new one, and return its location."""
+        KeyedTable(self.spark, self.path(name), layout).replace(rows, known_unique=True)
         return self.path(name)
 
     def read(self, name: str, layout: Layout) -> DataFrame:

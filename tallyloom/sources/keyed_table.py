@@ -88,9 +88,14 @@ class KeyedTable(VersionedFolder):
             watched = self._in_key_order(self._merged({**parts, number: watched}))
         self._write(watched, kept, notes, offered)
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Make ``rows`` the table's whole content."""
-        watched, offered = self._watch_keys(rows)
+    def replace(
+        self, rows: DataFrame, notes: dict | None = None, known_unique: bool = False
+    ) -> None:
+        """Make ``rows`` the table's whole content.
+
+        ``known_unique`` spares rows that cannot repeat a key the shuffle that would check it.
+        """
+        watched, offered = self._watch_keys(rows, known_unique)
         self._write(watched, [], notes, offered)
 
     def delete(self, keys: DataFrame) -> None:
@@ -130,24 +135,26 @@ class KeyedTable(VersionedFolder):
     def _merged_value(self, name: str) -> Column:
         return _MERGE_RULES[self.layout.merge.get(name, "newest")](name).alias(name)
 
-    def _watch_keys(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+    def _watch_keys(
+        self, rows: DataFrame, known_unique: bool = False
+    ) -> tuple[DataFrame, Observation]:
         """Count bad keys while ``rows`` are being written, which saves a pass over their source.
 
         Rows that come from an aggregation on the key are not shuffled again.
         """
-        offered = Observation()
+        typed = rows.select(*self._schema.names).to(self._schema)
+        if known_unique:
+            by_key = typed.withColumn("_rows", F.lit(1))
+        else:
+            values = (F.first(name).alias(name) for name in self._values)
+            by_key = typed.groupBy(*self.layout.key).agg(F.count("*").alias("_rows"), *values)
         has_null = reduce(operator.or_, (F.col(name).isNull() for name in self.layout.key))
-        watched = (
-            rows.select(*self._schema.names)
-            .to(self._schema)
-            .groupBy(*self.layout.key)
-            .agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in self._values))
-            .observe(
-                offered,
-                F.count("*").alias("keys"),
-                F.count_if(has_null).alias("null"),
-                F.count_if(F.col("_rows") > 1).alias("repeated"),
-            )
+        offered = Observation()
+        watched = by_key.observe(
+            offered,
+            F.count("*").alias("keys"),
+            F.count_if(has_null).alias("null"),
+            F.count_if(F.col("_rows") > 1).alias("repeated"),
         )
         return watched.select(*self._schema.names), offered
 

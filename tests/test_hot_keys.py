@@ -60,7 +60,8 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_it(spark):
     assert rows_of(result.where("key = 0")) == [(0, sum(range(0, 90_000, 3)), 30_000)]
 
 
-def test_a_lookup_as_of_finds_the_last_change_at_or_before_each_row(spark):
+@pytest.mark.parametrize("max_compared", [0, 20, 100], ids=["all busy", "one busy", "none busy"])
+def test_a_lookup_as_of_finds_the_last_change_at_or_before_each_row(spark, max_compared):
     draw = random.Random(2)
     changes = {(draw.choice("hhhhab"), draw.randrange(10, 90)): f"v{n}" for n in range(60)}
     rows = [(n, draw.choice([*"hhhhac", None]), draw.randrange(100)) for n in range(400)]
@@ -75,6 +76,7 @@ def test_a_lookup_as_of_finds_the_last_change_at_or_before_each_row(spark):
         "key",
         "time",
         "value",
+        max_compared,
     )
     assert rows_of(found) == [(n, key, time, in_force(key, time)) for n, key, time in rows]
 
