@@ -39,21 +39,21 @@ def word_and_event_count(
 ) -> DataFrame:
     """:func:`word_count` with ``n_events``, the number of rows of ``texts`` that hold the word.
 
-    The column ``copies``, if named, says how many times a row counts towards ``cnt``. Each row
-    lists its words once as they occur and once without repeats, so no event id is shuffled.
+    The column ``copies``, if named, says how many times a row counts towards ``cnt``. Sorting a
+    row's words shows which occurrence of each is the first, so no event id is shuffled.
     """
     split = texts.select(
         *by,
         (F.col(copies) if copies else F.lit(1)).alias("copies"),
-        words(F.col("text")).alias("words"),
+        F.sort_array(words(F.col("text"))).alias("words"),
     )
-    lists = F.array("words", F.array_distinct("words"))
-    tokens = split.select(*by, "copies", F.posexplode(lists).alias("list_no", "words")).select(
-        *by, "copies", "list_no", F.explode("words").alias("word")
-    )
-    counts = tokens.groupBy(*by, "word").agg(
-        F.sum(F.when(F.col("list_no") == 0, F.col("copies"))).alias("cnt"),
-        F.count_if(F.col("list_no") == 1).alias("n_events"),
+    # For the inner form, Spark would split every text again just to skip the empty ones.
+    tokens = split.select("*", F.posexplode_outer("words").alias("pos", "word"))
+    is_first = ~F.col("word").eqNullSafe(F.get("words", F.col("pos") - 1))
+    counts = (
+        tokens.where(F.col("word").isNotNull())
+        .groupBy(*by, "word")
+        .agg(F.sum("copies").alias("cnt"), F.count_if(is_first).alias("n_events"))
     )
     return stop_list.drop(counts)
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import has_words, words
 from tallyloom.operators.counting import word_and_event_count
-from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
+# Up to this many hashes of repeated texts, of 8 bytes each, are broadcast to narrow a search.
+MAX_BROADCAST_HASHES = 5_000_000
+
 
 def retry_surplus(texts: DataFrame, stop_list: StopList) -> DataFrame:
     """By how much retried writes raise each word's count.
@@ -16,9 +18,8 @@ def retry_surplus(texts: DataFrame, stop_list: StopList) -> DataFrame:
     ``surplus`` is what to subtract from the word count to have every event counted once, and
     ``n_events`` the number of retried events that hold the word.
     """
-    retried = _rows_of_repeated(texts.select("event_id", "text"), "event_id", min_rows=2)
-    events = retried.groupBy("event_id", "text").agg((F.count("*") - 1).alias("retries"))
-    counts = word_and_event_count(events, stop_list, copies="retries")
+    events = texts.groupBy("event_id", "text").agg((F.count("*") - 1).alias("retries"))
+    counts = word_and_event_count(events.where(F.col("retries") > 0), stop_list, copies="retries")
     return counts.withColumnRenamed("cnt", "surplus")
 
 
@@ -27,31 +28,38 @@ def heartbeats(texts: DataFrame, stop_list: StopList, min_events: int = 10) -> D
 
     ``n_kept`` is the number of occurrences that all rows of the text add to the word count.
     """
-    hashed = texts.where(has_words(F.col("text"))).select(
-        "event_id", "sender", "ts", "text", F.xxhash64("text").alias("text_hash")
-    )
-    # The hash only narrows the search. Texts that happen to share one are told apart here.
     repeated = (
-        _rows_of_repeated(hashed, "text_hash", min_events)
-        .groupBy("text")
+        _narrowed(texts.where(has_words(F.col("text"))), min_events)
+        .groupBy("text", "sender")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct("event_id").alias("n_events"),
-            F.count_distinct("sender").alias("n_senders"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
+        .groupBy("text")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_events").alias("n_events"),
+            F.count("sender").alias("n_senders"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
         .where(F.col("n_events") >= min_events)
     )
     split = stop_list.keep_words(repeated, words(F.col("text")))
     return split.withColumn("n_kept", F.col("n_rows") * F.size("kept")).drop("n_rows", "kept")
 
 
-def _rows_of_repeated(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """The rows whose ``key`` is in ``min_rows`` rows or more.
+def _narrowed(texts: DataFrame, min_rows: int) -> DataFrame:
+    """At least all rows whose text is in ``min_rows`` rows or more.
 
-    Only the keys are shuffled to find them. They are stored, so that Spark knows their size and
-    spares the other columns a shuffle if they are few.
+    Counting hashes first spares most texts their shuffles. If too many hashes are left to
+    broadcast, every row stays, as joining would shuffle a hot text's rows one by one.
     """
-    repeated = rows.groupBy(key).count().where(F.col("count") >= min_rows).select(key)
-    return lookup(rows, materialize(repeated, "repeated-keys"), [key], "left_semi")
+    hashed = texts.withColumn("_hash", F.xxhash64("text"))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") >= min_rows)
+    hashes = materialize(repeated.select("_hash"), "repeated-texts")
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return texts
+    return hashed.join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")

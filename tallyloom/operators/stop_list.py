@@ -30,8 +30,8 @@ class StopList:
     @classmethod
     def of(cls, spark: SparkSession, entries: Iterable[str]) -> StopList:
         """A stop list from Python strings."""
-        listed = F.expr(f"array({_sql_strings(entries)})").cast("array<string>")
-        return cls(spark.range(1, numPartitions=1).select(F.explode(listed).alias("word")))
+        values = _sql_strings(entries) or "CAST(NULL AS STRING)"
+        return cls(spark.sql(f"VALUES {values} AS entries(word)"))
 
     @property
     def words(self) -> DataFrame:

@@ -72,8 +72,9 @@ class KeyedTable(VersionedFolder):
         if self.layout.merge or len(parts) == 1:
             return self._merged(parts)
         # The oldest version tends to be the largest. It is not shuffled if the others are small.
-        oldest, newer = parts.pop(self._live[0]), self._merged(parts)
-        return newer.unionByName(oldest.join(newer, self.layout.key, "left_anti"))
+        oldest = parts.pop(self._live[0])
+        newer = reduce(DataFrame.unionByName, parts.values())
+        return self._merged(parts).unionByName(oldest.join(newer, self.layout.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Insert new keys and merge stored ones. Keys that ``rows`` lacks are left as they are.

@@ -6,9 +6,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import log_noise
 from tallyloom.operators.joins import lookup, lookup_as_of
 from tallyloom.operators.ordered import BLOCK, OrderedRows
 from tallyloom.operators.ranking import by_count, top_per_group
+from tallyloom.plans.event_log import heartbeat_texts
 from tests.helpers import as_on_large_data, executed_plan, frame, rows_of, settings
 
 
@@ -81,6 +83,14 @@ def test_a_lookup_as_of_finds_the_last_change_at_or_before_each_row(spark, max_c
     assert rows_of(found) == [(n, key, time, in_force(key, time)) for n, key, time in rows]
 
 
+def test_heartbeats_are_the_same_when_too_many_texts_repeat(spark, odd_dir, monkeypatch):
+    narrowed = rows_of(heartbeat_texts(spark, odd_dir))
+    monkeypatch.setattr(log_noise, "MAX_BROADCAST_HASHES", 0)
+    aggregated = heartbeat_texts(spark, odd_dir)
+    assert "Join" not in executed_plan(aggregated)
+    assert rows_of(aggregated) == narrowed != []
+
+
 @pytest.mark.parametrize("threshold, trims_in_tasks", [("1000", True), ("-1", False)])
 def test_top_lists_are_trimmed_before_a_group_is_gathered(spark, threshold, trims_in_tasks):
     rows = [(None if n % 4 else "small", f"w{n:03}", n % 50) for n in range(300)]
