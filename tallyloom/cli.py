@@ -7,15 +7,20 @@ import time
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallyloom import __version__
 from tallyloom.commands import COMMANDS
+from tallyloom.commands.tables import LAYOUTS
 from tallyloom.plans.catalog import all_queries
 from tallyloom.session import build_session
 
 logger = logging.getLogger(__name__)
 
+# The exit status for a location that is missing or taken; argparse gives it for wrong options.
+USAGE_ERROR = 2
+
 # An option means the same in every command that takes it.
 _OPTIONS = {
     "checkpoint": {"help": "the folder for the stream's progress"},
@@ -24,6 +29,7 @@ _OPTIONS = {
     "dump": {"help": "Parquet rows of store_name, row_key and row_value"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "kind": {"help": "what the table holds", "choices": sorted(LAYOUTS)},
     "late_log": {"help": "the log that gets the late events"},
     "ledger": {"help": "the table that records each file's run"},
     "load_id": {"help": "a name for this load, so that a retry appends nothing twice"},
@@ -81,6 +87,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = spark or build_session(f"tallyloom {name}")
     started = time.monotonic()
-    status = COMMANDS[name](spark, **options) or 0
+    try:
+        status = COMMANDS[name](spark, **options) or 0
+    except (FileNotFoundError, FileExistsError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.error("%s", error)
+        status = USAGE_ERROR
     logger.info("%s ended with status %d after %.1f s", name, status, time.monotonic() - started)
     return status

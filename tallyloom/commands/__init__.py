@@ -34,6 +34,7 @@ COMMANDS = {
     "label-events": models.label_events,
     "export-tables": tables.export_tables,
     "import-dump": tables.import_dump,
+    "import-table": tables.import_table,
     "compact-table": tables.compact_table,
     "show": tables.show,
     "query": tables.query,

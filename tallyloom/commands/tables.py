@@ -3,10 +3,15 @@
 from pyspark.sql import SparkSession
 
 from tallyloom.jobs import migration
+from tallyloom.jobs.load_properties import PAIRS
+from tallyloom.jobs.word_count import COUNTS, TOTALS
 from tallyloom.plans.catalog import all_queries
 from tallyloom.sources.dataset import LEGACY_ROWS
 from tallyloom.sources.keyed_table import KeyedTable
 
+# The tables of count-words, of add-new-events and of load-properties.
+LAYOUTS = {"counts": COUNTS, "totals": TOTALS, "pairs": PAIRS}
+
 
 def export_tables(spark: SparkSession, *, counts: str, pairs: str, output: str) -> None:
     """Export the count table and the pair table as binary keys and values."""
@@ -25,6 +30,14 @@ def import_dump(
     print(f"Rows in quarantine: {imported.set_aside.count()}")
 
 
+def import_table(spark: SparkSession, *, parquet: str, kind: str, table: str) -> None:
+    """Create a keyed table from plain Parquet, for the jobs to carry on from."""
+    stored = KeyedTable(spark, table, LAYOUTS[kind])
+    if stored.kind:
+        raise FileExistsError(f"there is a table at {table} already")
+    stored.replace(spark.read.parquet(parquet))
+
+
 def compact_table(spark: SparkSession, *, table: str) -> None:
     """Rewrite a keyed table as one version, and list the folders that it no longer needs."""
     stored = KeyedTable(spark, table)

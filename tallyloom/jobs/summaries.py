@@ -10,12 +10,17 @@ from tallyloom.operators.sketches import CountMinSketch
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources.keyed_table import KeyedTable, Layout
 
-DAILY_VOCABULARY = Layout("event_day date, summary binary", key=["event_day"])
+DAILY_VOCABULARY = Layout(
+    "event_day date, summary binary", key=["event_day"], merge={"summary": "union"}
+)
 COUNT_CELLS = Layout("cell bigint, cnt bigint", key=["cell"])
 
 
 def summarize_vocabulary(texts: DataFrame, stop_list: StopList, table: str) -> None:
-    """Store one distinct-word summary for each day of ``texts``; other days keep theirs."""
+    """Add the words of ``texts`` to the distinct-word summaries of their days.
+
+    A word that is added twice counts once, so ``texts`` may be the whole log or just its new part.
+    """
     summaries = sketches.daily_vocabulary_summaries(with_event_day(texts), stop_list)
     KeyedTable(texts.sparkSession, table, DAILY_VOCABULARY).upsert(summaries)
 

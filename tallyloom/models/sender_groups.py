@@ -7,6 +7,7 @@ and sum their vectors; only the sums per group, whose size is fixed, are fetched
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.ranking import RANK, by_count, top
 from tallyloom.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # A grouping is settled once no more than this share of senders is nearer to another group's mean.
 _MAX_MISPLACED = 0.01
 
@@ -74,6 +77,7 @@ def group_senders(
             grouping = _Grouping.around(vectors, centres)
             continue
         improved, misplaced = grouping.step(vectors)
+        logger.info("%.1f%% of the senders are nearer to another group", 100 * misplaced)
         if misplaced <= _MAX_MISPLACED:
             break
         grouping = improved

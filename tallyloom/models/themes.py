@@ -5,6 +5,7 @@ than LDA. Words are hashed into a fixed number of features, so every word takes
 that is broadcast stays the same size for any vocabulary. Each iteration reads all events.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The model has one double per theme and feature; this bounds it at 256 MB.
 MAX_MODEL_SIZE = 2**25
 
@@ -64,10 +67,11 @@ class ThemeFinder:
         bags = materialize(kept.select("event_id", "kept", features.alias("features")), "word-bags")
 
         counts = np.random.default_rng(self.seed).gamma(20, size=(self.n_themes, self.n_features))
-        for _ in range(self.iterations):
+        for done in range(1, self.iterations + 1):
             model = self._broadcast(bags, counts)
             counts = self._expected_counts(bags, model)
             model.destroy()
+            logger.info("Fitted the themes in %d of %d iterations", done, self.iterations)
         mixed = materialize(self._with_mixes(bags, self._broadcast(bags, counts)), "theme-mixes")
 
         event_mixes = mixed.select("event_id", F.posexplode("mix").alias("theme_id", "weight"))

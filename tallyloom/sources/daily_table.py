@@ -18,6 +18,8 @@ DAY = "event_day"
 class DailyTable(VersionedFolder):
     """A table partitioned by ``event_day``. A day lives in the version that wrote it last."""
 
+    KIND = "daily table"
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path)
         self._schema = StructType.fromDDL(schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.sources import files
+from tallyloom.sources.daily_table import DAY, DailyTable
 from tallyloom.sources.versions import VersionedFolder, no_rows
 
 logger = logging.getLogger(__name__)
@@ -20,21 +21,29 @@ LINE_EVENT_SCHEMA = f"{EVENT_SCHEMA}, file_path string, line_no bigint"
 
 
 def read_events(spark: SparkSession, path: str, schema: str = EVENT_SCHEMA) -> DataFrame:
-    """Every event under ``path``, which may be one Parquet file or folders of them."""
+    """Every event under ``path``: one Parquet file, folders of them, or a compacted log."""
     files.require(log=path)
+    if VersionedFolder(spark, path).kind == DailyTable.KIND:
+        return DailyTable(spark, path, f"{schema}, {DAY} date").read().drop(DAY)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 class EventLog(VersionedFolder):
-    """A log to append to. Readers and streams see an append completely or not at all."""
+    """A log to append to. Readers and streams see an append completely or not at all.
+
+    The folder may start out with Parquet files of events that were written in some other way.
+    """
+
+    KIND = "event log"
+    EXTENDS_OTHER_DATA = True
 
     def append(self, events: DataFrame, notes: dict | None = None) -> None:
         """Add ``events``, which need at least ``ts`` and ``body``. Earlier files are not touched.
 
         Events that come without an ``event_id`` or ``logged_at`` column get them here. The ids
-        lie above all that were appended before, with gaps.
+        lie above all earlier ones, with gaps.
         """
-        next_id = self.notes.get("next_event_id", 0)
+        next_id = self._next_event_id()
         if "event_id" not in events.columns:
             events = events.withColumn("event_id", F.monotonically_increasing_id() + next_id)
         if "logged_at" not in events.columns:
@@ -43,9 +52,7 @@ class EventLog(VersionedFolder):
         measures = F.count("*").alias("n_events"), F.max("event_id").alias("last_id")
         with self.next_version(notes) as draft:
             events.observe(written, *measures).write.parquet(draft.path)
-            last_id = written.get.get("last_id")
-            if last_id is not None:
-                draft.notes["next_event_id"] = max(next_id, last_id + 1)
+            draft.notes["next_event_id"] = max(next_id, _id_after(written.get.get("last_id")))
         logger.info("Appended %d events as %s", written.get.get("n_events", 0), self.head.path)
 
     def read(self, schema: str = EVENT_SCHEMA) -> DataFrame:
@@ -53,3 +60,12 @@ class EventLog(VersionedFolder):
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, schema)
         return read_events(self.spark, self.path, schema)
+
+    def _next_event_id(self) -> int:
+        if self.kind is None and files.holds_data(self.spark, self.path):
+            return _id_after(self.read().agg(F.max("event_id")).first()[0])
+        return self.notes.get("next_event_id", 0)
+
+
+def _id_after(last_id: int | None) -> int:
+    return 0 if last_id is None else last_id + 1

@@ -42,6 +42,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a file, or a folder with anything in it that Spark would read."""
+    system, path = _resolve(spark, location)
+    return system.isFile(path) or last_match(spark, join(location, "[!_.]*")) is not None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

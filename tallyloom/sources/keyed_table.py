@@ -23,6 +23,7 @@ _MERGE_RULES = {
     "sum": F.sum,
     "min": F.min,
     "max": F.max,
+    "union": F.hll_union_agg,
 }
 
 # Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. After n writes
@@ -39,7 +40,8 @@ class Layout:
     """The columns of a keyed table, its key, and what a write does to a key that is stored.
 
     ``merge`` maps a column to ``"sum"``, ``"min"`` or ``"max"`` of the stored and the written
-    value. In all other columns the written value replaces the stored one.
+    value, or to the ``"union"`` of two HyperLogLog summaries. In all other columns the written
+    value replaces the stored one.
     """
 
     schema: str
@@ -53,6 +55,8 @@ class KeyedTable(VersionedFolder):
     An existing table remembers its layout, so it can be opened by its path alone.
     """
 
+    KIND = "keyed table"
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         super().__init__(spark, path)
         stored = Layout(**self.notes["layout"]) if "layout" in self.notes else None

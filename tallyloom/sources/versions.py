@@ -34,13 +34,17 @@ class VersionedFolder:
     building on an outdated state.
     """
 
+    # Subclasses read their versions in different ways, so none may write into another's folder.
+    KIND = "folder of loads"
+    EXTENDS_OTHER_DATA = False
+
     def __init__(self, spark: SparkSession, path: str):
         files.require(table=path)
         self.spark = spark
         self.path = path
         self.head = Version()
         newest = files.last_match(spark, files.join(path, "version=*"))
-        if newest:
+        if newest and files.exists(spark, files.join(newest, _NOTES_FILE)):
             notes = json.loads(files.read_text(spark, files.join(newest, _NOTES_FILE)))
             self.head = Version(_number_of(newest), newest, notes)
 
@@ -49,6 +53,11 @@ class VersionedFolder:
         """What the writes so far have noted, such as a job's progress."""
         return self.head.notes
 
+    @property
+    def kind(self) -> str | None:
+        """The ``KIND`` of the class that wrote the versions; None before the first write."""
+        return self.notes.get("kind")
+
     def version_path(self, number: int) -> str:
         """The folder of version ``number``."""
         return files.join(self.path, f"version={number:010d}")
@@ -65,10 +74,14 @@ class VersionedFolder:
     @contextmanager
     def next_version(self, notes: dict | None = None) -> Iterator[Version]:
         """A draft to write rows and further notes to; published if the block succeeds."""
+        if self.kind not in (None, self.KIND):
+            raise FileExistsError(f"{self.path} is no {self.KIND}; its kind is: {self.kind}")
+        if not (self.kind or self.EXTENDS_OTHER_DATA) and files.holds_data(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is no {self.KIND}; it holds other files")
         number = self.head.number + 1
         path = self.version_path(number)
         with files.draft_of(self.spark, path) as draft_path:
-            draft = Version(number, draft_path, {**self.notes, **(notes or {})})
+            draft = Version(number, draft_path, {**self.notes, **(notes or {}), "kind": self.KIND})
             yield draft
             notes_path = files.join(draft_path, _NOTES_FILE)
             files.write_text(self.spark, notes_path, json.dumps(draft.notes))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.sources import files
+from tallyloom.sources.daily_table import DailyTable
 from tallyloom.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -67,6 +68,8 @@ class MicroBatch:
 def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that arrive under ``path``, as a stream with a declared schema."""
     files.require(source=path)
+    if VersionedFolder(spark, path).kind == DailyTable.KIND:
+        raise ValueError(f"{path} gets rewritten, but a stream's source may only be appended to")
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
@@ -106,6 +109,7 @@ def start(
 
     def handle_rows(rows: DataFrame, number: int) -> None:
         handle(MicroBatch(rows, rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), number))
+        logger.info("Finished batch %d of the stream with progress in %s", number, checkpoint)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

@@ -142,6 +142,22 @@ def test_a_ready_made_query_writes_parquet(spark, run, odd_dir, place):
     assert as_dict(spark.read.parquet(place("result"))) == {"The": 2, "the,": 2, "a\vb": 2}
 
 
+def test_totals_continue_from_an_imported_parquet_table(spark, run, inputs, stored, place):
+    frame(spark, COUNTS.schema, [("cat", 10), ("owl", 1)]).write.parquet(place("old"))
+    assert run("import-table --parquet @old --kind totals --table @totals") == 0
+    assert run(f"add-new-events {inputs} --table @totals --until 2025-04-01") == 0
+    assert run("import-table --parquet @old --kind totals --table @totals") == 2
+    assert stored("totals") == {"cat": 14, "dog": 1, "owl": 1}
+
+
+@pytest.mark.parametrize(
+    "line", ["show --table @missing", "count-words --log @missing --stop-words @x --table @counts"]
+)
+def test_a_wrong_location_is_named_without_a_traceback(run, caplog, place, line):
+    assert run(line) == 2
+    assert place("missing") in caplog.text
+
+
 def test_a_missing_stop_file_option_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("count-words --log @log --table @counts")

@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.jobs import summaries
 from tallyloom.operators import sketches
+from tallyloom.operators.events import decode_events
 from tallyloom.operators.stop_list import StopList
 from tallyloom.plans import estimates
 from tests import brute_force
-from tests.helpers import rows_of
+from tests.helpers import at, event, events, rows_of
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -34,6 +36,15 @@ def test_vocabulary_sizes(spark, data_dir):
             assert estimate == pytest.approx(len(set().union(*in_range)), rel=0.05, abs=2)
 
 
+def test_late_and_repeated_events_are_merged_into_the_stored_summaries(spark, place):
+    first, late = event(1, "a b", at(1)), event(3, "b c", at(1), logged_at=at(5))
+    for logged in ([first, event(2, "d", at(2))], [late], [late]):
+        texts = decode_events(events(spark, *logged))
+        summaries.summarize_vocabulary(texts, StopList.of(spark, []), place("summaries"))
+    found = summaries.estimate_vocabulary(spark, place("summaries"))
+    assert rows_of(found) == [(at(1).date(), 3, 3, 3), (at(2).date(), 1, 4, 4)]
+
+
 def test_frequent_words(spark, data_dir):
     counts = kept_counts(data_dir)
     total = counts.total()

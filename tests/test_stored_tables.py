@@ -93,6 +93,20 @@ def test_a_table_cannot_be_opened_with_another_layout(spark, table):
             KeyedTable(spark, table.path, layout)
 
 
+def test_a_table_is_not_created_on_top_of_other_data(spark, place, counts):
+    counts(a=1).write.parquet(place("plain"))
+    before = snapshot(place("plain"))
+    with pytest.raises(FileExistsError, match="other files"):
+        KeyedTable(spark, place("plain"), COUNTS).upsert(counts(b=2))
+    assert snapshot(place("plain")) == before
+
+
+def test_events_are_not_appended_to_a_table(spark, table):
+    with pytest.raises(FileExistsError, match="keyed table"):
+        EventLog(spark, table.path).append(events(spark, event(1, "misplaced")))
+    assert reopened(table) == {"a": 1, "b": 2}
+
+
 def test_rows_that_were_read_outlast_later_writes(table, counts):
     earlier = table.read()
     table.replace(counts(z=1))
@@ -147,6 +161,14 @@ def test_an_append_adds_events_with_new_ids_and_changes_no_file(spark, place):
     assert before.items() <= snapshot(log.path).items()
 
 
+def test_a_folder_of_events_from_elsewhere_is_continued_with_unused_ids(spark, place):
+    events(spark, event(0, "old"), event(7, "old")).write.parquet(place("log"))
+    new = frame(spark, "ts timestamp, body binary", [(at(2), b"new")]).coalesce(1)
+    EventLog(spark, place("log")).append(new)
+    logged = read_events(spark, place("log")).select("event_id", "body")
+    assert rows_of(logged) == [(0, b"old"), (7, b"old"), (8, b"new")]
+
+
 def test_an_unfinished_append_is_invisible(spark, place):
     log = EventLog(spark, place("log"))
     log.append(events(spark, event(1, "done")))

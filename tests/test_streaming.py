@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyloom.jobs.event_log import compact
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources import dataset, files
 from tallyloom.sources.event_log import LINE_EVENT_SCHEMA, EventLog, read_events
@@ -194,3 +195,9 @@ def test_a_file_is_appended_once_across_replays_and_deliveries(spark, place, cra
     expected = [(1, b"changed"), (1, b"x"), (2, b""), (3, b"x")]
     assert rows_of(logged.select("line_no", "body")) == expected
     assert logged.select("event_id").distinct().count() == 4
+
+
+def test_a_compacted_log_cannot_be_streamed(spark, place, stop_list):
+    compact(events(spark, event(1, "x")), place("log"))
+    with pytest.raises(ValueError, match="only be appended to"):
+        word_counts.count_words(spark, place("log"), stop_list, place("table"), place("cp"))

@@ -127,6 +127,7 @@ def test_compaction_keeps_each_event_once_and_unchanged(spark, place):
     first_copy = snapshot(place("compacted"))
     manifest = event_log.compact(compacted().read(), place("compacted")).collect()
     assert rows_of(compacted().read().drop("event_day")) == rows_of(logged.distinct())
+    assert rows_of(read_events(spark, place("compacted"))) == rows_of(logged.distinct())
     assert all(day.rows_in == day.n_events for day in manifest)
     assert set(compacted().day_folders()) == {str(ts.date()) for _, ts, *_ in odd_tables.EVENTS}
     assert first_copy.items() <= snapshot(place("compacted")).items()
