@@ -13,6 +13,9 @@ from tallyloom.sources import files
 from tallyloom.sources.keyed_table import KeyedTable, Layout
 from tallyloom.sources.text_files import write_stop_list
 
+# Small row groups let all cores share a delivery that has only a few files.
+_DELIVERY_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Workspace:
     """A new folder in the cluster's shared scratch space."""
@@ -49,7 +52,8 @@ class Workspace:
         """
         waiting, inbox = self.path("waiting"), self.path("inbox")
         delivery = F.when(in_first_half(rows, arrival), 1).otherwise(2)
-        spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        writer = spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _DELIVERY_ROW_GROUP_BYTES).parquet(waiting)
         files.make_temporary_folder(self.spark, inbox)
         for name in ("delivery=1", "delivery=2"):
             if files.exists(self.spark, files.join(waiting, name)):

@@ -1,22 +1,17 @@
 """A live list of the most frequent words in sliding windows of event time.
 
-Words are counted once per pane, the stretch from one window start to the next, and a window is
-the sum of its panes. The pane counts lie in a stored table, so an event counts however late it is.
+The counts that the lists are ranked from lie in a stored table rather than in the stream's state,
+so an event counts however late it is.
 """
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.times import period_number, period_start
 from tallyloom.operators.counting import word_count
 from tallyloom.operators.events import decode_events
+from tallyloom.operators.sliding_windows import SlidingWindows
 from tallyloom.operators.stop_list import StopList
-from tallyloom.operators.vocabulary import top_words_by
 from tallyloom.sources import files
 from tallyloom.sources.event_log import EVENT_SCHEMA
 from tallyloom.sources.keyed_table import KeyedTable, Layout
@@ -33,31 +28,6 @@ TOP_LISTS = Layout(
 )
 
 
-@dataclass(frozen=True)
-class SlidingWindows:
-    """Windows that start every ``slide`` and last ``n_panes`` slides: a day, every six hours."""
-
-    slide: timedelta = timedelta(hours=6)
-    n_panes: int = 4
-
-    def pane_of(self, ts: Column) -> Column:
-        """The number of the pane that holds ``ts``."""
-        return period_number(ts, self.slide)
-
-    def totals(self, pane_counts: DataFrame, panes: Iterable[int]) -> DataFrame:
-        """``window_start, word, cnt`` for the windows that hold any of ``panes``."""
-        reach = self.n_panes - 1
-        first_panes = sorted({first for pane in panes for first in range(pane - reach, pane + 1)})
-        pane, first_pane = F.col("pane"), F.col("first_pane")
-        return (
-            pane_counts.where(pane.between(first_panes[0], first_panes[-1] + reach))
-            .withColumn("first_pane", F.explode(F.sequence(pane - reach, pane)))
-            .where(first_pane.isin(first_panes))
-            .groupBy(period_start(first_pane, self.slide).alias("window_start"), "word")
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-
-
 def track_top_words(
     spark: SparkSession,
     log: str,
@@ -80,7 +50,7 @@ def track_top_words(
         # The number of panes is bounded by the calendar, not by the number of events.
         changed = [pane for (pane,) in texts.select("pane").distinct().collect()]
         if changed:
-            lists = top_words_by(windows.totals(panes.read(), changed), "window_start", k)
+            lists = windows.top_words(panes.read(), changed, k)
             KeyedTable(batch.spark, table, TOP_LISTS).upsert(lists)
 
     events = read_stream(spark, log, EVENT_SCHEMA).select("ts", "body")
