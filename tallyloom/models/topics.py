@@ -99,7 +99,7 @@ class TopicModel:
         evidence = tokens.join(F.broadcast(stop_list.drop(self.common)), "word", "left")
         if self.rare is not None:
             others = stop_list.drop(evidence.where(F.col("weights").isNull()).drop("weights"))
-            evidence = evidence.unionByName(lookup(others, self.rare, ["word"]))
+            evidence = evidence.unionByName(lookup(others, self.rare, ["word"], "left"))
         scores = (
             prior + F.coalesce(F.sum(F.col("weights")[index]), F.lit(0))
             for index, prior in enumerate(self.priors)

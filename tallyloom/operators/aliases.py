@@ -59,10 +59,12 @@ def suggest_aliases(
         .groupBy("head", "tail")
         .agg(F.min(merit).alias("leader"))
     )
+    leaders = materialize(leaders, "stencil-leaders")
+    # Filters that reject nulls outright would let Spark turn this into an inner join.
     return (
-        lookup(_with_stencils(spellings), materialize(leaders, "stencils"), ["head", "tail"])
-        .where(F.col("leader.cnt") >= min_ratio * F.col("cnt"))
-        .where(F.col("leader.word") != F.col("word"))
+        lookup(_with_stencils(spellings), leaders, ["head", "tail"], "left")
+        .where(F.coalesce("leader.cnt", F.lit(0)) >= min_ratio * F.col("cnt"))
+        .where(~F.col("leader.word").eqNullSafe(F.col("word")))
         .groupBy("word", "cnt")
         .agg(F.min("leader").alias("best"))
         .select("word", "cnt", "best.word", "best.cnt")

@@ -21,17 +21,20 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with one or a few rows per key.
 
-    The table's key must not be null. With ``condition``, only the rows that also meet it match.
+    A null key matches nothing. With ``condition``, only the rows that also meet it match.
 
     Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits the hot
     keys over tasks, but only in a join that shares its shuffles with no neighbouring aggregation
-    or join. Joining on the key wrapped in a struct keeps the shuffles to this join.
+    or join. ``greatest(key, key)`` is the key itself, yet keeps the shuffles to this join.
+
+    Join exploded ``rows`` with ``how="left"``: Spark takes them for as small as they were before
+    exploding, and in an inner join it may broadcast them.
     """
-    asking = rows.withColumn("_asked", F.struct(*key))
-    offering = table.withColumn("_offered", F.struct(*key)).drop(*key)
-    matches = F.col("_asked") == F.col("_offered")
-    joined = asking.join(offering, matches if condition is None else matches & condition, how)
-    return joined.drop("_asked", "_offered")
+    offered = {name: f"_offered_{name}" for name in key}
+    matches = [F.greatest(one, one) == F.greatest(other, other) for one, other in offered.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(table.withColumnsRenamed(offered), matches, how).drop(*offered.values())
 
 
 def lookup_as_of(

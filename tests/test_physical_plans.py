@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs.word_count import COUNTS
 from tallyloom.models.sender_groups import sender_vectors
-from tallyloom.operators import properties, vocabulary
+from tallyloom.operators import aliases, properties, vocabulary
 from tallyloom.operators.counting import word_count
 from tallyloom.operators.events import decode_events
 from tallyloom.operators.partitioning import spread
@@ -60,6 +60,11 @@ def test_each_task_picks_its_own_last_write_before_the_shuffle(data):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_exploded_words_are_never_the_broadcast_side(data, counts):
+    suggestions = aliases.suggest_aliases(counts(), aliases.aliases_in(data.stored_pairs()))
+    assert "LeftOuter, BuildRight" in final_plan(suggestions)
+
+
 def test_a_table_with_a_small_upsert_is_read_without_a_shuffle(spark, data, place):
     table = KeyedTable(spark, place("counts"), COUNTS)
     table.replace(data.stored_counts())
