@@ -1,6 +1,10 @@
 """Giving every core a share of the work."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# An input with more splits per core than this is taken to be well split without looking.
+_MAX_PROBED_SPLITS_PER_CORE = 8
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -9,4 +13,14 @@ def spread(scanned: DataFrame) -> DataFrame:
     Splitting text costs far more than moving it. An input with enough splits is not shuffled.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    n_splits = scanned.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= cores * _MAX_PROBED_SPLITS_PER_CORE:
+        n_splits = _splits_with_rows(scanned)
+    return scanned.repartition(cores) if n_splits <= cores / 2 else scanned
+
+
+def _splits_with_rows(scanned: DataFrame) -> int:
+    """Count them without reading any text. A Parquet row group fills one split, however large."""
+    # Spark numbers the rows of partition n from n * 2**33.
+    opens_split = F.monotonically_increasing_id() == F.spark_partition_id().cast("bigint") * 2**33
+    return len(scanned.select(opens_split.alias("opens")).where("opens").collect())

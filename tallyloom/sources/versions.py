@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tallyloom.sources import files
 
 _NOTES_FILE = "_notes.json"
+_ANY_VERSION = "version=" + "[0-9]" * 10
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
         self.head = Version()
-        newest = files.last_match(spark, files.join(path, "version=*"))
-        if newest and files.exists(spark, files.join(newest, _NOTES_FILE)):
+        newest = files.last_match(spark, files.join(path, _ANY_VERSION))
+        if newest:
             notes = json.loads(files.read_text(spark, files.join(newest, _NOTES_FILE)))
             self.head = Version(_number_of(newest), newest, notes)
 
@@ -64,7 +65,7 @@ class VersionedFolder:
 
     def versions_except(self, numbers: set[int]) -> list[str]:
         """The folders of the versions before the newest that are not among ``numbers``."""
-        paths = files.matches(self.spark, files.join(self.path, "version=*"))
+        paths = files.matches(self.spark, files.join(self.path, _ANY_VERSION))
         return [
             path
             for path in paths

@@ -13,7 +13,7 @@ from tallyloom.operators.events import decode_events
 from tallyloom.operators.partitioning import spread
 from tallyloom.sources.dataset import Dataset
 from tallyloom.sources.keyed_table import KeyedTable
-from tests.helpers import executed_plan, frame
+from tests.helpers import executed_plan, frame, settings
 
 
 @pytest.fixture
@@ -79,3 +79,12 @@ def test_only_an_input_with_too_few_splits_is_spread(spark):
     well_split = spark.range(100, numPartitions=cores)
     assert spread(well_split) is well_split
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_one_row_group_is_spread_however_many_splits_it_spans(spark, place):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(20_000, numPartitions=1).write.parquet(place("one-group"))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        scanned = spark.read.parquet(place("one-group"))
+        assert scanned.rdd.getNumPartitions() >= cores
+        assert spread(scanned).select(F.spark_partition_id()).distinct().count() == cores

@@ -101,6 +101,12 @@ def test_a_table_is_not_created_on_top_of_other_data(spark, place, counts):
     assert snapshot(place("plain")) == before
 
 
+def test_a_table_that_lost_its_notes_does_not_pass_for_empty(spark, place, counts):
+    counts(a=1).write.parquet(os.path.join(place("damaged"), "version=0000000001"))
+    with pytest.raises(Exception, match="_notes.json"):
+        KeyedTable(spark, place("damaged"), COUNTS)
+
+
 def test_events_are_not_appended_to_a_table(spark, table):
     with pytest.raises(FileExistsError, match="keyed table"):
         EventLog(spark, table.path).append(events(spark, event(1, "misplaced")))
