@@ -10,6 +10,15 @@ from tallyloom.scratch import materialize
 
 # In an as-of lookup, a row is compared with at most this many changes.
 MAX_COMPARED_CHANGES = 500
+# Only the largest keys are salted. Any other key holds less than one part in this many.
+MAX_SALTED_KEYS = 10_000
+ROWS_PER_SALT = 200
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a table whose size is known for broadcasting, unless it is too large for that."""
+    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
 
 
 def lookup(
@@ -37,6 +46,42 @@ def lookup(
     return rows.join(table.withColumnsRenamed(offered), matches, how).drop(*offered.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    sizes: DataFrame,
+    spread_by: Column,
+    how: str = "left",
+    condition: Column | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that splits hot keys itself, however well their rows compress.
+
+    ``sizes`` has the ``key`` and its number of rows in ``count``; small keys may be left out. The
+    rows of a large key are dealt over several tasks by ``spread_by``, which should tell them apart,
+    and each of these tasks gets a copy of the key's rows in ``table``.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * n_tasks)).cast("int")
+    hot = F.broadcast(
+        sizes.where(F.col("count") > ROWS_PER_SALT)
+        .select(F.xxhash64(*key).alias("_hot_key"), "count")
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(MAX_SALTED_KEYS)
+        .groupBy("_hot_key")
+        .agg(F.max(n_salts).alias("_n_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*key) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+
+    salts = F.coalesce("_n_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.hash(spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*key, "_salt"], how, condition).drop("_salt")
+
+
 def lookup_as_of(
     rows: DataFrame,
     changes: DataFrame,

@@ -23,6 +23,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute URI, which means the same on every machine."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or a folder at ``location``."""
     system, path = _resolve(spark, location)
@@ -57,9 +63,14 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file. Fails if it exists."""
+    write_bytes(spark, location, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
     system, path = _resolve(spark, location)
     with closing(system.create(path, False)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
 
 
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
@@ -71,6 +82,13 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` ahead of time. Others are left alone."""
+    system, path = _resolve(spark, location)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)
+
+
 @contextmanager
 def draft_of(spark: SparkSession, location: str) -> Iterator[str]:
     """A new name beside ``location``, hidden from Spark's readers, to prepare its content under.
