@@ -183,13 +183,15 @@ def _compare_sketches(
 ) -> Iterator[Columns]:
     """Pairs from different components that their sketches and sizes do not rule out."""
     ids, sizes, labels = (batch[c].to_numpy() for c in ("doc_id", "n_shingles", "component_id"))
-    sketches, max_distance = arrays.matrix_of(batch["sketch"]), minhash.max_distance
+    # NumPy would count the bits of a signed number's absolute value.
+    sketches, max_distance = arrays.matrix_of(batch["sketch"]).view(np.uint64), minhash.max_distance
     areas = np.array([(a.stop - a.start) * (b.stop - b.start) for a, b in tiles])
     for first, end in arrays.portions(areas, 2**20):
         found = []
         for left, right in tiles[first:end]:
             distances = np.bitwise_count(sketches[left, None] ^ sketches[right]).sum(2, np.int64)
-            one, other = ((distances <= max_distance) & (labels[left, None] != labels[right])).nonzero()
+            are_apart = labels[left, None] != labels[right]
+            one, other = (are_apart & (distances <= max_distance)).nonzero()
             found.append([one + left.start, other + right.start, distances[one, other]])
         one, other, distance = np.concatenate(found, axis=1)
         smaller, larger = np.sort([sizes[one], sizes[other]], axis=0)
