@@ -171,7 +171,7 @@ def _gram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     shorter = np.zeros(len(tokens), np.uint64)
     for length in range(order):
         keys[:, length] = longer = _extend(shorter, tokens)
-        shorter[1:] = longer[:-1]
+        shorter = np.roll(longer, 1)
     n_skipped = max(0, order - 2)
     n_ends = np.diff(offsets) - n_skipped
     if n_skipped:
