@@ -51,7 +51,7 @@ def similar_vectors(
     miss_rate: float = MISS_RATE,
     seed: int = 0,
 ) -> DataFrame:
-    """For each ``vec_id`` with its ``embedding`` and ``label``: ``n_links``, ``component_id``, ``kept``.
+    """From ``vec_id, embedding, label`` to ``vec_id, n_links, component_id, kept``.
 
     A component is named after its smallest id, and that vector is the one kept. ``miss_rate`` is
     the accepted chance of not finding a lone pair that is right on the ``threshold``.
@@ -142,7 +142,8 @@ def _window_links(
     ranked = OrderedRows.of(keys, ["turn", "space"], ["key", "point"]).scan({"rank": F.lit(1)})
     scratch.release(keys)
     block_size, rank = _WINDOWS_PER_BLOCK * window, F.col("rank")
-    blocks = F.sequence(F.floor(F.greatest(rank - window, F.lit(0)) / block_size), F.floor(rank / block_size))
+    first_block = F.floor(F.greatest(rank - window, F.lit(0)) / block_size)
+    blocks = F.sequence(first_block, F.floor(rank / block_size))
     placed = (
         ranked.rows()
         .select("turn", "point", "rank", F.explode(blocks).alias("block"))
@@ -173,7 +174,8 @@ def _compare_neighbours(
 ) -> Iterator[Columns]:
     """Each block passes on one link per linked point, not every pair."""
     for start, end in pairwise(offsets):
-        units, ids = _unit_vectors(batch["embedding"][start:end]), batch["point"][start:end].to_numpy()
+        units = _unit_vectors(batch["embedding"][start:end])
+        ids = batch["point"][start:end].to_numpy()
         found = []
         for first in range(0, len(units), window):
             cosines = units[first : first + window] @ units[first : first + 2 * window].T
@@ -185,7 +187,7 @@ def _compare_neighbours(
 def _count_links(
     points: DataFrame, linked: DataFrame, threshold: float, block_rows: int, scratch: ScratchTables
 ) -> DataFrame:
-    """For each linked ``point``: its ``component_id`` and the ``n_links`` to other points' vectors."""
+    """For each linked ``point``: its ``component_id``, and its ``n_links`` to other points."""
     roots = linked.select("other", "other").distinct()
     members = linked.union(roots).toDF("point", "component_id").join(points.drop("space"), "point")
     members = scratch.store(members.withColumn("norm", F.sqrt(_dot("embedding", "embedding"))))
@@ -204,7 +206,8 @@ def _count_links(
 
     least = (math.cos(math.acos(threshold) / 2) + _SAFETY) * F.col("norm")
     is_central = _dot("embedding", "centre") > least * F.sqrt(_dot("centre", "centre"))
-    marked = with_component_columns(members, centres.drop("count")).withColumn("settled", is_central)
+    centred = with_component_columns(members, centres.drop("count"))
+    marked = centred.withColumn("settled", is_central)
     marked = scratch.store(marked.drop("centre", "norm"))
     sizes = marked.groupBy("component_id").agg(
         F.count_if("settled").alias("n_settled"),
@@ -221,7 +224,9 @@ def _count_links(
     return summed.agg(F.sum("n_links").alias("n_links"))
 
 
-def _count_in_tiles(threshold: float, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[Columns]:
+def _count_in_tiles(
+    threshold: float, batch: pa.RecordBatch, tiles: list[Tile]
+) -> Iterator[Columns]:
     weights = batch["count"].to_numpy()
     n_links = np.zeros(batch.num_rows, np.int64)
     for left, right in tiles:

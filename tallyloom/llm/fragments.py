@@ -111,7 +111,8 @@ class Frames:
         suffixes = suffix_arrays(symbols)
 
         row_of_window = np.full(len(symbols), -1)
-        row_of_window[arrays.ranges(offsets[:-1], last - first + 1)] = arrays.owners(last - first + 1)
+        n_windows = last - first + 1
+        row_of_window[arrays.ranges(offsets[:-1], n_windows)] = arrays.owners(n_windows)
         starts = suffixes[row_of_window[suffixes] >= 0]
         rows = row_of_window[starts]
         equal = _equal_rows(sliding_window_view(data, self.length)[starts])
@@ -148,7 +149,7 @@ def all_windows(frames: np.ndarray) -> np.ndarray:
 def collapse(frames: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """The different frames, the smallest id with each, and which of them each row is.
 
-    Hashes only bring rows together. If they collide, a frame may be listed twice, which is harmless.
+    Hashes only bring rows together. If they collide, a frame may be listed twice, without harm.
     """
     order, _ = _group(_row_hashes(frames))
     in_order = frames.take(order, axis=0)
@@ -165,7 +166,8 @@ def _equal_rows(rows: np.ndarray) -> np.ndarray:
 
 def _row_hashes(frames: np.ndarray) -> np.ndarray:
     words = frames.view(np.uint32)
-    return arrays.mix(np.einsum("ij,j", words, arrays.random_words(words.shape[1]), dtype=np.uint64))
+    factors = arrays.random_words(words.shape[1])
+    return arrays.mix(np.einsum("ij,j", words, factors, dtype=np.uint64))
 
 
 def _group(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -49,13 +49,14 @@ def remove_repeated_units(
     were ``removed``, in code points of the original, and how many of the units that went were lines
     or paragraphs (``n_units``) and how many were runs of ``passage_words`` (``n_passages``).
 
-    Any repeated passage of one and a half times ``passage_words`` is found; less than half that many
-    words of it may remain at either end. With None, only whole lines or paragraphs are compared.
+    Any repeated passage of one and a half times ``passage_words`` is found; less than half as many
+    of its words may remain at either end. With None, only whole lines or paragraphs are compared.
     """
     if unit not in UNITS or (passage_words is not None and passage_words < 2):
         raise ValueError(f"unit must be one of {list(UNITS)}, and passage_words at least 2")
     rank = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), corpus.text(), rank.alias("rank"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    rows = docs.select(doc_id, corpus.text(), rank.alias("rank"))
     ranked = corpus.one_row_per_id(rows.where(F.col("doc_id").isNotNull()))
     place = F.struct("doc_id", "start")
     with ScratchTables(docs.sparkSession, "line-dedup") as scratch:
@@ -64,12 +65,13 @@ def remove_repeated_units(
         # Counting first is a cheap hash aggregation, and leaves few rows to be ranked.
         repeated = scratch.store(occurrences.groupBy(*_DIGEST).count().where("count > 1"))
         repeats = scratch.store(
-            salted_lookup(occurrences, repeated.select(*_DIGEST), _DIGEST, repeated, place, "left_semi")
+            salted_lookup(occurrences, repeated, _DIGEST, repeated, place, "left_semi")
         )
         scratch.release(occurrences)
         order = F.struct("rank", "doc_id", "start")
         earliest = repeats.groupBy(*_DIGEST).agg(F.min(order).alias("earliest"))
-        later = salted_lookup(repeats, earliest, _DIGEST, repeated, place).where(order > F.col("earliest"))
+        ranked_repeats = salted_lookup(repeats, earliest, _DIGEST, repeated, place)
+        later = ranked_repeats.where(order > F.col("earliest"))
         removals = scratch.result(
             later.groupBy("doc_id").agg(
                 F.collect_list(F.struct("start", "end")).alias("removed"),
@@ -120,7 +122,8 @@ def _blocks(texts: Texts, words: Words, n_line_ends: int) -> tuple[np.ndarray, .
 def _passages(words: Words, hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
     """The same for runs of words. One starts within every stretch of half their length."""
     pairs = arrays.mix(hashes[:-1] * arrays.GOLDEN + hashes[1:])
-    least = arrays.sliding_minimum(pairs << 32 | np.arange(len(pairs), dtype=np.uint64), n_words // 2)
+    placed = pairs << 32 | np.arange(len(pairs), dtype=np.uint64)
+    least = arrays.sliding_minimum(placed, n_words // 2)
     first = (least[arrays.run_offsets(least)[:-1]] & 0xFFFFFFFF).astype(np.int64)
     first = first[first + n_words <= words.offsets[np.searchsorted(words.offsets, first, "right")]]
     return first, np.full(len(first), n_words), words.starts[first], words.ends[first + n_words - 1]

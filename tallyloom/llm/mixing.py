@@ -96,7 +96,7 @@ class Mixture:
             return cls(sizes, scratch.result(seeded))
 
     def decisions(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and target, its ``copies`` and ``taken``."""
+        """Per document: its ``size``, its source's size and target, and what the mix takes."""
         decided = self._with_copies(self.sizes)
         taken = (F.col("size") * F.col("copies")).alias("taken")
         return decided.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

@@ -83,7 +83,7 @@ def _sign(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
 
 
 def _with_leaders(rows: DataFrame, key: list[str], scratch: ScratchTables) -> DataFrame:
-    """The rows that share their ``key`` with others, each with the smallest id there: ``leader``."""
+    """The rows that share their ``key`` with others, with the least id there as ``leader``."""
     groups = rows.groupBy(*key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
     groups = scratch.store(groups.where("count > 1"))
     # The hint keeps Spark from broadcasting the rows, whose size it cannot know once exploded.
@@ -213,7 +213,7 @@ def _confirm(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
         sets, sizes = np.split(shingles, offsets[1:-1]), np.diff(offsets)
         ones, others = texts.indices.to_numpy().reshape(2, -1)
         shared = np.array(
-            [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(ones, others)]
+            [np.isin(sets[a], sets[b], assume_unique=True).sum() for a, b in zip(ones, others)]
         )
         similar = minhash.reaches_threshold(shared, sizes[ones] + sizes[others] - shared)
         yield {"node": rows["node"].filter(similar), "other": rows["other"].filter(similar)}

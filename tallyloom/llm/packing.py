@@ -42,8 +42,8 @@ def pack(
 ) -> DataFrame:
     """Encode ``docs`` with the ``tokenizers`` file ``vocabulary``, and give each id one place.
 
-    Returns a row per piece: ``length`` of the ``doc_tokens`` ids of ``doc_id`` from ``start`` on lie
-    at ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian 32-bit integers.
+    Returns a row per piece: ``length`` of the ``doc_tokens`` ids of ``doc_id`` from ``start`` on
+    lie at ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian 32-bit integers.
 
     A remainder is cut again only to fill a sequence of which more than the share ``max_padding``
     would stay empty. With 1, no document that fits a sequence is ever cut.
@@ -63,7 +63,7 @@ def pack(
 
 
 def sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """Put the pieces of :func:`pack` together: ``sequence_id``, ``ids`` and the pieces' ``lengths``.
+    """Put the pieces of :func:`pack` together: ``sequence_id``, ``ids`` and their ``lengths``.
 
     A sequence is padded to ``capacity``, unless its length is a power of two already.
     """

@@ -1,8 +1,8 @@
 """A minimal perfect hash function by hash and displace: n different keys get the slots 0 to n - 1.
 
-Keys fall into buckets of two on average. Each bucket stores a *pilot*: the number of a hash function
-that sends its keys to slots of their own. A key that is alone takes any slot left over, stored as a
-negative pilot. So a lookup reads one pilot, and the function takes two bytes per key.
+Keys fall into buckets of two on average. Each bucket stores a *pilot*: the number of a hash
+function that sends its keys to slots of their own. A key that is alone takes any slot left over,
+stored as a negative pilot. So a lookup reads one pilot, and the function takes two bytes per key.
 """
 
 from itertools import count

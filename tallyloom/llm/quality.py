@@ -35,7 +35,7 @@ def judge_quality(
     quantile: float = QUANTILE,
     margin: float = MARGIN,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``max_perplexity``, ``kept``.
+    """Per document: ``doc_id, lang, n_words, perplexity, max_perplexity, kept``.
 
     ``trusted`` has the ``doc_id`` of the documents that are known to be good.
     """

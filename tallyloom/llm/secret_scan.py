@@ -55,6 +55,7 @@ _DIGEST = re.compile(
 # The words and numbers of names such as parseHTTPResponse2 or src/main/user_v2.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _MIN_MEAN_NAME_PART = 3
+_PART_LENGTH = 4096
 
 
 class Finding(NamedTuple):
@@ -108,7 +109,8 @@ def _scan(
             of_row.sort(key=lambda finding: finding.start)
         columns = {"doc_id": rows["doc_id"], "findings": findings}
         if mask is not None:
-            columns["text"] = [_masked(*row, mask) for row in zip(rows["text"].to_pylist(), findings)]
+            texts = rows["text"].to_pylist()
+            columns["text"] = [_masked(*row, mask) for row in zip(texts, findings)]
         yield columns
 
 
@@ -118,7 +120,9 @@ def _looks_random(
     rest = _DIGEST.sub("", candidate)
     if len(rest) < min_length or _is_identifier(rest):
         return False
-    return len(rest) < max_ratio * len(encoding.encode_ordinary(rest))
+    # Merging takes quadratic time in a long run of letters, so a huge string is counted in parts.
+    parts = (rest[start : start + _PART_LENGTH] for start in range(0, len(rest), _PART_LENGTH))
+    return len(rest) < max_ratio * sum(len(encoding.encode_ordinary(part)) for part in parts)
 
 
 def _is_identifier(candidate: str) -> bool:
@@ -141,4 +145,6 @@ def _masked(text: str, findings: list[Finding], mask: str) -> str:
 def _encoding(rank_file: str) -> tiktoken.Encoding:
     lines = (line.split() for line in rank_file.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

@@ -94,7 +94,7 @@ class _Groups:
         return founders[self.of[founders] == groups.repeat(lengths)]
 
     def promote(self, positions: np.ndarray, repeats: np.ndarray) -> None:
-        """Move positions to new groups at the top of their ranges, more ``repeats`` going higher."""
+        """Move positions to new groups at the top of their ranges, ordered by ``repeats``."""
         old = self.of[positions]
         order = (old << 31 | repeats).argsort(kind="stable")
         positions, repeats, old = positions[order], repeats[order], old[order]

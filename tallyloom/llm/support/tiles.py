@@ -27,7 +27,7 @@ def map_tiles(
     function: Callable[[pa.RecordBatch, list[Tile]], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Call ``function(batch, tiles)``. Two members meet in one tile, or in none if both are settled.
+    """Call ``function(batch, tiles)``. Two members meet in one tile, unless both are settled.
 
     ``members`` has a flag ``settled``, and the sizes ``n_settled`` and ``n_open`` of its group.
     """

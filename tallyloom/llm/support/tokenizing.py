@@ -123,7 +123,8 @@ class Encoder:
         ids, lengths = [np.zeros(0, self._id_type)], []
         for first in range(0, len(strings), _STRINGS_PER_CALL):
             some = strings[first : first + _STRINGS_PER_CALL]
-            lists = [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
             lengths += map(len, lists)
         return np.concatenate(ids), arrays.offsets_of(np.array(lengths, np.int64))

@@ -89,7 +89,8 @@ class TokenStore:
             raise FileExistsError(location)
         uri = files.uri(spark, location)
         tokenizer = SharedTokenizer.load(spark, vocabulary, end_id)
-        in_order = corpus.texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        by_range = corpus.texts_by_id(docs).repartitionByRange("doc_id")
+        in_order = by_range.sortWithinPartitions("doc_id")
         write_shards = partial(_write_shards, uri, tokenizer, ids_per_shard)
         with ScratchTables(spark, "token-store") as scratch:
             places = scratch.store(map_batches(in_order, write_shards, _PLACES))
@@ -98,7 +99,8 @@ class TokenStore:
             entries = _with_part(_with_start(places, scratch), n_parts).unionByName(
                 spark.range(n_parts).toDF("part"), allowMissingColumns=True
             )
-            written = map_groups(entries, ["part"], partial(_write_parts, uri), "keys long, ids long")
+            write_parts = partial(_write_parts, uri)
+            written = map_groups(entries, ["part"], write_parts, "keys bigint, ids bigint")
             n_documents, n_tokens = written.groupBy().sum().fillna(0).first()
         store = cls(uri, tokenizer.id_type.str, n_documents, n_tokens, n_parts)
         description = {name: value for name, value in asdict(store).items() if name != "uri"}
@@ -166,12 +168,18 @@ class TokenStore:
             if lengths.sum() < n_ids:
                 ids = ids[arrays.ranges(firsts - firsts[0], lengths)]
             column = arrays.binary_column(ids.astype("<u4"), arrays.offsets_of(lengths))
-            yield {"doc_id": rows["doc_id"], "start": rows["start"], "n_tokens": lengths, "ids": column}
+            yield {
+                "doc_id": rows["doc_id"],
+                "start": rows["start"],
+                "n_tokens": lengths,
+                "ids": column,
+            }
 
 
 def _with_part(rows: DataFrame, n_parts: int) -> DataFrame:
     fingerprint = F.xxhash64("doc_id")
-    return rows.withColumns({"fingerprint": fingerprint, "part": F.pmod(fingerprint, F.lit(n_parts))})
+    part = F.pmod(fingerprint, F.lit(n_parts))
+    return rows.withColumns({"fingerprint": fingerprint, "part": part})
 
 
 def _with_start(places: DataFrame, scratch: ScratchTables) -> DataFrame:
