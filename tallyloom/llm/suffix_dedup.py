@@ -15,6 +15,7 @@ an id are left out. An empty corpus gives no rows.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
@@ -31,6 +32,7 @@ from tallyloom.llm.support.texts import Texts, in_portions
 MIN_LENGTH = 50
 FRAGMENTS_PER_SHARD = 2**18
 MAX_PASSES = 3
+_FRAGMENTS_PER_DEAL = 2**17
 _MAX_HOT_CORES = 2**20
 # A core is hot if a sample has it this often where it would fill a quarter of a shard.
 _HITS_OF_HOT_CORE = 32
@@ -61,11 +63,14 @@ def remove_repeated_strings(
     n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
     hot = spark.sparkContext.broadcast(_hot_cores(texts, layout, fragments_per_shard))
     with ScratchTables(spark, "suffix-dedup") as scratch:
-        found = []
+        search, found = _Search(layout, hot, n_passes, n_shards, fragments_per_shard), []
         for number in range(n_passes):
-            step = _Pass(layout, hot, number, n_passes, n_shards, fragments_per_shard)
-            dealt = Shards(map_batches(texts, step.deal, shards.SCHEMA), _fragment_type(layout))
-            found.append(scratch.store(dealt.reduce(step.match)))
+            dealt = map_batches(texts, partial(search.deal, number), shards.SCHEMA)
+            found.append(scratch.store(search.spans(dealt)))
+        if len(hot.value):
+            # Where these go depends on the order of the rows, which a second attempt may not share.
+            dealt = scratch.store(map_batches(texts, search.deal_hot, shards.SCHEMA))
+            found.append(scratch.store(search.spans(dealt)))
         schema = f"doc_id bigint, removed {spans.SPANS}"
         removals = scratch.result(Shards.union(found, _SPAN).reduce(_spans_by_document, schema))
     return spans.cut_out(texts, removals, in_characters=False)
@@ -131,32 +136,39 @@ def _hot_cores(texts: DataFrame, layout: Frames, fragments_per_shard: int) -> np
 
 
 @dataclass(frozen=True)
-class _Pass:
-    """Finds the repeats among the fragments whose core falls to pass ``number``."""
+class _Search:
+    """The steps from texts to fragments in shards, and on to the spans that repeat."""
 
     layout: Frames
     hot_cores: Broadcast
-    number: int
     n_passes: int
     n_shards: int
     fragments_per_shard: int
 
-    def deal(self, batches: Batches) -> Iterator[Columns]:
-        """Send each fragment to the shard of its core."""
-        own = (
-            made.compress(cores % self.n_passes == self.number)
-            for made, cores in _cut(self.layout, batches)
-        )
-        for made in shards.gathered(own, FRAGMENTS_PER_SHARD // 2):
+    def deal(self, number: int, batches: Batches) -> Iterator[Columns]:
+        """Send each fragment that falls to pass ``number`` to the shard of its core."""
+
+        def own() -> Iterator[np.ndarray]:
+            for made, cores in _cut(self.layout, batches):
+                is_hot, _ = arrays.find(self.hot_cores.value, cores)
+                yield made.compress((cores % self.n_passes == number) & ~is_hot)
+
+        for made in shards.gathered(own(), _FRAGMENTS_PER_DEAL):
             cores = self.layout.core_hashes(made["frame"], self.layout.n_windows)
-            is_hot, _ = arrays.find(self.hot_cores.value, cores)
-            if is_hot.any():
-                yield from self._deal_hot(made[is_hot], self.layout.n_windows)
-                made, cores = made[~is_hot], cores[~is_hot]
             yield shards.deal(made, arrays.mix(cores) % self.n_shards)
 
-    def _deal_hot(self, made: np.ndarray, n_windows: int) -> Iterator[Columns]:
-        """Settle the copies here, and spread the rest over the shards window by window."""
+    def deal_hot(self, batches: Batches) -> Iterator[Columns]:
+        """Of the fragments with hot cores, settle the copies and send the rest window by window."""
+        cut = _cut(self.layout, batches)
+        hot = (made.compress(arrays.find(self.hot_cores.value, cores)[0]) for made, cores in cut)
+        for made in shards.gathered(hot, _FRAGMENTS_PER_DEAL // 8):
+            yield from self._deal_narrowed(made, self.layout.n_windows)
+
+    def spans(self, dealt: DataFrame) -> DataFrame:
+        """The repeated spans among ``dealt`` fragments, in shards by document."""
+        return Shards(dealt, _fragment_type(self.layout)).reduce(self._match)
+
+    def _deal_narrowed(self, made: np.ndarray, n_windows: int) -> Iterator[Columns]:
         made["is_copy"] = _are_copies(made)
         copies, made = made[made["is_copy"]], made[~made["is_copy"]]
         copies["frame"][:, :-2] = 0
@@ -168,10 +180,10 @@ class _Pass:
             parts = made[rows]
             parts["start"] += frames[:, -2] - parts["frame"][:, -2]
             parts["frame"] = frames
-            yield from self._deal_hot(parts, n_windows // 3)
+            yield from self._deal_narrowed(parts, n_windows // 3)
 
-    def match(self, _: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
-        """Find the repeated windows of a shard, and send their spans to their documents."""
+    def _match(self, _: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
+        """A shard that is larger than planned holds many copies; these are settled as they come."""
         held = None
         for more in shards.gathered(blocks, 2 * self.fragments_per_shard):
             if held is not None:
@@ -179,13 +191,13 @@ class _Pass:
                 more = shards.concatenate([held, more], more.dtype)
             if more["is_copy"].any():
                 copies, more = more[more["is_copy"]], more[~more["is_copy"]]
-                yield self._spans(copies, fragments.all_windows(copies["frame"]))
+                yield self._deal_spans(copies, fragments.all_windows(copies["frame"]))
             held = more
         if len(held):
             windows = self.layout.repeated(held["frame"], held["doc_id"], self.layout.n_windows)
-            yield self._spans(held, windows)
+            yield self._deal_spans(held, windows)
 
-    def _spans(self, made: np.ndarray, windows: np.ndarray) -> Columns:
+    def _deal_spans(self, made: np.ndarray, windows: np.ndarray) -> Columns:
         """The marked windows of a fragment all overlap, so they cover one span."""
         rows = np.flatnonzero(windows)
         windows = windows[rows]
