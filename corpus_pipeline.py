@@ -5,6 +5,7 @@ All but the last return rows with the columns of ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.llm import queries
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
@@ -37,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and list where each piece lies."""
-    return queries.piece_digests(pack(spread(docs), queries.TOKENIZER))
+    """Pack every row, repeats included. Each piece has its place, its ids and their checksum."""
+    return pack(spread(docs), queries.TOKENIZER).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
