@@ -7,12 +7,12 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import packing
 from tallyloom.llm.embedding_dedup import similar_vectors
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.line_dedup import remove_repeated_units
 from tallyloom.llm.mixing import Mixture, cyclic_weights
 from tallyloom.llm.near_dedup import near_duplicates
+from tallyloom.llm.packing import pack
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.secret_scan import KINDS, find_secrets
 from tallyloom.llm.suffix_dedup import remove_repeated_strings
@@ -40,12 +40,6 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    places = "doc_tokens", "sequence_id", "offset", "row_id"
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places)
-
-
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources, weighted 5, 2 and 1 in turn, takes of each document."""
     return Mixture.plan(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS)).decisions()
@@ -118,7 +112,9 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return piece_digests(packing.pack(_documents(spark, data_dir), TOKENIZER))
+    pieces = pack(_documents(spark, data_dir), TOKENIZER)
+    places = "doc_tokens", "sequence_id", "offset", "row_id"
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *places)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
