@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import evaluated_once
 from tallyloom.functions.text import fold, neighbours, visible_parts, words
+from tallyloom.operators.events import with_copies
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 
@@ -60,7 +61,7 @@ def word_and_event_count(
 
 def count_with_retries(texts: DataFrame, stop_list: StopList, by: Sequence[str] = ()) -> DataFrame:
     """Counts in which a retried write adds to ``cnt`` again, but not to ``n_events``."""
-    events = texts.groupBy("event_id", *by, "text").agg(F.count("*").alias("copies"))
+    events = with_copies(texts.select("event_id", *by, "text"))
     return word_and_event_count(events, stop_list, by, copies="copies")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import TimestampNTZType
 from tallyloom.functions.binary import raw_lines
 from tallyloom.functions.text import decode_utf8, has_words, is_utf8
 from tallyloom.functions.times import assume_utc, is_later_by, utc_day
+from tallyloom.operators.joins import mark_candidates
 
 ALLOWED_DELAY = timedelta(hours=2)
 
@@ -24,9 +25,28 @@ def with_event_day(events: DataFrame) -> DataFrame:
     return events.withColumn("event_day", utc_day(F.col("ts")))
 
 
+def split_by_retries(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly the only one of their event, and the few that may not be.
+
+    Only ids are shuffled to find out, so that most bodies never have to be.
+    """
+    repeated = events.groupBy("event_id").count().where("count > 1")
+    marked = mark_candidates(events, repeated, "event_id")
+    alone, suspects = marked.where("NOT is_candidate"), marked.where("is_candidate")
+    return alone.drop("is_candidate"), suspects.drop("is_candidate")
+
+
+def with_copies(events: DataFrame) -> DataFrame:
+    """One row per ``event_id``, with the number of its rows in ``copies``."""
+    alone, suspects = split_by_retries(events)
+    merged = suspects.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    return alone.withColumn("copies", F.lit(1)).unionByName(merged)
+
+
 def without_retries(events: DataFrame) -> DataFrame:
     """One row per ``event_id``. Each task drops its own copies before the shuffle."""
-    return events.dropDuplicates(["event_id"])
+    alone, suspects = split_by_retries(events)
+    return alone.unionByName(suspects.dropDuplicates(["event_id"]))
 
 
 def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:

@@ -1,6 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ MAX_COMPARED_CHANGES = 500
 MAX_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 200
 MAX_BROADCAST_BYTES = 16 * 2**20
+# A Bloom filter has at most this many words of 64 bits, and each key sets so many bits of one word.
+FILTER_WORDS = 2**22
+_BITS_PER_KEY = 3
 
 
 def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
@@ -82,6 +86,24 @@ def salted_lookup(
     return lookup(dealt, copied, [*key, "_salt"], how, condition).drop("_salt")
 
 
+def mark_candidates(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add ``is_candidate``: true for all rows whose ``key`` is in ``keys``, and for a few others.
+
+    No row is shuffled. The keys are broadcast as a Bloom filter of bounded size, which lets more
+    of the other rows through once there are tens of millions of keys.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    masks = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    has_all = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.withColumn("is_candidate", has_all).drop("_word", "_bits")
+
+
 def lookup_as_of(
     rows: DataFrame,
     changes: DataFrame,
@@ -96,27 +118,37 @@ def lookup_as_of(
 
     Most keys change rarely, and their rows are joined to the periods between the changes. For a
     key with more than ``max_compared`` changes that would be quadratic, so it is sorted instead.
+
+    If the rows have to be shuffled, those of a hot key, null included, are dealt out by a hash of
+    all their columns. Give copies of one row a column that tells them apart.
     """
     changes = materialize(changes.select(key, time, value), "changes")
     busy = changes.groupBy(key).count().where(F.col("count") > max_compared).select(key)
+    row_bytes = 64 + F.octet_length(F.concat_ws("", key, value))
+    is_small = (changes.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
     if busy.isEmpty():
-        return _as_of_by_periods(rows, changes, key, time, value)
+        return _as_of_by_periods(rows, changes, key, time, value, is_small)
     busy = materialize(busy, "busy-keys")
     of_calm = [lookup(side, busy, [key], "left_anti") for side in (rows, changes)]
     of_busy = [lookup(side, busy, [key], "left_semi") for side in (rows, changes)]
-    return _as_of_by_periods(*of_calm, key, time, value).unionByName(
+    return _as_of_by_periods(*of_calm, key, time, value, is_small).unionByName(
         _as_of_by_sorting(*of_busy, key, time, value)
     )
 
 
 def _as_of_by_periods(
-    rows: DataFrame, changes: DataFrame, key: str, time: str, value: str
+    rows: DataFrame, changes: DataFrame, key: str, time: str, value: str, is_small: bool
 ) -> DataFrame:
     next_change = F.lead(time).over(Window.partitionBy(key).orderBy(time))
     periods = changes.select(key, value, F.col(time).alias("_from"), next_change.alias("_to"))
     start, end = F.col("_from"), F.col("_to")
     within = (start <= F.col(time)) & (end.isNull() | (F.col(time) < end))
-    return lookup(rows, periods, [key], "left", within).drop("_from", "_to")
+    if is_small:
+        found = lookup(rows, F.broadcast(periods), [key], "left", within)
+    else:
+        sizes, whole_row = rows.groupBy(key).count(), F.struct(*rows.columns)
+        found = salted_lookup(rows, periods, [key], sizes, whole_row, "left", within)
+    return found.drop("_from", "_to")
 
 
 def _as_of_by_sorting(
@@ -134,4 +166,5 @@ def _as_of_by_sorting(
         .where(F.col("_asks") & F.col("_in_force").isNotNull())
         .select(key, time, F.col("_in_force").alias(value))
     )
-    return lookup(rows, answers, [key, time], "left")
+    sizes = rows.groupBy(key, time).count()
+    return salted_lookup(rows, answers, [key, time], sizes, F.struct(*rows.columns))

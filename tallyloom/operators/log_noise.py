@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import has_words, words
 from tallyloom.operators.counting import word_and_event_count
+from tallyloom.operators.events import split_by_retries
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
@@ -18,7 +19,8 @@ def retry_surplus(texts: DataFrame, stop_list: StopList) -> DataFrame:
     ``surplus`` is what to subtract from the word count to have every event counted once, and
     ``n_events`` the number of retried events that hold the word.
     """
-    events = texts.groupBy("event_id", "text").agg((F.count("*") - 1).alias("retries"))
+    _, suspects = split_by_retries(texts)
+    events = suspects.groupBy("event_id", "text").agg((F.count("*") - 1).alias("retries"))
     counts = word_and_event_count(events.where(F.col("retries") > 0), stop_list, copies="retries")
     return counts.withColumnRenamed("cnt", "surplus")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import evaluated_once
 from tallyloom.functions.text import fold, is_word, words
-from tallyloom.operators.events import without_retries
+from tallyloom.operators.events import with_copies
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
@@ -62,19 +62,20 @@ def find_candidates(texts: DataFrame, stop_list: StopList, min_share: float = 0.
 
     The share is of the events that have any word, and a retried write counts once.
     """
-    reach, totals = _summed_reach(_reach_by_sender(texts, stop_list), by=[])
+    reach, totals = _summed_reach(reach_by_sender(texts, stop_list), by=[])
     return _reaching(min_share, reach.withColumn("all_events", totals.scalar()), by=[])
 
 
 def find_group_candidates(
-    texts: DataFrame, stop_list: StopList, groups: DataFrame, min_share: float = 0.01
+    by_sender: DataFrame, groups: DataFrame, min_share: float = 0.01
 ) -> DataFrame:
     """:func:`find_candidates` within each group of senders, for a stop list of its own.
 
-    ``groups`` gives each ``sender`` a ``cluster_id``. The events of other senders are ignored.
+    ``by_sender`` is from :func:`reach_by_sender`, and ``groups`` gives each ``sender`` a
+    ``cluster_id``. The events of other senders are ignored.
     """
     by = ["cluster_id"]
-    members = lookup(_reach_by_sender(texts, stop_list), groups.select("sender", *by), ["sender"])
+    members = lookup(by_sender, groups.select("sender", *by), ["sender"])
     reach, totals = _summed_reach(members, by)
     return _reaching(min_share, lookup(reach, totals, by), by)
 
@@ -87,14 +88,18 @@ def find_leaks(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
     return leaks.drop("is_stop")
 
 
-def _reach_by_sender(texts: DataFrame, stop_list: StopList) -> DataFrame:
-    """``n_events`` that hold each kept word, per sender. A null word stands for any word."""
-    events = without_retries(texts.select("event_id", "sender", "text")).select(
-        "sender", F.array_distinct(words(F.col("text"))).alias("words")
+def reach_by_sender(texts: DataFrame, stop_list: StopList) -> DataFrame:
+    """Each kept word's ``cnt`` and ``n_events`` per sender. A null word stands for any word."""
+    events = with_copies(texts.select("event_id", "sender", "text"))
+    # In a sorted list, each word's first occurrence is the one after a different entry.
+    listed = F.array_append(F.sort_array(words(F.col("text"))), F.lit(None).cast("string"))
+    tokens = events.withColumn("words", listed).select("*", F.posexplode_outer("words"))
+    is_first = ~F.col("col").eqNullSafe(F.get("words", F.col("pos") - 1))
+    return stop_list.drop(
+        tokens.where(F.col("col").isNotNull() | (F.col("pos") > 0))
+        .groupBy("sender", F.col("col").alias("word"))
+        .agg(F.sum("copies").alias("cnt"), F.count_if(is_first).alias("n_events"))
     )
-    with_null = F.when(F.size("words") > 0, F.array_append("words", F.lit(None).cast("string")))
-    tokens = events.select("sender", F.explode(with_null).alias("word"))
-    return stop_list.drop(tokens.groupBy("sender", "word").agg(F.count("*").alias("n_events")))
 
 
 def _summed_reach(by_sender: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -9,9 +9,9 @@ from tallyloom.jobs import label_topics
 from tallyloom.models import sender_groups, word_graph
 from tallyloom.models.themes import ThemeFinder
 from tallyloom.operators.counting import word_count
-from tallyloom.operators.events import decode_events
-from tallyloom.operators.stop_list_reports import find_group_candidates
+from tallyloom.operators.stop_list_reports import find_group_candidates, reach_by_sender
 from tallyloom.plans.workspace import Workspace
+from tallyloom.scratch import materialize
 from tallyloom.sources.dataset import Dataset
 
 # Labelled events from this moment on are held out to measure the topic model.
@@ -44,8 +44,8 @@ def sender_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each group of similar senders, the words in 1% of its events that the list misses."""
     data = Dataset(spark, data_dir)
-    groups = sender_clusters(spark, data_dir)
-    return find_group_candidates(decode_events(data.events()), data.stop_list(), groups)
+    by_sender = materialize(reach_by_sender(data.texts(), data.stop_list()), "sender-words")
+    return find_group_candidates(by_sender, sender_groups.group_senders(by_sender))
 
 
 def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     ``event_theme`` the weight of each theme in each event.
     """
     data = Dataset(spark, data_dir)
-    found = ThemeFinder().find(decode_events(data.events()), data.stop_list())
+    found = ThemeFinder().find(data.texts(), data.stop_list())
     leading_words = found.leading_words.select(F.lit("theme_word").alias("kind"), "*")
     event_mixes = found.event_mixes.select(F.lit("event_theme").alias("kind"), "*")
     return leading_words.unionByName(event_mixes, allowMissingColumns=True)

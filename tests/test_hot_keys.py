@@ -6,7 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import log_noise
+from tallyloom.operators import joins, log_noise
+from tallyloom.operators.events import split_by_retries, with_copies
 from tallyloom.operators.joins import lookup, lookup_as_of
 from tallyloom.operators.ordered import BLOCK, OrderedRows
 from tallyloom.operators.ranking import by_count, top_per_group
@@ -83,6 +84,36 @@ def test_a_lookup_as_of_finds_the_last_change_at_or_before_each_row(spark, max_c
     assert rows_of(found) == [(n, key, time, in_force(key, time)) for n, key, time in rows]
 
 
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_a_lookup_as_of_spreads_a_key_that_holds_a_third_of_the_rows(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id").cast("string"))
+    rows = spark.range(9000).select("id", key.alias("key"), F.lit(5).alias("time"))
+    changes = frame(spark, "key string, time int, value string", [("hot", 1, "a"), ("hot", 9, "b")])
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        found = lookup_as_of(rows, changes, "key", "time", "value")
+        by_task = found.groupBy(F.spark_partition_id())
+        per_task = rows_of(by_task.agg(F.count("*"), F.count("value")))
+    _, sizes, hits = zip(*per_task)
+    assert (sum(sizes), sum(hits)) == (9000, 3000 if hot_key else 0)
+    assert max(sizes) < 1200
+
+
+def test_only_the_bodies_of_suspected_retries_are_shuffled(spark):
+    logged = spark.range(20_000).selectExpr("id % 19900 AS event_id", "'body' AS text")
+    alone, suspects = split_by_retries(logged)
+    assert 200 <= suspects.count() == 20_000 - alone.count() <= 210
+    above_the_filter = executed_plan(alone).partition("BroadcastExchange")[0]
+    assert "Exchange" not in above_the_filter
+
+
+def test_a_full_filter_lets_more_through_but_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    logged = spark.range(1500).selectExpr("id % 1000 AS event_id")
+    assert split_by_retries(logged)[0].isEmpty()
+    assert rows_of(with_copies(logged)) == [(n, 1 + (n < 500)) for n in range(1000)]
+
+
 def test_heartbeats_are_the_same_when_too_many_texts_repeat(spark, odd_dir, monkeypatch):
     narrowed = rows_of(heartbeat_texts(spark, odd_dir))
     monkeypatch.setattr(log_noise, "MAX_BROADCAST_HASHES", 0)
