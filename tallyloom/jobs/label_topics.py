@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.models import topics
 from tallyloom.operators.events import decode_events, without_retries
+from tallyloom.operators.partitioning import spread
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 from tallyloom.sources.keyed_table import KeyedTable, Layout
@@ -31,7 +32,7 @@ def train_and_label(
     """
     spark = events.sparkSession
     accuracy = KeyedTable(spark, report, ACCURACY)
-    texts = topics.with_roles(decode_events(events), test_from)
+    texts = topics.with_roles(decode_events(spread(events)), test_from)
     texts = texts.select("event_id", "event_role", "topic", "text")
     topics.train(without_retries(texts.where(F.col("event_role") == "train")), stop_list, model)
     predicted = topics.TopicModel.load(spark, model).predict(without_retries(texts), stop_list)

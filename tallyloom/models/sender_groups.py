@@ -24,17 +24,13 @@ logger = logging.getLogger(__name__)
 # A grouping is settled once no more than this share of senders is nearer to another group's mean.
 _MAX_MISPLACED = 0.01
 
-# The first centres are picked among this many senders per group. All passes read all senders.
-_START_CANDIDATES_PER_GROUP = 16
-
-# Vectors that are closer than this count as the same.
-_NOISE = 1e-6
-
 
 def sender_vectors(sender_counts: DataFrame, n_dimensions: int) -> DataFrame:
     """Each sender's counts of the ``n_dimensions`` most frequent words, scaled to length 1.
 
     Returns ``sender``, ``n_words`` and the sparse vector in the arrays ``indices`` and ``values``.
+    ``ratios`` are the counts divided by their greatest common divisor, which makes them equal
+    exactly if the vectors are.
     """
     # The join below implies the check on the word. Stating it lets both uses share one shuffle.
     counts = sender_counts.where(F.col("sender").isNotNull() & F.col("word").isNotNull())
@@ -48,17 +44,23 @@ def sender_vectors(sender_counts: DataFrame, n_dimensions: int) -> DataFrame:
         .groupBy("sender")
         .agg(
             F.sum("cnt").alias("n_words"),
-            F.sqrt(F.sum(F.pow("cnt", 2))).alias("length"),
-            F.collect_list(F.struct("index", "cnt")).alias("entries"),
+            F.sort_array(F.collect_list(F.struct("index", "cnt"))).alias("entries"),
         )
-    )
-    return profiles.select(
-        "sender",
-        "n_words",
-        F.col("entries.index").alias("indices"),
-        F.transform("entries.cnt", lambda cnt: cnt / F.col("length")).alias("values"),
+        .selectExpr("sender", "n_words", "entries.index AS indices", "entries.cnt AS ratios")
     )
 
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, offsets = batch["ratios"].values.to_numpy(), batch["ratios"].offsets.to_numpy()
+            starts, lengths = offsets[:-1], np.diff(offsets)
+            ratios = counts // np.gcd.reduceat(counts, starts).repeat(lengths)
+            values = ratios / np.sqrt(np.add.reduceat(ratios**2.0, starts)).repeat(lengths)
+            lists = (pa.ListArray.from_arrays(offsets, numbers) for numbers in (ratios, values))
+            yield pa.record_batch([*batch.columns[:3], *lists], [*batch.column_names, "values"])
+
+    schema = f"{profiles.schema.toNullable().toDDL()}, values array<double>"
+    return profiles.mapInArrow(scale, schema)
+
 
 def group_senders(
     sender_counts: DataFrame, n_groups: int = 8, n_dimensions: int = 1000, seed: int = 0
@@ -69,11 +71,13 @@ def group_senders(
     Whenever a group is missing, the sender farthest from its mean starts one.
     """
     vectors = materialize(sender_vectors(sender_counts, n_dimensions), "sender-vectors")
+    n_distinct = vectors.select("indices", "ratios").distinct().limit(n_groups + 1).count()
+    n_groups = min(n_groups, n_distinct)
     grouping = _Grouping.around(vectors, _first_centres(vectors, n_groups, n_dimensions, seed))
-    while len(grouping.means):
-        outliers = grouping.farthest(vectors) if len(grouping.means) < n_groups else []
-        if outliers:
-            centres = np.vstack([grouping.means, _dense(outliers, n_dimensions)])
+    while n_distinct > n_groups:
+        if len(grouping.means) < n_groups:
+            outlier = grouping.measure(vectors).orderBy(F.desc("distance"), "sender").take(1)
+            centres = np.vstack([grouping.means, _dense(outlier, n_dimensions)])
             grouping = _Grouping.around(vectors, centres)
             continue
         improved, misplaced = grouping.step(vectors)
@@ -131,11 +135,6 @@ class _Grouping:
         added = {"cluster_id": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")}
         return vectors.mapInArrow(add_columns, vectors.withColumns(added).schema)
 
-    def farthest(self, vectors: DataFrame) -> list[Row]:
-        """The sender farthest from its group's mean, or none if all lie on their means."""
-        apart = self.measure(vectors).where(F.col("distance") > _NOISE)
-        return apart.orderBy(F.desc("distance"), "sender").take(1)
-
     def _assigner(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
         """A closure for the tasks: a batch's dense vectors, nearest centres and nearest means."""
         targets = self.centres, self.means
@@ -145,23 +144,27 @@ class _Grouping:
             dense = np.zeros((len(batch), targets[0].shape[1]))
             rows = np.repeat(np.arange(len(batch)), indices.value_lengths().to_numpy())
             dense[rows, indices.flatten().to_numpy()] = batch["values"].flatten().to_numpy()
-            # Cutting off the last digits makes a tie fall the same way in every pass.
-            gaps = (np.round((to**2).sum(axis=1) - 2 * dense @ to.T, 13) for to in targets)
-            return dense, *(gap.argmin(axis=1) for gap in gaps)
+            # Subtracting first keeps the digits that tell very close vectors apart.
+            gaps = ([np.linalg.norm(dense - point, axis=1) for point in to] for to in targets)
+            return dense, *(np.argmin(gap, axis=0) for gap in gaps)
 
         return assign
 
 
 def _first_centres(vectors: DataFrame, n_groups: int, n_dimensions: int, seed: int) -> np.ndarray:
-    """From a few senders, pick in turn the one that brings the others closest to a centre."""
-    shuffled = vectors.orderBy(F.xxhash64(F.lit(seed), "sender"))
-    candidates = _dense(shuffled.take(_START_CANDIDATES_PER_GROUP * n_groups), n_dimensions)
-    between = 2 - 2 * candidates @ candidates.T
-    to_nearest, picked = np.full(len(candidates), np.inf), []
-    while len(picked) < n_groups and (to_nearest > _NOISE).any():
-        picked.append(np.minimum(between, to_nearest).sum(axis=1).argmin())
-        to_nearest = np.minimum(between[picked[-1]], to_nearest)
-    return candidates[picked]
+    """Draw each centre from all senders, by their squared distance to those before (k-means++)."""
+    centres = np.zeros((0, n_dimensions))
+    for turn in range(n_groups):
+        bits = F.shiftrightunsigned(F.xxhash64("sender", F.lit([seed, turn])), 12)
+        uniform = (bits + 0.5) / 2**52
+        # An exponential waiting time is the shortest with a chance in proportion to its rate.
+        candidates, speed = vectors, -1 / F.log(uniform)
+        if turn:
+            candidates = _Grouping(centres, centres).measure(vectors)
+            speed *= F.col("distance") ** 2
+        drawn = candidates.orderBy(speed.desc(), "sender").take(1)
+        centres = np.vstack([centres, _dense(drawn, n_dimensions)])
+    return centres
 
 
 def _dense(senders: Sequence[Row], n_dimensions: int) -> np.ndarray:

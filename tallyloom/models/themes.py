@@ -1,8 +1,8 @@
 """Finding themes without labels: a mixture of word distributions, fitted by EM.
 
 Events are short and mostly about one thing, which suits this model (Nigam et al., 2000) better
-than LDA. Words are hashed into a fixed number of features, so every word takes part and the model
-that is broadcast stays the same size for any vocabulary. Each iteration reads all events.
+than LDA. Every occurrence of every word counts. The model holds each word's *credits*: how many of
+its occurrences go to each theme. Each iteration reads all events.
 """
 
 import logging
@@ -12,20 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
 from tallyloom.operators.events import without_retries
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The model has one double per theme and feature; this bounds it at 256 MB.
-MAX_MODEL_SIZE = 2**25
+# A model of up to this many credits, of 8 bytes each, is broadcast; a larger one is joined.
+MAX_BROADCAST_CREDITS = 2**23
 
 
 class Themes(NamedTuple):
@@ -43,120 +43,197 @@ class Themes(NamedTuple):
 class ThemeFinder:
     """The settings of a search for themes.
 
-    ``smoothing`` is added to every count, so that a rare word does not tie its event to a theme.
-    An event with more than ``max_evidence`` distinct words shares that much weight among them, so
-    that a few huge events cannot claim a theme for themselves.
+    ``smoothing`` is added to every credit, so that a rare word does not tie its event to a theme.
+    The search ends before ``iterations`` once it is slowing down, and an iteration moves less than
+    the share ``tolerance`` of the occurrences to other themes.
     """
 
     n_themes: int = 8
-    n_features: int = 2**15
-    iterations: int = 20
+    iterations: int = 40
+    tolerance: float = 0.01
     smoothing: float = 3.0
-    max_evidence: int = 16
     seed: int = 0
-
-    def __post_init__(self):
-        if self.n_themes * self.n_features > MAX_MODEL_SIZE:
-            raise ValueError(f"n_themes * n_features may be at most {MAX_MODEL_SIZE}")
+    max_broadcast_credits: int = MAX_BROADCAST_CREDITS
 
     def find(self, texts: DataFrame, stop_list: StopList, n_leading: int = 10) -> Themes:
         """The themes of decoded events. An event without kept words gets an even mix."""
         events = without_retries(texts.select("event_id", "text"))
-        kept = stop_list.keep_words(events, F.array_distinct(words(F.col("text"))))
-        features = F.transform("kept", lambda word: F.pmod(F.hash(word), F.lit(self.n_features)))
-        bags = materialize(kept.select("event_id", "kept", features.alias("features")), "word-bags")
-
-        counts = np.random.default_rng(self.seed).gamma(20, size=(self.n_themes, self.n_features))
+        kept = stop_list.keep_words(events, words(F.col("text")))
+        hashes = F.transform("kept", lambda word: F.xxhash64(word)).alias("hashes")
+        bags = materialize(kept.select("event_id", "kept", hashes), "word-bags")
+        counts = bags.select(F.explode("kept").alias("word")).groupBy("word").count()
+        start = materialize(counts.withColumn("credits", self._random_credits()), "theme-credits")
+        is_small = start.count() * self.n_themes <= self.max_broadcast_credits
+        model = (_BroadcastModel if is_small else _JoinedModel)(self, bags, start)
+
+        moved_before = 0.0
         for done in range(1, self.iterations + 1):
-            model = self._broadcast(bags, counts)
-            counts = self._expected_counts(bags, model)
-            model.destroy()
-            logger.info("Fitted the themes in %d of %d iterations", done, self.iterations)
-        mixed = materialize(self._with_mixes(bags, self._broadcast(bags, counts)), "theme-mixes")
-
-        event_mixes = mixed.select("event_id", F.posexplode("mix").alias("theme_id", "weight"))
+            moved = model.improve()
+            logger.info("Iteration %d moved %.1f%% of the words between themes", done, 100 * moved)
+            # Themes start out alike and part slowly. The first iteration only replaces the draws.
+            if done > 2 and moved <= min(moved_before, self.tolerance):
+                break
+            moved_before = moved
+
+        weights = F.posexplode("mix").alias("theme_id", "weight")
+        event_mixes = model.mixes().select("event_id", weights)
         theme_id = F.col("theme_id").cast("bigint")
         return Themes(
-            self._leading_words(mixed, n_leading).withColumn("theme_id", theme_id),
+            self._leading_words(model.table(), n_leading).withColumn("theme_id", theme_id),
             event_mixes.withColumn("theme_id", theme_id),
         )
 
-    def _broadcast(self, bags: DataFrame, counts: np.ndarray) -> Broadcast:
-        """Each theme's log-probabilities, up to a constant that all themes share.
+    def per_theme(self, value: Callable[[int], Column]) -> Column:
+        """An array of ``value(theme)``."""
+        return F.array(*map(value, range(self.n_themes)))
+
+    def sizes(self, table: DataFrame) -> np.ndarray:
+        """The sum of each theme's credits."""
+        sums = self.per_theme(lambda theme: F.coalesce(F.sum(F.col("credits")[theme]), F.lit(0.0)))
+        return np.array(table.agg(sums).first()[0])
+
+    def _random_credits(self) -> Column:
+        def draw(theme: int) -> Column:
+            return 20 + 8 * (F.xxhash64("word", F.lit(self.seed), F.lit(theme)) / 2.0**63)
+
+        return self.per_theme(draw)
+
+    def _leading_words(self, table: DataFrame, k: int) -> DataFrame:
+        """The words that add most to a theme's divergence from the log as a whole.
 
-        Scaling the themes to one size keeps the largest from swallowing the others.
+        By share alone, the same common words would lead every theme.
         """
-        sizes = counts.sum(axis=1, keepdims=True)
-        scaled = counts * sizes.mean() / np.maximum(sizes, np.finfo(float).tiny)
-        return bags.sparkSession.sparkContext.broadcast(np.log(scaled + self.smoothing))
+        sizes = self.sizes(table).tolist()
+        credited = table.select("*", F.posexplode("credits").alias("theme_id", "credit"))
+        weight = F.try_divide("credit", F.lit(sizes)[F.col("theme_id")])
+        divergence = weight * F.log(weight * sum(sizes) / F.col("count"))
+        scored = credited.select("theme_id", "word", weight.alias("weight"), divergence.alias("by"))
+        leaders = top_per_group(scored, ["theme_id"], [F.desc("by"), F.asc("word")], k)
+        return leaders.select("theme_id", "word", "word_rank", "weight")
+
+
+def _scales(sizes: np.ndarray) -> np.ndarray:
+    """Factors that give the themes one size, which keeps the largest from swallowing the others."""
+    return sizes.mean() / np.maximum(sizes, 1e-100)
 
-    def _expected_counts(self, bags: DataFrame, model: Broadcast) -> np.ndarray:
-        """One pass: every event's words are credited to the themes according to its mix."""
-        weigh, names = self._weigher(model), [f"theme_{n}" for n in range(self.n_themes)]
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros_like(model.value)
+class _BroadcastModel:
+    """Credits as a matrix that every task gets, so that an iteration shuffles no event."""
+
+    def __init__(self, settings: ThemeFinder, bags: DataFrame, start: DataFrame):
+        self._settings, self._bags = settings, bags
+        self._words = start.withColumn("hash", F.xxhash64("word"))
+        fetched = self._words.select("hash", "credits").toArrow().sort_by("hash")
+        self._hashes = fetched["hash"].to_numpy()
+        by_word = fetched["credits"].combine_chunks().flatten().to_numpy()
+        self._credits = by_word.reshape(-1, settings.n_themes).T
+        self._names = [f"theme_{theme}" for theme in range(settings.n_themes)]
+
+    def improve(self) -> float:
+        """Credit each event's words to the themes by its mix. Returns the share that moved."""
+        weigh, names, shape = self._weigher(), self._names, self._credits.shape
+
+        def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
             for batch in batches:
-                features, lengths, evidence, mixes = weigh(batch)
+                columns, lengths, mixes = weigh(batch)
                 for total, mix in zip(sums, mixes):
-                    total += np.bincount(features, np.repeat(mix * evidence, lengths), len(total))
+                    total += np.bincount(columns, np.repeat(mix, lengths), len(total))
             (seen,) = sums.any(axis=0).nonzero()
-            yield pa.record_batch([seen, *sums[:, seen]], names=["feature", *names])
+            yield pa.record_batch([seen, *sums[:, seen]], names=["column", *names])
 
-        schema = ", ".join(["feature bigint", *(f"{name} double" for name in names)])
-        summed = bags.select("features").mapInArrow(count, schema).groupBy("feature").sum(*names)
-        features, *totals = (column.to_numpy() for column in summed.toArrow().columns)
-        counts = np.zeros((self.n_themes, self.n_features))
-        counts[:, features] = totals
-        return counts
+        schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
+        partial_sums = self._bags.select("hashes").mapInArrow(credit, schema)
+        summed = partial_sums.groupBy("column").sum(*names)
+        columns, *totals = (column.to_numpy() for column in summed.toArrow().columns)
+        before, self._credits = self._credits, np.zeros(shape)
+        self._credits[:, columns] = totals
+        return np.abs(self._credits - before).sum() / max(2 * self._credits.sum(), 1)
 
-    def _with_mixes(self, bags: DataFrame, model: Broadcast) -> DataFrame:
-        weigh = self._weigher(model)
+    def mixes(self) -> DataFrame:
+        """``event_id, mix``"""
+        weigh = self._weigher()
 
-        def add_mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 *_, mixes = weigh(batch)
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(mixes)
-                mix = pa.ListArray.from_arrays(offsets, mixes.T.ravel())
-                yield batch.drop_columns("features").append_column("mix", mix)
+                lists = pa.ListArray.from_arrays(offsets, mixes.T.ravel())
+                yield pa.record_batch({"event_id": batch["event_id"], "mix": lists})
+
+        return self._bags.drop("kept").mapInArrow(mix, "event_id bigint, mix array<double>")
 
-        return bags.mapInArrow(add_mix, "event_id bigint, kept array<string>, mix array<double>")
+    def table(self) -> DataFrame:
+        """``word, count, credits``"""
+        columns = pa.table([self._hashes, *self._credits], ["hash", *self._names])
+        joined = self._words.join(self._bags.sparkSession.createDataFrame(columns), "hash")
+        return joined.select("word", "count", F.array(*self._names).alias("credits"))
 
-    def _weigher(self, model: Broadcast) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+    def _weigher(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
         """The E-step, as a closure, which executors can run without having this package.
 
-        It returns all features of a batch and, per event, their number, the weight of each, and
-        the event's mix, with one row per theme.
+        It returns the model's column for each occurrence in a batch and, per event, their number
+        and the event's mix, with one row per theme.
         """
-        max_evidence = self.max_evidence
+        scaled = self._credits * _scales(self._credits.sum(axis=1))[:, None]
+        context = self._bags.sparkSession.sparkContext
+        model = context.broadcast((self._hashes, np.log(scaled + self._settings.smoothing)))
 
         def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            features = batch["features"].flatten().to_numpy().astype(np.intp)
-            lengths = batch["features"].value_lengths().to_numpy()
+            hashes, logs = model.value
+            columns = np.searchsorted(hashes, batch["hashes"].flatten().to_numpy())
+            lengths = batch["hashes"].value_lengths().to_numpy()
             event = np.repeat(np.arange(len(batch)), lengths)
-            evidence = max_evidence / np.maximum(lengths, max_evidence)
-            fit = evidence * [np.bincount(event, row[features], len(batch)) for row in model.value]
+            fit = np.array([np.bincount(event, row[columns], len(batch)) for row in logs])
             odds = np.exp(fit - fit.max(axis=0))
-            return features, lengths, evidence, odds / odds.sum(axis=0)
+            return columns, lengths, odds / odds.sum(axis=0)
 
         return weigh
 
-    def _leading_words(self, mixed: DataFrame, k: int) -> DataFrame:
-        """The words that add most to a theme's divergence from the log as a whole.
 
-        By share alone, the same common words would lead every theme.
-        """
-        mix = [F.col("mix")[theme] for theme in range(self.n_themes)]
-        totals = mixed.agg(*(F.sum(share * F.size("kept")) for share in mix)).first()
-        sizes = [total or 0.0 for total in totals]
-        credited = (
-            mixed.select(F.explode("kept").alias("word"), "mix")
-            .groupBy("word")
-            .agg(F.count("*").alias("n_events"), F.array(*map(F.sum, mix)).alias("credits"))
-            .select("word", "n_events", F.posexplode("credits").alias("theme_id", "credit"))
+class _JoinedModel:
+    """The same steps for a vocabulary of any size, with the credits in a table keyed by word."""
+
+    def __init__(self, settings: ThemeFinder, bags: DataFrame, start: DataFrame):
+        self._settings, self._table = settings, start
+        self._occurrences = bags.select("event_id", F.explode_outer("kept").alias("word"))
+
+    def improve(self) -> float:
+        """Credit each event's words to the themes by its mix. Returns the share that moved."""
+        credits = self._settings.per_theme(lambda theme: F.sum(F.col("mix")[theme]))
+        credited = self._mixed().select(F.explode("kept").alias("word"), "mix").groupBy("word")
+        before = self._table.withColumnRenamed("credits", "before")
+        after = before.join(credited.agg(credits.alias("credits")), "word")
+        self._table = materialize(after, "theme-credits").drop("before")
+        changes = self._table.join(before.drop("count"), "word").select(
+            F.inline(F.arrays_zip("credits", "before"))
+        )
+        moved = F.sum(F.abs(F.col("credits") - F.col("before"))) / (2 * F.sum("credits"))
+        return changes.agg(moved).first()[0] or 0.0
+
+    def mixes(self) -> DataFrame:
+        """``event_id, mix``"""
+        return self._mixed().drop("kept")
+
+    def table(self) -> DataFrame:
+        """``word, count, credits``"""
+        return self._table
+
+    def _mixed(self) -> DataFrame:
+        settings, table = self._settings, self._table
+        scales = _scales(settings.sizes(table)).tolist()
+
+        def fit(theme: int) -> Column:
+            logs = F.log(F.col("credits")[theme] * scales[theme] + settings.smoothing)
+            return F.coalesce(F.sum(logs), F.lit(0.0))
+
+        odds = settings.per_theme(lambda theme: F.exp(F.col("fit")[theme] - F.array_max("fit")))
+        total = F.aggregate("odds", F.lit(0.0), lambda so_far, one: so_far + one)
+        # A list is no longer than the one event that its words came from.
+        return (
+            salted_lookup(self._occurrences, table, ["word"], table, F.col("event_id"))
+            .groupBy("event_id")
+            .agg(settings.per_theme(fit).alias("fit"), F.collect_list("word").alias("kept"))
+            .withColumn("odds", odds)
+            .select("event_id", "kept", F.transform("odds", lambda one: one / total).alias("mix"))
         )
-        weight = F.try_divide("credit", F.lit(sizes)[F.col("theme_id")])
-        divergence = weight * F.log(weight * sum(sizes) / F.col("n_events"))
-        scored = credited.select("theme_id", "word", weight.alias("weight"), divergence.alias("by"))
-        leaders = top_per_group(scored, ["theme_id"], [F.desc("by"), F.asc("word")], k)
-        return leaders.select("theme_id", "word", "word_rank", "weight")

@@ -1,33 +1,34 @@
 """Labelling events with a topic: multinomial naive Bayes with add-one smoothing.
 
-The model is a table with one row per word, so the vocabulary is neither cut nor hashed.
+The model is a table with one row for each word and topic that occur together, so neither the
+vocabulary nor the topics are cut or hashed.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
 from tallyloom.functions.times import instant
-from tallyloom.operators.counting import tokenize
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
+from tallyloom.scratch import materialize
 from tallyloom.sources.keyed_table import KeyedTable, Layout
 
-# Every word carries one count per topic. More labels than this are refused, not cut off.
-MAX_TOPICS = 1000
-
-# How much of a model is broadcast, and what a word is taken to need besides its weights.
+# How much of a model is broadcast, and what a word is taken to need besides its own bytes.
 MAX_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 64
-_COMMON_WORD_BYTES = 64
+_GAIN_BYTES = 32
 
-WORD_TOPIC_COUNTS = Layout("word string, counts array<bigint>", key=["word"])
+WORD_TOPIC_COUNTS = Layout("word string, topic string, cnt bigint", key=["word", "topic"])
+# No word is empty. This stands once in every event, so that its counts are those of the events.
+_EVENT = ""
 
 # Log-probabilities are summed as integers of this scale, so that word order cannot tip a tie.
 _SCALE = 10**7
@@ -35,26 +36,27 @@ _SCALE = 10**7
 
 def train(texts: DataFrame, stop_list: StopList, path: str) -> None:
     """Learn from the ``text`` of every row that has a ``topic``, and store the model."""
-    labelled = texts.where(F.col("topic").isNotNull()).select("topic", "text")
-    n_events = dict(labelled.groupBy("topic").count().limit(MAX_TOPICS + 1).collect())
-    if len(n_events) > MAX_TOPICS:
-        raise ValueError(f"the events have more than {MAX_TOPICS} different topics")
-    per_topic = [F.count_if(F.col("topic") == topic) for topic in sorted(n_events)]
-    counts = tokenize(labelled).groupBy("word").agg(F.array(*per_topic).alias("counts"))
+    tokens = F.explode(F.array_append(words(F.coalesce("text", F.lit(""))), _EVENT)).alias("word")
+    labelled = texts.where(F.col("topic").isNotNull()).select("topic", tokens)
+    counts = stop_list.flag(labelled.groupBy("word", "topic").agg(F.count("*").alias("cnt")))
     model = KeyedTable(texts.sparkSession, path, WORD_TOPIC_COUNTS)
-    model.replace(stop_list.drop(counts), notes={"events_per_topic": n_events})
+    model.replace(counts.where(~F.col("is_stop") | (F.col("word") == _EVENT)))
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """A trained model. ``weights`` are a word's scaled log-probabilities under the ``topics``.
+    """A trained model, in scaled log-probabilities.
+
+    Under each of the ``topics``, a text has the topic's prior and its floor for every known word.
+    To that, a word adds its ``gains``: one for each topic that it was seen with.
 
     The ``common`` words, which make up most of any text, are broadcast. Only occurrences of the
-    ``rare`` words, if any did not fit, are shuffled to their weights.
+    ``rare`` words, if any did not fit, are shuffled to their gains.
     """
 
     topics: list[str]
     priors: list[int]
+    floors: list[int]
     common: DataFrame
     rare: DataFrame | None = None
 
@@ -62,29 +64,27 @@ class TopicModel:
     def load(
         cls, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ) -> TopicModel:
-        """The model that :func:`train` stored at ``path``."""
-        stored = KeyedTable(spark, path)
-        n_events = stored.notes["events_per_topic"]
-        topics = sorted(n_events)
-        priors = [int(math.log(n_events[topic]) * _SCALE) for topic in topics]
-        counts = [F.col("counts")[index] for index in range(len(topics))]
-        sums = stored.read().agg(*map(F.sum, [F.lit(1), F.octet_length("word"), *counts])).first()
-        n_words, word_bytes, *totals = (value or 0 for value in sums)
-        weights = (
-            (F.log((count + 1) / (total + n_words)) * _SCALE).cast("bigint")
-            for count, total in zip(counts, totals)
-        )
-        weighed = stored.read().withColumn("weights", F.array(*weights))
-
-        row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(topics)
-        if word_bytes + n_words * row_bytes <= max_broadcast_bytes:
-            return cls(topics, priors, weighed.drop("counts"))
-        # No more than n words can each make up 1/n of the text.
-        n_common = max_broadcast_bytes // (row_bytes + _COMMON_WORD_BYTES)
-        is_frequent = sum(counts) * float(n_common) >= sum(totals)
-        is_common = is_frequent & (F.octet_length("word") <= _COMMON_WORD_BYTES)
-        common, rare = weighed.where(is_common), weighed.where(~is_common)
-        return cls(topics, priors, common.drop("counts"), rare.drop("counts"))
+        """The model that :func:`train` stored at ``path``. It fetches one row per topic."""
+        counts, is_word = KeyedTable(spark, path).read(), F.col("word") != _EVENT
+        tallies = (F.sum(F.when(kind, F.col("cnt")).otherwise(0)) for kind in (~is_word, is_word))
+        per_topic = sorted(counts.groupBy("topic").agg(*tallies).collect())
+        topics = [topic for topic, _, _ in per_topic]
+        numbers = spark.range(1).select(F.posexplode(_array(topics, "string"))).toDF("n", "topic")
+        gain = F.struct("n", (F.log1p("cnt") * _SCALE).cast("bigint").alias("gain"))
+        by_word = counts.where(is_word).join(numbers, "topic").groupBy("word")
+        table = by_word.agg(F.sum("cnt").alias("cnt"), F.collect_list(gain).alias("gains"))
+        table = materialize(table, "topic-gains")
+
+        row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length("word") + _GAIN_BYTES * F.size("gains")
+        n_words, n_bytes, total = table.agg(F.count("*"), F.sum(row_bytes), F.sum("cnt")).first()
+        priors = [int(math.log(n_events) * _SCALE) for _, n_events, _ in per_topic]
+        floors = [-int(math.log(max(size + n_words, 1)) * _SCALE) for _, _, size in per_topic]
+        if (n_bytes or 0) <= max_broadcast_bytes:
+            return cls(topics, priors, floors, table.drop("cnt"))
+        # Each word may take up the share of the broadcast that it has of the text.
+        fits = row_bytes <= F.col("cnt") / total * max_broadcast_bytes
+        common, rare = (table.where(part).drop("cnt") for part in (fits, ~fits))
+        return cls(topics, priors, floors, common, rare)
 
     def predict(self, texts: DataFrame, stop_list: StopList) -> DataFrame:
         """Replace ``text`` by ``predicted_topic``. The other columns must identify the row.
@@ -98,19 +98,34 @@ class TopicModel:
         tokens = texts.select(*identity, F.explode_outer(words(F.col("text"))).alias("word"))
         evidence = tokens.join(F.broadcast(stop_list.drop(self.common)), "word", "left")
         if self.rare is not None:
-            others = stop_list.drop(evidence.where(F.col("weights").isNull()).drop("weights"))
+            others = stop_list.drop(evidence.where(F.col("gains").isNull()).drop("gains"))
             evidence = evidence.unionByName(lookup(others, self.rare, ["word"], "left"))
-        scores = (
-            prior + F.coalesce(F.sum(F.col("weights")[index]), F.lit(0))
-            for index, prior in enumerate(self.priors)
-        )
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        gained = F.when(F.col("n").isNotNull(), F.struct("n", "gain"))
         return (
-            evidence.groupBy(*identity)
-            .agg(F.array(*scores).alias("scores"))
-            .select(*identity, F.element_at(F.lit(self.topics), best).alias("predicted_topic"))
+            evidence.select(*identity, F.posexplode_outer("gains").alias("pos", "entry"))
+            .groupBy(*identity, "entry.n")
+            .agg(F.sum("entry.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("n_known"))
+            .groupBy(*identity)
+            .agg(F.collect_list(gained).alias("gains"), F.sum("n_known").alias("n_known"))
+            .select(*identity, self._likeliest().alias("predicted_topic"))
         )
 
+    def _likeliest(self) -> Column:
+        priors, floors = _array(self.priors, "bigint"), _array(self.floors, "bigint")
+
+        def rated(n: Column, gain: Column | int = 0) -> Column:
+            score = priors[n] + F.col("n_known") * floors[n] + gain
+            return F.struct((-score).alias("doubt"), n.alias("n"))
+
+        plain = F.transform(priors, lambda _, n: rated(n))
+        with_gains = F.transform("gains", lambda entry: rated(entry["n"], entry["gain"]))
+        return _array(self.topics, "string")[F.array_min(F.concat(plain, with_gains))["n"]]
+
+
+def _array(values: list, element_type: str) -> Column:
+    """A constant array, made with one call to the JVM instead of several per value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
 
 def with_roles(events: DataFrame, test_from: datetime) -> DataFrame:
     """Add ``event_role``: ``unlabelled`` without a topic, else ``train`` or ``test`` by time."""

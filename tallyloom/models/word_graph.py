@@ -4,14 +4,13 @@ This is TextRank (Mihalcea and Tarau, 2004) with a window of two words.
 """
 
 import logging
-from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import neighbours, words
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup, salted_lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
@@ -53,13 +52,12 @@ def rank_words(
     nodes = materialize(
         links.select(F.explode(F.array("low", "high")).alias("word"), "weight")
         .groupBy("word")
-        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "linked-words",
     )
-    seed, n_words = _collision_free_seed(nodes)
-    nodes = nodes.withColumn("node", _node_id("word", seed))
-    low, high = _node_id("low", seed), _node_id("high", seed)
-    edges = links.select(F.stack(F.lit(2), low, high, high, low).alias("node", "target"), "weight")
+    n_words, word_bytes = nodes.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
+    edges = _edges(links, nodes, 32 * n_words + (word_bytes or 0))
     if n_words <= max_broadcast_words:
         graph = _BroadcastGraph(edges)
     else:
@@ -108,7 +106,7 @@ class _ShardedGraph:
     def __init__(self, edges: DataFrame, nodes: DataFrame, links_per_shard: int):
         self._n_shards = F.ceil(F.col("degree") / links_per_shard)
         hubs = nodes.where(F.col("degree") > links_per_shard).select("node", "degree")
-        shard = F.coalesce(F.pmod("target", self._n_shards), F.lit(0))
+        shard = F.coalesce(F.pmod(F.hash("target"), self._n_shards), F.lit(0))
         self.edges = (
             lookup(edges, hubs, ["node"], "left")
             .select("node", shard.alias("shard"), "target", "weight")
@@ -122,13 +120,14 @@ class _ShardedGraph:
         return self.edges.join(copies.hint("shuffle_hash"), ["node", "shard"])
 
 
-def _node_id(word: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), word)
-
-
-def _collision_free_seed(nodes: DataFrame) -> tuple[int, int]:
-    """A hash seed under which all words get different ids, and the number of words."""
-    for seed in count():
-        n_words, n_ids = nodes.agg(F.count("*"), F.count_distinct(_node_id("word", seed))).first()
-        if n_ids == n_words:
-            return seed, n_words
+def _edges(links: DataFrame, nodes: DataFrame, node_bytes: int) -> DataFrame:
+    """Each link in both directions, between the ids that are stored with the words."""
+    for end in ("low", "high"):
+        ids = nodes.select(F.col("word").alias(end), F.col("node").alias(f"{end}_id"))
+        if node_bytes <= MAX_BROADCAST_BYTES:
+            links = links.join(F.broadcast(ids), end)
+        else:
+            sizes = nodes.select(F.col("word").alias(end), F.col("degree").alias("count"))
+            links = salted_lookup(links, ids, [end], sizes, F.struct("low", "high"))
+    both_ways = F.stack(F.lit(2), "low_id", "high_id", "high_id", "low_id")
+    return links.select(both_ways.alias("node", "target"), "weight")

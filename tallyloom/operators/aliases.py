@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import fold
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
@@ -37,38 +38,36 @@ def apply_aliases(token_counts: DataFrame, aliases: DataFrame, stop_list: StopLi
     return stop_list.drop(counts)
 
 
-def suggest_aliases(
-    token_counts: DataFrame,
-    aliases: DataFrame,
-    min_ratio: int = 20,
-    lengths: tuple[int, int] = (5, 40),
-) -> DataFrame:
+def suggest_aliases(token_counts: DataFrame, aliases: DataFrame, min_ratio: int = 20) -> DataFrame:
     """Likely misspellings: words one edit away from a word ``min_ratio`` times as frequent.
 
-    ``suggestion`` is the most frequent such word, ties going to the first in byte order. Only
-    words within ``lengths`` characters take part: most shorter ones are an edit apart by chance,
-    and longer ones are no spellings. Neither do words that have an alias.
+    An edit inserts, deletes or replaces a character, or swaps two neighbours. ``suggestion`` is the
+    most frequent such word, ties going to the first in byte order. ``difference`` is ``form`` if
+    the two differ only in case or attached punctuation, and otherwise ``spelling``. Words of any
+    length take part, unless they have an alias.
 
     Words are never paired up. Each stencil knows its most frequent word, and a word asks its own.
     """
-    spellings = token_counts.where(F.length("word").between(*lengths))
-    spellings = materialize(spellings.join(aliases, "word", "left_anti"), "spellings")
+    spellings = materialize(token_counts.join(aliases, "word", "left_anti"), "spellings")
+    spellings = _of_shared_lengths(spellings)
     merit = F.struct((-F.col("cnt")).alias("rarity"), "word", "cnt")
     leaders = (
         _with_stencils(spellings.where(F.col("cnt") >= min_ratio))
-        .groupBy("head", "tail")
+        .groupBy("stencil")
         .agg(F.min(merit).alias("leader"))
     )
     leaders = materialize(leaders, "stencil-leaders")
+    is_form = (fold(F.col("word")) == fold(F.col("suggestion"))) & (fold(F.col("word")) != "")
     # Filters that reject nulls outright would let Spark turn this into an inner join.
     return (
-        lookup(_with_stencils(spellings), leaders, ["head", "tail"], "left")
+        lookup(_with_stencils(spellings), leaders, ["stencil"], "left")
         .where(F.coalesce("leader.cnt", F.lit(0)) >= min_ratio * F.col("cnt"))
         .where(~F.col("leader.word").eqNullSafe(F.col("word")))
         .groupBy("word", "cnt")
         .agg(F.min("leader").alias("best"))
         .select("word", "cnt", "best.word", "best.cnt")
         .toDF("word", "cnt", "suggestion", "suggestion_cnt")
+        .withColumn("difference", F.when(is_form, "form").otherwise("spelling"))
     )
 
 
@@ -113,16 +112,30 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     )
 
 
+def _of_shared_lengths(spellings: DataFrame) -> DataFrame:
+    """Leave out the words to which no other comes within one character in length.
+
+    They are nobody's misspelling, and tend to be the huge ones, whose stencils cost the most.
+    """
+    length = F.length("word")
+    nearby = spellings.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    alone = nearby.groupBy("length").count().where("count = 1")
+    return spellings.join(alone, length == F.col("length"), "left_anti")
+
+
 def _with_stencils(spellings: DataFrame) -> DataFrame:
-    """A row for each way to cut a word into ``head`` and ``tail`` with at most a letter between.
+    """A row for each ``stencil``: the digest of a word with a gap of up to two characters.
 
-    Two different words share such a stencil exactly if one insertion, deletion or replacement
-    turns the one into the other.
+    A gap of two keeps its characters, but not their order. So two different words share a stencil
+    exactly if one edit turns the one into the other.
     """
-    cuts = F.explode(F.sequence(F.lit(0), 2 * F.length("word")))
-    head = F.left("word", F.floor(F.col("cut") / 2).cast("int"))
-    tail = F.substr("word", F.ceil(F.col("cut") / 2).cast("int") + 1)
-    return spellings.withColumn("cut", cuts).withColumns({"head": head, "tail": tail}).drop("cut")
+    cuts = F.explode(F.sequence(F.lit(0), 3 * F.length("word")))
+    start, gap = F.floor(F.col("cut") / 3).cast("int"), F.col("cut") % 3
+    pair = [F.substr("word", start + offset, F.lit(1)) for offset in (1, 2)]
+    middle = F.when(gap == 2, F.concat(F.least(*pair), F.greatest(*pair))).otherwise("")
+    parts = F.concat_ws(" ", F.left("word", start), middle, F.substr("word", start + gap + 1))
+    cut = spellings.withColumn("cut", cuts).where(start + gap <= F.length("word"))
+    return cut.withColumn("stencil", F.unhex(F.md5(parts))).drop("cut")
 
 
 def _store_pass(chains: DataFrame) -> tuple[DataFrame, bool]:

@@ -85,12 +85,14 @@ def test_counts_do_not_depend_on_partitioning(spark, lines, stopped, partitions)
 def one_edit_apart(one: str, other: str) -> bool:
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):
-        return sum(a != b for a, b in zip(short, long)) == 1
+        at = [n for n, (a, b) in enumerate(zip(short, long)) if a != b]
+        is_swap = len(at) == 2 and short[at[0] : at[1] + 1] == long[at[1]] + long[at[0]]
+        return len(at) == 1 or is_swap
     return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
 
 
 def suggestions_by_trying_all_pairs(counts: dict[str, int], aliased: set[str]) -> list[tuple]:
-    spellings = sorted(word for word in counts if 5 <= len(word) <= 40 and word not in aliased)
+    spellings = sorted(word for word in counts if word not in aliased)
     frequent = sorted((word for word in spellings if counts[word] >= 20), key=lambda w: -counts[w])
     found = []
     for word in spellings:
@@ -102,16 +104,30 @@ def suggestions_by_trying_all_pairs(counts: dict[str, int], aliased: set[str]) -
 
 def test_alias_suggestions_among_many_similar_words(spark):
     draw = random.Random(4)
-    made_up = ("".join(draw.choices("aé\N{ROCKET}", k=draw.randint(4, 7))) for _ in range(900))
+    made_up = ("".join(draw.choices("aé\N{ROCKET}", k=draw.randint(1, 7))) for _ in range(900))
     counts = {word: draw.choice([1, 1, 2, 19, 20, 40, 900]) for word in made_up}
-    counts |= {"x" * 39: 20, "x" * 40: 1, "x" * 41: 900}
+    counts |= {"x" * 39: 20, "x" * 40: 1, "x" * 41: 900, "y" * 2000: 1, "y" * 2001: 20}
     aliased = set(draw.sample(sorted(counts), 50))
     with as_on_large_data(spark):
         found = aliases.suggest_aliases(
             frame(spark, "word string, cnt bigint", counts.items()),
             frame(spark, "word string, target string", [(word, "any") for word in aliased]),
         )
-        assert rows_of(found) == suggestions_by_trying_all_pairs(counts, aliased) != []
+        expected = suggestions_by_trying_all_pairs(counts, aliased)
+        assert rows_of(found.drop("difference")) == expected != []
+
+
+def test_alias_suggestions_tell_misspellings_from_other_forms(spark):
+    counts = {"the": 100, "teh": 1, "The": 2, "the,": 3, "then": 6, "z" * 1_000_000: 1}
+    found = aliases.suggest_aliases(
+        frame(spark, "word string, cnt bigint", counts.items()),
+        frame(spark, "word string, target string", []),
+    )
+    assert rows_of(found) == [
+        ("The", 2, "the", 100, "form"),
+        ("teh", 1, "the", 100, "spelling"),
+        ("the,", 3, "the", 100, "form"),
+    ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
@@ -122,7 +138,7 @@ def test_alias_suggestions_for_the_log(spark, request, tables):
     keys = {row["prop_key"] for row in brute_force.table(data_dir, "stored_pairs")}
     aliased = {word for word in counts if f"alias.{word}" in keys}
     expected = suggestions_by_trying_all_pairs(counts, aliased)
-    assert rows_of(alias_suggestions(spark, data_dir)) == expected
+    assert rows_of(alias_suggestions(spark, data_dir).drop("difference")) == expected
 
 
 def test_alias_chains_of_any_length_end_or_are_endless(spark):

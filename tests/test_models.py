@@ -40,7 +40,8 @@ def test_an_empty_log_gives_no_rows(spark, empty_dir, query):
 
 
 @pytest.mark.parametrize("max_broadcast_words", [1000, 0])
-def test_word_ranks_around_a_hub_match_the_matrix_form(spark, max_broadcast_words):
+def test_word_ranks_around_a_hub_match_the_matrix_form(spark, monkeypatch, max_broadcast_words):
+    monkeypatch.setattr(word_graph, "MAX_BROADCAST_BYTES", 100 * max_broadcast_words)
     links = [(0, n, n % 3 + 1) for n in range(1, 30)] + [(n, n + 1, 2) for n in range(20, 40)]
     weights = np.zeros((41, 41))
     for low, high, weight in links:
@@ -131,6 +132,14 @@ def test_topics_with_nothing_to_learn_from(spark, place, no_stop_words, topic, p
     assert [row.predicted_topic for row in labelled.predictions.collect()] == [predicted] * 2
 
 
+def test_any_number_of_topics_is_learned(spark, place, no_stop_words):
+    lessons = [(f"topic{n}", f"shared own{n}") for n in range(1001)]
+    topics.train(frame(spark, "topic string, text string", lessons), no_stop_words, place("model"))
+    new = events(spark, event(1, "own1000 shared"), event(2, "shared"))
+    labels = label_topics.label(new, no_stop_words, place("model"))
+    assert as_dict(labels) == {1: "topic1000", 2: "topic0"}
+
+
 def assert_settled_groups(found: list[tuple], counts: dict[str, Counter], n_groups: int):
     overall = sum(counts.values(), Counter())
     leading = sorted(overall, key=lambda word: (-overall[word], word.encode()))[:1000]
@@ -164,6 +173,12 @@ def test_senders_with_proportional_counts_share_a_group(spark):
     assert_settled_groups(found, counts, n_groups=3)
 
 
+def test_senders_whose_counts_differ_ever_so_little_do_not(spark):
+    rows = [("a", "x", 2000), ("a", "y", 1), ("b", "x", 2001), ("b", "y", 1)]
+    found = sender_groups.group_senders(frame(spark, SENDER_COUNTS, rows))
+    assert rows_of(found.select("cluster_id", "distance")) == [(0, 0), (1, 0)]
+
+
 def test_missing_groups_are_filled_from_a_poor_start(spark, monkeypatch):
     monkeypatch.setattr(sender_groups, "_first_centres", lambda *_: np.ones((2, 1000)))
     counts = {f"s{n}": Counter(x=n, y=9 - n) for n in range(1, 9)}
@@ -189,14 +204,18 @@ def test_each_group_gets_the_words_that_fill_its_own_events(spark, request, tabl
     )
 
 
-def test_planted_themes_are_recovered(spark):
+@pytest.mark.parametrize("max_broadcast_credits", [1000, 0])
+def test_planted_themes_are_recovered_and_repeats_count(spark, max_broadcast_credits):
     draw = random.Random(3)
     planted = [[f"{stem}{n}" for n in range(12)] for stem in ("pet", "bill")]
     logged = [
-        event(n, " ".join(["the", "common", *draw.sample(planted[n % 2], 5)])) for n in range(200)
+        event(n, " ".join(["the", "common", *draw.sample(planted[n % 2], 5)])) for n in range(198)
     ]
+    logged += [event(198, "pet1 " * 20 + "bill1"), event(199, "pet1" + " bill1" * 20)]
     source = decode_events(events(spark, *logged, logged[0], event(200, None), event(201, "the")))
-    found = ThemeFinder(n_themes=2, iterations=6).find(source, StopList.of(spark, ["the"]), 12)
+    finder = ThemeFinder(n_themes=2, max_broadcast_credits=max_broadcast_credits)
+    found = finder.find(source, StopList.of(spark, ["the"]), 12)
+
     leading = defaultdict(set)
     for theme, word, *_ in rows_of(found.leading_words):
         leading[theme].add(word)
