@@ -27,6 +27,7 @@ _OPTIONS = {
     "counts": {"help": "the count table"},
     "data": {"help": "the folder of input tables"},
     "dump": {"help": "Parquet rows of store_name, row_key and row_value"},
+    "folder": {"help": "the folder for the files; a later run replaces them"},
     "inbox": {"help": "the folder in which Parquet files arrive"},
     "interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "kind": {"help": "what the table holds", "choices": sorted(LAYOUTS)},

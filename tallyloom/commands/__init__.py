@@ -10,6 +10,7 @@ COMMANDS = {
     "append-files": events.append_files,
     "append-rows": events.append_rows,
     "compact-log": events.compact_log,
+    "expire-log": events.expire_log,
     "count-words": words.count_words,
     "add-new-events": words.add_new_events,
     "count-by-day": words.count_by_day,
@@ -23,6 +24,7 @@ COMMANDS = {
     "load-good-lines": properties.load_good_lines,
     "load-backlog": properties.load_backlog,
     "record-history": properties.record_history,
+    "write-properties": properties.write_properties,
     "stream-words": streams.count_words,
     "stream-words-once": streams.count_words_once,
     "stream-hourly-words": streams.count_by_hour,

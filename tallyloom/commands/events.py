@@ -1,9 +1,11 @@
 """Commands that feed and tidy the event log."""
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 
-from tallyloom.jobs import event_log
-from tallyloom.sources.event_log import read_events
+from tallyloom.jobs import event_log, word_count
+from tallyloom.sources.event_log import LINE_EVENT_SCHEMA, EventLog, read_events
 
 
 def append_files(spark: SparkSession, *, source: str, log: str, load_id: str | None = None) -> None:
@@ -28,5 +30,13 @@ def append_rows(
 
 def compact_log(spark: SparkSession, *, log: str, table: str, rows: int = 20) -> None:
     """Copy the log without retried writes into one folder per day, and print the manifest."""
-    manifest = event_log.compact(read_events(spark, log), table)
+    manifest = event_log.compact(read_events(spark, log, LINE_EVENT_SCHEMA), table)
     manifest.orderBy("event_day", ascending=False).show(rows, truncate=False)
+
+
+def expire_log(
+    spark: SparkSession, *, log: str, stop_words: str, table: str, logged_before: datetime
+) -> None:
+    """Move the words of old events to all-time totals, and list what the log no longer needs."""
+    word_count.expire_events(spark, log, stop_words, table, logged_before)
+    print(*EventLog(spark, log).superseded(), sep="\n")

@@ -1,10 +1,11 @@
-"""Commands that load key=value text files, oldest file first."""
+"""Commands that load key=value text files, oldest file first, and that write them."""
 
 import logging
 
 from pyspark.sql import SparkSession
 
 from tallyloom.jobs import load_properties as loader
+from tallyloom.jobs.write_properties import write_files
 from tallyloom.sources.text_files import read_property_files
 
 logger = logging.getLogger(__name__)
@@ -37,3 +38,9 @@ def load_backlog(
 def record_history(spark: SparkSession, *, source: str, table: str) -> None:
     """Store every value that key=value files have given each key, and when."""
     loader.record_history(*read_property_files(spark, source), table)
+
+
+def write_properties(spark: SparkSession, *, pairs: str, folder: str, quarantine: str) -> None:
+    """Write the pair table as key=value files, and set aside the pairs that would not load back."""
+    written = write_files(spark, pairs, folder, quarantine)
+    print(f"The files are in {written.folder}. Pairs in quarantine: {written.set_aside.count()}")

@@ -23,6 +23,23 @@ def is_pair(line: Column) -> Column:
     return F.coalesce(line.rlike(_UP_TO_SECOND_PIECE), F.lit(False))
 
 
+def round_trip_status(key: Column, value: Column) -> Column:
+    """``ok`` if the line ``key=value`` loads as this very pair, or the first reason why not."""
+
+    def either_has(pattern: str) -> Column:
+        return key.rlike(pattern) | value.rlike(pattern)
+
+    # At the start of a file, U+FEFF would be dropped as a byte-order mark.
+    is_padded = either_has(rf"\A[{_SPACE}]|[{_SPACE}]\z") | key.startswith("\ufeff")
+    return (
+        F.when(either_has(r"\A\z") | value.isNull(), "empty")
+        .when(either_has(r"[\r\n]"), "line_break")
+        .when(either_has("="), "separator")
+        .when(is_padded, "padded")
+        .otherwise("ok")
+    )
+
+
 def key_as_read(key: Column) -> Column:
     """A key as a person reads it: regardless of case, invisible characters and a leading ``#``."""
     return F.lower(F.regexp_replace(key, _OVERLOOKED, ""))

@@ -4,12 +4,14 @@ The log never merges events, so appending the same rows twice logs them twice. A
 retries runs should pass a ``load_id``: a load that the log has already taken is then skipped.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators import events as event_ops
+from tallyloom.sources import files
 from tallyloom.sources.daily_table import DailyTable
 from tallyloom.sources.event_log import EVENT_SCHEMA, EventLog
 from tallyloom.sources.text_files import read_lines
@@ -19,8 +21,7 @@ logger = logging.getLogger(__name__)
 
 COMPACTED_EVENTS = f"{EVENT_SCHEMA}, event_day date"
 
-# A retry is recognised as long as no more than this many named loads have come in between.
-REMEMBERED_LOADS = 1000
+_LOADS = "_loads"
 
 
 def append_rows(
@@ -63,7 +64,8 @@ def append_text_files(
 def compact(events: DataFrame, table: str) -> DataFrame:
     """Write the log without retried writes, one folder per day, and return a manifest of it.
 
-    The new copy replaces the previous one only once it is complete.
+    All columns of ``events`` are kept. The new copy replaces the previous one only once it is
+    complete.
     """
     compacted = DailyTable(events.sparkSession, table, COMPACTED_EVENTS)
     compacted.replace(event_ops.with_event_day(event_ops.without_retries(events)))
@@ -71,14 +73,27 @@ def compact(events: DataFrame, table: str) -> DataFrame:
 
 
 def _is_new(load_id: str | None, folder: VersionedFolder) -> bool:
-    is_retry = load_id in folder.notes.get("loads", [])
+    if load_id is None:
+        return True
+    is_last = load_id in folder.notes.get("loads", [])
+    is_retry = is_last or files.exists(folder.spark, _mark_of(load_id, folder))
     if is_retry:
         logger.info("Load %s is a retry; %s has it already", load_id, folder.path)
     return not is_retry
 
 
 def _receipt(load_id: str | None, folder: VersionedFolder) -> dict:
-    """Notes to store in the same write as the load's rows, for :func:`_is_new`."""
+    """Notes to store in the same write as the load's rows, for :func:`_is_new`.
+
+    The id that they replace is first filed under its own name, where it stays for good.
+    """
     if load_id is None:
         return {}
-    return {"loads": [*folder.notes.get("loads", [])[-REMEMBERED_LOADS:], load_id]}
+    for earlier in folder.notes.get("loads", []):
+        files.make_folder(folder.spark, _mark_of(earlier, folder))
+    return {"loads": [load_id]}
+
+
+def _mark_of(load_id: str, folder: VersionedFolder) -> str:
+    digest = hashlib.sha256(load_id.encode()).hexdigest()
+    return files.join(folder.path, _LOADS, digest[:2], digest)

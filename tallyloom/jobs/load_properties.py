@@ -26,13 +26,21 @@ FAILURES = Layout(
     "file_id bigint, file_path string, line_no bigint, line string", key=["file_id", "line_no"]
 )
 QUARANTINE = Layout(
-    "file_id bigint, line_no bigint, line string, reason string", key=["file_id", "line_no"]
+    "file_id bigint, file_path string, line_no bigint, line string, reason string",
+    key=["file_id", "line_no"],
 )
 LEDGER = Layout(
     "file_id bigint, load_no bigint, status string, n_lines bigint, bad_lines bigint, "
-    "first_bad_line bigint, keys_written bigint",
+    "first_bad_line bigint, keys_written bigint, file_path string",
     key=["file_id"],
 )
+# ``last_write`` leads with the load order, so the greater of two is the later write.
+LAST_WRITES = Layout(
+    "prop_key string, last_write struct<submitted_at: timestamp, tie_break: string, "
+    "file_id: bigint, line_no: bigint, prop_value: string>",
+    key=["prop_key"],
+    merge={"last_write": "max"},
+)
 HISTORY = Layout(
     "prop_key string, version_no bigint, prop_value string, file_id bigint, "
     "valid_from timestamp, valid_to timestamp",
@@ -86,7 +94,8 @@ def load_backlog(
 
     With ``max_files`` the run stops after that many, and the next one carries on. The ledger is
     the only progress there is. It is written after the pairs, so a run that dies in between is
-    simply repeated. Returns the ledger as read back.
+    simply repeated. With it lies each key's last write, so that an older file which turns up late
+    overwrites nothing newer. Returns the ledger as read back.
     """
     pairs = KeyedTable(lines.sparkSession, table, PAIRS)
     entries = KeyedTable(lines.sparkSession, ledger, LEDGER)
@@ -94,8 +103,13 @@ def load_backlog(
     batch_lines = lookup(lines, batch.select("file_id"), ["file_id"], "left_semi")
     outcomes = materialize(properties.file_outcomes(batch_lines, batch), "file-outcomes")
     if not outcomes.isEmpty():
-        accepted = outcomes.where(F.col("status") == "loaded").select(*properties.FILE_ORDER)
-        pairs.upsert(properties.latest_by_key(properties.writes_of(lines, accepted)))
+        order = properties.file_order(outcomes)
+        accepted = outcomes.where(F.col("status") == "loaded").select(*order)
+        last_write = F.max(F.struct(*order, "line_no", "prop_value")).alias("last_write")
+        latest = KeyedTable(lines.sparkSession, files.join(ledger, "_last-writes"), LAST_WRITES)
+        latest.upsert(properties.writes_of(lines, accepted).groupBy("prop_key").agg(last_write))
+        standing = latest.read().select("prop_key", "last_write.*")
+        pairs.upsert(lookup(standing, accepted.select("file_id"), ["file_id"], "left_semi"))
         entries.upsert(outcomes)
     return entries.read()
 
@@ -109,8 +123,11 @@ def record_history(lines: DataFrame, submitted: DataFrame, table: str) -> DataFr
 
 def _next_files(submitted: DataFrame, recorded: DataFrame, max_files: int | None) -> DataFrame:
     """The files to take now, with a ``load_no`` that continues the ledger's."""
-    waiting = submitted.select(*properties.FILE_ORDER).join(recorded, "file_id", "left_anti")
-    queue = OrderedRows.of(waiting, [], properties.FILE_ORDER).scan(totals={"place": F.lit(1)})
+    if "tie_break" not in submitted.columns:
+        submitted = submitted.withColumn("tie_break", F.lit(""))
+    order = properties.file_order(submitted)
+    waiting = submitted.select(*order, "file_path").join(recorded, "file_id", "left_anti")
+    queue = OrderedRows.of(waiting, [], order).scan(totals={"place": F.lit(1)})
     if max_files is not None:
         queue = queue.where(F.col("place") <= max_files)
     return queue.rows().withColumn("load_no", F.col("place") + recorded.agg(F.count("*")).scalar())

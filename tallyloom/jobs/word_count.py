@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import epoch_micros, instant
@@ -13,7 +13,7 @@ from tallyloom.operators.stop_list import StopList
 from tallyloom.operators.stop_list_reports import find_candidates
 from tallyloom.sources import files
 from tallyloom.sources.daily_table import DailyTable
-from tallyloom.sources.event_log import read_events
+from tallyloom.sources.event_log import EventLog, read_events
 from tallyloom.sources.keyed_table import KeyedTable, Layout
 from tallyloom.sources.text_files import read_stop_list, write_stop_list
 
@@ -69,22 +69,54 @@ def add_new_events(
     return totals.read()
 
 
+def expire_events(
+    spark: SparkSession, log: str, stop_words: str, table: str, before: datetime
+) -> DataFrame:
+    """Take the events logged ``before`` a moment out of the log, and add their words to totals.
+
+    The totals are written first, with a note of which events they took in, and the log copies that
+    note when it drops them. If the two notes differ, a run stopped in between, and its removal is
+    finished before anything else is counted. Returns the totals as read back.
+    """
+    files.require(log=log, stop_words=stop_words, table=table)
+    if not files.exists(spark, log):
+        raise FileNotFoundError(f"there is no log at {log}")
+    stop_list = read_stop_list(spark, stop_words)
+    events, totals = EventLog(spark, log), KeyedTable(spark, table, TOTALS)
+    if events.kind not in (None, EventLog.KIND) or "counted_until" in totals.notes:
+        raise ValueError("expiry needs the log that is appended to, and totals of its own")
+    added, dropped = (folder.notes.get("expiry", {"number": 0}) for folder in (totals, events))
+    if added["number"] - dropped["number"] == 1:
+        events.remove(_expired(added), added["log_version"], {"expiry": added})
+    elif added != dropped:
+        raise ValueError(f"the totals at {table} are not those of the log at {log}")
+
+    number, version = added["number"] + 1, events.head.number
+    expiry = {"number": number, "before": epoch_micros(before), "log_version": version}
+    old = events.matching(_expired(expiry), version)
+    if not old.isEmpty():
+        totals.upsert(word_count(decode_events(spread(old)), stop_list), {"expiry": expiry})
+        events.remove(_expired(expiry), version, {"expiry": expiry})
+    return totals.read()
+
+
 def refresh_daily_counts(events: DataFrame, stop_list: StopList, table: str) -> DataFrame:
-    """Recount the days of the log that have gained rows since the last run, and only those.
+    """Recount the days of the log whose rows have changed since the last run, and only those.
 
-    The table remembers each day's number of rows, so a day is restated however late a row comes
-    and whatever its ``logged_at`` says. Returns the table as read back.
+    The table remembers a checksum of each day's event ids. So a day is restated however late a row
+    comes, also if a compaction has removed as many others. Returns the table as read back.
     """
     daily = DailyTable(events.sparkSession, table, DAILY_COUNTS)
-    counted = daily.notes.get("rows_counted", {})
-    rows_per_day = with_event_day(events).groupBy("event_day").count().collect()
-    grown = {day: n_rows for day, n_rows in rows_per_day if n_rows > counted.get(str(day), 0)}
-    if grown:
-        texts = decode_events(spread(_events_of_days(events, list(grown))))
+    counted = daily.notes.get("checksums", {})
+    checksum = F.sum(F.xxhash64("event_id").cast("decimal(28, 0)")).cast("string")
+    per_day = with_event_day(events).groupBy("event_day").agg(checksum).collect()
+    changed = {day: now for day, now in per_day if now != counted.get(str(day))}
+    if changed:
+        texts = decode_events(spread(_events_of_days(events, list(changed))))
         daily.replace_days(
             count_with_retries(texts, stop_list, by=["event_day"]),
-            days=grown,
-            notes={"rows_counted": counted | {str(day): n for day, n in grown.items()}},
+            days=changed,
+            notes={"checksums": counted | {str(day): now for day, now in changed.items()}},
         )
     return daily.read()
 
@@ -108,6 +140,10 @@ def extend_stop_list(
     return candidates
 
 
+def _expired(expiry: dict) -> Column:
+    return F.col("logged_at") < F.timestamp_micros(F.lit(expiry["before"]))
+
+
 def _events_of_days(events: DataFrame, days: list[date]) -> DataFrame:
     """The events of ``days``. The range on ``ts`` is the part that the scan can skip data by."""
     start = datetime.combine(min(days), time.min)

@@ -1,4 +1,7 @@
-"""Giving every core a share of the work."""
+"""Giving every core a share of the work, and numbering rows without moving them."""
+
+import json
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +27,23 @@ def _splits_with_rows(scanned: DataFrame) -> int:
     # Spark numbers the rows of partition n from n * 2**33.
     opens_split = F.monotonically_increasing_id() == F.spark_partition_id().cast("bigint") * 2**33
     return len(scanned.select(opens_split.alias("opens")).where("opens").collect())
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions that are the same in every job that reads them.
+
+    Otherwise Spark plans the splits of files anew each time, by the cores that it then has.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)
+
+
+def with_row_numbers(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Number the rows from ``first`` without gaps, where they are. This computes them twice."""
+    if rows.rdd.getNumPartitions() <= 1:
+        return rows.coalesce(1).withColumn(name, F.monotonically_increasing_id() + first)
+    rows = pinned(rows)
+    sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.spark_partition_id()]
+    return rows.withColumn(name, start + F.monotonically_increasing_id() % 2**33)

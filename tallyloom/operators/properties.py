@@ -1,7 +1,8 @@
 """Parsing, validating and ordering key=value files.
 
 ``lines`` holds their raw lines: ``file_id, line_no, line``. ``submitted`` holds one row per file
-that was handed to the loader: ``file_id, file_path, submitted_at``.
+that was handed to the loader: ``file_id, file_path, submitted_at``. If it also has a
+``tie_break``, that orders the files submitted at the same time before their ids do.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,11 @@ class MalformedLinesError(ValueError):
     """Some lines do not hold both a key and a value."""
 
 
+def file_order(rows: DataFrame) -> tuple[str, ...]:
+    """The columns that put the files of ``rows`` in load order."""
+    return ("submitted_at", "tie_break", "file_id") if "tie_break" in rows.columns else FILE_ORDER
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``pieces``: the line cut at every ``=``, trimmed, without empty pieces."""
     return lines.withColumn("pieces", evaluated_once(pieces(F.col("line"))))
@@ -59,13 +65,13 @@ def check_files(lines: DataFrame, submitted: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, submitted: DataFrame) -> DataFrame:
     """The lines that no load can write, with the ``reason``: ``unknown_file`` or ``malformed``."""
-    known = submitted.select("file_id", F.lit(True).alias("known"))
+    known = submitted.select("file_id", "file_path", F.lit(True).alias("known"))
     is_unknown = F.col("known").isNull()
     reason = F.when(is_unknown, "unknown_file").otherwise("malformed")
     return (
         lookup(lines, known, ["file_id"], "left")
         .where(is_unknown | ~is_pair(F.col("line")))
-        .select("file_id", "line_no", "line", reason.alias("reason"))
+        .select("file_id", "file_path", "line_no", "line", reason.alias("reason"))
     )
 
 
@@ -86,12 +92,14 @@ def accepted_writes(lines: DataFrame, submitted: DataFrame) -> DataFrame:
 
 
 def latest_by_key(
-    writes: DataFrame, key: Sequence[str] = ("prop_key",), order: Sequence[str] = LOAD_ORDER
+    writes: DataFrame, key: Sequence[str] = ("prop_key",), order: Sequence[str] | None = None
 ) -> DataFrame:
     """Per ``key``, the ``prop_value`` and the ``order`` columns of its last write.
 
-    Each task picks its own last write first, so a key that every file sets is no hot spot.
+    The default is load order. Each task picks its own last write first, so a key that every file
+    sets is no hot spot.
     """
+    order = order or (*file_order(writes), "line_no")
     last = F.max(F.struct(*order, "prop_value")).alias("last")
     return writes.groupBy(*key).agg(last).select(*key, "last.*")
 

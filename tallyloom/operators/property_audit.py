@@ -19,6 +19,7 @@ from tallyloom.operators.properties import (
     accepted_files,
     accepted_writes,
     extract_pairs,
+    file_order,
     latest_by_key,
     writes_of,
 )
@@ -224,11 +225,11 @@ def _current_files(accepted: DataFrame) -> DataFrame:
 def _file_settings(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The value that each of ``files`` leaves each of its keys with."""
     last_lines = latest_by_key(extract_pairs(lines), ["file_id", "prop_key"], ["line_no"])
-    return lookup(last_lines.drop("line_no"), files.select(*FILE_ORDER), ["file_id"])
+    return lookup(last_lines.drop("line_no"), files.select(*file_order(files)), ["file_id"])
 
 
 def _with_old_value(settings: DataFrame) -> OrderedRows:
-    ordered = OrderedRows.of(settings, ["prop_key"], FILE_ORDER)
+    ordered = OrderedRows.of(settings, ["prop_key"], file_order(settings))
     return ordered.scan(previous={"old_value": F.col("prop_value")})
 
 

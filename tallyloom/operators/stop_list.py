@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
+from tallyloom.scratch import materialize
 
 # A list within both bounds, 2.5 MB at most, travels to the tasks as a hash set.
 MAX_INLINE_ENTRIES = 10_000
@@ -19,24 +20,27 @@ class StopList:
     """Words to leave out. Entries match exactly, so one that is blank or padded stops no word.
 
     A list of ordinary size becomes a filter, which Spark moves ahead of any shuffle. A larger one
-    stays distributed and is joined, with the same results.
+    is copied to a scratch table and joined, with the same results. Either way the entries are read
+    once, when the list is made, and later changes to their source have no effect.
     """
 
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
         """``entries`` has a ``word`` column."""
-        self._entries = entries.select("word").dropna()
-        self._max_inline_entries = max_inline_entries
+        entries = entries.select("word").dropna()
+        self._spark = entries.sparkSession
+        self._inline = _fetch(entries, max_inline_entries)
+        if self._inline is None:
+            self._stored = materialize(entries.distinct(), "stop-list")
 
     @classmethod
     def of(cls, spark: SparkSession, entries: Iterable[str]) -> StopList:
         """A stop list from Python strings."""
-        values = _sql_strings(entries) or "CAST(NULL AS STRING)"
-        return cls(spark.sql(f"VALUES {values} AS entries(word)"))
+        return cls(_table_of(spark, entries))
 
-    @property
+    @cached_property
     def words(self) -> DataFrame:
         """The distinct entries, in ``word``."""
-        return self._entries.distinct()
+        return self._stored if self._inline is None else _table_of(self._spark, self._inline)
 
     def drop(self, rows: DataFrame, column: str = "word") -> DataFrame:
         """The rows whose ``column`` is not a stop word."""
@@ -75,15 +79,18 @@ class StopList:
             return "false"
         return f"coalesce(`{column}` IN ({_sql_strings(self._inline)}), false)"
 
-    @cached_property
-    def _inline(self) -> list[str] | None:
-        """The entries if they are within the bounds, else None. No more than that is fetched."""
-        if_short = F.when(F.octet_length("word") <= MAX_INLINE_ENTRY_BYTES, F.col("word"))
-        fetched = self._entries.select(if_short).limit(self._max_inline_entries + 1).collect()
-        entries = {entry for (entry,) in fetched}
-        if len(fetched) > self._max_inline_entries or None in entries:
-            return None
-        return sorted(entries)
+
+def _fetch(entries: DataFrame, max_entries: int) -> list[str] | None:
+    """The entries if they are within the bounds, else None. No more than that is fetched."""
+    if_short = F.when(F.octet_length("word") <= MAX_INLINE_ENTRY_BYTES, F.col("word"))
+    fetched = entries.select(if_short).limit(max_entries + 1).collect()
+    distinct = {entry for (entry,) in fetched}
+    return None if len(fetched) > max_entries or None in distinct else sorted(distinct)
+
+
+def _table_of(spark: SparkSession, entries: Iterable[str]) -> DataFrame:
+    values = _sql_strings(entries) or "CAST(NULL AS STRING)"
+    return spark.sql(f"SELECT explode(array({values})) AS word").dropna()
 
 
 def _sql_strings(values: Iterable[str]) -> str:

@@ -48,6 +48,12 @@ def words_of(text: str) -> str:
     return rf"[w FOR w IN regexp_split_to_array(coalesce({text}, ''), '[ \t\n\r\f]') IF w <> '']"
 
 
+def trimmed(text: str) -> str:
+    """SQL for ``text`` without the white space that the loader trims."""
+    spaces = " || ".join(f"chr({point})" for point in _TRIMMED)
+    return f"trim({text}, {spaces})"
+
+
 def folded(word: str) -> str:
     """SQL for ``word`` in lower case, without non-letters at its ends."""
     return rf"regexp_replace(lower({word}), '^[^\pL\pM]+|[^\pL\pM]+$', '', 'g')"
@@ -87,8 +93,7 @@ counts AS (SELECT word, count(*) AS cnt FROM kept GROUP BY word)"""
 WITH_PAIRS = f"""
 WITH split AS (
     SELECT *, [piece FOR piece IN
-        [trim(part, {" || ".join(f"chr({point})" for point in _TRIMMED)})
-            FOR part IN string_split(line, '=')]
+        [{trimmed("part")} FOR part IN string_split(line, '=')]
         IF piece <> ''] AS pieces
     FROM property_lines),
 malformed AS (SELECT * FROM split WHERE line IS NULL OR len(pieces) < 2),

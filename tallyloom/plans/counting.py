@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import from_epoch_micros
 from tallyloom.jobs import word_count as jobs
 from tallyloom.operators import aliases, counting, sender_lists
+from tallyloom.operators.events import decode_events
 from tallyloom.operators.partitioning import spread
 from tallyloom.operators.stop_list import StopList
 from tallyloom.plans.workspace import Workspace, in_first_half
 from tallyloom.sources.dataset import BASE_LIST, REVISED_LIST, Dataset
+from tallyloom.sources.event_log import EventLog
 
 # When the revised stop list takes over from the base list.
 LIST_CHANGE = datetime(2025, 3, 15, tzinfo=timezone.utc)
 
+# Events that were logged before this moment expire, unless the caller names another.
+EXPIRY = datetime(2025, 3, 15, tzinfo=timezone.utc)
+
 # The default stop list for documents: the most common English function words.
 DOCUMENT_STOP_WORDS = ("a", "and", "in", "is", "of", "the", "to")
 
@@ -65,6 +70,18 @@ def daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_daily_counts(events, stop_list, work.path("counts"))
 
 
+def expire_event_log(spark: SparkSession, data_dir: str, before: datetime = EXPIRY) -> DataFrame:
+    """Move the words of old events from the log to the stored totals, and show both parts."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "expire-log")
+    log, stop_list = work.path("log"), data.stop_list()
+    EventLog(spark, log).append(spread(data.events()))
+    table = work.table_from("totals", jobs.TOTALS, data.stored_counts())
+    totals = jobs.expire_events(spark, log, work.stop_file("stop.txt", stop_list), table, before)
+    live = counting.word_count(decode_events(EventLog(spark, log).read()), stop_list)
+    both = totals.toDF("word", "expired_cnt").join(live.toDF("word", "live_cnt"), "word", "full")
+    return both.fillna(0)
+
+
 def purge_stopped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the words of the revised stop list from the stored count table."""
     data, work = Dataset(spark, data_dir), Workspace(spark, "purge")
@@ -149,4 +166,6 @@ def word_count_configured_lists(spark: SparkSession, data_dir: str) -> DataFrame
     lists = data.stopword_lines()
     lines, submitted = data.property_lines(), data.property_files()
     assignments = sender_lists.list_assignments(lines, submitted, lists, BASE_LIST)
-    return sender_lists.count_under_assigned_lists(data.texts(), assignments, lists, BASE_LIST)
+    events = data.events().select("sender", "logged_at", "body", "_metadata.row_index")
+    texts = decode_events(spread(events)).select("sender", "logged_at", "text", "row_index")
+    return sender_lists.count_under_assigned_lists(texts, assignments, lists, BASE_LIST)

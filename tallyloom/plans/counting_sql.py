@@ -24,6 +24,14 @@ DAILY_WORD_COUNTS = f"""{WITH_WORDS}
 SELECT event_day, word, count(*) AS cnt, count(DISTINCT event_id) AS n_events
 FROM kept GROUP BY event_day, word"""
 
+EXPIRE_EVENT_LOG = f"""{WITH_WORDS}
+SELECT word, sum(expired)::BIGINT AS expired_cnt, sum(live)::BIGINT AS live_cnt
+FROM (
+    SELECT word, cnt AS expired, 0 AS live FROM stored_counts
+    UNION ALL
+    SELECT word, (logged_at < TIMESTAMPTZ '2025-03-15 00:00:00+00')::INT AS old, 1 - old FROM kept)
+GROUP BY word"""
+
 PURGE_STOPPED_COUNTS = """
 SELECT word, cnt FROM stored_counts
 WHERE word NOT IN (SELECT line FROM stopword_lines WHERE list_name = 'revised')"""

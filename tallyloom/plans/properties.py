@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import load_properties as jobs
+from tallyloom.jobs.write_properties import write_files
 from tallyloom.operators import aliases, properties, property_audit
 from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
@@ -38,7 +39,16 @@ def load_properties_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.table_from("pairs", jobs.PAIRS, data.stored_pairs())
     lines, submitted, ledger = data.property_lines(), data.property_files(), work.path("ledger")
     jobs.load_backlog(lines, submitted, table, ledger, max_files=submitted.count() // 2)
-    return jobs.load_backlog(lines, submitted, table, ledger)
+    return jobs.load_backlog(lines, submitted, table, ledger).drop("file_path")
+
+
+def write_property_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pair table as key=value files; returns each pair's status and what loads back."""
+    data, work = Dataset(spark, data_dir), Workspace(spark, "write-properties")
+    table = work.table_from("pairs", jobs.PAIRS, data.stored_pairs())
+    written = write_files(spark, table, work.path("files"), work.path("quarantine"))
+    loaded = written.loaded.selectExpr("prop_key", "'ok' AS status", "prop_value AS loaded_value")
+    return loaded.unionByName(written.set_aside.drop("prop_value"), allowMissingColumns=True)
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries of :mod:`tallyloom.plans.properties` return, in DuckDB SQL."""
 
-from tallyloom.plans.common_sql import WITH_PAIRS
+from tallyloom.plans.common_sql import WITH_PAIRS, trimmed
 
 LOAD_PROPERTIES_JOB = f"""{WITH_PAIRS}
 SELECT prop_key, prop_value FROM last_writes
@@ -144,3 +144,14 @@ ending AS (
     UNION ALL
     SELECT aliases.word, final_word, hops + 1 FROM aliases JOIN ending ON target = ending.word)
 SELECT word, final_word, hops, hops IS NULL AS endless FROM aliases LEFT JOIN ending USING (word)"""
+
+WRITE_PROPERTY_FILES = f"""
+SELECT prop_key,
+    CASE WHEN '' IN (prop_key, prop_value) THEN 'empty'
+        WHEN regexp_matches(prop_key || prop_value, '[\\r\\n]') THEN 'line_break'
+        WHEN contains(prop_key || prop_value, '=') THEN 'separator'
+        WHEN prop_key <> {trimmed("prop_key")} OR prop_value <> {trimmed("prop_value")}
+            OR starts_with(prop_key, chr(65279)) THEN 'padded'
+        ELSE 'ok' END AS status,
+    CASE WHEN status = 'ok' THEN prop_value END AS loaded_value
+FROM stored_pairs"""

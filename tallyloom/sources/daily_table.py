@@ -36,7 +36,8 @@ class DailyTable(VersionedFolder):
         if not self._days:
             return no_rows(self.spark, self._schema.toDDL())
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*self.day_folders().values()).select(*self._schema.names)
+        folders = map(files.literal, self.day_folders().values())
+        return reader.parquet(*folders).select(*self._schema.names)
 
     def replace_days(
         self, rows: DataFrame, days: Iterable[date | str], notes: dict | None = None

@@ -1,10 +1,13 @@
 """The event log: an append-only folder of Parquet files with a binary body per event."""
 
 import logging
+import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.partitioning import with_row_numbers
 from tallyloom.sources import files
 from tallyloom.sources.daily_table import DAY, DailyTable
 from tallyloom.sources.versions import VersionedFolder, no_rows
@@ -19,13 +22,23 @@ EVENT_SCHEMA = (
 # Events that were lines of a text file also say where they stood.
 LINE_EVENT_SCHEMA = f"{EVENT_SCHEMA}, file_path string, line_no bigint"
 
+# Where a removal puts the events that it had to copy. The name hides them from running streams.
+_CARRIED = "_carried/events"
+_VERSION = r"/version=(\d{10})"
+
 
 def read_events(spark: SparkSession, path: str, schema: str = EVENT_SCHEMA) -> DataFrame:
     """Every event under ``path``: one Parquet file, folders of them, or a compacted log."""
     files.require(log=path)
-    if VersionedFolder(spark, path).kind == DailyTable.KIND:
+    log = VersionedFolder(spark, path)
+    if log.kind == DailyTable.KIND:
         return DailyTable(spark, path, f"{schema}, {DAY} date").read().drop(DAY)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    if "carried_in" not in log.notes:
+        return reader.parquet(files.as_pattern(spark, path))
+    carried = files.join(log.version_path(log.notes["carried_in"]), _CARRIED)
+    whole = map(log.version_path, range(log.notes["whole_from"], log.head.number + 1))
+    return reader.parquet(*map(files.literal, [carried, *whole]))
 
 
 class EventLog(VersionedFolder):
@@ -41,11 +54,11 @@ class EventLog(VersionedFolder):
         """Add ``events``, which need at least ``ts`` and ``body``. Earlier files are not touched.
 
         Events that come without an ``event_id`` or ``logged_at`` column get them here. The ids
-        lie above all earlier ones, with gaps.
+        carry on from the greatest so far, without gaps.
         """
         next_id = self._next_event_id()
         if "event_id" not in events.columns:
-            events = events.withColumn("event_id", F.monotonically_increasing_id() + next_id)
+            events = with_row_numbers(events, "event_id", next_id)
         if "logged_at" not in events.columns:
             events = events.withColumn("logged_at", F.current_timestamp())
         written = Observation()
@@ -61,11 +74,47 @@ class EventLog(VersionedFolder):
             return no_rows(self.spark, schema)
         return read_events(self.spark, self.path, schema)
 
+    def matching(self, condition: Column, as_of: int) -> DataFrame:
+        """The events that meet ``condition`` and were in the log at version ``as_of``."""
+        return self.read().where(condition & (_appended_in() <= as_of))
+
+    def remove(self, condition: Column, as_of: int, notes: dict | None = None) -> None:
+        """Take the :meth:`matching` events out of the log, all at once.
+
+        The appends up to the last one that held any are replaced by a copy of their other events,
+        with all their columns. Later appends stay as they are.
+        """
+        goes = condition & (_appended_in() <= as_of)
+        (last,) = self.read().where(goes).agg(F.max(_appended_in())).first()
+        with self.next_version(notes) as draft:
+            if last is not None:
+                stored = map(files.literal, map(unquote, self.read().inputFiles()))
+                schema = self.spark.read.option("mergeSchema", True).parquet(*stored).schema
+                carried = self.read(schema.toDDL()).where(~goes & (_appended_in() <= last))
+                carried.write.parquet(files.join(draft.path, _CARRIED))
+                whole_from = max(last + 1, self.notes.get("whole_from", 1))
+                draft.notes.update(carried_in=draft.number, whole_from=whole_from)
+
+    def superseded(self) -> list[str]:
+        """What new readers no longer need after a removal. Deleting it is up to the owner."""
+        if "carried_in" not in self.notes:
+            return []
+        entries = files.matches(self.spark, files.join(files.literal(self.path), "[!_.]*"))
+        foreign = [entry for entry in entries if not re.search(f"{_VERSION}$", entry)]
+        needed = range(self.notes["whole_from"], self.head.number)
+        return foreign + self.versions_except(set(needed))
+
     def _next_event_id(self) -> int:
         if self.kind is None and files.holds_data(self.spark, self.path):
             return _id_after(self.read().agg(F.max("event_id")).first()[0])
         return self.notes.get("next_event_id", 0)
 
 
+def _appended_in() -> Column:
+    """The version that a scanned event came with; 0 if it was carried over, or there before."""
+    digits = F.regexp_extract("_metadata.file_path", f"{_VERSION}/[^/]*$", 1)
+    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
+
+
 def _id_after(last_id: int | None) -> int:
     return 0 if last_id is None else last_id + 1

@@ -4,6 +4,7 @@ They go through Hadoop's file system API, so they work on every location that Sp
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -23,6 +24,17 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def literal(location: str) -> str:
+    """The glob pattern that matches just ``location``."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", location)
+
+
+def as_pattern(spark: SparkSession, location: str) -> str:
+    """What to give Spark's readers: a location that exists as written is not taken for a glob."""
+    escaped = literal(location)
+    return escaped if escaped == location or exists(spark, location) else location
+
+
 def uri(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, which means the same on every machine."""
     system, path = _resolve(spark, location)
@@ -35,6 +47,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last modified, in milliseconds since 1970."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).getModificationTime()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a glob pattern, in name order."""
     system, path = _resolve(spark, pattern)
@@ -51,7 +69,7 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 def holds_data(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a file, or a folder with anything in it that Spark would read."""
     system, path = _resolve(spark, location)
-    return system.isFile(path) or last_match(spark, join(location, "[!_.]*")) is not None
+    return system.isFile(path) or bool(last_match(spark, join(literal(location), "[!_.]*")))
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -73,6 +91,13 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    system, path = _resolve(spark, location)
+    if not system.mkdirs(path):
+        raise OSError(f"cannot create {location}")
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that is removed when the application exits. Fails if it exists."""
     system, path = _resolve(spark, location)
@@ -103,6 +128,14 @@ def draft_of(spark: SparkSession, location: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+def make_editable(spark: SparkSession, draft: str) -> None:
+    """Drop the checksums that a local draft's files come with. They would fail an edited file."""
+    system, path = _resolve(spark, join(literal(draft), ".*.crc"))
+    if system.getUri().getScheme() == "file":
+        for status in system.getRawFileSystem().globStatus(path) or ():
+            system.getRawFileSystem().delete(status.getPath(), False)
+
+
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Make a finished draft visible with one rename. Never replaces what is at ``location``."""
     system, target = _resolve(spark, location)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.sources import files
 from tallyloom.sources.versions import VersionedFolder, no_rows
 
 logger = logging.getLogger(__name__)
@@ -80,6 +81,11 @@ class KeyedTable(VersionedFolder):
         newer = reduce(DataFrame.unionByName, parts.values())
         return self._merged(parts).unionByName(oldest.join(newer, self.layout.key, "left_anti"))
 
+    def writes(self) -> DataFrame:
+        """The stored rows before they are merged: a key may repeat, but nothing is shuffled."""
+        parts = [self._scan(number) for number in self._live]
+        return reduce(DataFrame.unionByName, parts or [no_rows(self.spark, self.layout.schema)])
+
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Insert new keys and merge stored ones. Keys that ``rows`` lacks are left as they are.
 
@@ -120,7 +126,8 @@ class KeyedTable(VersionedFolder):
         return self.notes.get("live", [])
 
     def _scan(self, number: int) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(self.version_path(number))
+        folder = files.literal(self.version_path(number))
+        return self.spark.read.schema(self._schema).parquet(folder)
 
     def _in_key_order(self, rows: DataFrame) -> DataFrame:
         """Sort each file, so that a filter on the key can skip most of it."""

@@ -1,17 +1,33 @@
 """Text files on a file system: numbered lines, key=value files and stop-word files."""
 
 import posixpath
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.binary import raw_lines
 from tallyloom.functions.text import decode_utf8
-from tallyloom.operators.ordered import BLOCK, OrderedRows
+from tallyloom.operators.partitioning import pinned
 from tallyloom.operators.stop_list import StopList
+from tallyloom.scratch import materialize
 from tallyloom.sources import files
+from tallyloom.sources.versions import VersionedFolder
+
+# The offsets of up to this many splits, of 24 bytes each, are broadcast to their lines.
+MAX_BROADCAST_SPLITS = 4_000_000
 
 _LINE_BREAK = r"[\r\n]"
+# The names that Spark skips, except for the markers that writers leave beside their output.
+_HIDDEN = re.compile(r"(?!_SUCCESS$|\..*\.crc$)[_.]")
+_NAMED_IN_ERRORS = 10
+
+
+class TextFolder(VersionedFolder):
+    """Text files that are replaced as a whole. Reading the folder gives those written last."""
+
+    KIND = "folder of text files"
+    FILES = "files"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -19,23 +35,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``file_id, file_path, modified_at, line_no, body, line``: ``body`` holds the line's
     bytes and ``line`` its text. Lines end at CRLF, LF or CR, and a leading byte-order mark is
-    dropped. A large file is read and numbered by many tasks.
+    dropped. A large file is read by many tasks: a first pass counts the lines of each split, and
+    the lines are then numbered where they are read.
     """
-    scanned = _recursive_reader(spark, path).text(path)
-    split_lines = scanned.select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").cast("binary").alias("body"),
-    )
-    numbered = OrderedRows(split_lines, ["file_path"], ["position"]).scan(
-        totals={"line_no": F.lit(1)}
+    split = F.col("_metadata.file_block_start").alias("split")
+    body = F.col("value").cast("binary").alias("body")
+    lines = pinned(_scan(spark, path, "text").select(*_file_columns(), split, body))
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    sizes = lines.groupBy("file_id", "split").agg(
+        F.count("*").alias("n_lines"), F.max("position").alias("last")
     )
-    return numbered.rows().select(
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("split"))
+    offset = (last_line_no - F.col("last")).alias("offset")
+    offsets = materialize(sizes.select("file_id", "split", offset), "splits")
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    return lines.join(offsets, ["file_id", "split"]).select(
         "file_id",
         "file_path",
         "modified_at",
-        "line_no",
+        (F.col("position") + F.col("offset")).alias("line_no"),
         "body",
         decode_utf8(F.col("body")).alias("line"),
     )
@@ -44,11 +63,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_property_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Key=value text files as the loader's two inputs: its lines and its submitted files.
 
-    A file counts as submitted when it was last modified.
+    A file counts as submitted when it was last modified. Files of the same time load by path.
     """
-    listing = _recursive_reader(spark, path).format("binaryFile").load(path)
-    submitted = listing.select(*_file_columns()).withColumnRenamed("modified_at", "submitted_at")
-    return read_lines(spark, path).select("file_id", "line_no", "line"), submitted
+    scanned = _scan(spark, path, "binaryFile")
+    listing = scanned.select(*_file_columns())
+    # Spark finds files of no bytes, but gives them no row.
+    found = spark.createDataFrame([(uri,) for uri in scanned.inputFiles()], "uri string")
+    missed = found.select(_readable(F.col("uri"))).subtract(listing.select("file_path"))
+    times = [(name, files.modified_millis(spark, name)) for (name,) in missed.collect()]
+    empty = spark.createDataFrame(times, "name string, millis bigint")
+    empty = empty.select(*_identify(F.col("name"), F.timestamp_millis("millis")))
+    submitted = listing.union(empty).withColumnRenamed("modified_at", "submitted_at")
+    lines = read_lines(spark, path).select("file_id", "line_no", "line")
+    return lines, submitted.withColumn("tie_break", F.col("file_path"))
 
 
 def read_stop_list(spark: SparkSession, path: str) -> StopList:
@@ -57,7 +84,9 @@ def read_stop_list(spark: SparkSession, path: str) -> StopList:
     Entries are taken verbatim: nothing is trimmed, not even a byte-order mark.
     """
     files.require(stop_words=path)
-    content = _recursive_reader(spark, path).format("binaryFile").load(path)
+    content = _scan(spark, path, "binaryFile")
+    if not content.inputFiles():
+        raise FileNotFoundError(f"there is no stop-word file in {path}")
     lines = content.select(F.explode(raw_lines(F.col("content"), keep_mark=True)).alias("line"))
     return StopList(lines.select(decode_utf8(F.col("line")).alias("word")))
 
@@ -72,24 +101,46 @@ def write_stop_list(entries: DataFrame, path: str) -> None:
     lines = entries.select("word").where(~F.col("word").rlike(_LINE_BREAK))
     with files.draft_of(spark, path) as draft:
         lines.distinct().sortWithinPartitions("word").write.text(draft, compression="none")
-        parts = files.matches(spark, files.join(draft, "part-*"))
+        files.make_editable(spark, draft)
+        parts = files.matches(spark, files.join(files.literal(draft), "part-*"))
         files.publish(spark, parts[0] if len(parts) == 1 else draft, path)
 
 
-def _recursive_reader(spark: SparkSession, path: str):
+def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """Every file under ``path``, or an error that names those which Spark would pass over."""
     files.require(text_files=path)
-    name = posixpath.basename(posixpath.normpath(path))
-    if name.startswith(("_", ".")) and name not in (".", ".."):
-        raise ValueError(f"Spark skips names that start with '_' or '.': {path}")
-    return spark.read.option("recursiveFileLookup", True)
+    folder = VersionedFolder(spark, path)
+    if folder.kind == TextFolder.KIND:
+        path = files.join(folder.head.path, TextFolder.FILES)
+    pattern = files.as_pattern(spark, path)
+    if hidden := _hidden_names(spark, pattern):
+        shown = ", ".join(hidden[:_NAMED_IN_ERRORS])
+        raise ValueError(f"Spark skips names that start with '_' or '.'; rename or move {shown}")
+    return spark.read.format(file_format).option("recursiveFileLookup", True).load(pattern)
+
+
+def _hidden_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Look one level deeper at a time. Other names below the top are never fetched."""
+    suspects = files.matches(spark, pattern)
+    while files.last_match(spark, files.join(pattern, "*")):
+        suspects += files.matches(spark, files.join(pattern, "[_.]*"))
+        pattern = files.join(pattern, "[!_.]*")
+    return [path for path in suspects if _HIDDEN.match(posixpath.basename(path))]
 
 
 def _file_columns() -> list[Column]:
-    """Identify the file that a scanned row is from. The id stays until the file is modified."""
-    uri, modified_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return [
-        F.xxhash64(uri, modified_at).alias("file_id"),
-        path.alias("file_path"),
-        modified_at.alias("modified_at"),
-    ]
+    """Identify the file that a scanned row is from."""
+    path = _readable(F.col("_metadata.file_path"))
+    return _identify(path, F.col("_metadata.file_modification_time"))
+
+
+def _identify(path: Column, modified_at: Column) -> list[Column]:
+    """The id stays until the file is modified."""
+    file_id = F.xxhash64(path, modified_at)
+    return [file_id.alias("file_id"), path.alias("file_path"), modified_at.alias("modified_at")]
+
+
+def _readable(uri: Column) -> Column:
+    """A URI without its escapes, and without the slashes before an empty host."""
+    shortened = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(shortened, F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,9 @@
 
 Each write goes to a hidden folder that is then renamed to ``version=N``. A failed write
 therefore changes nothing, and a DataFrame that was read before a write stays valid after it.
+
+Just before the rename, the number is entered in a tree of empty folders under ``_versions``. The
+newest version is found by going down that tree, without listing the others.
 """
 
 import json
@@ -17,6 +20,8 @@ from tallyloom.sources import files
 
 _NOTES_FILE = "_notes.json"
 _ANY_VERSION = "version=" + "[0-9]" * 10
+_INDEX = "_versions"
+_INDEX_LEVELS = (slice(0, 4), slice(4, 7), slice(7, 10))
 
 
 @dataclass(frozen=True)
@@ -44,7 +49,7 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
         self.head = Version()
-        newest = files.last_match(spark, files.join(path, _ANY_VERSION))
+        newest = self._newest_by_index() or files.last_match(spark, self._any_version)
         if newest:
             notes = json.loads(files.read_text(spark, files.join(newest, _NOTES_FILE)))
             self.head = Version(_number_of(newest), newest, notes)
@@ -65,7 +70,7 @@ class VersionedFolder:
 
     def versions_except(self, numbers: set[int]) -> list[str]:
         """The folders of the versions before the newest that are not among ``numbers``."""
-        paths = files.matches(self.spark, files.join(self.path, _ANY_VERSION))
+        paths = files.matches(self.spark, self._any_version)
         return [
             path
             for path in paths
@@ -86,9 +91,25 @@ class VersionedFolder:
             yield draft
             notes_path = files.join(draft_path, _NOTES_FILE)
             files.write_text(self.spark, notes_path, json.dumps(draft.notes))
+            entry = (f"{number:010d}"[digits] for digits in _INDEX_LEVELS)
+            files.make_folder(self.spark, files.join(self.path, _INDEX, *entry))
             files.publish(self.spark, draft_path, path)
         self.head = Version(number, path, draft.notes)
 
+    @property
+    def _any_version(self) -> str:
+        return files.join(files.literal(self.path), _ANY_VERSION)
+
+    def _newest_by_index(self) -> str | None:
+        """None without an index, or if the writer of its last entry died before the rename."""
+        entry = files.join(self.path, _INDEX)
+        for _ in _INDEX_LEVELS:
+            entry = files.last_match(self.spark, files.join(files.literal(entry), "[0-9]*"))
+            if entry is None:
+                return None
+        path = self.version_path(int("".join(entry.split("/")[-len(_INDEX_LEVELS) :])))
+        return path if files.exists(self.spark, path) else None
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the planner knows to be empty, so that joins with it cost nothing."""

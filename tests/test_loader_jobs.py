@@ -1,18 +1,20 @@
 """Loading key=value files, and moving the tables to and from bytes."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import load_properties as loader
-from tallyloom.jobs import migration
+from tallyloom.jobs import migration, write_properties
 from tallyloom.operators.byte_store import COUNT_STORE, PAIR_STORE
 from tallyloom.operators.properties import MalformedLinesError, parse_properties
 from tallyloom.sources.dataset import Dataset
 from tallyloom.sources.keyed_table import KeyedTable
+from tallyloom.sources.text_files import read_property_files
 from tests import odd_tables
-from tests.helpers import as_dict, frame, rows_of
+from tests.helpers import as_dict, frame, rows_of, snapshot
 
 
 @pytest.fixture
@@ -60,7 +62,9 @@ def test_without_an_input_nothing_is_written(spark, tmp_path, place):
 def test_the_lenient_loader_quarantines_each_bad_line_once(place, backlog):
     for _ in range(2):
         loaded = loader.load_good_lines(*backlog, place("pairs"), place("quarantine"))
-    assert rows_of(loaded.rejected.drop("line")) == [
+    named = loaded.rejected.select("file_id", "file_path").distinct()
+    assert as_dict(named) == {4: backlog[1].where("file_id = 4").first().file_path, 99: None}
+    assert rows_of(loaded.rejected.drop("line", "file_path")) == [
         *((4, line_no, "malformed") for line_no in (2, 4, 5, 6, 7)),
         *((99, line_no, "unknown_file") for line_no in (1, 2, 3)),
     ]
@@ -89,6 +93,71 @@ def test_a_backlog_with_stops_and_a_crash_ends_like_an_uninterrupted_one(
     assert as_dict(KeyedTable(spark, place("pairs")).read()) == as_dict(at_once)
 
 
+def submit(folder, name: str, content: str, modified: int) -> None:
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text(content)
+    os.utime(folder / name, (modified, modified))
+
+
+def test_an_older_file_that_turns_up_late_overwrites_nothing_newer(spark, tmp_path, place):
+    def resume():
+        inputs = read_property_files(spark, place("in"))
+        return loader.load_backlog(*inputs, place("pairs"), place("ledger"))
+
+    submit(tmp_path / "in", "new", "k=new", 20)
+    submit(tmp_path / "in", "no bytes+100%", "", 30)
+    resume()
+    (tmp_path / "in" / "new").unlink()
+    submit(tmp_path / "in", "old", "k=old\nonly=old", 10)
+    assert rows_of(resume().select("load_no", "file_path", "status", "n_lines")) == [
+        (1, f"file:{tmp_path}/in/new", "loaded", 1),
+        (2, f"file:{tmp_path}/in/no bytes+100%", "loaded", 0),
+        (3, f"file:{tmp_path}/in/old", "loaded", 2),
+    ]
+    assert as_dict(KeyedTable(spark, place("pairs")).read()) == {"k": "new", "only": "old"}
+
+
+def test_files_of_the_same_time_load_in_path_order(spark, tmp_path, place):
+    for n in range(10, 18):
+        submit(tmp_path / "in", f"{n}.conf", f"k={n}", 5)
+    inputs = read_property_files(spark, place("in"))
+    assert as_dict(loader.load_files(*inputs, place("pairs"), place("report")).pairs) == {"k": "17"}
+    versions = loader.record_history(*inputs, place("history")).select("version_no", "prop_value")
+    assert as_dict(versions) == {n - 9: str(n) for n in range(10, 18)}
+
+
+def test_written_files_load_again_and_a_rerun_replaces_them(spark, place):
+    def write(pairs: dict):
+        table = KeyedTable(spark, place("pairs"), loader.PAIRS)
+        table.replace(frame(spark, loader.PAIRS.schema, pairs.items()))
+        before = snapshot(place("pairs"))
+        written = write_properties.write_files(spark, place("pairs"), place("out"), place("aside"))
+        assert snapshot(place("pairs")) == before
+        return written
+
+    sound = {"#a b": "007", "c": "\ufeffx\\n\u2028y"}
+    faulty = {"": "=", "two": "li\rnes=", "url": " x?page=2", "wide": "x\u3000", "\ufeffk": "v"}
+    written = write(sound | faulty)
+    assert as_dict(written.loaded) == sound
+    statuses = "empty", "line_break", "separator", "padded", "padded"
+    assert rows_of(written.set_aside) == list(zip(faulty, faulty.values(), statuses))
+
+    (file,) = (path for path in Path(write({"k": "v"}).folder).iterdir() if path.stat().st_size)
+    assert file.read_bytes() == b"k=v\n"
+    file.write_text("k=edited\n")
+    again = loader.load_text_files(spark, place("out"), place("again"), place("report"))
+    assert as_dict(again.pairs) == {"k": "edited"}
+
+
+def test_files_that_do_not_load_back_are_not_published(spark, place, monkeypatch):
+    monkeypatch.setattr(write_properties, "round_trip_status", lambda *_: F.lit("ok"))
+    pairs = frame(spark, loader.PAIRS.schema, [("url", "x?page=2")])
+    KeyedTable(spark, place("pairs"), loader.PAIRS).replace(pairs)
+    with pytest.raises(write_properties.RoundTripError, match="url"):
+        write_properties.write_files(spark, place("pairs"), place("out"), place("aside"))
+    assert snapshot(place("out")) == {}
+
+
 def test_exported_tables_import_as_they_were(spark, odd_dir, place):
     data = Dataset(spark, odd_dir)
     exported = migration.export_tables(data.stored_counts(), data.stored_pairs(), place("bytes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs.load_properties import PAIRS
 from tallyloom.jobs.word_count import COUNTS, TOTALS
-from tallyloom.sources import keyed_table
+from tallyloom.sources import files, keyed_table
 from tallyloom.sources.daily_table import DailyTable
 from tallyloom.sources.event_log import EventLog, read_events
 from tallyloom.sources.keyed_table import InvalidKeysError, KeyedTable
@@ -125,7 +125,7 @@ def test_delete_and_compact_supersede_versions_without_removing_them(spark, tabl
     table.compact()
     assert as_dict(spark.read.parquet(table.head.path)) == reopened(table) == {"b": 2, "c": 3}
     assert len(table.superseded()) == 3
-    assert len(os.listdir(table.path)) == 4
+    assert sum(name.startswith("version=") for name in os.listdir(table.path)) == 4
 
 
 def test_many_writes_are_folded_into_few_versions(spark, place, counts, monkeypatch):
@@ -175,6 +175,29 @@ def test_a_folder_of_events_from_elsewhere_is_continued_with_unused_ids(spark, p
     assert rows_of(logged) == [(0, b"old"), (7, b"old"), (8, b"new")]
 
 
+def test_appended_events_use_one_id_each_however_they_are_partitioned(spark, place):
+    log, last_id = EventLog(spark, place("log")), 2**63 - 40
+    log.append(events(spark, event(last_id, "old")))
+    uneven = spark.range(0, 90, 1, 9).where("id % 40 < 13").selectExpr("now() ts", "X'00' body")
+    log.append(uneven)
+    assert rows_of(log.read().select("event_id")) == [(last_id + n,) for n in range(37)]
+    assert len(spark.read.parquet(log.head.path).inputFiles()) >= 5
+
+
+def test_a_table_is_opened_without_listing_its_versions(table, counts, monkeypatch):
+    def last_match(spark, pattern, last_match=files.last_match):
+        assert "version=" not in pattern
+        return last_match(spark, pattern)
+
+    table.upsert(counts(c=3))
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "last_match", last_match)
+        assert reopened(table) == {"a": 1, "b": 2, "c": 3}
+    # What a writer leaves that dies just before its rename.
+    os.makedirs(os.path.join(table.path, "_versions", "0000", "000", "003"))
+    assert reopened(table) == {"a": 1, "b": 2, "c": 3}
+
+
 def test_an_unfinished_append_is_invisible(spark, place):
     log = EventLog(spark, place("log"))
     log.append(events(spark, event(1, "done")))

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources.text_files import read_lines, read_stop_list, write_stop_list
 from tests import brute_force, odd_tables
-from tests.helpers import rows_of, settings
+from tests.helpers import as_on_large_data, executed_plan, rows_of, settings, texts
 
 
 def entries(stop_list: StopList) -> set[str]:
@@ -46,6 +46,43 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert rows_of(lines.select("line_no", "line")) == [(1, "a"), (2, "b")]
 
 
+def test_lines_are_numbered_without_being_shuffled(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("line\n" * 500)
+    with as_on_large_data(spark), settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = read_lines(spark, str(tmp_path))
+        assert "- Exchange" not in executed_plan(lines)
+    assert rows_of(lines.select("line_no")) == [(n,) for n in range(1, 501)]
+
+
+def test_files_that_would_be_skipped_are_named(spark, tmp_path):
+    (tmp_path / "deep" / "er").mkdir(parents=True)
+    for name in ("a.conf", "_SUCCESS", "_over.conf", "deep/er/.env"):
+        (tmp_path / name).write_text("a=1")
+    with pytest.raises(ValueError, match=r"move \S*/_over.conf, \S*/deep/er/.env$"):
+        read_lines(spark, str(tmp_path))
+
+
+def test_a_name_that_looks_like_a_pattern_reads_itself(spark, tmp_path, place):
+    for name in ("app[1].conf", "app1.conf"):
+        (tmp_path / name).write_text(name)
+    assert rows_of(read_lines(spark, place("app[1].conf")).select("line")) == [("app[1].conf",)]
+    assert rows_of(read_lines(spark, place("app[12].conf")).select("line")) == [("app1.conf",)]
+
+
+def test_a_folder_without_files_is_no_stop_list(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stop_list(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("other_entry", ["short", "long" * 100], ids=["filtered", "joined"])
+def test_a_stop_list_ignores_later_edits_of_its_file(spark, tmp_path, other_entry):
+    (tmp_path / "stop.txt").write_text(f"old\n{other_entry}")
+    stop_list = read_stop_list(spark, str(tmp_path / "stop.txt"))
+    (tmp_path / "stop.txt").write_text(f"new\n{other_entry}")
+    assert rows_of(stop_list.drop(texts(spark, "old", "new"), "text")) == [("new",)]
+    assert entries(stop_list) == {"old", other_entry}
+
+
 def test_stop_words_are_read_verbatim(spark, tmp_path):
     path = tmp_path / "stop.txt"
     path.write_bytes("\nthe\r\nthe\r padded \nÉté\ndon't".encode())

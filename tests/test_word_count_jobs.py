@@ -7,13 +7,15 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyloom.jobs import event_log, word_count
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources.daily_table import DailyTable
-from tallyloom.sources.event_log import EventLog, read_events
+from tallyloom.sources.event_log import EVENT_SCHEMA, EventLog, read_events
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.text_files import read_stop_list
+from tallyloom.sources.versions import Version, VersionedFolder
 from tests import odd_tables
 from tests.helpers import as_dict, at, event, events, frame, rows_of, snapshot
 
@@ -88,6 +90,47 @@ def test_only_the_days_that_gained_rows_are_restated(spark, place, log, stop_lis
     assert refresh() == (rows, after)
 
 
+def test_a_late_event_is_counted_although_compaction_removed_as_many_rows(
+    spark, place, log, stop_list
+):
+    log.append(events(spark, event(1, "the cat", at(1))))
+    word_count.refresh_daily_counts(log.read(), stop_list, place("daily"))
+    log.append(events(spark, event(3, "late", at(1), logged_at=at(7))))
+    event_log.compact(log.read(), place("compacted"))
+    compacted = read_events(spark, place("compacted"))
+    counts = word_count.refresh_daily_counts(compacted, stop_list, place("daily"))
+    assert (date(2025, 3, 1), "late", 1, 1) in rows_of(counts)
+
+
+def test_expiry_loses_and_doubles_nothing_wherever_it_stops(spark, place, stop_file, monkeypatch):
+    def expire(before, table="totals"):
+        totals = word_count.expire_events(spark, place("log"), stop_file, place(table), before)
+        return as_dict(totals)
+
+    def append(*rows):
+        EventLog(spark, place("log")).append(events(spark, *rows).withColumn("note", F.lit("kept")))
+
+    live = event(4, "live", at(1), logged_at=at(5))
+    events(spark, event(1, "cat", at(1)), event(2, "the", at(1))).write.parquet(place("log"))
+    append(event(3, "cat dog", at(9), logged_at=at(3)), live, live)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(EventLog, "remove", Mock(side_effect=ConnectionError))
+        expire(at(2))
+    append(event(5, "cat", at(1)))
+    append(event(6, "newest", at(8)))
+    assert expire(at(2)) == {"cat": 2}
+    assert expire(at(5)) == expire(at(5)) == expire(at(2)) == {"cat": 3, "dog": 1}
+    with pytest.raises(ValueError, match="not those of the log"):
+        expire(at(9), "other-totals")
+
+    log = EventLog(spark, place("log"))
+    remaining = log.read(f"{EVENT_SCHEMA}, note string")
+    assert rows_of(remaining) == [(*row, "kept") for row in (live, live, event(6, "newest", at(8)))]
+    spare = [Path(path.removeprefix("file:")) for path in log.superseded()]
+    assert [path.name[-2:] for path in spare if path.is_dir()] == ["01", "02"]
+    assert not any(str(path) in file for path in spare for file in remaining.inputFiles())
+
+
 def test_an_extended_stop_list_leaves_no_candidates(spark, place, log, stop_list):
     added = word_count.extend_stop_list(log.read(), stop_list, place("more.txt"), min_share=0.75)
     assert rows_of(added) == [("cat", 2, 1.0, 1)]
@@ -118,6 +161,14 @@ def test_a_named_load_is_taken_once_whenever_it_is_retried(spark, place, monkeyp
     assert rows_of(spark.read.parquet(place("aside")).select("note")) == [("a",), ("b",)]
 
 
+def test_a_load_is_remembered_however_many_follow(spark, place):
+    folder = VersionedFolder(spark, place("loads"))
+    for number in range(1003):
+        folder.head = Version(notes=event_log._receipt(str(number), folder))
+    assert not any(event_log._is_new(load_id, folder) for load_id in ("0", "1", "1002"))
+    assert event_log._is_new("1003", folder)
+
+
 def test_compaction_keeps_each_event_once_and_unchanged(spark, place):
     def compacted():
         return DailyTable(spark, place("compacted"), event_log.COMPACTED_EVENTS)
