@@ -27,23 +27,30 @@ class SlidingWindows:
         """The number of the pane that holds ``ts``."""
         return period_number(ts, self.slide)
 
+    def holds_any(self, window_start: Column, panes: Iterable[int]) -> Column:
+        """Whether the window from ``window_start`` holds one of ``panes``."""
+        return _is_among(self.pane_of(window_start), self._first_panes(panes))
+
     def top_words(self, pane_counts: DataFrame, panes: Iterable[int], k: int) -> DataFrame:
         """``window_start, word, word_rank, cnt``: the top ``k`` of each window that holds a pane.
 
         ``panes`` must not be empty. Only the counts of these panes and their neighbours are read.
         """
-        first_panes = {pane - offset for pane in panes for offset in range(self.n_panes)}
+        first_panes = self._first_panes(panes)
         needed = {first + offset for first in first_panes for offset in range(self.n_panes)}
         pane = F.col("pane")
         totals = (
-            self._contenders(pane_counts.where(_is_among("pane", needed)), k)
+            self._contenders(pane_counts.where(_is_among(pane, needed)), k)
             .withColumn("first_pane", F.explode(F.sequence(pane - self.n_panes + 1, pane)))
-            .where(_is_among("first_pane", first_panes))
+            .where(_is_among(F.col("first_pane"), first_panes))
             .groupBy(period_start(F.col("first_pane"), self.slide).alias("window_start"), "word")
             .agg(F.sum("cnt").alias("cnt"))
         )
         return top_words_by(totals, "window_start", k)
 
+    def _first_panes(self, panes: Iterable[int]) -> set[int]:
+        return {pane - offset for pane in panes for offset in range(self.n_panes)}
+
     def _contenders(self, pane_counts: DataFrame, k: int) -> DataFrame:
         """Leave out the words that cannot be in any window's top ``k``, which is nearly all.
 
@@ -53,14 +60,21 @@ class SlidingWindows:
         kth = top_words_by(pane_counts, "pane", k).where(F.col(RANK) == k)
         bars = kth.select("pane", F.col("cnt").alias("bar"))
         comes_close = F.col("cnt") * self.n_panes >= F.coalesce("bar", F.lit(0))
-        # Both the broadcast and a word's window hold at most one row per pane.
+        # A word's window holds at most one row per pane.
         return (
-            pane_counts.join(F.broadcast(bars), "pane", "left")
+            pane_counts.join(bars, "pane", "left")
             .withColumn("contends", F.bool_or(comes_close).over(Window.partitionBy("word")))
             .where("contends")
             .select("pane", "word", "cnt")
         )
 
 
-def _is_among(column: str, numbers: Iterable[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})"
+def _is_among(number: Column, numbers: set[int]) -> Column:
+    """One comparison for each run of neighbouring numbers, which the scan can skip data by."""
+    firsts = sorted(n for n in numbers if n - 1 not in numbers)
+    lasts = sorted(n for n in numbers if n + 1 not in numbers)
+    tests = [number.between(first, last) for first, last in zip(firsts, lasts)]
+    # Joining them in pairs keeps the expression shallow.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]

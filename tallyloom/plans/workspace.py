@@ -1,6 +1,8 @@
 """A scratch home for the files and tables of one run of a ready-made query."""
 
+import posixpath
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +51,17 @@ class Workspace:
 
         After each delivery to the inbox, ``start(inbox, checkpoint)`` runs until it has caught up
         and stops. The next run has nothing but the checkpoint and its tables to resume from.
+
+        A folder of files is streamed where it is instead: first one file, and then the others.
         """
+        stored = sorted(map(unquote, rows.inputFiles()))
+        if len(stored) > 1:
+            # A stream takes a single file only in the form of a pattern.
+            folder, name = posixpath.split(files.literal(stored[0]))
+            first = files.join(folder, f"{{{name}}}")
+            for source in (first, posixpath.dirname(posixpath.commonprefix(stored))):
+                start(source, self.path("checkpoint")).awaitTermination()
+            return
         waiting, inbox = self.path("waiting"), self.path("inbox")
         delivery = F.when(in_first_half(rows, arrival), 1).otherwise(2)
         writer = spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery")

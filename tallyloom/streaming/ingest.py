@@ -11,7 +11,7 @@ from tallyloom.sources import files
 from tallyloom.sources.dataset import PROPERTY_LINES, TEXT_FILES
 from tallyloom.sources.event_log import EventLog
 from tallyloom.sources.keyed_table import KeyedTable, Layout
-from tallyloom.streaming.micro_batches import MicroBatch, first_deliveries, read_stream, start
+from tallyloom.streaming.micro_batches import MicroBatch, read_stream, start
 
 # ``last_write`` leads with the load order, so the greater of two is the later write.
 LIVE_PAIRS = Layout(
@@ -64,17 +64,18 @@ def append_text_files(
     """Append an event per line of the text files that arrive, as Parquet rows, under ``source``.
 
     A file that comes again with the same path, time and content is skipped. Only a digest of the
-    content is kept in the stream's state.
+    three is remembered.
     """
     files.require(log=log)
-    arrivals = read_stream(spark, source, TEXT_FILES).withColumn("digest", F.sha2("content", 256))
-    new_files = first_deliveries(arrivals, ["file_path", "modified_at", "digest"])
+    content = F.coalesce(F.sha2("content", 256), F.lit(""))
+    identity = F.unix_micros("modified_at"), content, "file_path"
+    digest = F.unhex(F.sha2(F.concat_ws(" ", *identity), 256))
 
     def append_lines(batch: MicroBatch) -> None:
         event_log = EventLog(batch.spark, log)
         if batch.is_new_to(event_log):
-            event_log.append(events_from_lines(split_lines(batch.rows)), batch.receipt)
-        else:
-            batch.skip()
+            arrivals = batch.rows.withColumn("digest", digest)
+            new = batch.first_deliveries(arrivals, "digest", checkpoint)
+            event_log.append(events_from_lines(split_lines(new)), batch.receipt)
 
-    return start(new_files, append_lines, checkpoint, interval)
+    return start(read_stream(spark, source, TEXT_FILES), append_lines, checkpoint, interval)

@@ -1,17 +1,18 @@
 """What the streaming jobs share: the source, exactly-once writes and duplicate removal."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.operators.joins import mark_candidates
 from tallyloom.sources import files
 from tallyloom.sources.daily_table import DailyTable
+from tallyloom.sources.keyed_table import KeyedTable, Layout
 from tallyloom.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -60,9 +61,26 @@ class MicroBatch:
             logger.info("Batch %d is a replay; %s has it already", self.number, table.path)
         return is_new
 
-    def skip(self) -> None:
-        """Run the batch without output. A stream with state saves it only as its batches run."""
-        self.rows.write.format("noop").mode("append").save()
+    def first_deliveries(self, rows: DataFrame, key: str, checkpoint: str) -> DataFrame:
+        """Of this batch's ``rows``, one for each ``key`` that no earlier batch had.
+
+        The keys are stored with the stream's progress, each with the number of its first batch, so
+        that a replay gets the same rows. A Bloom filter keeps nearly all stored keys out of the
+        shuffle, and another all rows whose key came only once.
+        """
+        schema = f"{key} {dict(rows.dtypes)[key]}, batch bigint"
+        layout = Layout(schema, key=[key], merge={"batch": "min"})
+        seen = KeyedTable(self.spark, files.join(checkpoint, "seen"), layout)
+        keys = rows.select(key, F.lit(self.number).cast("bigint").alias("batch"))
+        earlier = seen.writes().where(F.col("batch") < self.number)
+        earlier = mark_candidates(earlier, keys, key).where("is_candidate").drop("is_candidate")
+        if self.is_new_to(seen):
+            seen.upsert(keys.groupBy(key).agg(F.min("batch").alias("batch")), self.receipt)
+        repeated = keys.union(earlier).groupBy(key).count().where("count > 1")
+        marked = mark_candidates(rows, repeated, key)
+        suspects = marked.where("is_candidate").dropDuplicates([key])
+        new = suspects.join(earlier.hint("shuffle_hash"), key, "left_anti")
+        return marked.where("NOT is_candidate").unionByName(new).drop("is_candidate")
 
 
 def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -76,27 +94,10 @@ def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         .option("maxFileAge", "36500d")
-        .parquet(path)
+        .parquet(files.as_pattern(spark, path))
     )
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each ``key``, however far apart its copies arrive.
-
-    Spark sends all rows of a key to the task that holds its state. Dropping the copies within
-    each Arrow batch beforehand keeps a storm of retries from piling up on that task.
-    """
-    key = list(key)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
-
-
 def start(
     stream: DataFrame,
     handle: Callable[[MicroBatch], None],

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.counting import word_count
+from tallyloom.operators.counting import tokenize, word_count
 from tallyloom.operators.events import decode_events
+from tallyloom.operators.joins import mark_candidates
 from tallyloom.operators.sliding_windows import SlidingWindows
 from tallyloom.operators.stop_list import StopList
+from tallyloom.operators.vocabulary import top_words_by
 from tallyloom.sources import files
 from tallyloom.sources.event_log import EVENT_SCHEMA
 from tallyloom.sources.keyed_table import KeyedTable, Layout
@@ -39,7 +41,10 @@ def track_top_words(
     k: int = 10,
     windows: SlidingWindows = SlidingWindows(),
 ) -> StreamingQuery:
-    """Keep the top ``k`` words of each window, ranking anew only the windows that gain events."""
+    """Keep the top ``k`` words of each window, ranking anew only the windows that gain events.
+
+    Counts only grow, so a new list is made of words that are on the old one or in the batch.
+    """
     files.require(table=table, pane_table=pane_table)
 
     def update_lists(batch: MicroBatch) -> None:
@@ -50,8 +55,13 @@ def track_top_words(
         # The number of panes is bounded by the calendar, not by the number of events.
         changed = [pane for (pane,) in texts.select("pane").distinct().collect()]
         if changed:
-            lists = windows.top_words(panes.read(), changed, k)
-            KeyedTable(batch.spark, table, TOP_LISTS).upsert(lists)
+            marked = mark_candidates(panes.writes(), tokenize(texts.select("text")), "word")
+            touched = marked.where("is_candidate").repartition("word").groupBy("pane", "word")
+            risers = windows.top_words(touched.agg(F.sum("cnt").alias("cnt")), changed, k)
+            lists = KeyedTable(batch.spark, table, TOP_LISTS)
+            listed = lists.writes().where(windows.holds_any(F.col("window_start"), changed))
+            both = risers.unionByName(listed).groupBy("window_start", "word")
+            lists.upsert(top_words_by(both.agg(F.max("cnt").alias("cnt")), "window_start", k))
 
     events = read_stream(spark, log, EVENT_SCHEMA).select("ts", "body")
     return start(events, update_lists, checkpoint, interval)

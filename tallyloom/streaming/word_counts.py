@@ -11,9 +11,9 @@ from tallyloom.operators.counting import first_sightings, word_and_event_count,
 from tallyloom.operators.events import ALLOWED_DELAY, decode_events, is_late
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources import files
-from tallyloom.sources.event_log import EVENT_SCHEMA, EventLog
+from tallyloom.sources.event_log import EVENT_SCHEMA, LINE_EVENT_SCHEMA, EventLog
 from tallyloom.sources.keyed_table import KeyedTable, Layout
-from tallyloom.streaming.micro_batches import MicroBatch, first_deliveries, read_stream, start
+from tallyloom.streaming.micro_batches import MicroBatch, read_stream, start
 
 DISTINCT_EVENT_COUNTS = Layout(
     "word string, cnt bigint, n_events bigint",
@@ -69,11 +69,10 @@ def count_distinct_events(
     def add_counts(batch: MicroBatch) -> None:
         counts = KeyedTable(batch.spark, table, DISTINCT_EVENT_COUNTS)
         if batch.is_new_to(counts):
-            counts.upsert(word_and_event_count(decode_events(batch.rows), stop_list), batch.receipt)
-        else:
-            batch.skip()
+            new = decode_events(batch.first_deliveries(batch.rows, "event_id", checkpoint))
+            counts.upsert(word_and_event_count(new, stop_list), batch.receipt)
 
-    return start(first_deliveries(events, ["event_id"]), add_counts, checkpoint, interval)
+    return start(events, add_counts, checkpoint, interval)
 
 
 def count_by_hour(
@@ -104,7 +103,7 @@ def count_by_hour(
             hourly = texts.withColumn("window_start", F.window("ts", "1 hour")["start"])
             counts.upsert(word_count(hourly, stop_list, by=["window_start"]), batch.receipt)
 
-    return start(read_stream(spark, log, EVENT_SCHEMA), add_counts, checkpoint, interval)
+    return start(read_stream(spark, log, LINE_EVENT_SCHEMA), add_counts, checkpoint, interval)
 
 
 def watch_for_new_words(

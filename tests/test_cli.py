@@ -1,11 +1,13 @@
 """The command line, from text files to stored tables."""
 
+import os
+
 import pytest
 
 from tallyloom import cli
 from tallyloom.jobs.word_count import COUNTS
 from tallyloom.sources import dataset
-from tallyloom.sources.event_log import EventLog
+from tallyloom.sources.event_log import LINE_EVENT_SCHEMA, EventLog, read_events
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.streaming.ingest import current_pairs
 from tests.helpers import as_dict, at, event, events, frame, rows_of
@@ -162,3 +164,28 @@ def test_a_missing_stop_file_option_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("count-words --log @log --table @counts")
     assert "--stop-words" in capsys.readouterr().err
+
+
+def test_lines_keep_their_origin_through_compaction_and_diversion(spark, run, tmp_path, place):
+    (tmp_path / "old.txt").write_text("a\nb\n")
+    os.utime(tmp_path / "old.txt", (1, 1))
+    (tmp_path / "stop.txt").touch()
+    run("append-files --source @old.txt --log @log")
+    run("compact-log --log @log --table @compacted")
+    stream = "stream-hourly-words --log @log --stop-words @stop.txt --table @hours"
+    run(f"{stream} --late-log @late --checkpoint @cp")
+    for name in ("compacted", "late"):
+        origins = read_events(spark, place(name), LINE_EVENT_SCHEMA).select("file_path", "line_no")
+        assert rows_of(origins) == [(f"file:{tmp_path}/old.txt", n) for n in (1, 2)]
+
+
+def test_a_log_expires_and_pairs_go_back_to_files(spark, run, stored, tmp_path, place, capsys):
+    (tmp_path / "app.conf").write_text("a=1\n")
+    (tmp_path / "stop.txt").touch()
+    run("append-files --source @app.conf --log @log")
+    run("expire-log --log @log --stop-words @stop.txt --table @totals --logged-before 2999-01-01")
+    assert stored("totals") == {"a=1": 1} and read_events(spark, place("log")).isEmpty()
+    assert "version=0000000001" in capsys.readouterr().out
+    run("load-properties --source @app.conf --table @pairs --report @report")
+    run("write-properties --pairs @pairs --folder @out --quarantine @aside")
+    assert b"".join(path.read_bytes() for path in tmp_path.glob("out/*/files/*")) == b"a=1\n"

@@ -1,15 +1,30 @@
 """The streaming jobs under crashes, restarts and late arrivals."""
 
+import os
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyloom.jobs.event_log import compact
 from tallyloom.operators.stop_list import StopList
+from tallyloom.plans.workspace import Workspace
 from tallyloom.sources import dataset, files
 from tallyloom.sources.event_log import LINE_EVENT_SCHEMA, EventLog, read_events
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.streaming import ingest, micro_batches, top_words, word_counts
-from tests.helpers import as_dict, at, event, events, frame, rows_of, settings, snapshot
+from tests.helpers import (
+    as_dict,
+    at,
+    event,
+    events,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    snapshot,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -176,8 +191,8 @@ def test_a_delayed_line_overwrites_nothing_and_a_replay_changes_nothing(
         crash_then_resume(start, place(dies_after))
     assert rows_of(ingest.current_pairs(spark, place("table"))) == [("a", "new", at(2), 2)]
     assert rows_of(stored("quarantine")) == [
-        (1, 2, "bad", "malformed"),
-        (3, 1, "a=stray", "unknown_file"),
+        (1, "app", 2, "bad", "malformed"),
+        (3, None, 1, "a=stray", "unknown_file"),
     ]
 
 
@@ -197,6 +212,45 @@ def test_a_file_is_appended_once_across_replays_and_deliveries(spark, place, cra
     assert logged.select("event_id").distinct().count() == 4
 
 
+def test_copies_are_dropped_without_python(spark, place):
+    rows = events(spark, *[event(1, "x")] * 3, event(2, "y"))
+    new = micro_batches.MicroBatch(rows, "id", 0).first_deliveries(rows, "event_id", place("cp"))
+    assert rows_of(new) == [event(1, "x"), event(2, "y")]
+    assert not re.search("Python|Arrow|Pandas", executed_plan(new))
+
+
+def test_a_folder_of_files_is_streamed_where_it_is(spark, place, stop_list, stored):
+    for number in range(3):
+        events(spark, event(number, "x")).coalesce(1).write.mode("append").parquet(place("log"))
+    work, counts = Workspace(spark, "in-place"), []
+
+    def start(log, checkpoint):
+        stream = word_counts.count_words(spark, log, stop_list, place("table"), checkpoint)
+        stream.awaitTermination()
+        counts.append(as_dict(stored()))
+        return stream
+
+    work.replay(read_events(spark, place("log")), "logged_at", start)
+    assert counts == [{"x": 1}, {"x": 3}]
+    assert os.listdir(work.folder) == ["checkpoint"]
+
+
+def test_a_stream_does_not_recount_the_events_that_a_removal_copies(
+    spark, place, stop_list, deliver, stored
+):
+    def catch_up():
+        log, table, checkpoint = map(place, ("log", "table", "cp"))
+        stream = word_counts.count_words(spark, log, stop_list, table, checkpoint)
+        stream.awaitTermination()
+
+    deliver(event(1, "x"), event(2, "y"))
+    catch_up()
+    EventLog(spark, place("log")).remove(F.col("event_id") == 1, as_of=1)
+    deliver(event(3, "z"))
+    catch_up()
+    assert as_dict(stored()) == {"x": 1, "y": 1, "z": 1}
+
+
 def test_a_compacted_log_cannot_be_streamed(spark, place, stop_list):
     compact(events(spark, event(1, "x")), place("log"))
     with pytest.raises(ValueError, match="only be appended to"):
