@@ -25,7 +25,8 @@ def test_the_hashes_of_chunks_add_up_to_the_polynomial_of_the_text(spark):
         return sum(byte * exact_dedup.BASE**n for n, byte in enumerate(data)) % exact_dedup.PRIME
 
     found = exact_duplicates(corpus(spark, list(texts.items())), chunk_bytes=16)
-    assert as_dict(found.select("doc_id", "fingerprint")) == {n: polynomial(texts[n]) for n in texts}
+    expected = {n: polynomial(text) for n, text in texts.items()}
+    assert as_dict(found.select("doc_id", "fingerprint")) == expected
 
 
 def test_texts_with_equal_fingerprints_are_told_apart(spark, at_scale):

@@ -33,7 +33,7 @@ def test_odd_rows(spark):
 
 
 def test_the_paragraph_of_least_rank_stays(spark):
-    rows = [(1, "a\nb\n\nc", "en", None), (2, "a b\n \nd", "en", "5"), (3, "c\nd\n\nA B", "en", "4")]
+    rows = [(1, "a\nb\n\nc", "", None), (2, "a b\n \nd", "", "5"), (3, "c\nd\n\nA B", "", "4")]
     found = remove_repeated_units(corpus(spark, rows), "paragraph", rank=F.col("source"))
     assert as_dict(found.select("doc_id", "text")) == {1: "\nc", 2: " \nd", 3: "c\nd\n\nA B"}
 

@@ -38,7 +38,8 @@ def test_each_source_comes_near_its_capped_target(spark, at_scale):
     decisions = mixture.decisions().collect()
     for row in decisions:
         rate = targets[row.source] / sizes[row.source]
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert math.floor(rate) <= row.copies <= math.ceil(rate)
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=0.02)

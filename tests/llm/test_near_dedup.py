@@ -23,7 +23,8 @@ def test_odd_sketches_separate_pairs_on_the_threshold_from_dissimilar_ones():
     texts = [numbered(1000 * n, size) for n in range(200) for size in (400, 300, 160)]
     samples = minhash.samples(*minhash.shingle_sets(Texts.of(pa.array(texts))))
     sketches, bands = minhash.odd_sketches(samples), minhash.bands(samples)
-    similar, dissimilar = (np.bitwise_count(sketches[::3].view("u8") ^ sketches[n::3].view("u8")).sum(1) for n in (1, 2))
+    flipped = ((sketches[::3] ^ sketches[n::3]).view(np.uint64) for n in (1, 2))
+    similar, dissimilar = (np.bitwise_count(bits).sum(axis=1) for bits in flipped)
     assert similar.mean() == pytest.approx(minhash.expected_distance, rel=0.03)
     assert similar.max() <= minhash.max_distance < dissimilar.min()
     assert (bands[::3] == bands[1::3]).any(axis=1).all()
@@ -40,7 +41,7 @@ def test_no_link_is_lost_in_crowded_bands(spark, at_scale):
     tight = [edited(base, numbers.randrange(120), mark=f"t{n}-") for n in range(150)]
     loose = [edited(template, *numbers.sample(range(100), 2), mark=f"l{n}-") for n in range(120)]
     chain = [numbered(12 * n, 100) for n in range(25)]
-    on_the_threshold = [numbered(5000, 100), numbered(5000, 75), numbered(6000, 100), numbered(6000, 74)]
+    on_the_threshold = [numbered(*at) for at in ((5000, 100), (5000, 75), (6000, 100), (6000, 74))]
     texts = [*tight, *loose, *chain, *on_the_threshold, *[base.upper()] * 20]
     numbers.shuffle(texts)
     found = near_duplicates(corpus(spark, list(enumerate(texts))), block_rows=16)

@@ -63,7 +63,8 @@ def test_odd_rows_can_be_put_together_again(spark, encode):
 def test_the_packing_does_not_depend_on_partitions(spark, at_scale):
     rows = [(n, prose(0, 14) if n % 3 == 0 else prose(n, n % 50)) for n in range(300)]
     one, other = (
-        rows_of(pack(corpus(spark, rows).repartition(n), TOKENIZER, 64).drop("row_id")) for n in (1, 4)
+        rows_of(pack(corpus(spark, rows).repartition(n), TOKENIZER, 64).drop("row_id"))
+        for n in (1, 4)
     )
     assert one == other
 

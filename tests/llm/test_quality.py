@@ -17,9 +17,10 @@ TRAINING = [*(prose(n, 20 + n) for n in range(60)), "", "de de de", "de"]
 def test_the_plain_model_is_a_distribution():
     model = brute_force.KneserNey(TRAINING, 3)
     known = [token for (token,) in model.counts[1]]
-    for context in [("begin", "begin"), ("begin", (0, "de")), ((0, "de"), (0, "fi")), ("new", "new")]:
+    for context in [("begin", "begin"), ("begin", (0, "de")), ((0, "de"), (0, "fi")), ("x", "y")]:
         unknown = (2**32 - len(known)) * model.probability((*context, "unknown"))
-        assert sum(model.probability((*context, token)) for token in known) + unknown == pytest.approx(1)
+        total = sum(model.probability((*context, token)) for token in known) + unknown
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
@@ -46,15 +47,15 @@ def test_held_out_labels_are_predicted(spark, data_root):
     judged = judge_quality(queries.read_table(spark, folder, "documents"), trusted)
     unseen = queries.read_table(spark, folder, "labels").join(trusted, "doc_id", "left_anti")
     outcomes = judged.dropna(subset="max_perplexity").join(unseen, "doc_id")
-    kept = as_dict(outcomes.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept"))
+    kept = as_dict(outcomes.selectExpr("quality", "int(kept) AS n").groupBy("quality").avg("n"))
     assert kept[1] >= 0.97 and kept[0] <= 0.15
 
 
 def test_odd_rows(spark):
     good = [(1000 + n, prose(n, 300), ["en", None][n % 2], "src") for n in range(120)]
-    junk = [(2000 + n, "BUY!! NOW!! " * 20, lang, "src") for n, lang in enumerate(["en", None, "xx"])]
+    junk = [(n, "BUY!! NOW!! " * 20, lang, "s") for n, lang in enumerate(["en", None, "xx"], 2000)]
     rows = [*odd_rows(), *good, *junk]
-    trusted = frame(spark, "doc_id bigint", [(None,), (-20,), (1000,), *((row[0],) for row in good)])
+    trusted = frame(spark, "doc_id long", [(None,), (-20,), (1000,), *((row[0],) for row in good)])
     judged = {row.doc_id: row for row in judge_quality(corpus(spark, rows), trusted).collect()}
     n_words = {n: len(brute_force.WORD.findall(text)) for n, text in texts_by_id(rows).items()}
     assert {doc_id: row.n_words for doc_id, row in judged.items()} == n_words

@@ -7,6 +7,7 @@ import string
 
 from tallyloom.llm.queries import TOKEN_RANKS
 from tallyloom.llm.secret_scan import find_secrets
+from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_rows, prose
 
 NOISE = "q7Zk2LmX9vTb4RwP1nHs8YcD"
@@ -17,22 +18,12 @@ def found_in(spark, texts: list[str]) -> list[list[tuple]]:
     return [list(map(tuple, row.findings)) for row in rows]
 
 
-def by_form(text: str) -> list[tuple]:
-    """Match each form as loosely as it is defined, and then drop the matches that are too short."""
-    names = r"(?ai)(password|passwd|secret|token|api_?key)"
-    assign = re.finditer(names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text)
-    found = [("assign", *m.span()) for m in assign if len(m[2]) >= 6]
-    for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
-        found += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
-    return sorted(found, key=lambda finding: finding[1])
-
-
 def test_forms_in_random_mixtures_of_their_parts(spark):
     parts = [*"TOKEN passwd Api_Key apikey ſecret toKen AKIA abc12 ABCDEFG8 é😀".split()]
     parts += [*" =:'\"\n", "=", " = ", "0123456789ab"]
     numbers = random.Random(0)
     texts = ["".join(numbers.choices(parts, k=80)) for _ in range(300)]
-    expected = list(map(by_form, texts))
+    expected = list(map(brute_force.secrets_by_form, texts))
     assert {kind for findings in expected for kind, *_ in findings} == {"assign", "access", "hex"}
     assert [[f for f in found if f[0] != "random"] for found in found_in(spark, texts)] == expected
 

@@ -27,7 +27,7 @@ def test_suffix_arrays_equal_sorted_suffixes(strings):
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (1000, "ab" * 500 + "abc" * 40, "en", "src"), (999, "ba" * 25, "en", "src")]
+    rows = [*odd_rows(), (1000, "ab" * 500 + "abc" * 40), (999, "ba" * 25)]
     expected = brute_force.without_repeated_strings(texts_by_id(rows))
     assert rows_of(remove_repeated_strings(corpus(spark, rows))) == expected
 

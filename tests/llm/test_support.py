@@ -40,7 +40,7 @@ def test_merged_spans_are_the_maximal_runs(given_spans):
 def test_contracting_links_in_memory(links):
     stars = components.contract(*np.array(links, np.int64).reshape(-1, 2).T)
     roots = brute_force.components(range(-20, 21), links)
-    assert dict(zip(*stars.values())) == {node: root for node, root in roots.items() if node != root}
+    assert dict(zip(*stars.values())) == {n: root for n, root in roots.items() if n != root}
 
 
 def test_components_that_span_many_tasks(spark, at_scale):
