@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyloom.llm.support import arrays
 from tallyloom.llm.support.tasks import Batches, Columns, map_batches
 from tallyloom.llm.support.texts import in_portions
-from tallyloom.operators.joins import broadcast_if_small
 
 # Offsets count from 0, and a span does not include its end.
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -40,14 +39,13 @@ def total_length(spans: str) -> Column:
 
 
 def cut_out(texts: DataFrame, removals: DataFrame, in_characters: bool) -> DataFrame:
-    """Cut the byte spans in ``removals.removed``, a stored table by ``doc_id``, out of the texts.
+    """Cut the byte spans in ``removals.removed``, a table by ``doc_id``, out of the texts.
 
     Returns ``doc_id``, the former ``length``, the remaining ``text``, the maximal runs that were
     ``removed``, and the other columns of ``removals``. With ``in_characters``, the length and the
     runs count code points; without it they count bytes, and the text is binary.
     """
-    n_entries = removals.agg(F.sum(F.size("removed") + 2)).first()[0] or 0
-    joined = texts.join(broadcast_if_small(removals, 32 * n_entries), "doc_id", "left")
+    joined = texts.join(removals.hint("shuffle_hash"), "doc_id", "left")
     carried = joined.drop("text", "removed").schema
     names = carried.names
 
