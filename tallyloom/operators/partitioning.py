@@ -40,9 +40,9 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 def with_row_numbers(rows: DataFrame, name: str, first: int = 0) -> DataFrame:
     """Number the rows from ``first`` without gaps, where they are. This computes them twice."""
-    if rows.rdd.getNumPartitions() <= 1:
-        return rows.coalesce(1).withColumn(name, F.monotonically_increasing_id() + first)
     rows = pinned(rows)
+    if rows.rdd.getNumPartitions() <= 1:
+        return rows.withColumn(name, F.monotonically_increasing_id() + first)
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
     start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.spark_partition_id()]
