@@ -1,7 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return rows with the columns of ``documents``.
+All but the last return rows with the columns of ``documents``, unchanged, whatever other columns
+of whatever names it has.
+
+The first stage drops null, empty and blank texts; later ones would keep one of them and pack it as
+the end id alone. Long texts are never shortened. A null language or source is one of its own. Rows
+that share an id go on as one until mixing repeats them, and rows without an id pass the filters.
+Ties go to the smallest id. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
