@@ -12,7 +12,8 @@ triangle inequality; only the others are compared with every member.
 A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
 non-finite component. Vectors of different lengths are never compared. Equal vectors are linked and
 go through the search as one. Rows that share an id are one vector, the greatest of theirs; rows
-without an id are left out. An empty table gives no rows.
+without an id are left out. An empty table gives no rows. Other columns, whatever their names, are
+ignored.
 """
 
 import math

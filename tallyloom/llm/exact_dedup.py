@@ -6,7 +6,8 @@ of a huge document are hashed by different tasks and added up. Fingerprints only
 the texts of a group are then compared chunk by chunk, and it is split wherever they differ.
 
 Null, empty and blank texts all equal each other. Rows that share an id are one document, with the
-greatest of their texts; rows without an id get no decision. An empty corpus gives no rows.
+greatest of their texts; rows without an id get no decision. An empty corpus gives no rows. Other
+columns, whatever their names, decide nothing and stay with their rows.
 """
 
 from collections.abc import Iterator, Sequence

@@ -10,6 +10,7 @@ first in that document stays. The others are cut out, lines with their line ends
 
 Null is empty; long texts count whole. Rows that share an id are one document, with the greatest of
 their texts; rows without an id are left out. A null rank comes last. An empty corpus gives no rows.
+Other columns, whatever their names, are ignored.
 """
 
 from collections.abc import Iterator

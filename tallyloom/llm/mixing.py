@@ -5,8 +5,9 @@ its size. Each of its documents is taken ``floor(rate)`` times, and once more if
 its id falls below the rest of the rate.
 
 A null or empty text has size 0 and is repeated like any other; long texts count whole. Null is a
-source of its own. A source without words or weight gives nothing. Every row is a document, and
-rows with the same id, or with none, share their draw. An empty corpus gives an empty mix.
+source of its own. A source without words or weight gives nothing. Every row is a document, and rows
+with the same id, or with none, share their draw. An empty corpus gives an empty mix. Other columns,
+whatever their names, decide nothing and stay with their rows.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ A document without words has no perplexity and is rejected; long texts count who
 language of its own. A language with too few held-out documents has no limit, and keeps all
 documents with words. A perplexity that ties with the limit is kept. Rows that share an id are one
 document, with the greatest of their texts; rows without an id get no decision. An empty corpus
-gives no rows.
+gives no rows. Other columns, whatever their names, decide nothing and stay with their rows.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -8,7 +8,8 @@ only short ones for noise, so a string with few characters per token is probably
 and identifiers tokenize badly too without being secret, and are excluded first.
 
 Every row is scanned on its own and whole, also if it repeats another or has no id. A null or empty
-text has no findings, and an empty corpus gives no rows.
+text has no findings, and an empty corpus gives no rows. Other columns, whatever their names, are
+ignored.
 """
 
 import base64

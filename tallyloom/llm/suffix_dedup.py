@@ -9,7 +9,7 @@ the result is exact.
 Texts are UTF-8 bytes, and a removal may split a character. Strings are judged on the input, never
 cross documents, and stay if they repeat only within their own document. Null is empty; long texts
 count whole. Rows that share an id are one document, with the greatest of their texts; rows without
-an id are left out. An empty corpus gives no rows.
+an id are left out. An empty corpus gives no rows. Other columns, whatever their names, are ignored.
 """
 
 import math

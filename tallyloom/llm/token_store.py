@@ -13,7 +13,7 @@ the store is never mistaken for one that is.
 
 A null or empty text is stored as the end id alone; long texts are stored whole. Rows that share an
 id are one document, with the greatest of their texts; rows without an id are not stored. An empty
-corpus gives an empty store.
+corpus gives an empty store. Other columns, whatever their names, are ignored.
 """
 
 from __future__ import annotations

@@ -9,9 +9,9 @@ import pytest
 
 import corpus_pipeline
 from tallyloom.llm import queries
-from tests.helpers import assert_same_table, rows_of, run_sql, sql_of
+from tests.helpers import as_dict, assert_same_table, frame, rows_of, run_sql, sql_of
 from tests.llm import brute_force
-from tests.llm.corpora import sample_rows, texts_by_id
+from tests.llm.corpora import corpus, odd_rows, sample_rows, texts_by_id
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +102,18 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(
     packed = Counter((p.doc_id, p.start + n) for p in pieces for n in range(p.length))
     assert packed == Counter((row[0], n) for row in mixed for n in range(len(ids[row[0]])))
     assert all(p.ids_crc32 == checksum(ids[p.doc_id][p.start :][: p.length]) for p in pieces)
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
+def test_the_pipeline_without_labels(spark, tmp_path, place, encode, rows):
+    one_source = [(*row[:3], None) for row in rows]
+    corpus(spark, one_source).write.parquet(place("documents.parquet"))
+    frame(spark, "doc_id long, quality int, toxic int", []).write.parquet(place("labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+
+    texts = {doc_id: text for doc_id, text in texts_by_id(rows).items() if text.strip()}
+    for decide in (brute_force.exact_duplicates, brute_force.near_duplicates):
+        texts = {doc_id: texts[doc_id] for doc_id, *_, kept in decide(texts) if kept}
+    texts |= {None: text for doc_id, text, *_ in rows if doc_id is None}
+    expected = {doc_id: len(encode(text)) for doc_id, text in texts.items()}
+    assert as_dict(pieces.groupBy("doc_id").sum("length")) == expected
