@@ -56,7 +56,7 @@ def pack(
     with ScratchTables(spark, "packing") as scratch:
         items = scratch.result(map_batches(rows, partial(_cut, tokenizer, capacity), _ITEMS))
         places = scratch.result(_places(items.drop("ids"), capacity, int(max_padding * capacity)))
-    placed = items.join(broadcast_if_small(places, 64 * places.count()), ["row_id", "first"])
+    placed = items.join(places.hint("shuffle_hash"), ["row_id", "first"])
     schema = ", ".join([*(f"{name} bigint" for name in _PIECE_NUMBERS), "ids binary"])
     pieces = placed.withColumn("start", F.col("first") + F.col("skip"))
     return map_batches(pieces, partial(_slice, tokenizer.id_type), schema)
