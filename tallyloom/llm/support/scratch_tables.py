@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.scratch import scratch_folder
@@ -42,6 +43,7 @@ class ScratchTables:
         path = files.join(folder, "rows")
         with _step_settings(self._spark):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        _return_freed_memory(self._spark)
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._folders[table] = folder
         return table
@@ -72,3 +74,21 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def _return_freed_memory(spark: SparkSession) -> None:
+    """Have the session's JVM give the system back the native memory that it has freed.
+
+    Compiling the planner's code leaves hundreds of megabytes with the C library, which count
+    against a container's limit. A JVM that lacks this command keeps them.
+    """
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    with suppress(Py4JError):
+        arguments = new_array(jvm.java.lang.Object, 4)
+        arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        arguments[1] = "systemTrimNativeHeap"
+        # Py4J looks for methods on an object's own class, but this one is public only by interface.
+        methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        invoke.invoke(beans, arguments)

@@ -53,7 +53,7 @@ class SharedTokenizer:
     def load(cls, spark: SparkSession, path: str, end_id: int) -> SharedTokenizer:
         """``end_id`` is put after the ids of every text."""
         definition = read_vocabulary(path)
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        largest = max(end_id, _largest_id(json.loads(definition)))
         digest = hashlib.sha256(f"{end_id} {definition}".encode()).hexdigest()
         id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
         return cls(spark.sparkContext.broadcast(definition), digest, id_type, end_id)
@@ -130,6 +130,13 @@ class Encoder:
         return np.concatenate(ids), arrays.offsets_of(np.array(lengths, np.int64))
 
 
+def _largest_id(definition: dict) -> int:
+    """A vocabulary maps tokens to ids, or lists them in the order of their ids."""
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max(chain(ids, (token["id"] for token in definition["added_tokens"])))
+
+
 def _free_cuts(data: np.ndarray) -> np.ndarray:
     """Mark each ASCII white space whose preceding character is certainly no white space."""
     white = is_white_space(data)
