@@ -52,9 +52,9 @@ _SCORED_PER_TRAINED = 8
 _QUESTION = np.dtype([("key", "u8"), ("asker", "i8")])
 _WEIGHT = np.dtype([("key", "u8"), ("weight", "i4")])
 _ESTIMATE = np.dtype([*_WEIGHT.descr, ("probability", "f8"), ("total", "f8"), ("back_off", "f8")])
-_SUMS = "doc_id bigint, weight bigint, n_tokens bigint"
 # An n-gram of a document to look up; or, with a number of tokens, what is known of it already.
 _POSTING = np.dtype([("value", "u8"), ("doc_id", "i8"), ("n_tokens", "u4")])
+_SUM = np.dtype([("doc_id", "i8"), ("weight", "i8"), ("n_tokens", "i8")])
 
 
 @dataclass(frozen=True)
@@ -103,9 +103,9 @@ class KneserNey:
         scored = None
         for number in range(n_passes):
             own = texts.where(F.pmod(F.hash("doc_id"), F.lit(n_passes)) == number)
-            sums = Shards(map_batches(own, post, shards.SCHEMA), _POSTING).join(table, _add_up, _SUMS)
-            totals = (F.sum(name).alias(name) for name in ("weight", "n_tokens"))
-            stored = scratch.store(sums.groupBy("doc_id").agg(*totals))
+            postings = Shards(map_batches(own, post, shards.SCHEMA), _POSTING)
+            sums = Shards(postings.join(table, partial(_look_up, self.n_shards * n_copies)), _SUM)
+            stored = scratch.store(sums.reduce(_add_up, "doc_id long, weight long, n_tokens long"))
             scored = stored if scored is None else scored.union(stored)
         mean = F.col("weight") * _WEIGHT_UNIT / F.col("n_tokens") + self.floor
         return scored.select("doc_id", "n_tokens", F.exp(-mean).alias("perplexity"))
@@ -309,7 +309,7 @@ def _back_offs(_: int, estimates: np.ndarray) -> Iterator[Columns]:
 
 
 def _only_weights(shard: int, estimates: np.ndarray) -> Iterator[Columns]:
-    yield shards.deal(estimates[list(_WEIGHT.names)].astype(_WEIGHT), shard)
+    yield shards.deal(estimates[list(_WEIGHT.names)].astype(_WEIGHT), shard, by_byte=True)
 
 
 def _ask(n_shards: int, shard: int, grams: np.ndarray) -> Iterator[Columns]:
@@ -350,7 +350,7 @@ def _estimate(
             made["total"], made["back_off"] = grams["total"], _back_off(grams, taken_off_longer)
             weights += np.log(made["back_off"])
         made["weight"] = np.rint(weights / _WEIGHT_UNIT)
-        yield shards.deal(made.take(np.argsort(made["key"])), shard)
+        yield shards.deal(made.take(np.argsort(made["key"])), shard, by_byte=dtype == _WEIGHT)
 
 
 def _count_repeats(order: int, batches: Batches) -> Iterator[Columns]:
@@ -387,16 +387,31 @@ def _post(
         yield shards.deal(dealt, shard * n_copies + by_document % n_copies)
 
 
-def _add_up(_: int, weights: np.ndarray, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
+def _look_up(
+    n_shards: int, _: int, weights: np.ndarray, blocks: Iterator[np.ndarray]
+) -> Iterator[Columns]:
+    """Send each document the sum of the weights that this shard has for it."""
     keys = weights["key"].copy()
     for postings in shards.gathered(blocks, _RECORDS_PER_DEAL):
         values, n_tokens = postings["value"].copy(), postings["n_tokens"].astype(np.int64)
         found, places = arrays.find(keys, values)
         looked_up = np.zeros(len(postings), np.int64)
         looked_up[found] = weights["weight"][places]
-        runs = arrays.run_offsets(postings["doc_id"])
-        yield {
-            "doc_id": postings["doc_id"][runs[:-1]],
-            "weight": arrays.sums(np.where(n_tokens > 0, values.view(np.int64), looked_up), runs),
-            "n_tokens": arrays.sums(n_tokens, runs),
-        }
+        own = np.where(n_tokens > 0, values.view(np.int64), looked_up)
+        sums = _sums_of_runs(postings["doc_id"], own, n_tokens)
+        yield shards.deal(sums, arrays.mix(sums["doc_id"]) % n_shards, by_byte=True)
+
+
+def _add_up(_: int, blocks: Iterator[np.ndarray]) -> Iterator[Columns]:
+    sums = np.zeros(0, _SUM)
+    for more in shards.gathered(blocks, _RECORDS_PER_DEAL):
+        sums = shards.concatenate([sums, more], _SUM)
+        sums = sums.take(np.argsort(sums["doc_id"]))
+        sums = _sums_of_runs(*(sums[name] for name in _SUM.names))
+    yield {name: sums[name].copy() for name in _SUM.names}
+
+
+def _sums_of_runs(doc_ids: np.ndarray, weights: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    runs = arrays.run_offsets(doc_ids)
+    totals = {"weight": arrays.sums(weights, runs), "n_tokens": arrays.sums(n_tokens, runs)}
+    return shards.records(_SUM, len(runs) - 1, doc_id=doc_ids[runs[:-1]], **totals)

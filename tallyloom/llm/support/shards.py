@@ -59,8 +59,12 @@ def gathered(parts: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:
         yield concatenate(held, held[0].dtype)
 
 
-def deal(dealt: np.ndarray, shards: np.ndarray | int) -> Columns:
-    """Rows of ``SCHEMA`` that take each record to its shard."""
+def deal(dealt: np.ndarray, shards: np.ndarray | int, by_byte: bool = False) -> Columns:
+    """Rows of ``SCHEMA`` that take each record to its shard.
+
+    A block is laid out field by field, which suits values that recur. With ``by_byte`` it holds the
+    first bytes of all records, then the second, and so on, which suits small or sorted numbers.
+    """
     shards = np.broadcast_to(shards, len(dealt))
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
@@ -69,9 +73,12 @@ def deal(dealt: np.ndarray, shards: np.ndarray | int) -> Columns:
     for first, end in pairwise(arrays.run_offsets(shards).tolist()):
         for start in range(first, end, _BLOCK_RECORDS):
             block = dealt.take(order[start : min(end, start + _BLOCK_RECORDS)])
-            by_field = b"".join(block[name].tobytes() for name in block.dtype.names)
+            if by_byte:
+                content = block.view(np.uint8).reshape(len(block), -1).T.tobytes()
+            else:
+                content = b"".join(block[name].tobytes() for name in block.dtype.names)
             targets.append(int(shards[first]))
-            blocks.append(compressor.compress(by_field))
+            blocks.append(bytes([by_byte]) + compressor.compress(content))
     return {"shard": targets, "block": blocks}
 
 
@@ -159,10 +166,17 @@ def _unpacked(
     for batch in batches:
         rows = zip(batch["shard"].to_pylist(), batch["side"].to_pylist(), batch["block"])
         for shard, side, block in rows:
-            by_field, dtype = decompressor.decompress(block.as_buffer()), dtypes[side]
-            count = len(by_field) // dtype.itemsize
-            unpacked = np.empty(count, dtype)
-            for name, (field, offset) in dtype.fields.items():
-                if field.itemsize:
-                    unpacked[name] = np.frombuffer(by_field, field, count, offset * count)
-            yield shard, side, unpacked
+            packed = block.as_buffer()
+            content = decompressor.decompress(packed[1:])
+            yield shard, side, _records_in(content, dtypes[side], by_byte=bool(packed[0]))
+
+
+def _records_in(content: bytes, dtype: np.dtype, by_byte: bool) -> np.ndarray:
+    count = len(content) // dtype.itemsize
+    if by_byte:
+        return np.frombuffer(content, np.uint8).reshape(-1, count).T.flatten().view(dtype)
+    unpacked = np.empty(count, dtype)
+    for name, (field, offset) in dtype.fields.items():
+        if field.itemsize:
+            unpacked[name] = np.frombuffer(content, field, count, offset * count)
+    return unpacked
