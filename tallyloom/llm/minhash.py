@@ -74,6 +74,10 @@ class MinHash:
         share = Fraction(self.threshold).limit_denominator(10**6)
         return part * share.denominator >= whole * share.numerator
 
+    def may_reach_threshold(self, sizes, n_differing):
+        """Whether two sets can, given their ``sizes`` together and how many differ at least."""
+        return self.reaches_threshold(sizes - n_differing, sizes + n_differing)
+
     def shingle_sets(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles, and their offsets."""
         words = texts.lower_case().words()
@@ -116,7 +120,19 @@ class MinHash:
         Shared samples cancel out in the XOR of two sketches, so all its bits go to telling how many
         samples differ. That makes it most precise where few do.
         """
-        n_bits = self.sketch_bits
-        bits = (samples % n_bits).astype(np.int64) + n_bits * np.arange(len(samples))[:, None]
-        parities = np.bincount(bits.ravel(), minlength=n_bits * len(samples)).astype(np.uint8) & 1
-        return np.packbits(parities).view(np.int64).reshape(len(samples), -1)
+        return _folded(samples, np.arange(len(samples))[:, None], len(samples), self.sketch_bits)
+
+    def set_parities(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The same kind of bitmap, twice the size, of all shingles instead of the samples.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits. That bound is
+        certain, and close for documents of up to a few thousand words.
+        """
+        sizes = np.diff(offsets)
+        return _folded(shingles >> 32, arrays.owners(sizes), len(sizes), 2 * self.sketch_bits)
+
+
+def _folded(hashes: np.ndarray, rows: np.ndarray, n_rows: int, n_bits: int) -> np.ndarray:
+    bits = (hashes % n_bits).astype(np.int64) + n_bits * rows
+    parities = np.bincount(bits.ravel(), minlength=n_bits * n_rows).astype(np.uint8) & 1
+    return np.packbits(parities).view(np.int64).reshape(n_rows, -1)

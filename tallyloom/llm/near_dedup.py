@@ -7,7 +7,8 @@ confirmation per member:
 1. Documents with the same set go on as one.
 2. Each document is tried against one leader of its bands.
 3. Where a band still holds several components, the members outside its largest component are
-   compared with all others: first with the closest, and then with all that are still apart.
+   compared with all others. Each is confirmed against the closest of every other component, and
+   only if that fails against the rest.
 
 Words are the runs between ASCII white space, with A-Z in lower case. A text of fewer words than a
 shingle is one shingle. A null, empty or blank text has none and is linked with nothing; long texts
@@ -21,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.minhash import MinHash
@@ -31,13 +32,13 @@ from tallyloom.llm.support.scratch_tables import ScratchTables
 from tallyloom.llm.support.tasks import Batches, Columns, map_batches
 from tallyloom.llm.support.texts import Texts, in_portions
 from tallyloom.llm.support.tiles import Tile, map_tiles
-from tallyloom.operators.joins import broadcast_if_small, salted_lookup
+from tallyloom.operators.joins import broadcast_if_small, mark_candidates, salted_lookup
 
 BLOCK_ROWS = 256
 _SET = ["set_high", "set_low"]
 _SIGNATURES = (
     "doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint,"
-    " bands array<bigint>, sketch array<bigint>"
+    " bands array<bigint>, sketch array<bigint>, parities array<bigint>"
 )
 
 
@@ -56,9 +57,11 @@ def near_duplicates(
         twins = twins.where("doc_id != leader").select("doc_id", "leader")
         distinct = filled.join(broadcast_if_small(twins, 24 * twins.count()), "doc_id", "left_anti")
         bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-        sketches = signatures.select("doc_id", "n_shingles", "sketch")
+        members = _with_leaders(bands, ["band"], scratch)
+        sketches = mark_candidates(signatures, members, "doc_id").where("is_candidate")
+        sketches = scratch.store(sketches.select("doc_id", "n_shingles", "sketch", "parities"))
         search = _Search(texts, sketches, minhash, block_rows, scratch)
-        components = search.components(_with_leaders(bands, ["band"], scratch), twins)
+        components = search.components(members, twins)
         decided = with_component(signatures.select("doc_id", "n_shingles"), "doc_id", components)
         return scratch.result(decided.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
@@ -79,6 +82,7 @@ def _sign(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
             "set_low": arrays.sums(arrays.mix(shingles), offsets).view(np.int64),
             "bands": arrays.list_column(minhash.bands(samples)),
             "sketch": arrays.list_column(minhash.odd_sketches(samples)),
+            "parities": arrays.list_column(minhash.set_parities(shingles, offsets)),
         }
 
 
@@ -86,8 +90,7 @@ def _with_leaders(rows: DataFrame, key: list[str], scratch: ScratchTables) -> Da
     """The rows that share their ``key`` with others, with the least id there as ``leader``."""
     groups = rows.groupBy(*key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
     groups = scratch.store(groups.where("count > 1"))
-    # The hint keeps Spark from broadcasting the rows, whose size it cannot know once exploded.
-    leaders = groups.drop("count").hint("shuffle_hash")
+    leaders = groups.drop("count")
     return scratch.store(salted_lookup(rows, leaders, key, groups, F.col("doc_id"), "inner"))
 
 
@@ -103,34 +106,31 @@ class _Search:
 
     def components(self, members: DataFrame, twins: DataFrame) -> DataFrame:
         """Connect the ``members`` of shared bands, and the ``twins`` with their leaders."""
-        tried = self.scratch.store(self._pairs_with_leaders(members))
-        components = self._extended(twins.toDF("node", "other"), tried)
+        components = self._extended(twins.toDF("node", "other"), self._pairs_with_leaders(members))
         for closest_only in (True, False):
             members = self._in_divided_bands(members.select("doc_id", "band"), components)
-            if not members.count():
-                break
             found = self.scratch.store(self._pairs_in_tiles(members, closest_only))
             if not found.count():
                 break
-            pairs = self.scratch.store(found.select("node", "other").subtract(tried))
-            if pairs.count():
-                components, tried = self._extended(components, pairs), tried.union(pairs)
-            if not found.where("has_more").count():
+            components = self._extended(components, found.select("node", "other").distinct())
+            unsure = self.scratch.store(_still_apart(found.where("has_more"), components))
+            if not unsure.count():
                 break
+            members = mark_candidates(members, unsure, "band").where("is_candidate")
         return components
 
     def _pairs_with_leaders(self, members: DataFrame) -> DataFrame:
         """For each document, the smallest leader that looks similar, or else the closest."""
         pairs = members.where("doc_id != leader").select("doc_id", "leader").distinct()
-        pairs = self.scratch.store(pairs.join(self.sketches, "doc_id"))
-        of_leaders = self.sketches.toDF("leader", "leader_size", "leader_sketch")
-        sizes = pairs.groupBy("leader").count()
-        both = salted_lookup(pairs, of_leaders, ["leader"], sizes, F.col("doc_id"))
-        flipped = F.zip_with("sketch", "leader_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-        distance = F.aggregate(flipped, F.lit(0), lambda total, n_bits: total + n_bits)
+        pairs = self.scratch.store(pairs)
+        of_leaders = self.sketches.toDF("leader", "leader_size", "leader_sketch", "leader_parities")
+        sketched, sizes = pairs.join(self.sketches, "doc_id"), pairs.groupBy("leader").count()
+        both = salted_lookup(sketched, of_leaders, ["leader"], sizes, F.col("doc_id"))
+        together, least = F.col("n_shingles") + F.col("leader_size"), _distance("parities")
         doubt = F.greatest("distance", F.lit(int(self.minhash.expected_distance * 0.8)))
         return (
-            both.withColumn("distance", distance)
+            both.where(self.minhash.may_reach_threshold(together, least))
+            .withColumn("distance", _distance("sketch"))
             .where(F.col("distance") <= self.minhash.max_distance)
             .groupBy(F.col("doc_id").alias("node"))
             .agg(F.min(F.struct(doubt, "leader"))["leader"].alias("other"))
@@ -160,11 +160,12 @@ class _Search:
     def _pairs_in_tiles(self, members: DataFrame, closest_only: bool) -> DataFrame:
         compare = partial(_compare_sketches, self.minhash, closest_only)
         sketched = members.join(self.sketches, "doc_id")
-        schema = f"{LINKS}, has_more boolean"
+        schema = f"{LINKS}, band bigint, has_more boolean"
         return map_tiles(sketched, "band", "doc_id", self.block_rows, compare, schema)
 
     def _extended(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The components after adding those of the stored ``pairs`` that are indeed similar."""
+        """The components after adding those of the ``pairs`` that are indeed similar."""
+        pairs = self.scratch.store(pairs)
         ids = pairs.select(F.explode(F.array("node", "other")).alias("doc_id"))
         ids = broadcast_if_small(ids, 32 * pairs.count())
         texts = self.scratch.store(self.texts.join(ids, "doc_id", "left_semi"))
@@ -178,31 +179,54 @@ class _Search:
         return extended
 
 
+def _distance(bitmap: str) -> Column:
+    """The number of bits in which a document's bitmap differs from its leader's."""
+    flipped = F.zip_with(bitmap, f"leader_{bitmap}", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(flipped, F.lit(0), lambda total, n_bits: total + n_bits)
+
+
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    ones = with_component(pairs, "node", components).withColumnRenamed("component_id", "own")
+    roots, sizes = components.toDF("other", "root"), pairs.groupBy("other").count()
+    both = salted_lookup(ones, roots, ["other"], sizes, F.col("node"))
+    return both.where(F.col("own") != F.coalesce("root", "other"))
+
+
 def _compare_sketches(
     minhash: MinHash, closest_only: bool, batch: pa.RecordBatch, tiles: list[Tile]
 ) -> Iterator[Columns]:
-    """Pairs from different components that their sketches and sizes do not rule out."""
+    """Pairs from different components that their sketches do not rule out.
+
+    With ``closest_only``, a document gets one partner per component, and ``has_more`` says whether
+    there are others.
+    """
     ids, sizes, labels = (batch[c].to_numpy() for c in ("doc_id", "n_shingles", "component_id"))
     # NumPy would count the bits of a signed number's absolute value.
-    sketches, max_distance = arrays.matrix_of(batch["sketch"]).view(np.uint64), minhash.max_distance
+    sketches, parities = (arrays.matrix_of(batch[c]).view("u8") for c in ("sketch", "parities"))
+    max_distance = minhash.max_distance
+
+    def likely_pairs(left: slice, right: slice) -> np.ndarray:
+        distances = np.bitwise_count(sketches[left, None] ^ sketches[right]).sum(2, np.int64)
+        is_close = (distances <= max_distance) & (labels[left, None] != labels[right])
+        if not is_close.any():
+            return np.zeros((3, 0), np.int64)
+        one, other = np.add(is_close.nonzero(), [[left.start], [right.start]])
+        least = np.bitwise_count(parities[one] ^ parities[other]).sum(1, np.int64)
+        least = np.maximum(least, abs(sizes[one] - sizes[other]))
+        is_possible = minhash.may_reach_threshold(sizes[one] + sizes[other], least)
+        return np.array([one, other, distances[is_close]])[:, is_possible]
+
     areas = np.array([(a.stop - a.start) * (b.stop - b.start) for a, b in tiles])
     for first, end in arrays.portions(areas, 2**20):
-        found = []
-        for left, right in tiles[first:end]:
-            distances = np.bitwise_count(sketches[left, None] ^ sketches[right]).sum(2, np.int64)
-            are_apart = labels[left, None] != labels[right]
-            one, other = (are_apart & (distances <= max_distance)).nonzero()
-            found.append([one + left.start, other + right.start, distances[one, other]])
-        one, other, distance = np.concatenate(found, axis=1)
-        smaller, larger = np.sort([sizes[one], sizes[other]], axis=0)
-        chosen = np.flatnonzero(minhash.reaches_threshold(smaller, larger))
-        has_more = np.zeros(len(chosen), bool)
+        one, other, distance = np.hstack([likely_pairs(*tile) for tile in tiles[first:end]])
+        has_more = np.zeros(len(one), bool)
         if closest_only:
-            chosen = chosen[np.lexsort([distance[chosen], one[chosen]])]
-            offsets = arrays.run_offsets(one[chosen])
-            chosen, has_more = chosen[offsets[:-1]], np.diff(offsets) > 1
-        low, high = np.sort([ids[one[chosen]], ids[other[chosen]]], axis=0)
-        yield {"node": high, "other": low, "has_more": has_more}
+            order = np.lexsort([distance, labels[other], one])
+            offsets = arrays.run_offsets(one[order], labels[other[order]])
+            closest = order[offsets[:-1]]
+            one, other, has_more = one[closest], other[closest], np.diff(offsets) > 1
+        low, high = np.sort([ids[one], ids[other]], axis=0)
+        yield {"node": high, "other": low, "band": batch["band"].take(one), "has_more": has_more}
 
 
 def _confirm(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
