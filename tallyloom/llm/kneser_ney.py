@@ -1,4 +1,4 @@
-"""An n-gram language model with interpolated, modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""An n-gram model with interpolated, modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 The model holds every n-gram of its training text, spread over shards by hash. Nothing is pruned,
 and no task holds more than a shard.
@@ -74,13 +74,14 @@ class KneserNey:
         scratch: ScratchTables,
         bytes_per_shard: int = BYTES_PER_SHARD,
     ) -> KneserNey:
-        """Train on all values of ``text``, which must not be null. The model lives in ``scratch``."""
+        """Train on all values of ``text``, none of them null. The model lives in ``scratch``."""
         if order < 1:
             raise ValueError("order must be positive")
         n_bytes = corpus.count_bytes(texts)
         n_cores = texts.sparkSession.sparkContext.defaultParallelism
         training = _Training(order, max(n_cores, math.ceil(n_bytes / bytes_per_shard)), scratch)
-        weights, back_off = training.weights(training.counts(texts), shards.count_passes(n_bytes, 2))
+        levels = training.counts(texts)
+        weights, back_off = training.weights(levels, shards.count_passes(n_bytes, 2))
         return cls(order, weights, training.n_shards, math.log(back_off / POSSIBLE_WORDS))
 
     def perplexities(
@@ -113,7 +114,7 @@ class KneserNey:
     def _hot_weights(self, texts: DataFrame, n_bytes: int) -> np.ndarray:
         """A hash table of fixed size for the n-grams that are frequent in a sample of ``texts``."""
         sample = texts.where(corpus.uniform("doc_id") * n_bytes < _SAMPLE_BYTES)
-        counts = map_batches(sample, partial(_count_repeats, self.order), "key bigint, count bigint")
+        counts = map_batches(sample, partial(_count_repeats, self.order), "key long, count long")
         keys = shards.heaviest_keys(counts, 2, _MAX_HOT_GRAMS)
         wanted = texts.sparkSession.sparkContext.broadcast(np.sort(keys))
         known = self.weights.map(partial(_pick, wanted), "key bigint, weight int").toArrow()
@@ -213,7 +214,8 @@ class _Training:
         longest = levels[-1]
         for number in range(n_passes):
             own = Shards(longest.rows.where(F.col("shard") % n_passes == number), longest.dtype)
-            weights.append(self.scratch.store(self._estimates(own, shorter, taken_off[-2:], _WEIGHT)))
+            estimates = self._estimates(own, shorter, taken_off[-2:], _WEIGHT)
+            weights.append(self.scratch.store(estimates))
         self.scratch.release(shorter, longest.rows)
         return Shards.union(weights, _WEIGHT), root[0] if root else 1.0
 
@@ -272,7 +274,7 @@ def _deal_shorter(order: int, n_shards: int, _: int, grams: np.ndarray) -> Itera
     as_suffix = {"tokens": tokens[:, 1:], "count": np.where(opens_text, counts, 1)}
     kinds = np.minimum(counts, 3)[:, None] == [1, 2, 3]
     as_context = {"tokens": tokens[:, :-1], "total": counts, "kinds": kinds}
-    parts = [_summed(shards.records(dtype, len(counts), **part)) for part in (as_suffix, as_context)]
+    parts = [_summed(shards.records(dtype, len(counts), **one)) for one in (as_suffix, as_context)]
     yield _deal_summed(shards.concatenate(parts, dtype), n_shards)
 
 
@@ -377,9 +379,11 @@ def _post(
             is_hot = slots["key"] == keys
             known = arrays.sums(slots["weight"] * is_hot.astype(np.int64), offsets).view(np.uint64)
             n_tokens = n_keys // order - (order > 1)
-            yield shards.records(_POSTING, len(known), value=known, doc_id=doc_ids, n_tokens=n_tokens)
+            totals = {"value": known, "doc_id": doc_ids, "n_tokens": n_tokens}
+            yield shards.records(_POSTING, len(known), **totals)
             rest = np.flatnonzero(~is_hot)
-            yield shards.records(_POSTING, len(rest), value=keys[rest], doc_id=doc_ids.repeat(n_keys)[rest])
+            owners = doc_ids.repeat(n_keys)[rest]
+            yield shards.records(_POSTING, len(rest), value=keys[rest], doc_id=owners)
 
     for dealt in shards.gathered(postings(), _RECORDS_PER_DEAL):
         by_document = arrays.mix(dealt["doc_id"])

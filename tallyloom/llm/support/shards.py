@@ -28,7 +28,7 @@ _MIN_PASS_BYTES = 32 * 2**20
 
 
 def count_passes(n_bytes: int, max_passes: int) -> int:
-    """Into how many passes to cut a shuffle over this much text, so that less is on disk at once."""
+    """Into how many passes to cut a shuffle of this much text, so that less is on disk at once."""
     return max(1, min(max_passes, math.ceil(n_bytes / _MIN_PASS_BYTES)))
 
 
