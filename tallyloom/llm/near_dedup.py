@@ -13,7 +13,8 @@ confirmation per member:
 Words are the runs between ASCII white space, with A-Z in lower case. A text of fewer words than a
 shingle is one shingle. A null, empty or blank text has none and is linked with nothing; long texts
 count whole. Rows that share an id are one document, with the greatest of their texts; rows without
-an id get no decision. An empty corpus gives no rows.
+an id get no decision. An empty corpus gives no rows. Other columns, whatever their names, decide
+nothing and stay with their rows.
 """
 
 from collections.abc import Iterator
@@ -107,17 +108,16 @@ class _Search:
     def components(self, members: DataFrame, twins: DataFrame) -> DataFrame:
         """Connect the ``members`` of shared bands, and the ``twins`` with their leaders."""
         components = self._extended(twins.toDF("node", "other"), self._pairs_with_leaders(members))
-        for closest_only in (True, False):
-            members = self._in_divided_bands(members.select("doc_id", "band"), components)
-            found = self.scratch.store(self._pairs_in_tiles(members, closest_only))
-            if not found.count():
-                break
-            components = self._extended(components, found.select("node", "other").distinct())
-            unsure = self.scratch.store(_still_apart(found.where("has_more"), components))
-            if not unsure.count():
-                break
-            members = mark_candidates(members, unsure, "band").where("is_candidate")
-        return components
+        members = self._in_divided_bands(members.select("doc_id", "band"), components)
+        closest = self.scratch.store(self._pairs_in_tiles(members, "band", closest_only=True))
+        if not closest.count():
+            return components
+        components = self._extended(components, closest)
+        unsure = self.scratch.store(_still_apart(closest.where("has_more"), components))
+        if not unsure.count():
+            return components
+        members = self._with_their_targets(unsure, components)
+        return self._extended(components, self._pairs_in_tiles(members, "target"))
 
     def _pairs_with_leaders(self, members: DataFrame) -> DataFrame:
         """For each document, the smallest leader that looks similar, or else the closest."""
@@ -157,15 +157,29 @@ class _Search:
             )
         )
 
-    def _pairs_in_tiles(self, members: DataFrame, closest_only: bool) -> DataFrame:
+    def _with_their_targets(self, unsure: DataFrame, components: DataFrame) -> DataFrame:
+        """Add the members of each ``target``. A document meets them once, not in every band."""
+        roots = unsure.select("target", "target").distinct()
+        members = components.union(roots).toDF("doc_id", "target")
+        members = mark_candidates(members, unsure, "target").where("is_candidate")
+        settled = members.selectExpr("doc_id", "target", "target component_id", "true settled")
+        both = self.scratch.store(settled.unionByName(unsure.withColumn("settled", F.lit(False))))
+        sizes = both.groupBy("target").agg(
+            F.count("*").alias("count"),
+            F.count_if("settled").alias("n_settled"),
+            F.count_if(~F.col("settled")).alias("n_open"),
+        )
+        return salted_lookup(both, sizes, ["target"], sizes, F.col("doc_id"))
+
+    def _pairs_in_tiles(self, rows: DataFrame, group: str, closest_only: bool = False) -> DataFrame:
         compare = partial(_compare_sketches, self.minhash, closest_only)
-        sketched = members.join(self.sketches, "doc_id")
-        schema = f"{LINKS}, band bigint, has_more boolean"
-        return map_tiles(sketched, "band", "doc_id", self.block_rows, compare, schema)
+        sketched, schema = rows.join(self.sketches, "doc_id"), f"{LINKS}, has_more boolean"
+        return map_tiles(sketched, group, "doc_id", self.block_rows, compare, schema)
 
     def _extended(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
         """The components after adding those of the ``pairs`` that are indeed similar."""
-        pairs = self.scratch.store(pairs)
+        ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+        pairs = self.scratch.store(pairs.select(*ends).distinct())
         ids = pairs.select(F.explode(F.array("node", "other")).alias("doc_id"))
         ids = broadcast_if_small(ids, 32 * pairs.count())
         texts = self.scratch.store(self.texts.join(ids, "doc_id", "left_semi"))
@@ -186,10 +200,12 @@ def _distance(bitmap: str) -> Column:
 
 
 def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    ones = with_component(pairs, "node", components).withColumnRenamed("component_id", "own")
+    """The documents that are not in their partner's component, with that as their ``target``."""
+    ones = with_component(pairs, "node", components)
     roots, sizes = components.toDF("other", "root"), pairs.groupBy("other").count()
     both = salted_lookup(ones, roots, ["other"], sizes, F.col("node"))
-    return both.where(F.col("own") != F.coalesce("root", "other"))
+    aimed = both.selectExpr("node AS doc_id", "coalesce(root, other) AS target", "component_id")
+    return aimed.where("target != component_id").distinct()
 
 
 def _compare_sketches(
@@ -225,8 +241,7 @@ def _compare_sketches(
             offsets = arrays.run_offsets(one[order], labels[other[order]])
             closest = order[offsets[:-1]]
             one, other, has_more = one[closest], other[closest], np.diff(offsets) > 1
-        low, high = np.sort([ids[one], ids[other]], axis=0)
-        yield {"node": high, "other": low, "band": batch["band"].take(one), "has_more": has_more}
+        yield {"node": ids[one], "other": ids[other], "has_more": has_more}
 
 
 def _confirm(minhash: MinHash, batches: Batches) -> Iterator[Columns]:
