@@ -101,11 +101,11 @@ class KneserNey:
         table = Shards(self.weights.rows.withColumn("shard", copy), _WEIGHT)
         hot = texts.sparkSession.sparkContext.broadcast(self._hot_weights(texts, n_bytes))
         post = partial(_post, self.order, hot, self.n_shards, n_copies)
-        scored = None
+        n_places, scored = self.n_shards * n_copies, None
         for number in range(n_passes):
             own = texts.where(F.pmod(F.hash("doc_id"), F.lit(n_passes)) == number)
-            postings = Shards(map_batches(own, post, shards.SCHEMA), _POSTING)
-            sums = Shards(postings.join(table, partial(_look_up, self.n_shards * n_copies)), _SUM)
+            postings = Shards.dealt(map_batches(own, post, shards.SCHEMA), _POSTING, n_places)
+            sums = Shards.dealt(postings.join(table, partial(_look_up, n_places)), _SUM, n_places)
             stored = scratch.store(sums.reduce(_add_up, "doc_id long, weight long, n_tokens long"))
             scored = stored if scored is None else scored.union(stored)
         mean = F.col("weight") * _WEIGHT_UNIT / F.col("n_tokens") + self.floor
@@ -194,7 +194,8 @@ class _Training:
         levels = []
         for length in range(self.order, -1, -1):
             dtype = _gram_type(length, self.order)
-            level = Shards(self.scratch.store(Shards(dealt, dtype).reduce(_sum_shard)), dtype)
+            summed = Shards.dealt(dealt, dtype, self.n_shards).reduce(_sum_shard)
+            level = Shards(self.scratch.store(summed), dtype)
             levels.insert(0, level)
             dealt = level.map(partial(_deal_shorter, self.order, self.n_shards))
         return levels
@@ -223,8 +224,9 @@ class _Training:
         self, level: Shards, shorter: DataFrame, taken_off: list[np.ndarray], dtype: np.dtype
     ) -> DataFrame:
         """Each shard asks once for each context and suffix that it needs, so no key is hot."""
-        questions = Shards(level.map(partial(_ask, self.n_shards)), _QUESTION)
-        answers = Shards(questions.join(Shards(shorter, _ESTIMATE), _answer), _ESTIMATE)
+        questions = Shards.dealt(level.map(partial(_ask, self.n_shards)), _QUESTION, self.n_shards)
+        answered = questions.join(Shards(shorter, _ESTIMATE), _answer)
+        answers = Shards.dealt(answered, _ESTIMATE, self.n_shards)
         return level.join(answers, partial(_estimate, *taken_off[:2], dtype))
 
 

@@ -166,7 +166,8 @@ class _Search:
 
     def spans(self, dealt: DataFrame) -> DataFrame:
         """The repeated spans among ``dealt`` fragments, in shards by document."""
-        return Shards(dealt, _fragment_type(self.layout)).reduce(self._match)
+        found = Shards.dealt(dealt, _fragment_type(self.layout), self.n_shards).reduce(self._match)
+        return Shards.dealt(found, _SPAN, self.n_shards).rows
 
     def _deal_narrowed(self, made: np.ndarray, n_windows: int) -> Iterator[Columns]:
         made["is_copy"] = _are_copies(made)

@@ -3,6 +3,9 @@
 A Spark row per word or per few bytes of text costs several times the text in shuffle space and far
 more in time. Here a task sorts its records by shard and emits one row per shard. Spark partitions,
 sorts, spills and retries these rows like any others.
+
+A large corpus has more shards than a task holds records, which would leave one record per block.
+Records then go to a range of shards first, and are dealt again once those of many tasks have met.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -23,7 +26,10 @@ from tallyloom.llm.support import arrays
 from tallyloom.llm.support.tasks import Batches, Columns, map_batches
 
 SCHEMA = "shard bigint, block binary"
+# The most shards, or ranges of shards, that records are dealt to in one step.
+FAN_OUT = 2**12
 _BLOCK_RECORDS = 2**16
+_RECORDS_PER_RELAY = 2**19
 _MIN_PASS_BYTES = 32 * 2**20
 
 
@@ -60,12 +66,16 @@ def gathered(parts: Iterable[np.ndarray], count: int) -> Iterator[np.ndarray]:
 
 
 def deal(dealt: np.ndarray, shards: np.ndarray | int, by_byte: bool = False) -> Columns:
-    """Rows of ``SCHEMA`` that take each record to its shard.
+    """Rows of ``SCHEMA`` that take each record to its shard, by way of :meth:`Shards.dealt`.
 
     A block is laid out field by field, which suits values that recur. With ``by_byte`` it holds the
     first bytes of all records, then the second, and so on, which suits small or sorted numbers.
     """
     shards = np.broadcast_to(shards, len(dealt))
+    widths = _range_widths(int(np.ptp(shards)) + 1 if len(dealt) else 1)
+    if widths:
+        dealt, shards = _addressed(dealt, shards), shards - shards % widths[0]
+    header = bytes([by_byte, bool(widths)])
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
     compressor = zstandard.ZstdCompressor(level=1)
@@ -78,7 +88,7 @@ def deal(dealt: np.ndarray, shards: np.ndarray | int, by_byte: bool = False) ->
             else:
                 content = b"".join(block[name].tobytes() for name in block.dtype.names)
             targets.append(int(shards[first]))
-            blocks.append(bytes([by_byte]) + compressor.compress(content))
+            blocks.append(header + compressor.compress(content))
     return {"shard": targets, "block": blocks}
 
 
@@ -89,6 +99,18 @@ class Shards:
     rows: DataFrame
     dtype: np.dtype
 
+    @classmethod
+    def dealt(cls, rows: DataFrame, dtype: np.dtype, n_shards: int) -> Shards:
+        """Records that were dealt over ``n_shards``. Each power of ``FAN_OUT`` adds a shuffle."""
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        for width in _range_widths(n_shards):
+            # A range is split by where its blocks come from. A task that is run again may cut its
+            # blocks differently, but still sends each record the same way.
+            lane = F.spark_partition_id() % math.ceil(4 * n_tasks * width / n_shards)
+            ranges = rows.withColumns({"side": F.lit(0), "lane": lane}).repartition("shard", "lane")
+            rows = map_batches(ranges.sortWithinPartitions("shard"), partial(_relay, dtype), SCHEMA)
+        return cls(rows, dtype)
+
     @classmethod
     def union(cls, parts: Sequence[DataFrame], dtype: np.dtype) -> Shards:
         """The records of several tables."""
@@ -153,6 +175,32 @@ def heaviest_keys(counts: DataFrame, at_least: float, limit: int) -> np.ndarray:
     return top.toArrow()["key"].to_numpy().view(np.uint64)
 
 
+def _range_widths(n_shards: int) -> list[int]:
+    """The widths of the ranges that a record passes through on the way to its shard."""
+    widths, width = [], FAN_OUT
+    while width < n_shards:
+        widths, width = [width, *widths], width * FAN_OUT
+    return widths
+
+
+def _addressed_type(dtype: np.dtype) -> np.dtype:
+    return np.dtype([*dtype.descr, ("address", "i8")])
+
+
+def _addressed(plain: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
+    fields = {name: plain[name] for name in plain.dtype.names}
+    return records(_addressed_type(plain.dtype), len(plain), **fields, address=shards)
+
+
+def _relay(dtype: np.dtype, batches: Batches) -> Iterator[Columns]:
+    """Deal the records of each range on to narrower ranges, or to their shards."""
+    for first, rows in groupby(_unpacked(batches, [dtype], in_ranges=True), itemgetter(0)):
+        parts = (_addressed(part, first) if part.dtype == dtype else part for _, _, part in rows)
+        for some in gathered(parts, _RECORDS_PER_RELAY):
+            plain = records(dtype, len(some), **{name: some[name] for name in dtype.names})
+            yield deal(plain, some["address"])
+
+
 def _shuffled(*sides: Shards) -> DataFrame:
     tagged = [side.rows.withColumn("side", F.lit(number)) for number, side in enumerate(sides)]
     together = reduce(DataFrame.unionByName, tagged)
@@ -160,15 +208,19 @@ def _shuffled(*sides: Shards) -> DataFrame:
 
 
 def _unpacked(
-    batches: Batches, dtypes: Sequence[np.dtype]
+    batches: Batches, dtypes: Sequence[np.dtype], in_ranges: bool = False
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     decompressor = zstandard.ZstdDecompressor()
+    addressed_types = list(map(_addressed_type, dtypes))
     for batch in batches:
         rows = zip(batch["shard"].to_pylist(), batch["side"].to_pylist(), batch["block"])
         for shard, side, block in rows:
             packed = block.as_buffer()
-            content = decompressor.decompress(packed[1:])
-            yield shard, side, _records_in(content, dtypes[side], by_byte=bool(packed[0]))
+            by_byte, is_range = bool(packed[0]), bool(packed[1])
+            if is_range and not in_ranges:
+                raise ValueError("records have not reached their shards; use Shards.dealt")
+            dtype = addressed_types[side] if is_range else dtypes[side]
+            yield shard, side, _records_in(decompressor.decompress(packed[2:]), dtype, by_byte)
 
 
 def _records_in(content: bytes, dtype: np.dtype, by_byte: bool) -> np.ndarray:

@@ -23,8 +23,10 @@ def test_the_plain_model_is_a_distribution():
         assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_sharded_perplexities_equal_those_of_the_plain_model(spark, monkeypatch, order):
+@pytest.mark.parametrize("order, shard_bytes", [(1, 2**20), (2, 2**20), (3, 2**20), (3, 3)])
+def test_sharded_perplexities_equal_those_of_the_plain_model(
+    spark, monkeypatch, order, shard_bytes
+):
     monkeypatch.setattr(kneser_ney, "_MAX_HOT_GRAMS", 20)
     if order == 2:
         monkeypatch.setattr(shards, "_MIN_PASS_BYTES", 1)
@@ -35,7 +37,9 @@ def test_sharded_perplexities_equal_those_of_the_plain_model(spark, monkeypatch,
         for of in (TRAINING, scored)
     )
     with ScratchTables(spark, "model") as scratch:
-        found = KneserNey.fit(training, order, scratch).perplexities(texts, scratch, max_passes=2)
+        model = KneserNey.fit(training, order, scratch, shard_bytes)
+        assert (model.n_shards > shards.FAN_OUT) == (shard_bytes == 3)
+        found = model.perplexities(texts, scratch, max_passes=2)
         found = as_dict(found.select("doc_id", "perplexity"))
     plain = brute_force.KneserNey(TRAINING, order)
     assert found == pytest.approx(dict(enumerate(map(plain.perplexity, scored))), rel=1e-5)

@@ -8,16 +8,19 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from tallyloom.llm.support import components, spans
+from tallyloom.llm.support import components, shards, spans
 from tallyloom.llm.support.scratch_tables import ScratchTables
-from tallyloom.llm.support.tasks import map_groups
+from tallyloom.llm.support.tasks import map_batches, map_groups
 from tallyloom.llm.support.texts import Texts
 from tallyloom.llm.support.tiles import map_tiles
 from tallyloom.scratch import shared_folder
 from tests.helpers import as_dict, frame, rows_of, settings
 from tests.llm import brute_force
 
+NUMBER = np.dtype([("number", "i8")])
+
 
 @given(st.lists(st.text("ab \n\x0b\x00é ", max_size=40), min_size=1))
 def test_words_are_split_at_ascii_white_space_and_hash_alike_only_if_equal(texts):
@@ -62,6 +65,41 @@ def test_groups_stay_whole_across_batches(spark):
     assert found == {key: 2 * key + 1 for key in range(10)}
 
 
+def dealt_numbers(spark, n_numbers: int, step: int):
+    """The numbers from 0, each dealt to the shard ``step`` times as large."""
+
+    def deal(batches):
+        numbers = np.concatenate([batch["id"].to_numpy() for batch in batches])
+        yield shards.deal(shards.records(NUMBER, len(numbers), number=numbers), numbers * step)
+
+    interleaved = spark.range(n_numbers).repartition(2, "id")
+    return map_batches(interleaved, deal, shards.SCHEMA)
+
+
+def shard_of_each(numbers: shards.Shards) -> dict[int, int]:
+    def listed(shard, blocks):
+        for block in blocks:
+            yield {"number": block["number"], "shard": [shard] * len(block)}
+
+    return as_dict(numbers.reduce(listed, "number long, shard long"))
+
+
+@pytest.mark.parametrize("step", [1, 2000], ids=["one relay", "two relays"])
+def test_records_reach_any_number_of_shards_in_few_blocks(spark, at_scale, step):
+    n_numbers = 3 * shards.FAN_OUT
+    blocks = dealt_numbers(spark, n_numbers, step)
+    assert blocks.count() <= 6
+    arrived = shard_of_each(shards.Shards.dealt(blocks, NUMBER, n_numbers * step))
+    assert arrived == {number: number * step for number in range(n_numbers)}
+
+
+def test_blocks_of_single_shards_pass_a_relay_and_those_of_ranges_need_one(spark):
+    relayed = shards.Shards.dealt(dealt_numbers(spark, 3, 1), NUMBER, 2 * shards.FAN_OUT)
+    assert shard_of_each(relayed) == {0: 0, 1: 1, 2: 2}
+    with pytest.raises(PythonException, match="have not reached their shards"):
+        shard_of_each(shards.Shards(dealt_numbers(spark, 3, shards.FAN_OUT), NUMBER))
+
+
 def test_tiles_hold_each_pair_with_an_open_member_once(spark):
     def pairs(batch, tiles):
         ids = batch["id"].to_pylist()
