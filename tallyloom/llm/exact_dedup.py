@@ -24,7 +24,7 @@ from tallyloom.llm.support import arrays, corpus
 from tallyloom.llm.support.scratch_tables import ScratchTables
 from tallyloom.llm.support.tasks import Batches, Columns, map_batches
 from tallyloom.llm.support.texts import WHITE_SPACE, Texts, in_portions
-from tallyloom.operators.joins import broadcast_if_small, salted_lookup
+from tallyloom.operators.joins import salted_lookup
 
 CHUNK_BYTES = 2**16
 PRIME = 2**61 - 1
@@ -137,8 +137,7 @@ def _differences(
     place in the group. It passes on each different chunk once per task, however large the group.
     """
     copies = groups.where("group_size > 1").select("doc_id", F.col("keep_id").alias("tag"))
-    tagged = texts.join(broadcast_if_small(copies, 24 * copies.count()), "doc_id")
-    chunks = map_batches(tagged, partial(_cut, chunk_bytes), _CHUNKS)
+    chunks = map_batches(corpus.texts_among(texts, copies), partial(_cut, chunk_bytes), _CHUNKS)
     place, reading = ["tag", "offset"], ["tag", "offset", "chunk"]
     n_readings = chunks.select(*reading).distinct().groupBy(*place).count()
     disputed = scratch.store(n_readings.where("count > 1").select(*place))

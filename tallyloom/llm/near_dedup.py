@@ -181,8 +181,7 @@ class _Search:
         ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
         pairs = self.scratch.store(pairs.select(*ends).distinct())
         ids = pairs.select(F.explode(F.array("node", "other")).alias("doc_id"))
-        ids = broadcast_if_small(ids, 32 * pairs.count())
-        texts = self.scratch.store(self.texts.join(ids, "doc_id", "left_semi"))
+        texts = self.scratch.store(corpus.texts_among(self.texts, ids))
         both = pairs
         for end, partner, column in (("node", "other", "text"), ("other", "node", "other_text")):
             sizes = pairs.groupBy(end).count()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.kneser_ney import KneserNey
 from tallyloom.llm.support import corpus
 from tallyloom.llm.support.scratch_tables import ScratchTables
-from tallyloom.operators.joins import broadcast_if_small, salted_lookup
+from tallyloom.operators.joins import salted_lookup
 
 ORDER = 2
 QUANTILE = 0.99
@@ -82,8 +82,7 @@ def _split_trusted(
     chosen = scratch.store(chosen.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     is_held_out = corpus.uniform("digest") < HELD_OUT_SHARE
     training = chosen.where(~is_held_out).select("doc_id")
-    training = broadcast_if_small(training, 16 * training.count())
-    return texts.join(training, "doc_id", "left_semi"), chosen.where(is_held_out)
+    return corpus.texts_among(texts, training), chosen.where(is_held_out)
 
 
 def _limits(examples: DataFrame, quantile: float, margin: float) -> DataFrame:

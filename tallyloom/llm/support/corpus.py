@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import broadcast_if_small
+from tallyloom.operators import joins
 
 
 def text() -> Column:
@@ -38,10 +38,23 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", rank: str = "text
     return chosen.union(rows.where(F.col(id_column).isNull()))
 
 
+def texts_among(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``doc_id`` is ``listed``, with any other numbers that the list holds.
+
+    Both have ids of 64 bits. A list of nothing but ids may repeat them. One that is too long to
+    broadcast goes as a Bloom filter of bounded size, which keeps most other texts from the shuffle.
+    """
+    how = "left_semi" if listed.columns == ["doc_id"] else "inner"
+    if 8 * (1 + len(listed.columns)) * listed.count() <= joins.MAX_BROADCAST_BYTES:
+        return texts.join(F.broadcast(listed), "doc_id", how)
+    likely = joins.mark_candidates(texts, listed, "doc_id").where("is_candidate")
+    return likely.drop("is_candidate").join(listed, "doc_id", how)
+
+
 def without_dropped(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """``docs`` with all their columns, once per id, less those whose decision is not ``kept``."""
     dropped = decisions.where(~F.col("kept")).select("doc_id")
-    dropped = broadcast_if_small(dropped, 16 * dropped.count()).alias("dropped")
+    dropped = joins.broadcast_if_small(dropped, 16 * dropped.count()).alias("dropped")
     same_id = F.col("docs.doc_id") == F.col("dropped.doc_id")
     return one_row_per_id(docs).alias("docs").join(dropped, same_id, "left_anti")
 

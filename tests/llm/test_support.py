@@ -10,13 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tallyloom.llm.support import components, shards, spans
+from tallyloom.llm.support import components, corpus, shards, spans
 from tallyloom.llm.support.scratch_tables import ScratchTables
 from tallyloom.llm.support.tasks import map_batches, map_groups
 from tallyloom.llm.support.texts import Texts
 from tallyloom.llm.support.tiles import map_tiles
 from tallyloom.scratch import shared_folder
-from tests.helpers import as_dict, frame, rows_of, settings
+from tests.helpers import as_dict, executed_plan, frame, rows_of, settings
 from tests.llm import brute_force
 
 NUMBER = np.dtype([("number", "i8")])
@@ -55,6 +55,16 @@ def test_components_that_span_many_tasks(spark, at_scale):
         assert as_dict(found) == {node: root for node, root in roots.items() if node != root}
 
 
+def test_listed_texts_are_picked_before_they_are_shuffled(spark, at_scale):
+    texts = spark.range(1000).selectExpr("id AS doc_id", "string(id) AS text")
+    picked = corpus.texts_among(texts, frame(spark, "doc_id long", [(3,), (3,), (None,), (-1,)]))
+    assert rows_of(picked) == [(3, "3")]
+    plan = executed_plan(picked).partition("Initial Plan")[2]
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    tagged = corpus.texts_among(texts, frame(spark, "doc_id long, tag long", [(3, 7), (5, 8)]))
+    assert rows_of(tagged) == [(3, "3", 7), (5, "5", 8)]
+
+
 def test_groups_stay_whole_across_batches(spark):
     def sizes(batch, offsets):
         yield {"key": batch["key"].take(offsets[:-1]), "size": np.diff(offsets)}
