@@ -5,7 +5,8 @@ Three kinds are found by their form: ``assign``, a value given to a name such as
 
 The fourth, ``random``, needs no form. A BPE vocabulary has long tokens for what people write and
 only short ones for noise, so a string with few characters per token is probably generated. Digests
-and identifiers tokenize badly too without being secret, and are excluded first.
+and identifiers tokenize badly too without being secret, and are excluded first. A key of nothing
+but letters of one case passes for a foreign word.
 
 Every row is scanned on its own and whole, also if it repeats another or has no id. A null or empty
 text has no findings, and an empty corpus gives no rows. Other columns, whatever their names, are
@@ -55,6 +56,7 @@ _DIGEST = re.compile(
 )
 # The words and numbers of names such as parseHTTPResponse2 or src/main/user_v2.
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_INNER_NUMBER = re.compile(r"(?<=[A-Za-z])[0-9]+(?=[A-Za-z])")
 _MIN_MEAN_NAME_PART = 3
 _PART_LENGTH = 4096
 
@@ -127,10 +129,17 @@ def _looks_random(
 
 
 def _is_identifier(candidate: str) -> bool:
-    """Names change between letters, capitals and digits far more rarely than noise does."""
+    """Names change between letters, capitals and digits far more rarely than noise does.
+
+    Noise from a small alphabet, such as base32, has longer runs. It shows in many capitals or in
+    several numbers between letters, so the parts of such a string must be twice as long.
+    """
     parts = _NAME_PART.findall(candidate)
     n_changes = len(parts) - len(re.findall("[A-Za-z0-9]+", candidate))
-    return sum(map(len, parts)) >= _MIN_MEAN_NAME_PART * (n_changes + 1) or not parts
+    n_capitals = sum(map(str.isupper, candidate))
+    is_unusual = 3 * n_capitals > len(candidate) or len(_INNER_NUMBER.findall(candidate)) > 1
+    least_mean = _MIN_MEAN_NAME_PART * (2 if is_unusual else 1)
+    return sum(map(len, parts)) >= least_mean * (n_changes + 1) or not parts
 
 
 def _masked(text: str, findings: list[Finding], mask: str) -> str:

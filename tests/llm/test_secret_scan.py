@@ -5,6 +5,8 @@ import random
 import re
 import string
 
+import pytest
+
 from tallyloom.llm.queries import TOKEN_RANKS
 from tallyloom.llm.secret_scan import find_secrets
 from tests.llm import brute_force
@@ -28,12 +30,22 @@ def test_forms_in_random_mixtures_of_their_parts(spark):
     assert [[f for f in found if f[0] != "random"] for found in found_in(spark, texts)] == expected
 
 
-def test_random_strings_are_found_without_a_form(spark):
-    numbers, symbols = random.Random(1), string.ascii_letters + string.digits
+@pytest.mark.parametrize(
+    "symbols, recall",
+    [
+        (string.ascii_letters + string.digits, 0.95),
+        (string.ascii_letters, 0.9),
+        (string.ascii_lowercase + string.digits, 0.9),
+        (string.ascii_uppercase + "234567", 0.9),
+    ],
+    ids=["base62", "letters", "base36", "base32"],
+)
+def test_random_strings_are_found_without_a_form(spark, symbols, recall):
+    numbers = random.Random(1)
     keys = ["".join(numbers.choices(symbols, k=numbers.randint(24, 64))) for _ in range(300)]
     found = found_in(spark, [f"é😀 use {key}." for key in keys])
     hits = [findings == [("random", 7, 7 + len(key))] for key, findings in zip(keys, found)]
-    assert sum(hits) >= 0.95 * len(keys)
+    assert sum(hits) >= recall * len(keys)
 
 
 def test_digests_identifiers_and_words_are_not_random(spark):
@@ -44,6 +56,7 @@ def test_digests_identifiers_and_words_are_not_random(spark):
         f"sha384-{NOISE}{NOISE}==",
         "parseHTTPResponseHeaders2Utf8",
         "xq_zk_vb_tmp_cfg_idx_ptr",
+        "XQ_ZK_VB_TMP_CFG_IDX_V2",
         "usr/lib/x86_64-linux-gnu/libz",
         "ERTHHEONBLEWHNDSTOUHANT",
         "31415926535897932384626433".replace("9", "-"),
