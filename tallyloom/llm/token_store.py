@@ -265,9 +265,11 @@ def _new_file(uri: str, name: str) -> Iterator[pa.NativeFile]:
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft) as stream:
-        yield stream
-    if system.get_file_info(path).type == FileType.NotFound:
-        system.move(draft, path)
-    else:
-        system.delete_file(draft)
+    try:
+        with system.open_output_stream(draft) as stream:
+            yield stream
+        if system.get_file_info(path).type == FileType.NotFound:
+            system.move(draft, path)
+    finally:
+        if system.get_file_info(draft).type != FileType.NotFound:
+            system.delete_file(draft)

@@ -74,7 +74,7 @@ def test_a_task_that_is_run_again_leaves_the_same_files(spark, tmp_path):
     lost.close()
     list(token_store._write_shards(str(tmp_path / "twice"), tokenizer, 500, [batch[:7], batch[7:]]))
     once, twice = (
-        {path.name: path.read_bytes() for path in (tmp_path / name).glob("ids/*.ids")}
+        {path.name: path.read_bytes() for path in (tmp_path / name).glob("ids/*")}
         for name in ("once", "twice")
     )
     assert once == twice
