@@ -7,7 +7,8 @@ corpus and does not depend on how it is partitioned.
 
 Every row is a document, also if it repeats another or has no id: ``row_id`` tells such rows apart.
 A null or empty text is the end id alone; long texts are packed whole. Items of equal size are
-ranked by a hash of their id and position. An empty corpus gives no sequences.
+ranked by a hash of their id and position. An empty corpus gives no sequences. Other columns,
+whatever their names, are ignored.
 """
 
 from collections.abc import Iterator
