@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm.queries import TOKENIZER
+from tallyloom.llm.support import shards
 from tallyloom.operators import joins
 from tests.helpers import as_on_large_data
 
@@ -16,6 +17,12 @@ def encode():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+@pytest.fixture
+def many_shards(spark, monkeypatch):
+    """Operators make a shard per core at least, and then more than a task deals to in one step."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 10 * shards.FAN_OUT)
+
+
 @pytest.fixture
 def at_scale(spark, monkeypatch):
     """Small inputs take the paths of large ones: shuffled joins, salted keys, many blocks."""

@@ -23,10 +23,8 @@ def test_the_plain_model_is_a_distribution():
         assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, shard_bytes", [(1, 2**20), (2, 2**20), (3, 2**20), (3, 3)])
-def test_sharded_perplexities_equal_those_of_the_plain_model(
-    spark, monkeypatch, order, shard_bytes
-):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_sharded_perplexities_equal_those_of_the_plain_model(spark, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "_MAX_HOT_GRAMS", 20)
     if order == 2:
         monkeypatch.setattr(shards, "_MIN_PASS_BYTES", 1)
@@ -37,14 +35,23 @@ def test_sharded_perplexities_equal_those_of_the_plain_model(
         for of in (TRAINING, scored)
     )
     with ScratchTables(spark, "model") as scratch:
-        model = KneserNey.fit(training, order, scratch, shard_bytes)
-        assert (model.n_shards > shards.FAN_OUT) == (shard_bytes == 3)
-        found = model.perplexities(texts, scratch, max_passes=2)
+        found = KneserNey.fit(training, order, scratch).perplexities(texts, scratch, max_passes=2)
         found = as_dict(found.select("doc_id", "perplexity"))
     plain = brute_force.KneserNey(TRAINING, order)
     assert found == pytest.approx(dict(enumerate(map(plain.perplexity, scored))), rel=1e-5)
 
 
+def test_a_model_with_more_shards_than_a_task_deals_to(spark, many_shards):
+    scored = [*TRAINING[:3], prose(100, 20), ""]
+    texts = frame(spark, "doc_id bigint, text string", list(enumerate(scored))).coalesce(2)
+    with ScratchTables(spark, "model") as scratch:
+        model = KneserNey.fit(texts.where("doc_id < 3"), 2, scratch)
+        found = as_dict(model.perplexities(texts, scratch).select("doc_id", "perplexity"))
+    assert model.n_shards > shards.FAN_OUT
+    plain = brute_force.KneserNey(scored[:3], 2)
+    assert found == pytest.approx(dict(enumerate(map(plain.perplexity, scored))), rel=1e-5)
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.01")
     trusted = queries.trusted_documents(spark, folder).where("doc_id % 4 > 0")

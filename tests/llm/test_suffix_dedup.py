@@ -46,11 +46,10 @@ def test_shared_passages_and_copies(spark, at_scale, monkeypatch, fragments_per_
     assert rows_of(found) == brute_force.without_repeated_strings(dict(enumerate(texts)))
 
 
-def test_more_shards_than_a_task_deals_to(spark):
-    texts = [f"{prose(n, 150)} {prose(n % 7, 30)} {prose(999, 20)}" for n in range(80)]
-    assert sum(map(len, texts)) > 15 * shards.FAN_OUT
-    found = remove_repeated_strings(corpus(spark, list(enumerate(texts))), fragments_per_shard=1)
-    assert rows_of(found) == brute_force.without_repeated_strings(dict(enumerate(texts)))
+def test_more_shards_than_a_task_deals_to(spark, many_shards):
+    texts = {n: f"{prose(10 + n, 10)} {prose(n % 2, 20)}" for n in range(5)}
+    found = remove_repeated_strings(corpus(spark, list(texts.items())))
+    assert rows_of(found) == brute_force.without_repeated_strings(texts)
 
 
 @pytest.mark.parametrize("length", [1, 9, 17])
