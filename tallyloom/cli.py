@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -61,35 +61,44 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the command line, with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
+def build_parser(
+    commands: Mapping[str, Callable] = COMMANDS,
+    options: Mapping[str, dict] = _OPTIONS,
+    program: str = "tallyloom",
+    description: str = __doc__,
+) -> argparse.ArgumentParser:
+    """The parser of a command line, with one subcommand per job."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--version", action="version", version=__version__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=name)
+        subparser.set_defaults(command=name, function=command)
         for option in inspect.signature(command).parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 subparser.add_argument(
                     "--" + option.name.replace("_", "-"),
                     required=option.default is option.empty,
                     default=option.default,
-                    **_OPTIONS[option.name],
+                    **options[option.name],
                 )
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
     """Run one command and return its exit status."""
-    options = vars(build_parser().parse_args(argv))
-    name = options.pop("command")
+    options = vars((parser or build_parser()).parse_args(argv))
+    name, command = options.pop("command"), options.pop("function")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = spark or build_session(f"tallyloom {name}")
     started = time.monotonic()
     try:
-        status = COMMANDS[name](spark, **options) or 0
+        status = command(spark, **options) or 0
     except (FileNotFoundError, FileExistsError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
