@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tallyloom
-from tallyloom.llm.support import arrays
+from tallyloom.llm.support import arrays, worker_memory
 from tallyloom.scratch import scratch_folder
 from tallyloom.sources import files
 
@@ -37,6 +37,7 @@ def map_batches(
             batch = pa.RecordBatch.from_pydict(columns, arrow_fields)
             if batch.num_rows:
                 yield batch
+        worker_memory.end_task()
 
     return rows.mapInArrow(run, fields)
 

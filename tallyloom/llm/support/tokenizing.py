@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyloom.llm.support import arrays
+from tallyloom.llm.support import arrays, worker_memory
 from tallyloom.llm.support.texts import Texts, is_white_space
 
 VOCABULARY_FOLDER = "TOKENIZER_DIR"
@@ -29,8 +29,6 @@ _STRINGS_PER_CALL = 128
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
-_encoders: dict[str, Encoder] = {}
-
 
 def read_vocabulary(path: str) -> str:
     """The content of a vocabulary file. A relative path starts at ``$TOKENIZER_DIR``, if set."""
@@ -60,12 +58,12 @@ class SharedTokenizer:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text's ids."""
-        if self.digest not in _encoders:
-            _encoders.clear()
-            _encoders[self.digest] = Encoder(self.definition.value, self.id_type)
-        ids, offsets = _encoders[self.digest].encode(texts)
+        ids, offsets = worker_memory.kept(self.digest, self._new_encoder).encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def _new_encoder(self) -> Encoder:
+        return Encoder(self.definition.value, self.id_type)
+
 
 class Encoder:
     """Gives the ids that the library gives for whole texts, without encoding a word twice.

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tallyloom.llm.support import components, corpus, shards, spans
+from tallyloom.llm.support import components, corpus, shards, spans, worker_memory
 from tallyloom.llm.support.scratch_tables import ScratchTables
 from tallyloom.llm.support.tasks import map_batches, map_groups
 from tallyloom.llm.support.texts import Texts
@@ -124,6 +124,15 @@ def test_tiles_hold_each_pair_with_an_open_member_once(spark):
     assert met == [(low, high) for low in range(9) for high in range(low + 1, 30)]
 
 
+def test_a_worker_keeps_an_object_until_a_task_goes_without_it():
+    first = worker_memory.kept("table", object)
+    worker_memory.end_task()
+    assert worker_memory.kept("table", object) is first
+    worker_memory.end_task()
+    worker_memory.end_task()
+    assert worker_memory.kept("table", object) is not first
+
+
 def test_scratch_tables_go_with_their_job_and_results_stay(spark):
     with pytest.raises(ZeroDivisionError), ScratchTables(spark, "tidy") as scratch:
         result = scratch.result(scratch.store(spark.range(5)).where("id > 2"))
