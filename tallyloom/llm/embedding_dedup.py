@@ -2,8 +2,11 @@
 
 In each *pass* a vector's key is the sides on which it lies of 63 random hyperplanes. Sorted by that
 key, close vectors tend to be neighbours, so each is compared with a window of those after it. The
-pairs that reach the threshold, in double precision, are united over all passes. There are as many
-passes as the largest label needs, and more for as long as they still connect anything.
+pairs that reach the threshold, in double precision, are united over all passes.
+
+Vectors whose keys begin alike form a *run*, and a run that overflows the window is compared in
+tiles. So the chance that a pair meets depends on its angle, not on how crowded the keys are. Each
+label gets the passes that this chance calls for, and more until eight in a row merge nothing in it.
 
 A window cannot hold a large cluster, so the links within each component are then counted exactly.
 Vectors within half the threshold's angle of its centre are all linked to each other, by the
@@ -38,6 +41,7 @@ THRESHOLD = 0.93
 WINDOW = 256
 MISS_RATE = 1e-3
 _KEY_BITS = 63
+_KEYS = "turn int, space string, key bigint, prefix bigint, point bigint"
 # Passes that share their shuffles. More would put as many copies of the vectors on disk at once.
 _PASSES_AT_ONCE = 8
 _WINDOWS_PER_BLOCK = 8
@@ -107,41 +111,45 @@ def _connect(
     seed: int,
     scratch: ScratchTables,
 ) -> DataFrame:
-    """The components of the pairs that the passes find."""
-    largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    n_passes = _count_passes(largest, threshold, window, miss_rate)
-    linked, n_linked = points.sparkSession.createDataFrame([], components.LINKS), 0
+    """The components of the pairs that the passes find. Each space stops on its own."""
+    size, n_bits = F.col("count"), F.col("n_bits")
+    # This many leading bits would narrow evenly spread keys down to half a window.
+    narrowing = F.when(size > window + 1, F.ceil(F.log2(2 * size / window))).otherwise(0)
+    spaces = points.groupBy("space").count()
+    spaces = scratch.store(spaces.withColumns({"n_bits": narrowing, "n_merged": F.lit(0)}))
+    linked = points.sparkSession.createDataFrame([], components.LINKS)
     for first in count(0, _PASSES_AT_ONCE):
-        passes = range(first, first + min(n_passes, _PASSES_AT_ONCE))
-        links = _window_links(points, passes, threshold, window, seed, scratch)
+        most_bits = spaces.agg(F.max(n_bits)).first()[0]
+        if most_bits is None:
+            return linked
+        passes = range(first, first + (_PASSES_AT_ONCE if most_bits else 1))
+        bits = spaces.select("space", "n_bits")
+        searched = salted_lookup(points, bits, ["space"], spaces, F.col("point"), "inner")
+        keys = scratch.store(map_batches(searched, partial(_project, passes, seed), _KEYS))
+        links = _window_links(points, keys, threshold, window)
         linked = components.connected_components(links.union(linked), scratch)
-        n_before, n_linked = n_linked, linked.count()
-        is_settled = n_passes == 1 or n_linked - n_before <= 10 * miss_rate * n_linked
-        if passes.stop >= n_passes and is_settled:
+        if not most_bits:
             return linked
+        linked = _connect_long_runs(points, keys, linked, threshold, window, scratch)
+        merged = points.join(linked, F.col("point") == F.col("node"), "left_semi")
+        merged = merged.groupBy("space").agg(F.count("*").alias("n_merged"))
+        progress = spaces.withColumnRenamed("n_merged", "n_before").join(merged, "space", "left")
+        is_due = _miss_chance(n_bits, threshold, passes.stop) > miss_rate
+        goes_on = (n_bits > 0) & (is_due | (F.col("n_merged") > F.col("n_before")))
+        unfinished = scratch.store(progress.fillna(0).where(goes_on).drop("n_before"))
+        scratch.release(keys, spaces)
+        spaces = unfinished
 
 
-def _count_passes(n_points: int, threshold: float, window: int, miss_rate: float) -> int:
-    """A pair meets if its keys agree in enough bits to narrow the points down to half a window."""
-    if n_points <= window + 1:
-        return 1
-    chance = (1 - math.acos(threshold) / math.pi) ** math.log2(2 * n_points / window)
-    return max(2, math.ceil(math.log(miss_rate) / math.log1p(-chance)))
+def _miss_chance(n_bits: Column, threshold: float, n_passes: int) -> Column:
+    """The chance that a pair right on the threshold has not shared a run in any of the passes."""
+    return (1 - F.pow(F.lit(1 - math.acos(threshold) / math.pi), n_bits)) ** n_passes
 
 
-def _window_links(
-    points: DataFrame,
-    passes: Sequence[int],
-    threshold: float,
-    window: int,
-    seed: int,
-    scratch: ScratchTables,
-) -> DataFrame:
+def _window_links(points: DataFrame, keys: DataFrame, threshold: float, window: int) -> DataFrame:
     """Rank the keys alone, then send the vectors to blocks of ranks that overlap by a window."""
-    schema = "turn int, space string, key bigint, point bigint"
-    keys = scratch.store(map_batches(points, partial(_project, passes, seed), schema))
-    ranked = OrderedRows.of(keys, ["turn", "space"], ["key", "point"]).scan({"rank": F.lit(1)})
-    scratch.release(keys)
+    ordered = OrderedRows.of(keys.drop("prefix"), ["turn", "space"], ["key", "point"])
+    ranked = ordered.scan({"rank": F.lit(1)})
     block_size, rank = _WINDOWS_PER_BLOCK * window, F.col("rank")
     first_block = F.floor(F.greatest(rank - window, F.lit(0)) / block_size)
     blocks = F.sequence(first_block, F.floor(rank / block_size))
@@ -154,6 +162,42 @@ def _window_links(
     return map_groups(placed, ["turn", "space", "block"], compare, components.LINKS, ["rank"])
 
 
+def _connect_long_runs(
+    points: DataFrame,
+    keys: DataFrame,
+    linked: DataFrame,
+    threshold: float,
+    window: int,
+    scratch: ScratchTables,
+) -> DataFrame:
+    """Extend the components by all pairs within the runs that overflow the window.
+
+    The members of a run's largest component are connected already, and only meet the others.
+    """
+    placed = keys.select(F.concat_ws(":", "turn", "prefix", "space").alias("run"), "point")
+    placed = components.with_component(placed, "point", linked)
+    totals = (
+        F.sum("count").alias("count"),
+        F.max("count").alias("n_settled"),
+        F.max_by("component_id", F.struct("count", "component_id")).alias("largest"),
+    )
+    runs = placed.groupBy("run", "component_id").count().groupBy("run").agg(*totals)
+    runs = runs.withColumn("n_open", F.col("count") - F.col("n_settled"))
+    runs = scratch.store(runs.where((F.col("count") > window + 1) & (F.col("n_open") > 0)))
+    if not runs.isEmpty():
+        members = (
+            salted_lookup(placed, runs.drop("count"), ["run"], runs, F.col("point"), "inner")
+            .withColumn("settled", F.col("component_id") == F.col("largest"))
+            .drop("largest")
+            .join(points.select("point", "embedding").hint("shuffle_hash"), "point")
+        )
+        link = partial(_link_in_tiles, threshold)
+        links = map_tiles(members, "run", "point", 4 * window, link, components.LINKS)
+        linked = components.connected_components(links.union(linked), scratch)
+    scratch.release(runs)
+    return linked
+
+
 def _project(passes: Sequence[int], seed: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
@@ -162,10 +206,12 @@ def _project(passes: Sequence[int], seed: int, batches: Batches) -> Iterator[Col
             units = _unit_vectors(rows["embedding"])
             for turn in passes:
                 planes = np.random.default_rng([seed, turn]).standard_normal((length, _KEY_BITS))
+                keys = (units @ planes > 0) @ (1 << np.arange(_KEY_BITS))
                 yield {
                     "turn": np.full(len(units), turn),
                     "space": rows["space"],
-                    "key": (units @ planes > 0) @ (1 << np.arange(_KEY_BITS)),
+                    "key": keys,
+                    "prefix": keys >> (_KEY_BITS - rows["n_bits"].to_numpy()),
                     "point": rows["point"],
                 }
 
@@ -185,6 +231,15 @@ def _compare_neighbours(
         yield components.contract(*ids[np.concatenate(found, axis=1)])
 
 
+def _link_in_tiles(threshold: float, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[Columns]:
+    roots = batch["component_id"].to_numpy()
+    for left, right in tiles:
+        ones, others = (_unit_vectors(batch["embedding"][side]) for side in (left, right))
+        is_apart = roots[left, None] != roots[right]
+        one, other = (is_apart & (ones @ others.T >= threshold)).nonzero()
+        yield components.contract(roots[left][one], roots[right][other])
+
+
 def _count_links(
     points: DataFrame, linked: DataFrame, threshold: float, block_rows: int, scratch: ScratchTables
 ) -> DataFrame:

@@ -42,5 +42,21 @@ def test_clusters_far_larger_than_the_window(spark, at_scale):
     assert rows_of(found) == brute_force.similar_vectors(rows)
 
 
+def test_a_label_with_a_shared_direction_beside_a_hot_group(spark):
+    numbers = np.random.default_rng(1)
+    crowded = 2.6 + numbers.standard_normal((1200, 128))
+    crowded /= np.linalg.norm(crowded, axis=1, keepdims=True)
+    firsts, aside = crowded[:40], numbers.standard_normal((40, 128))
+    aside -= (aside * firsts).sum(axis=1, keepdims=True) * firsts
+    along, across = at_angle(0.931)
+    partners = along * firsts + across * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    hot = 1 + 0.02 * numbers.standard_normal((2500, 128))
+    points = np.vstack([crowded, partners, hot])
+    rows = [(n, point.tolist(), int(n >= 1240)) for n, point in enumerate(points)]
+    found = rows_of(similar_vectors(vectors(spark, rows), window=6))
+    n_wrong = len(set(brute_force.similar_vectors(rows)) - set(found))
+    assert (n_wrong, len(found)) == (0, len(rows))
+
+
 def test_an_empty_table(spark):
     assert similar_vectors(vectors(spark, [])).isEmpty()
