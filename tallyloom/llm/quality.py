@@ -4,14 +4,21 @@ All trusted documents are used. Four fifths of their different texts train the m
 are held out to show what perplexity good text has in each language, since text that the model has
 seen scores far better than new text. A language's limit is a quantile of those, times a margin.
 
+A language with too few held-out texts has a limit too. The model knows it less well, so the
+quantile of all languages together could reject all of it. That is raised to the language's own
+trusted texts, and to the median of its unseen texts plus what good text exceeds such a median by.
+A language without trusted texts and with hardly any others has the pooled limit alone. The median
+presumes that most of a language is good text, and that the model knows some of its words; where
+either fails, junk passes until the language has more trusted texts.
+
 A document without words has no perplexity and is rejected; long texts count whole. Null is a
-language of its own. A language with too few held-out documents has no limit, and keeps all
-documents with words. A perplexity that ties with the limit is kept. Rows that share an id are one
+language of its own. A perplexity that ties with the limit is kept. Rows that share an id are one
 document, with the greatest of their texts; rows without an id get no decision. An empty corpus
 gives no rows. Other columns, whatever their names, decide nothing and stay with their rows.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.kneser_ney import KneserNey
@@ -45,17 +52,18 @@ def judge_quality(
     columns = F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), corpus.text()
     rows = corpus.one_row_per_id(named.select(*columns).toDF("doc_id", "lang", "text"))
     texts = rows.select("doc_id", "text")
-    languages = rows.select("doc_id", "lang", F.array("lang").alias("language"))
+    digest = F.xxhash64("text").alias("digest")
+    languages = rows.select("doc_id", "lang", F.array("lang").alias("language"), digest)
     with ScratchTables(docs.sparkSession, "quality") as scratch:
-        training, held_out = _split_trusted(texts, trusted, scratch)
+        training, chosen = _split_trusted(texts, trusted, scratch)
         model = KneserNey.fit(training, order, scratch)
         scored = scratch.store(languages.join(model.perplexities(texts, scratch), "doc_id"))
-        examples = scored.where("n_tokens > 1").join(held_out, "doc_id", "left_semi")
-        limits = _limits(examples, quantile, margin)
+        examples = scored.where("n_tokens > 1").join(chosen, "doc_id", "left")
+        limits = _limits(examples, quantile, margin, scratch)
         sizes = scored.groupBy("language").count()
         judged = salted_lookup(scored, limits, ["language"], sizes, F.col("doc_id"))
         has_words = F.col("n_tokens") > 1
-        is_plausible = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
+        is_plausible = F.col("perplexity") <= F.col("max_perplexity")
         return scratch.result(
             judged.select(
                 "doc_id",
@@ -76,27 +84,64 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, **options) -> DataFram
 def _split_trusted(
     texts: DataFrame, trusted: DataFrame, scratch: ScratchTables
 ) -> tuple[DataFrame, DataFrame]:
-    """The texts to train on and the ids to hold out. Of equal texts, only one is either."""
+    """The texts to train on, and ``doc_id, is_held_out`` of one copy of each trusted text."""
     digests = texts.select("doc_id", F.xxhash64("text").alias("digest"))
     chosen = digests.join(trusted.select("doc_id"), "doc_id", "left_semi")
     chosen = scratch.store(chosen.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     is_held_out = corpus.uniform("digest") < HELD_OUT_SHARE
     training = chosen.where(~is_held_out).select("doc_id")
-    return corpus.texts_among(texts, training), chosen.where(is_held_out)
+    roles = chosen.select("doc_id", is_held_out.alias("is_held_out"))
+    return corpus.texts_among(texts, training), roles
+
+
+def _limits(
+    examples: DataFrame, quantile: float, margin: float, scratch: ScratchTables
+) -> DataFrame:
+    """The ``max_perplexity`` of every language. ``is_held_out`` is null for an untrusted text."""
+    step, count, is_held_out = F.col("step"), F.col("count"), F.col("is_held_out")
+    different = examples.groupBy("language", "digest").agg(
+        F.ceil(F.log(F.min("perplexity")) / _STEP).alias("step"),
+        F.max(is_held_out).alias("is_held_out"),
+    )
+    steps = scratch.store(different.groupBy("language", "step", "is_held_out").count())
+    held_out, is_unseen = steps.where(is_held_out), F.coalesce(is_held_out, F.lit(True))
+    levels = steps.groupBy("language").agg(
+        F.percentile(F.when(is_unseen, step), 0.5, count).alias("median"),
+        F.sum(F.when(is_unseen, count)).alias("n_unseen"),
+        F.max(F.when(is_held_out.isNotNull(), step)).alias("worst_trusted"),
+    )
+    pooled = _pooled_quantile(held_out, step, quantile)
+    above_median = F.ceil(step - F.col("median"))
+    excess = _pooled_quantile(held_out.join(levels, "language"), above_median, quantile)
+
+    own, worst_trusted = F.col("own"), F.col("worst_trusted")
+    has_level = worst_trusted.isNotNull() | (F.col("n_unseen") >= MIN_HELD_OUT) | (pooled is None)
+    usual = F.when(has_level, F.col("median"))
+    fallback = F.greatest(F.lit(pooled), worst_trusted, usual + max(excess or 0, 0))
+    limit = F.when(F.col("n_held_out") >= MIN_HELD_OUT, own).otherwise(fallback)
+    known = levels.join(_quantiles(held_out, quantile), "language", "left")
+    return known.select("language", (F.exp(limit * _STEP) * margin).alias("max_perplexity"))
+
+
+def _pooled_quantile(held_out: DataFrame, step: Column, quantile: float) -> int | None:
+    """The quantile over all languages, from a bounded number of steps. None without any texts."""
+    counts = dict(held_out.groupBy(step).agg(F.sum("count")).collect())
+    if not counts:
+        return None
+    weights = list(counts.values())
+    return int(np.quantile(list(counts), quantile, weights=weights, method="inverted_cdf"))
 
 
-def _limits(examples: DataFrame, quantile: float, margin: float) -> DataFrame:
+def _quantiles(held_out: DataFrame, quantile: float) -> DataFrame:
     """The windows run over the steps of a language, whose number is bounded."""
     language = Window.partitionBy("language")
-    steps = examples.groupBy("language", F.ceil(F.log("perplexity") / _STEP).alias("step")).count()
     totals = {
         "n_up_to": F.sum("count").over(language.orderBy("step")),
-        "n_examples": F.sum("count").over(language),
+        "n_held_out": F.sum("count").over(language),
     }
     return (
-        steps.withColumns(totals)
-        .where(F.col("n_examples") >= MIN_HELD_OUT)
-        .where(F.col("n_up_to") >= quantile * F.col("n_examples"))
-        .groupBy("language")
-        .agg((F.exp(F.min("step") * _STEP) * margin).alias("max_perplexity"))
+        held_out.withColumns(totals)
+        .where(F.col("n_up_to") >= quantile * F.col("n_held_out"))
+        .groupBy("language", "n_held_out")
+        .agg(F.min("step").alias("own"))
     )

@@ -57,11 +57,23 @@ def test_held_out_labels_are_predicted(spark, data_root):
     trusted = queries.trusted_documents(spark, folder).where("doc_id % 4 > 0")
     judged = judge_quality(queries.read_table(spark, folder, "documents"), trusted)
     unseen = queries.read_table(spark, folder, "labels").join(trusted, "doc_id", "left_anti")
-    outcomes = judged.dropna(subset="max_perplexity").join(unseen, "doc_id")
+    outcomes = judged.join(unseen, "doc_id")
     kept = as_dict(outcomes.selectExpr("quality", "int(kept) AS n").groupBy("quality").avg("n"))
     assert kept[1] >= 0.97 and kept[0] <= 0.15
 
 
+def test_languages_with_few_trusted_texts_lose_junk_and_keep_good_text(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    offered = docs.where("lang = 'en' OR lang IN ('de', 'es') AND doc_id % 6 = 0")
+    trusted = queries.trusted_documents(spark, folder).join(offered, "doc_id", "left_semi")
+    outcomes = judge_quality(docs, trusted).join(labels.join(trusted, "doc_id", "anti"), "doc_id")
+    shares = outcomes.selectExpr("lang", "quality", "int(kept) AS n").groupBy("lang", "quality")
+    kept = {(lang, quality): share for lang, quality, share in shares.avg("n").collect()}
+    assert kept["de", 0] <= 0.15 and kept["es", 0] <= 0.15
+    assert all(kept[lang, 1] >= 0.97 for lang in ("de", "es", "fr"))
+
+
 def test_odd_rows(spark):
     good = [(1000 + n, prose(n, 300), ["en", None][n % 2], "src") for n in range(120)]
     junk = [(n, "BUY!! NOW!! " * 20, lang, "s") for n, lang in enumerate(["en", None, "xx"], 2000)]
@@ -71,8 +83,8 @@ def test_odd_rows(spark):
     n_words = {n: len(brute_force.WORD.findall(text)) for n, text in texts_by_id(rows).items()}
     assert {doc_id: row.n_words for doc_id, row in judged.items()} == n_words
     assert [(judged[n].perplexity, judged[n].kept) for n in (-20, -10, 0)] == [(None, False)] * 3
-    assert [judged[n].kept for n in (2000, 2001, 2002)] == [False, False, True]
-    assert judged[2002].max_perplexity is None
+    assert [judged[n].kept for n in (2000, 2001, 2002)] == [False, False, False]
+    assert all(row.max_perplexity for row in judged.values())
     assert judged[40].perplexity == judged[50].perplexity
     assert all(judged[n].kept for n in (40, 120, *range(1000, 1120)))
 
