@@ -1,8 +1,12 @@
 """Removing repeated lines or paragraphs, and repeated passages inside them.
 
 A *unit* is a line, or a paragraph: the lines between blank ones. Passages are also pasted into the
-middle of lines, so runs of words are units too. They start at words that the text itself picks, by
-the least hash within a stretch, so that all copies of a passage are cut alike.
+middle of lines, so the run of words that starts at each word is a unit too.
+
+A row per run would be many times the text. So each run has a *core*, a part of it that its own
+words pick by the least hash, and neighbouring runs with the same core travel as one *stretch*.
+Equal runs have equal cores. A repeated stretch goes whole, and runs are compared one by one only
+where different stretches share a core.
 
 Units are compared as sequences of words, regardless of spacing, case and Unicode composition, by a
 128-bit digest. Of equal units, the one in the document of least rank, then least id, and then the
@@ -17,6 +21,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +35,12 @@ from tallyloom.operators.joins import salted_lookup
 # How many line ends lie between two units at least.
 UNITS = {"line": 1, "paragraph": 2}
 PASSAGE_WORDS = 32
+_RUNS_AT_ONCE = 2**14
 _DIGEST = ["digest_high", "digest_low"]
+# A line or paragraph counts for no runs.
 _OCCURRENCES = (
     "digest_high bigint, digest_low bigint, rank double, doc_id bigint, start int, end int,"
-    " is_passage boolean"
+    " n_runs int"
 )
 
 
@@ -49,8 +56,8 @@ def remove_repeated_units(
     were ``removed``, in code points of the original, and how many of the units that went were lines
     or paragraphs (``n_units``) and how many were runs of ``passage_words`` (``n_passages``).
 
-    Any repeated passage of one and a half times ``passage_words`` is found; less than half as many
-    of its words may remain at either end. With None, only whole lines or paragraphs are compared.
+    Any repeated passage of at least ``passage_words`` goes whole. With None, only whole lines or
+    paragraphs are compared.
     """
     if unit not in UNITS or (passage_words is not None and passage_words < 2):
         raise ValueError(f"unit must be one of {list(UNITS)}, and passage_words at least 2")
@@ -58,53 +65,108 @@ def remove_repeated_units(
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     rows = docs.select(doc_id, corpus.text(), rank.alias("rank"))
     ranked = corpus.one_row_per_id(rows.where(F.col("doc_id").isNotNull()))
-    place = F.struct("doc_id", "start")
     with ScratchTables(docs.sparkSession, "line-dedup") as scratch:
         list_units = partial(_list_units, UNITS[unit], passage_words)
-        occurrences = scratch.store(map_batches(ranked, list_units, _OCCURRENCES))
-        # Counting first is a cheap hash aggregation, and leaves few rows to be ranked.
-        repeated = scratch.store(occurrences.groupBy(*_DIGEST).count().where("count > 1"))
-        repeats = scratch.store(
-            salted_lookup(occurrences, repeated, _DIGEST, repeated, place, "left_semi")
-        )
-        scratch.release(occurrences)
-        order = F.struct("rank", "doc_id", "start")
-        earliest = repeats.groupBy(*_DIGEST).agg(F.min(order).alias("earliest"))
-        ranked_repeats = salted_lookup(repeats, earliest, _DIGEST, repeated, place)
-        later = ranked_repeats.where(order > F.col("earliest"))
+        occurrences = map_batches(ranked, list_units, f"{_OCCURRENCES}, core bigint")
+        units = _mark_later(occurrences, "core", scratch)
+        later = units.where("is_later").drop("core")
+        if passage_words:
+            stretches = units.where("n_runs > 0 AND NOT is_later")
+            runs = _runs_with_shared_cores(ranked, stretches, passage_words, scratch)
+            later = later.unionByName(_mark_later(runs, "digest_high", scratch).where("is_later"))
         removals = scratch.result(
             later.groupBy("doc_id").agg(
                 F.collect_list(F.struct("start", "end")).alias("removed"),
-                F.count_if(~F.col("is_passage")).alias("n_units"),
-                F.count_if("is_passage").alias("n_passages"),
+                F.count_if(F.col("n_runs") == 0).alias("n_units"),
+                F.sum("n_runs").alias("n_passages"),
             )
         )
     cut = spans.cut_out(ranked.drop("rank"), removals, in_characters=True)
     return cut.select("doc_id", "length", "text", "removed", "n_units", "n_passages").fillna(0)
 
 
+def _mark_later(occurrences: DataFrame, key: str, scratch: ScratchTables) -> DataFrame:
+    """Those whose ``key`` recurs, and whether each ``is_later`` than one of equal digest."""
+    occurrences, place = scratch.store(occurrences), F.struct("doc_id", "start")
+    # Counting first is a cheap hash aggregation, and leaves few rows to be ranked.
+    shared = scratch.store(occurrences.groupBy(key).count().where("count > 1"))
+    repeats = scratch.store(salted_lookup(occurrences, shared, [key], shared, place, "left_semi"))
+    scratch.release(occurrences, shared)
+    order = F.struct("rank", "doc_id", "start")
+    totals = F.min(order).alias("earliest"), F.count("*").alias("count")
+    repeated = scratch.store(repeats.groupBy(*_DIGEST).agg(*totals).where("count > 1"))
+    marked = salted_lookup(repeats, repeated.drop("count"), _DIGEST, repeated, place)
+    is_later = F.coalesce(order > F.col("earliest"), F.lit(False))
+    marked = scratch.store(marked.withColumn("is_later", is_later).drop("earliest"))
+    scratch.release(repeats, repeated)
+    return marked
+
+
+def _runs_with_shared_cores(
+    ranked: DataFrame, stretches: DataFrame, n_words: int, scratch: ScratchTables
+) -> DataFrame:
+    """Every run of those ``stretches``, all different, whose core is also that of another."""
+    shared = scratch.store(stretches.groupBy("core").count().where("count > 1"))
+    place = F.struct("doc_id", "start")
+    alike = salted_lookup(stretches, shared, ["core"], shared, place, "left_semi")
+    listed = F.collect_list(F.struct("start", "n_runs")).alias("stretches")
+    wanted = scratch.store(alike.groupBy("doc_id").agg(listed))
+    texts = corpus.texts_among(ranked, wanted.select("doc_id"))
+    texts = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    return map_batches(texts, partial(_list_runs, n_words), _OCCURRENCES)
+
+
 def _list_units(n_line_ends: int, passage_words: int | None, batches: Batches) -> Iterator[Columns]:
     for rows, texts in in_portions(batches):
-        words = texts.words()
-        # Neither step makes or joins ASCII white space, so the words still correspond one to one.
-        hashes = Texts.of(pc.utf8_normalize(pc.utf8_lower(rows["text"]), "NFD")).words().hashes()
-        kinds = [_blocks(texts, words, n_line_ends)]
+        words, hashes = texts.words(), _word_hashes(rows)
+        first, n_words, starts, ends = _blocks(texts, words, n_line_ends)
+        digests = _digests(hashes, first, n_words, is_passage=False)
+        places = _places(rows, texts, starts, ends)
+        yield {**digests, **places, "n_runs": np.zeros_like(first), "core": digests["digest_high"]}
         if passage_words:
-            kinds.append(_passages(words, hashes, passage_words))
-        for kind, (first, n_words, starts, ends) in enumerate(kinds):
-            owner = np.searchsorted(words.offsets, first, side="right") - 1
-            offsets, positions = arrays.offsets_of(n_words), arrays.ranges(0, n_words)
-            salts = (2 * positions + kind).view(np.uint64) * arrays.GOLDEN
-            terms = arrays.mix(hashes[positions + first.repeat(n_words)] + salts)
-            yield {
-                "digest_high": arrays.sums(terms, offsets).view(np.int64),
-                "digest_low": arrays.sums(arrays.mix(terms), offsets).view(np.int64),
-                "rank": rows["rank"].take(owner),
-                "doc_id": rows["doc_id"].take(owner),
-                "start": starts - texts.offsets[owner],
-                "end": ends - texts.offsets[owner],
-                "is_passage": np.full(len(first), kind == 1),
-            }
+            first, n_runs, cores = _stretches(words, hashes, passage_words)
+            n_words = n_runs + passage_words - 1
+            places = _places(rows, texts, words.starts[first], words.ends[first + n_words - 1])
+            yield {**_digests(hashes, first, n_words), **places, "n_runs": n_runs, "core": cores}
+
+
+def _list_runs(n_words: int, batches: Batches) -> Iterator[Columns]:
+    for rows, texts in in_portions(batches):
+        words, hashes = texts.words(), _word_hashes(rows)
+        starts, n_runs = (field.to_numpy() for field in rows["stretches"].flatten().flatten())
+        owner = arrays.owners(pc.list_value_length(rows["stretches"]).to_numpy())
+        runs = arrays.ranges(np.searchsorted(words.starts, texts.offsets[owner] + starts), n_runs)
+        for first in np.array_split(runs, len(runs) // _RUNS_AT_ONCE + 1):
+            digests = _digests(hashes, first, np.full(len(first), n_words))
+            places = _places(rows, texts, words.starts[first], words.ends[first + n_words - 1])
+            yield {**digests, **places, "n_runs": np.ones_like(first)}
+
+
+def _word_hashes(rows: pa.RecordBatch) -> np.ndarray:
+    # Neither step makes or joins ASCII white space, so the words still correspond one to one.
+    return Texts.of(pc.utf8_normalize(pc.utf8_lower(rows["text"]), "NFD")).words().hashes()
+
+
+def _digests(
+    hashes: np.ndarray, first: np.ndarray, n_words: np.ndarray, is_passage: bool = True
+) -> Columns:
+    offsets, positions = arrays.offsets_of(n_words), arrays.ranges(0, n_words)
+    salts = (2 * positions + is_passage).view(np.uint64) * arrays.GOLDEN
+    terms = arrays.mix(hashes[positions + first.repeat(n_words)] + salts)
+    return {
+        "digest_high": arrays.sums(terms, offsets).view(np.int64),
+        "digest_low": arrays.sums(arrays.mix(terms), offsets).view(np.int64),
+    }
+
+
+def _places(rows: pa.RecordBatch, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Columns:
+    owner = np.searchsorted(texts.offsets, starts, side="right") - 1
+    return {
+        "rank": rows["rank"].take(owner),
+        "doc_id": rows["doc_id"].take(owner),
+        "start": starts - texts.offsets[owner],
+        "end": ends - texts.offsets[owner],
+    }
 
 
 def _blocks(texts: Texts, words: Words, n_line_ends: int) -> tuple[np.ndarray, ...]:
@@ -119,11 +181,15 @@ def _blocks(texts: Texts, words: Words, n_line_ends: int) -> tuple[np.ndarray, .
     return first, np.diff(bounds), line_starts[line[first]], line_starts[line[last] + 1]
 
 
-def _passages(words: Words, hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
-    """The same for runs of words. One starts within every stretch of half their length."""
+def _stretches(words: Words, hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
+    """The first word, the number of runs of ``n_words``, and the core's hash of each stretch."""
+    # A core starts in the first half of its run, and is as long as still fits from there.
+    n_choices = n_words // 2
     pairs = arrays.mix(hashes[:-1] * arrays.GOLDEN + hashes[1:])
     placed = pairs << 32 | np.arange(len(pairs), dtype=np.uint64)
-    least = arrays.sliding_minimum(placed, n_words // 2)
-    first = (least[arrays.run_offsets(least)[:-1]] & 0xFFFFFFFF).astype(np.int64)
-    first = first[first + n_words <= words.offsets[np.searchsorted(words.offsets, first, "right")]]
-    return first, np.full(len(first), n_words), words.starts[first], words.ends[first + n_words - 1]
+    runs = arrays.ranges(words.offsets[:-1], np.maximum(words.counts - n_words + 1, 0))
+    picked = (arrays.sliding_minimum(placed, n_choices)[runs] & 0xFFFFFFFF).astype(np.int64)
+    bounds = arrays.run_offsets(picked)
+    heads = bounds[:-1]
+    cores = _digests(hashes, picked[heads], np.full(len(heads), n_words - n_choices + 1))
+    return runs[heads], np.diff(bounds), cores["digest_high"]

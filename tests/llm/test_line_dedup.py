@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.line_dedup import remove_repeated_units
 from tests.helpers import as_dict, rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, odd_rows, prose, texts_by_id
+from tests.llm.corpora import corpus, edited, odd_rows, prose, texts_by_id
 
 
 def without_repeated_lines(texts: dict[int, str]) -> list[tuple]:
@@ -48,6 +48,18 @@ def test_passages_inside_lines_go_and_other_text_stays(spark, at_scale):
         assert row.text.startswith(before[:-12]) and row.text.endswith(after[12:])
 
 
+def test_repeated_passages_go_to_their_last_word(spark):
+    source = prose(1, 400)
+    passages = [" ".join(source.split()[7 * n :][: 30 + n]) for n in range(40)]
+    pasted = [f"before{n} {passage} after{n}" for n, passage in enumerate(passages)]
+    texts = [source, *pasted, edited(source, 100, 133)]
+    found = remove_repeated_units(corpus(spark, list(enumerate(texts))))
+    expected = [(n, texts[n], 0) for n in range(3)]
+    expected += [(n + 1, f"before{n}  after{n}", n - 1) for n in range(2, 40)]
+    expected += [(41, " changed100  changed133 ", 398 - 3 * 31)]
+    assert rows_of(found.select("doc_id", "text", "n_passages")) == expected
+
+
 def test_passages_in_odd_rows_leave_what_the_spans_say(spark):
     texts = texts_by_id(odd_rows())
     found = {row.doc_id: row for row in remove_repeated_units(corpus(spark, odd_rows())).collect()}
