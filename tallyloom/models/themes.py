@@ -6,27 +6,37 @@ its occurrences go to each theme. Each iteration reads all events.
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
 from tallyloom.operators.events import without_retries
-from tallyloom.operators.joins import salted_lookup
+from tallyloom.operators.joins import most_used
+from tallyloom.operators.partitioning import pinned
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# A model of up to this many credits, of 8 bytes each, is broadcast; a larger one is joined.
+# Up to this many credits, of 8 bytes each, are broadcast; those of rarer words are shuffled.
 MAX_BROADCAST_CREDITS = 2**23
 
+# When credits are shuffled, a task works on a block of events with about this many words at most.
+OCCURRENCES_PER_BLOCK = 2**24
+
+_EVENTS_PER_SLICE = 2**17
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 class Themes(NamedTuple):
     """What was found.
@@ -60,12 +70,21 @@ class ThemeFinder:
         events = without_retries(texts.select("event_id", "text"))
         kept = stop_list.keep_words(events, words(F.col("text")))
         hashes = F.transform("kept", lambda word: F.xxhash64(word)).alias("hashes")
-        bags = materialize(kept.select("event_id", "kept", hashes), "word-bags")
+        bags = materialize(kept.select("event_id", "kept"), "word-bags")
         counts = bags.select(F.explode("kept").alias("word")).groupBy("word").count()
-        start = materialize(counts.withColumn("credits", self._random_credits()), "theme-credits")
-        is_small = start.count() * self.n_themes <= self.max_broadcast_credits
-        model = (_BroadcastModel if is_small else _JoinedModel)(self, bags, start)
+        start = materialize(counts, "word-counts").withColumn("credits", self._random_credits())
+        hashed = bags.select("event_id", hashes)
+        if start.count() * self.n_themes <= self.max_broadcast_credits:
+            model = _BroadcastModel(self, materialize(hashed, "word-hashes"), start)
+            return self._fit(model, n_leading)
+        with closing(_SplitModel(self, hashed, start)) as model:
+            return self._fit(model, n_leading)
+
+    def per_theme(self, value: Callable[[int], Column]) -> Column:
+        """An array of ``value(theme)``."""
+        return F.array(*map(value, range(self.n_themes)))
 
+    def _fit(self, model: "_BroadcastModel | _SplitModel", n_leading: int) -> Themes:
         moved_before = 0.0
         for done in range(1, self.iterations + 1):
             moved = model.improve()
@@ -78,32 +97,23 @@ class ThemeFinder:
         weights = F.posexplode("mix").alias("theme_id", "weight")
         event_mixes = model.mixes().select("event_id", weights)
         theme_id = F.col("theme_id").cast("bigint")
+        leading_words = self._leading_words(model.table(), model.sizes().tolist(), n_leading)
         return Themes(
-            self._leading_words(model.table(), n_leading).withColumn("theme_id", theme_id),
+            leading_words.withColumn("theme_id", theme_id),
             event_mixes.withColumn("theme_id", theme_id),
         )
 
-    def per_theme(self, value: Callable[[int], Column]) -> Column:
-        """An array of ``value(theme)``."""
-        return F.array(*map(value, range(self.n_themes)))
-
-    def sizes(self, table: DataFrame) -> np.ndarray:
-        """The sum of each theme's credits."""
-        sums = self.per_theme(lambda theme: F.coalesce(F.sum(F.col("credits")[theme]), F.lit(0.0)))
-        return np.array(table.agg(sums).first()[0])
-
     def _random_credits(self) -> Column:
         def draw(theme: int) -> Column:
             return 20 + 8 * (F.xxhash64("word", F.lit(self.seed), F.lit(theme)) / 2.0**63)
 
         return self.per_theme(draw)
 
-    def _leading_words(self, table: DataFrame, k: int) -> DataFrame:
+    def _leading_words(self, table: DataFrame, sizes: list[float], k: int) -> DataFrame:
         """The words that add most to a theme's divergence from the log as a whole.
 
         By share alone, the same common words would lead every theme.
         """
-        sizes = self.sizes(table).tolist()
         credited = table.select("*", F.posexplode("credits").alias("theme_id", "credit"))
         weight = F.try_divide("credit", F.lit(sizes)[F.col("theme_id")])
         divergence = weight * F.log(weight * sum(sizes) / F.col("count"))
@@ -117,16 +127,29 @@ def _scales(sizes: np.ndarray) -> np.ndarray:
     return sizes.mean() / np.maximum(sizes, 1e-100)
 
 
+def _fetch(start: DataFrame, n_themes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words' hashes in order, and their credits with one row per theme."""
+    fetched = start.select("hash", "credits").toArrow().sort_by("hash")
+    by_word = fetched["credits"].combine_chunks().flatten().to_numpy()
+    return fetched["hash"].to_numpy(), by_word.reshape(-1, n_themes).T
+
+
+def _add_up(partial_sums: DataFrame, names: list[str], n_columns: int) -> np.ndarray:
+    """The tasks' credits summed per ``column``, with one row per theme."""
+    summed = partial_sums.groupBy("column").sum(*names)
+    columns, *totals = (column.to_numpy() for column in summed.toArrow().columns)
+    credits = np.zeros((len(names), n_columns))
+    credits[:, columns] = totals
+    return credits
+
+
 class _BroadcastModel:
     """Credits as a matrix that every task gets, so that an iteration shuffles no event."""
 
     def __init__(self, settings: ThemeFinder, bags: DataFrame, start: DataFrame):
         self._settings, self._bags = settings, bags
         self._words = start.withColumn("hash", F.xxhash64("word"))
-        fetched = self._words.select("hash", "credits").toArrow().sort_by("hash")
-        self._hashes = fetched["hash"].to_numpy()
-        by_word = fetched["credits"].combine_chunks().flatten().to_numpy()
-        self._credits = by_word.reshape(-1, settings.n_themes).T
+        self._hashes, self._credits = _fetch(self._words, settings.n_themes)
         self._names = [f"theme_{theme}" for theme in range(settings.n_themes)]
 
     def improve(self) -> float:
@@ -144,10 +167,7 @@ class _BroadcastModel:
 
         schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
         partial_sums = self._bags.select("hashes").mapInArrow(credit, schema)
-        summed = partial_sums.groupBy("column").sum(*names)
-        columns, *totals = (column.to_numpy() for column in summed.toArrow().columns)
-        before, self._credits = self._credits, np.zeros(shape)
-        self._credits[:, columns] = totals
+        before, self._credits = self._credits, _add_up(partial_sums, names, len(self._hashes))
         return np.abs(self._credits - before).sum() / max(2 * self._credits.sum(), 1)
 
     def mixes(self) -> DataFrame:
@@ -161,7 +181,7 @@ class _BroadcastModel:
                 lists = pa.ListArray.from_arrays(offsets, mixes.T.ravel())
                 yield pa.record_batch({"event_id": batch["event_id"], "mix": lists})
 
-        return self._bags.drop("kept").mapInArrow(mix, "event_id bigint, mix array<double>")
+        return self._bags.mapInArrow(mix, "event_id bigint, mix array<double>")
 
     def table(self) -> DataFrame:
         """``word, count, credits``"""
@@ -169,13 +189,17 @@ class _BroadcastModel:
         joined = self._words.join(self._bags.sparkSession.createDataFrame(columns), "hash")
         return joined.select("word", "count", F.array(*self._names).alias("credits"))
 
+    def sizes(self) -> np.ndarray:
+        """The sum of each theme's credits."""
+        return self._credits.sum(axis=1)
+
     def _weigher(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
         """The E-step, as a closure, which executors can run without having this package.
 
         It returns the model's column for each occurrence in a batch and, per event, their number
         and the event's mix, with one row per theme.
         """
-        scaled = self._credits * _scales(self._credits.sum(axis=1))[:, None]
+        scaled = self._credits * _scales(self.sizes())[:, None]
         context = self._bags.sparkSession.sparkContext
         model = context.broadcast((self._hashes, np.log(scaled + self._settings.smoothing)))
 
@@ -191,49 +215,144 @@ class _BroadcastModel:
         return weigh
 
 
-class _JoinedModel:
-    """The same steps for a vocabulary of any size, with the credits in a table keyed by word."""
+class _SplitModel:
+    """The same steps for a vocabulary of any size. The events stay in place, in large blocks.
+
+    The credits of the commonest words are a matrix that every task gets. Those of the rare words
+    are a table of each block's part in them, and go only to the blocks that hold the word. An
+    iteration thus shuffles a row for each distinct word of a block, however often it occurs there.
+    """
 
     def __init__(self, settings: ThemeFinder, bags: DataFrame, start: DataFrame):
-        self._settings, self._table = settings, start
-        self._occurrences = bags.select("event_id", F.explode_outer("kept").alias("word"))
+        self._settings, self._spark = settings, bags.sparkSession
+        self._names = [f"theme_{theme}" for theme in range(settings.n_themes)]
+        self._words = start.withColumn("hash", F.xxhash64("word"))
+        per_word = F.lit(settings.n_themes)
+        is_common = most_used(start, "word", "count", per_word, settings.max_broadcast_credits)
+        self._hashes, self._credits = _fetch(self._words.where(is_common), settings.n_themes)
+        sums = settings.per_theme(lambda theme: F.sum(F.col("credits")[theme]))
+        n_occurrences, sizes = start.agg(F.sum("count"), sums).first()
+        self._sizes = np.array(sizes)
+
+        n_cores = self._spark.sparkContext.defaultParallelism
+        self._n_blocks = max(n_cores, math.ceil(n_occurrences / OCCURRENCES_PER_BLOCK))
+        dealt = bags.withColumn("block", F.pmod(F.hash("event_id"), F.lit(self._n_blocks)))
+        self._events = self._in_blocks(dealt).persist()
+        self._cached_sums: list[DataFrame] = []
+        self._done = 0
+
+        held = self._events.select("block", F.explode("hashes").alias("hash")).distinct()
+        rare = self._words.where(~is_common).hint("shuffle_hash")
+        n_holders = F.count("*").over(Window.partitionBy("hash"))
+        parts = {name: F.col("credits")[n] / n_holders for n, name in enumerate(self._names)}
+        self._rare = (
+            held.join(rare, "hash")
+            .withColumns({"is_shared": n_holders > 1, **parts})
+            .select("block", "hash", "is_shared", *self._names)
+        )
 
     def improve(self) -> float:
-        """Credit each event's words to the themes by its mix. Returns the share that moved."""
-        credits = self._settings.per_theme(lambda theme: F.sum(F.col("mix")[theme]))
-        credited = self._mixed().select(F.explode("kept").alias("word"), "mix").groupBy("word")
-        before = self._table.withColumnRenamed("credits", "before")
-        after = before.join(credited.agg(credits.alias("credits")), "word")
-        self._table = materialize(after, "theme-credits").drop("before")
-        changes = self._table.join(before.drop("count"), "word").select(
-            F.inline(F.arrays_zip("credits", "before"))
-        )
-        moved = F.sum(F.abs(F.col("credits") - F.col("before"))) / (2 * F.sum("credits"))
-        return changes.agg(moved).first()[0] or 0.0
+        """Credit each event's words to the themes by its mix. Returns the share that moved.
+
+        Rare words are left out of the share while the common ones alone exceed the tolerance.
+        """
+        weigh, names, n_common = self._weigher(), self._names, len(self._hashes)
+
+        def credit(events: pa.Table, rare: pa.Table) -> pa.Table:
+            sums = np.zeros((len(names), n_common + len(rare)))
+            for columns, lengths, mixes in weigh(events, rare):
+                for total, mix in zip(sums, mixes):
+                    total += np.bincount(columns, np.repeat(mix, lengths), len(total))
+            (seen,) = sums.any(axis=0).nonzero()
+            keys = rare.drop_columns(names).take(pa.array(seen - n_common, mask=seen < n_common))
+            # All rare words share the column after the last, which gives their part of the sizes.
+            values = [*keys.columns, *sums[:, seen], np.minimum(seen, n_common)]
+            return pa.table(values, [*rare.column_names, "column"])
+
+        schema = f"{self._rare.schema.toNullable().toDDL()}, column bigint"
+        partial_sums = self._per_block(credit, schema).persist()
+        self._cached_sums.append(partial_sums)
+        totals = _add_up(partial_sums, names, n_common + 1)
+        rare = partial_sums.where(F.col("column") == n_common).drop("column")
+        self._done += 1
+        is_checkpoint = self._done % _ITERATIONS_PER_CHECKPOINT == 0
+        rare = materialize(rare, "theme-credits") if is_checkpoint else pinned(rare)
+
+        credits, both_ways = totals[:, :-1], max(2 * totals.sum(), 1)
+        moved = np.abs(credits - self._credits).sum() / both_ways
+        if moved <= self._settings.tolerance:
+            moved += self._distance(rare, self._rare) / both_ways
+        self._credits, self._rare, self._sizes = credits, rare, totals.sum(axis=1)
+        if len(self._cached_sums) > 1:
+            self._cached_sums.pop(0).unpersist()
+        return moved
 
     def mixes(self) -> DataFrame:
         """``event_id, mix``"""
-        return self._mixed().drop("kept")
+        weigh, n_themes = self._weigher(), len(self._names)
+
+        def mix(events: pa.Table, rare: pa.Table) -> pa.Table:
+            weights = np.concatenate([mixes.T.ravel() for *_, mixes in weigh(events, rare)])
+            offsets = np.arange(len(events) + 1, dtype=np.int32) * n_themes
+            lists = pa.ListArray.from_arrays(offsets, weights)
+            return pa.table({"event_id": events["event_id"], "mix": lists})
+
+        # Pinning spares the events a second shuffle once they are no longer cached.
+        return pinned(self._per_block(mix, "event_id bigint, mix array<double>"))
 
     def table(self) -> DataFrame:
         """``word, count, credits``"""
-        return self._table
-
-    def _mixed(self) -> DataFrame:
-        settings, table = self._settings, self._table
-        scales = _scales(settings.sizes(table)).tolist()
-
-        def fit(theme: int) -> Column:
-            logs = F.log(F.col("credits")[theme] * scales[theme] + settings.smoothing)
-            return F.coalesce(F.sum(logs), F.lit(0.0))
-
-        odds = settings.per_theme(lambda theme: F.exp(F.col("fit")[theme] - F.array_max("fit")))
-        total = F.aggregate("odds", F.lit(0.0), lambda so_far, one: so_far + one)
-        # A list is no longer than the one event that its words came from.
-        return (
-            salted_lookup(self._occurrences, table, ["word"], table, F.col("event_id"))
-            .groupBy("event_id")
-            .agg(settings.per_theme(fit).alias("fit"), F.collect_list("word").alias("kept"))
-            .withColumn("odds", odds)
-            .select("event_id", "kept", F.transform("odds", lambda one: one / total).alias("mix"))
-        )
+        common = pa.table([self._hashes, *self._credits], ["hash", *self._names])
+        parts = self._rare.select(*common.column_names).union(self._spark.createDataFrame(common))
+        summed = parts.groupBy("hash").agg(F.array(*map(F.sum, self._names)).alias("credits"))
+        return self._words.drop("credits").join(summed, "hash").drop("hash")
+
+    def sizes(self) -> np.ndarray:
+        """The sum of each theme's credits."""
+        return self._sizes
+
+    def close(self) -> None:
+        """Release what is cached. Results stay readable."""
+        for cached in (*self._cached_sums, self._events):
+            cached.unpersist()
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block").sortWithinPartitions("block")
+
+    def _per_block(self, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Apply ``work`` to each block's events and the whole credits of its rare words."""
+        totals = {name: F.sum(name).over(Window.partitionBy("hash")) for name in self._names}
+        shared = self._rare.where("is_shared").withColumns(totals)
+        rare = self._in_blocks(self._rare.where("NOT is_shared").unionByName(shared))
+        blocks = self._events.groupBy("block").cogroup(rare.toDF(*rare.columns).groupBy("block"))
+        return blocks.applyInArrow(work, schema)
+
+    def _distance(self, after: DataFrame, before: DataFrame) -> float:
+        """The sum of the absolute changes to the rare words' credits."""
+        negated = before.withColumns({name: -F.col(name) for name in self._names})
+        change = sum(F.abs(F.sum(name)) for name in self._names).alias("change")
+        changes = after.unionByName(negated).groupBy("hash").agg(change)
+        return changes.agg(F.sum("change")).first()[0] or 0.0
+
+    def _weigher(self) -> Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, ...]]]:
+        """The E-step for a block, slice by slice. Its rare words' columns follow the common."""
+        scales, smoothing = _scales(self._sizes)[:, None], self._settings.smoothing
+        names, step = self._names, _EVENTS_PER_SLICE
+        context = self._spark.sparkContext
+        model = context.broadcast((self._hashes, np.log(self._credits * scales + smoothing)))
+
+        def weigh(events: pa.Table, rare: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+            hashes, logs = model.value
+            credits = np.array([rare[name].to_numpy() for name in names])
+            logs = np.hstack([logs, np.log(credits * scales + smoothing)])
+            known = pa.array(np.concatenate([hashes, rare["hash"].to_numpy()]))
+            waiting = pc.index_in(pc.list_flatten(events["hashes"]), known).to_numpy()
+            for first in range(0, len(events), step):
+                lengths = pc.list_value_length(events["hashes"].slice(first, step)).to_numpy()
+                columns, waiting = np.split(waiting, [lengths.sum()])
+                event = np.repeat(np.arange(len(lengths)), lengths)
+                fit = np.array([np.bincount(event, row[columns], len(lengths)) for row in logs])
+                odds = np.exp(fit - fit.max(axis=0))
+                yield columns, lengths, odds / odds.sum(axis=0)
+
+        return weigh

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
 from tallyloom.functions.times import instant
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, most_used
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 from tallyloom.sources.keyed_table import KeyedTable, Layout
@@ -26,6 +26,9 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 _GAIN_BYTES = 32
 
+# Up to this many topics each get a column, so that a text's gains add up in a single row.
+MAX_TOPIC_COLUMNS = 64
+
 WORD_TOPIC_COUNTS = Layout("word string, topic string, cnt bigint", key=["word", "topic"])
 # No word is empty. This stands once in every event, so that its counts are those of the events.
 _EVENT = ""
@@ -75,14 +78,14 @@ class TopicModel:
         table = by_word.agg(F.sum("cnt").alias("cnt"), F.collect_list(gain).alias("gains"))
         table = materialize(table, "topic-gains")
 
-        row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length("word") + _GAIN_BYTES * F.size("gains")
-        n_words, n_bytes, total = table.agg(F.count("*"), F.sum(row_bytes), F.sum("cnt")).first()
+        n_gains = len(topics) if len(topics) <= MAX_TOPIC_COLUMNS else F.size("gains")
+        row_bytes = _ROW_OVERHEAD_BYTES + F.octet_length("word") + _GAIN_BYTES * n_gains
+        n_words, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
         priors = [int(math.log(n_events) * _SCALE) for _, n_events, _ in per_topic]
         floors = [-int(math.log(max(size + n_words, 1)) * _SCALE) for _, _, size in per_topic]
         if (n_bytes or 0) <= max_broadcast_bytes:
             return cls(topics, priors, floors, table.drop("cnt"))
-        # Each word may take up the share of the broadcast that it has of the text.
-        fits = row_bytes <= F.col("cnt") / total * max_broadcast_bytes
+        fits = most_used(table, "word", "cnt", row_bytes, max_broadcast_bytes)
         common, rare = (table.where(part).drop("cnt") for part in (fits, ~fits))
         return cls(topics, priors, floors, common, rare)
 
@@ -96,18 +99,39 @@ class TopicModel:
         if not self.topics:
             return texts.select(*identity, F.lit(None).cast("string").alias("predicted_topic"))
         tokens = texts.select(*identity, F.explode_outer(words(F.col("text"))).alias("word"))
-        evidence = tokens.join(F.broadcast(stop_list.drop(self.common)), "word", "left")
-        if self.rare is not None:
-            others = stop_list.drop(evidence.where(F.col("gains").isNull()).drop("gains"))
-            evidence = evidence.unionByName(lookup(others, self.rare, ["word"], "left"))
+        add_up = self._sum_columns if len(self.topics) <= MAX_TOPIC_COLUMNS else self._sum_entries
+        summed = add_up(tokens, identity, stop_list)
+        return summed.select(*identity, self._likeliest().alias("predicted_topic"))
+
+    def _evidence(self, tokens: DataFrame, stop_list: StopList, gains: Column) -> DataFrame:
+        """``tokens`` with their words' ``gains``. Rows in which these are null add nothing."""
+        common = stop_list.drop(self.common).withColumn("gains", gains)
+        evidence = tokens.join(F.broadcast(common), "word", "left")
+        if self.rare is None:
+            return evidence
+        others = stop_list.drop(evidence.where(F.col("gains").isNull()).drop("gains"))
+        rare = self.rare.withColumn("gains", gains)
+        return evidence.unionByName(lookup(others, rare, ["word"], "left"))
+
+    def _sum_columns(self, tokens: DataFrame, by: list[str], stop_list: StopList) -> DataFrame:
+        """Each text's ``gains`` and ``n_known``. Its common words cost the shuffle one row."""
+        numbers, by_topic = range(len(self.topics)), F.map_from_entries("gains")
+        filled = F.array(*(F.zeroifnull(F.try_element_at(by_topic, F.lit(n))) for n in numbers))
+        sums = (F.zeroifnull(F.sum(F.col("gains")[n])).alias("gain") for n in numbers)
+        gains = F.array(*(F.struct(F.lit(n).alias("n"), gain) for n, gain in enumerate(sums)))
+        texts = self._evidence(tokens, stop_list, filled).groupBy(*by)
+        return texts.agg(F.count("gains").alias("n_known"), gains.alias("gains"))
+
+    def _sum_entries(self, tokens: DataFrame, by: list[str], stop_list: StopList) -> DataFrame:
+        """The same for any number of topics, with a row for each that a text's words have."""
         gained = F.when(F.col("n").isNotNull(), F.struct("n", "gain"))
         return (
-            evidence.select(*identity, F.posexplode_outer("gains").alias("pos", "entry"))
-            .groupBy(*identity, "entry.n")
+            self._evidence(tokens, stop_list, F.col("gains"))
+            .select(*by, F.posexplode_outer("gains").alias("pos", "entry"))
+            .groupBy(*by, "entry.n")
             .agg(F.sum("entry.gain").alias("gain"), F.count_if(F.col("pos") == 0).alias("n_known"))
-            .groupBy(*identity)
+            .groupBy(*by)
             .agg(F.collect_list(gained).alias("gains"), F.sum("n_known").alias("n_known"))
-            .select(*identity, self._likeliest().alias("predicted_topic"))
         )
 
     def _likeliest(self) -> Column:

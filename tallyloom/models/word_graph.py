@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import neighbours, words
-from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup, salted_lookup
+from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup, most_used, salted_lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Up to this many scores, of 16 bytes each, are broadcast in every iteration; more are shuffled.
+# Up to this many scores, of 16 bytes each, are broadcast in every iteration; the rest are shuffled.
 MAX_BROADCAST_WORDS = 2_000_000
 
 # When scores are shuffled, the links of a word with more neighbours than this are split up.
 LINKS_PER_SHARD = 100_000
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# What a word and its id are taken to need in a broadcast, besides the word's own bytes.
+_NODE_BYTES = 32
 
 
 def word_links(texts: DataFrame, stop_list: StopList) -> DataFrame:
@@ -57,47 +58,46 @@ def rank_words(
         "linked-words",
     )
     n_words, word_bytes = nodes.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
-    edges = _edges(links, nodes, 32 * n_words + (word_bytes or 0))
+    node_bytes = _NODE_BYTES * n_words + (word_bytes or 0)
     if n_words <= max_broadcast_words:
-        graph = _BroadcastGraph(edges)
+        graph = _BroadcastGraph(_edges(links, nodes, node_bytes))
     else:
-        graph = _ShardedGraph(edges, nodes, links_per_shard)
+        is_common = most_used(nodes, "word", "degree", F.lit(1), max_broadcast_words)
+        signed = F.when(is_common, F.col("node")).otherwise(-1 - F.col("node"))
+        nodes = nodes.withColumn("node", signed)
+        graph = _SplitGraph(_edges(links, nodes, node_bytes), nodes, links_per_shard)
 
     scores = nodes.select("node", "strength", "degree", F.lit(1.0).alias("score"))
     try:
         for done in range(1, iterations + 1):
             shares = scores.withColumn("share", F.col("score") / F.col("strength"))
-            received = F.sum(F.col("share") * F.col("weight"))
-            # Links are undirected, so the edges into a word also give its strength and degree.
-            scores = (
-                graph.edges_with(shares)
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.sum("weight").alias("strength"),
-                    F.count("*").alias("degree"),
-                    (1 - damping + damping * received).alias("score"),
-                )
-            )
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+            score = (1 - damping + damping * F.col("received")).alias("score")
+            scores = graph.pass_on(shares).select("node", "strength", "degree", score)
+            if done % graph.iterations_per_checkpoint == 0 or done == iterations:
                 scores = materialize(scores, "word-scores")
                 logger.info("Scored %d words in %d of %d iterations", n_words, done, iterations)
     finally:
-        graph.edges.unpersist()
+        graph.release()
     return nodes.join(scores.select("node", "score"), "node").select("word", "strength", "score")
 
 
 class _BroadcastGraph:
     """Edges grouped by target, so that an iteration needs no shuffle at all.
 
-    No word has more edges than there are words, which the broadcast limit bounds.
+    No word has more edges than there are sources, which the broadcast limit bounds.
     """
 
+    iterations_per_checkpoint = 5
+
     def __init__(self, edges: DataFrame):
         by_target = edges.repartition("target").sortWithinPartitions("node")
         self.edges = by_target.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def edges_with(self, shares: DataFrame) -> DataFrame:
-        return self.edges.join(F.broadcast(shares.select("node", "share")), "node")
+    def pass_on(self, shares: DataFrame) -> DataFrame:
+        return _by_target(self.edges.join(F.broadcast(shares.select("node", "share")), "node"))
+
+    def release(self) -> None:
+        self.edges.unpersist()
 
 
 class _ShardedGraph:
@@ -114,20 +114,78 @@ class _ShardedGraph:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
 
-    def edges_with(self, shares: DataFrame) -> DataFrame:
+    def pass_on(self, shares: DataFrame) -> DataFrame:
         shards = F.explode(F.sequence(F.lit(0), self._n_shards - 1)).alias("shard")
         copies = shares.select("node", shards, "share")
-        return self.edges.join(copies.hint("shuffle_hash"), ["node", "shard"])
+        return _by_target(self.edges.join(copies.hint("shuffle_hash"), ["node", "shard"]))
+
+
+class _SplitGraph:
+    """A graph with too many words to broadcast. The ids of its least linked words are negative.
+
+    Only their scores, and the sums over the few edges that they start, are shuffled.
+    """
+
+    # Both parts read the scores, so a plan over several iterations would double with each.
+    iterations_per_checkpoint = 1
+
+    def __init__(self, edges: DataFrame, nodes: DataFrame, links_per_shard: int):
+        self._is_rare = is_rare = F.col("node") < 0
+        edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        self._common = _BroadcastGraph(edges.where(~is_rare))
+        self._rare = _ShardedGraph(edges.where(is_rare), nodes.where(is_rare), links_per_shard)
+        self._cached = [self._common.edges, self._rare.edges, edges]
+
+    def pass_on(self, shares: DataFrame) -> DataFrame:
+        common = self._common.pass_on(shares.where(~self._is_rare)).alias("common")
+        rare = self._rare.pass_on(shares.where(self._is_rare)).alias("rare")
+        sums = (
+            (F.zeroifnull(f"common.{name}") + F.zeroifnull(f"rare.{name}")).alias(name)
+            for name in ("strength", "degree", "received")
+        )
+        return common.join(rare.hint("shuffle_hash"), "node", "full").select("node", *sums)
+
+    def release(self) -> None:
+        for cached in self._cached:
+            cached.unpersist()
+
+
+def _by_target(edges: DataFrame) -> DataFrame:
+    """Per ``node``, what it has ``received`` over ``edges`` that carry their source's ``share``."""
+    # Links are undirected, so the edges into a word also give its strength and degree.
+    return edges.groupBy(F.col("target").alias("node")).agg(
+        F.sum("weight").alias("strength"),
+        F.count("*").alias("degree"),
+        F.sum(F.col("share") * F.col("weight")).alias("received"),
+    )
 
 
 def _edges(links: DataFrame, nodes: DataFrame, node_bytes: int) -> DataFrame:
-    """Each link in both directions, between the ids that are stored with the words."""
-    for end in ("low", "high"):
-        ids = nodes.select(F.col("word").alias(end), F.col("node").alias(f"{end}_id"))
-        if node_bytes <= MAX_BROADCAST_BYTES:
-            links = links.join(F.broadcast(ids), end)
-        else:
+    """Each link in both directions, between the ids that are stored with the words.
+
+    The ids of the most linked words are broadcast. Only links with another word are shuffled.
+    """
+    if node_bytes <= MAX_BROADCAST_BYTES:
+        numbered = _with_broadcast_ids(links, nodes, "inner")
+    else:
+        size = _NODE_BYTES + F.octet_length("word")
+        common = nodes.where(most_used(nodes, "word", "degree", size, MAX_BROADCAST_BYTES))
+        tried = _with_broadcast_ids(links, common, "left")
+        has_ids = F.col("low_id").isNotNull() & F.col("high_id").isNotNull()
+        others = tried.where(~has_ids).select(*links.columns)
+        for end in ("low", "high"):
             sizes = nodes.select(F.col("word").alias(end), F.col("degree").alias("count"))
-            links = salted_lookup(links, ids, [end], sizes, F.struct("low", "high"))
+            others = salted_lookup(others, _ids(nodes, end), [end], sizes, F.struct("low", "high"))
+        numbered = tried.where(has_ids).unionByName(others)
     both_ways = F.stack(F.lit(2), "low_id", "high_id", "high_id", "low_id")
-    return links.select(both_ways.alias("node", "target"), "weight")
+    return numbered.select(both_ways.alias("node", "target"), "weight")
+
+
+def _with_broadcast_ids(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    for end in ("low", "high"):
+        links = links.join(F.broadcast(_ids(nodes, end)), end, how)
+    return links
+
+
+def _ids(nodes: DataFrame, end: str) -> DataFrame:
+    return nodes.select(F.col("word").alias(end), F.col("node").alias(f"{end}_id"))

@@ -4,8 +4,10 @@ Every count is summed inside each task before the shuffle, so a word that makes
 text costs the shuffle one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from tallyloom.operators.events import with_copies
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 
+# A task holds about this many bytes of first sightings before it merges them or passes them on.
+MAX_HELD_BYTES = 64 * 2**20
+
 
 def tokenize(texts: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace the text by one row per word: ``pos``, counted from 1, and ``word``."""
@@ -75,11 +80,44 @@ def kept_tokens_or_null(texts: DataFrame, stop_list: StopList, by: Sequence[str]
     return stop_list.flag(tokens).select(*by, if_kept.alias("word"))
 
 
-def first_sightings(texts: DataFrame, stop_list: StopList) -> DataFrame:
-    """Per kept word, ``first_seen``: the ``logged_at, event_id, sender`` of its first event."""
-    tokens = tokenize(texts.select("logged_at", "event_id", "sender", "text"))
-    first_seen = F.min(F.struct("logged_at", "event_id", "sender")).alias("first_seen")
-    return stop_list.drop(tokens.groupBy("word").agg(first_seen))
+def first_sightings(
+    texts: DataFrame, stop_list: StopList, max_held_bytes: int = MAX_HELD_BYTES
+) -> DataFrame:
+    """Per kept word, ``first_seen``: the ``logged_at, event_id, sender`` of its first event.
+
+    Spark finds the least of a struct by sorting all rows of a task. So each task first cuts its
+    occurrences down to about one per word, in bounded memory.
+    """
+    order = ["logged_at", "event_id", "sender"]
+
+    def in_order(rows: pa.Table) -> pa.Table:
+        return rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        rows = in_order(pa.concat_tables(parts))
+        return rows.take(pc.index_in(rows["word"].unique(), rows["word"]))
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for batch in batches:
+            events = in_order(pa.table(batch))
+            lists = events["words"].combine_chunks()
+            distinct = lists.flatten().unique()
+            holders = lists.value_parent_indices().take(pc.index_in(distinct, lists.flatten()))
+            held.append(events.select(order).take(holders).append_column("word", distinct))
+            n_bytes += held[-1].nbytes
+            if n_bytes > max_held_bytes:
+                held = [merged(held)]
+                if held[0].nbytes > max_held_bytes / 2:
+                    yield from held.pop().to_batches()
+                n_bytes = sum(part.nbytes for part in held)
+        if held:
+            yield from merged(held).to_batches()
+
+    split = texts.select(*order, words(F.col("text")).alias("words"))
+    schema = f"{texts.select(*order).schema.toNullable().toDDL()}, word string"
+    first_seen = F.min(F.struct(*order)).alias("first_seen")
+    return stop_list.drop(split.mapInArrow(earliest, schema).groupBy("word").agg(first_seen))
 
 
 def remove_stop_words(texts: DataFrame, stop_list: StopList) -> DataFrame:

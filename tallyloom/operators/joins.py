@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 # A Bloom filter has at most this many words of 64 bits, and each key sets so many bits of one word.
 FILTER_WORDS = 2**22
 _BITS_PER_KEY = 3
+_STEPS_PER_DOUBLING = 8
 
 
 def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
@@ -25,6 +26,22 @@ def broadcast_if_small(table: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
 
 
+def most_used(table: DataFrame, key: str, uses: str, size: Column, max_size: int) -> Column:
+    """A condition for the rows of ``table`` with most ``uses`` whose ``size`` fits in ``max_size``.
+
+    Broadcasting these rows of a table that is too large as a whole leaves few lookups to shuffle.
+    ``uses`` is a count of 1 or more, and a hash of ``key`` breaks its ties. Only a histogram of a
+    few hundred steps is fetched.
+    """
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2(F.col(uses) + F.hash(key) / 2**32))
+    taken = 0
+    for level, added in sorted(table.groupBy(step).agg(F.sum(size)).collect(), reverse=True):
+        taken += added
+        if taken > max_size:
+            return step > level
+    return F.lit(True)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -4,6 +4,7 @@
 holds the count of every word, stop words included, so the text is read once for all lists.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,11 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
+# A task counts the words per sender of about this much text, which bounds the counts that it holds.
+TEXT_BYTES_PER_TASK = 16 * 2**20
+# A sender with more text than this is counted in parts.
+_TEXT_BYTES_PER_PART = TEXT_BYTES_PER_TASK // 8
+
 
 def audit_lists(list_lines: DataFrame, token_counts: DataFrame) -> DataFrame:
     """Per distinct entry of each list: its copies, whether it can match, and what it removes."""
@@ -89,15 +95,41 @@ def find_leaks(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
 
 
 def reach_by_sender(texts: DataFrame, stop_list: StopList) -> DataFrame:
-    """Each kept word's ``cnt`` and ``n_events`` per sender. A null word stands for any word."""
+    """Each kept word's ``cnt`` and ``n_events`` per sender. A null word stands for any word.
+
+    In a stretch of the log, nearly every occurrence is a new pair of sender and word. So the events
+    are dealt out by sender first, over as many tasks as their text needs, and counted there.
+    """
     events = with_copies(texts.select("event_id", "sender", "text"))
+    text_bytes = F.sum(F.octet_length("text"))
+    n_tasks = math.ceil((texts.agg(text_bytes).first()[0] or 0) / TEXT_BYTES_PER_TASK)
+    if n_tasks <= 1:
+        return _reach(events, stop_list, ["sender"])
+    n_tasks = max(n_tasks, texts.sparkSession.sparkContext.defaultParallelism)
+
+    # There are only a few busy senders per task. The missing sender may be one of them.
+    n_parts = F.ceil(text_bytes / _TEXT_BYTES_PER_PART).alias("n_parts")
+    busy = texts.groupBy(F.col("sender").alias("busy")).agg(n_parts).where("n_parts > 1")
+    marked = events.join(F.broadcast(busy), F.col("sender").eqNullSafe(F.col("busy")), "left")
+    dealt = marked.withColumn("part", F.pmod(F.hash("event_id"), "n_parts"))
+    by, is_whole = ["sender", "part"], F.col("n_parts").isNull()
+    whole, parts = (
+        _reach(dealt.where(kind).repartition(n_tasks, *by), stop_list, by).drop("part")
+        for kind in (is_whole, ~is_whole)
+    )
+    sums = (F.sum(name).alias(name) for name in ("cnt", "n_events"))
+    by_pair = parts.repartition(n_tasks, "sender", "word").groupBy("sender", "word")
+    return whole.unionByName(by_pair.agg(*sums))
+
+
+def _reach(events: DataFrame, stop_list: StopList, by: Sequence[str]) -> DataFrame:
     # In a sorted list, each word's first occurrence is the one after a different entry.
     listed = F.array_append(F.sort_array(words(F.col("text"))), F.lit(None).cast("string"))
     tokens = events.withColumn("words", listed).select("*", F.posexplode_outer("words"))
     is_first = ~F.col("col").eqNullSafe(F.get("words", F.col("pos") - 1))
     return stop_list.drop(
         tokens.where(F.col("col").isNotNull() | (F.col("pos") > 0))
-        .groupBy("sender", F.col("col").alias("word"))
+        .groupBy(*by, F.col("col").alias("word"))
         .agg(F.sum("copies").alias("cnt"), F.count_if(is_first).alias("n_events"))
     )
 

@@ -2,7 +2,7 @@
 
 import importlib.util
 from collections.abc import Callable
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -97,6 +97,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], list]) -> tuple[list, int]:
+    """What ``work`` returns, and the size of the shuffle files that it leaves."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in disk.localDirsString():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    before, result = sizes(), work()
+    return result, sum(size for path, size in sizes().items() if path not in before)
+
+
 def sql_of(query: Callable) -> str | None:
     """The SQL statement of a query: the constant of the same name in the module beside it."""
     if importlib.util.find_spec(f"{query.__module__}_sql") is None:
