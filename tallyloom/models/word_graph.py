@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import neighbours, words
 from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup, most_used, salted_lookup
+from tallyloom.operators.partitioning import pinned
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
@@ -25,6 +26,8 @@ LINKS_PER_SHARD = 100_000
 # What a word and its id are taken to need in a broadcast, besides the word's own bytes.
 _NODE_BYTES = 32
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def word_links(texts: DataFrame, stop_list: StopList) -> DataFrame:
     """``low, high, weight``: how often two different words are adjacent without stop words."""
@@ -73,7 +76,7 @@ def rank_words(
             shares = scores.withColumn("share", F.col("score") / F.col("strength"))
             score = (1 - damping + damping * F.col("received")).alias("score")
             scores = graph.pass_on(shares).select("node", "strength", "degree", score)
-            if done % graph.iterations_per_checkpoint == 0 or done == iterations:
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores, "word-scores")
                 logger.info("Scored %d words in %d of %d iterations", n_words, done, iterations)
     finally:
@@ -87,8 +90,6 @@ class _BroadcastGraph:
     No word has more edges than there are sources, which the broadcast limit bounds.
     """
 
-    iterations_per_checkpoint = 5
-
     def __init__(self, edges: DataFrame):
         by_target = edges.repartition("target").sortWithinPartitions("node")
         self.edges = by_target.persist(StorageLevel.MEMORY_AND_DISK)
@@ -126,17 +127,25 @@ class _SplitGraph:
     Only their scores, and the sums over the few edges that they start, are shuffled.
     """
 
-    # Both parts read the scores, so a plan over several iterations would double with each.
-    iterations_per_checkpoint = 1
-
     def __init__(self, edges: DataFrame, nodes: DataFrame, links_per_shard: int):
         self._is_rare = is_rare = F.col("node") < 0
         edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
         self._common = _BroadcastGraph(edges.where(~is_rare))
         self._rare = _ShardedGraph(edges.where(is_rare), nodes.where(is_rare), links_per_shard)
-        self._cached = [self._common.edges, self._rare.edges, edges]
+        self._cached_shares: list[DataFrame] = []
+        try:
+            # Once both parts are cached, the edges need not be held a second time.
+            self._common.edges.count()
+            self._rare.edges.count()
+        finally:
+            edges.unpersist()
 
     def pass_on(self, shares: DataFrame) -> DataFrame:
+        # Both parts read the shares. Unless they are pinned, the plan doubles with each iteration.
+        self._cached_shares.append(shares.persist(StorageLevel.MEMORY_AND_DISK))
+        shares = pinned(shares)
+        if len(self._cached_shares) > 1:
+            self._cached_shares.pop(0).unpersist()
         common = self._common.pass_on(shares.where(~self._is_rare)).alias("common")
         rare = self._rare.pass_on(shares.where(self._is_rare)).alias("rare")
         sums = (
@@ -146,7 +155,7 @@ class _SplitGraph:
         return common.join(rare.hint("shuffle_hash"), "node", "full").select("node", *sums)
 
     def release(self) -> None:
-        for cached in self._cached:
+        for cached in (*self._cached_shares, self._common.edges, self._rare.edges):
             cached.unpersist()
 
 
@@ -171,12 +180,11 @@ def _edges(links: DataFrame, nodes: DataFrame, node_bytes: int) -> DataFrame:
         size = _NODE_BYTES + F.octet_length("word")
         common = nodes.where(most_used(nodes, "word", "degree", size, MAX_BROADCAST_BYTES))
         tried = _with_broadcast_ids(links, common, "left")
-        has_ids = F.col("low_id").isNotNull() & F.col("high_id").isNotNull()
-        others = tried.where(~has_ids).select(*links.columns)
-        for end in ("low", "high"):
-            sizes = nodes.select(F.col("word").alias(end), F.col("degree").alias("count"))
-            others = salted_lookup(others, _ids(nodes, end), [end], sizes, F.struct("low", "high"))
-        numbered = tried.where(has_ids).unionByName(others)
+        has_low, has_high = F.col("low_id").isNotNull(), F.col("high_id").isNotNull()
+        with_low = _with_shuffled_id(tried.where(~has_low), nodes, "low", "high")
+        others = tried.where(has_low & ~has_high).drop("low").unionByName(with_low)
+        others = _with_shuffled_id(others, nodes, "high", "low_id")
+        numbered = tried.where(has_low & has_high).drop("low", "high").unionByName(others)
     both_ways = F.stack(F.lit(2), "low_id", "high_id", "high_id", "low_id")
     return numbered.select(both_ways.alias("node", "target"), "weight")
 
@@ -187,5 +195,12 @@ def _with_broadcast_ids(links: DataFrame, nodes: DataFrame, how: str) -> DataFra
     return links
 
 
+def _with_shuffled_id(links: DataFrame, nodes: DataFrame, end: str, other_end: str) -> DataFrame:
+    """Replace the word at one ``end`` by its id. A hub's links are dealt out by ``other_end``."""
+    sizes = nodes.select(F.col("word").alias(end), F.col("degree").alias("count"))
+    found = salted_lookup(links.drop(f"{end}_id"), _ids(nodes, end), [end], sizes, F.col(other_end))
+    return found.drop(end)
+
+
 def _ids(nodes: DataFrame, end: str) -> DataFrame:
     return nodes.select(F.col("word").alias(end), F.col("node").alias(f"{end}_id"))

@@ -22,3 +22,23 @@ def test_a_few_words_beyond_the_broadcast_limit_add_little_to_the_shuffle(spark,
         )
     assert split == [(*counted, pytest.approx(score, rel=1e-12)) for *counted, score in whole]
     assert n_bytes < 45 * len(named)
+
+
+def test_scores_beyond_the_broadcast_limit_are_not_written_in_every_iteration(spark, monkeypatch):
+    written, write = [], word_graph.materialize
+
+    def recording(rows, label):
+        written.append(label)
+        return write(rows, label)
+
+    monkeypatch.setattr(word_graph, "materialize", recording)
+    star = [("hub", f"w{n}", 1) for n in range(9)]
+    hub = leaf = 1.0
+    for _ in range(4):
+        hub, leaf = 0.15 + 0.85 * 9 * leaf, 0.15 + 0.85 * hub / 9
+    links = frame(spark, "low string, high string, weight bigint", star)
+    assert rows_of(word_graph.rank_words(links, iterations=4, max_broadcast_words=1)) == [
+        ("hub", 9, pytest.approx(hub, rel=1e-12)),
+        *((word, 1, pytest.approx(leaf, rel=1e-12)) for _, word, _ in star),
+    ]
+    assert written.count("word-scores") == 1
