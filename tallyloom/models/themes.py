@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import words
+from tallyloom.operators.counting import word_count
 from tallyloom.operators.events import without_retries
 from tallyloom.operators.joins import most_used
 from tallyloom.operators.partitioning import pinned
@@ -34,6 +36,9 @@ MAX_BROADCAST_CREDITS = 2**23
 # When credits are shuffled, a task works on a block of events with about this many words at most.
 OCCURRENCES_PER_BLOCK = 2**24
 
+# A word gathers its events in one block only if it occurs at most this often per block.
+_MAX_GATHERED_PER_BLOCK = 16
+
 _EVENTS_PER_SLICE = 2**17
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -70,10 +75,9 @@ class ThemeFinder:
         events = without_retries(texts.select("event_id", "text"))
         kept = stop_list.keep_words(events, words(F.col("text")))
         hashes = F.transform("kept", lambda word: F.xxhash64(word)).alias("hashes")
-        bags = materialize(kept.select("event_id", "kept"), "word-bags")
-        counts = bags.select(F.explode("kept").alias("word")).groupBy("word").count()
-        start = materialize(counts, "word-counts").withColumn("credits", self._random_credits())
-        hashed = bags.select("event_id", hashes)
+        counts = word_count(events, stop_list).withColumnRenamed("cnt", "count")
+        start = materialize(counts, "word-counts").withColumn("credits", self.random_credits())
+        hashed = kept.select("event_id", hashes)
         if start.count() * self.n_themes <= self.max_broadcast_credits:
             model = _BroadcastModel(self, materialize(hashed, "word-hashes"), start)
             return self._fit(model, n_leading)
@@ -103,7 +107,9 @@ class ThemeFinder:
             event_mixes.withColumn("theme_id", theme_id),
         )
 
-    def _random_credits(self) -> Column:
+    def random_credits(self) -> Column:
+        """The credits that a ``word`` starts with."""
+
         def draw(theme: int) -> Column:
             return 20 + 8 * (F.xxhash64("word", F.lit(self.seed), F.lit(theme)) / 2.0**63)
 
@@ -221,6 +227,7 @@ class _SplitModel:
     The credits of the commonest words are a matrix that every task gets. Those of the rare words
     are a table of each block's part in them, and go only to the blocks that hold the word. An
     iteration thus shuffles a row for each distinct word of a block, however often it occurs there.
+    Most of these rows are for infrequent words, so events that share one are put in one block.
     """
 
     def __init__(self, settings: ThemeFinder, bags: DataFrame, start: DataFrame):
@@ -229,24 +236,25 @@ class _SplitModel:
         self._words = start.withColumn("hash", F.xxhash64("word"))
         per_word = F.lit(settings.n_themes)
         is_common = most_used(start, "word", "count", per_word, settings.max_broadcast_credits)
-        self._hashes, self._credits = _fetch(self._words.where(is_common), settings.n_themes)
+        common = self._words.where(is_common)
+        self._hashes, self._credits = _fetch(common, settings.n_themes)
         sums = settings.per_theme(lambda theme: F.sum(F.col("credits")[theme]))
         n_occurrences, sizes = start.agg(F.sum("count"), sums).first()
         self._sizes = np.array(sizes)
 
         n_cores = self._spark.sparkContext.defaultParallelism
         self._n_blocks = max(n_cores, math.ceil(n_occurrences / OCCURRENCES_PER_BLOCK))
-        dealt = bags.withColumn("block", F.pmod(F.hash("event_id"), F.lit(self._n_blocks)))
-        self._events = self._in_blocks(dealt).persist()
+        self._events = self._in_blocks(self._dealt(bags, common)).persist()
         self._cached_sums: list[DataFrame] = []
         self._done = 0
 
         held = self._events.select("block", F.explode("hashes").alias("hash")).distinct()
-        rare = self._words.where(~is_common).hint("shuffle_hash")
+        rare = self._words.where(~is_common).select("hash", "word").hint("shuffle_hash")
         n_holders = F.count("*").over(Window.partitionBy("hash"))
         parts = {name: F.col("credits")[n] / n_holders for n, name in enumerate(self._names)}
         self._rare = (
             held.join(rare, "hash")
+            .withColumn("credits", settings.random_credits())
             .withColumns({"is_shared": n_holders > 1, **parts})
             .select("block", "hash", "is_shared", *self._names)
         )
@@ -316,6 +324,43 @@ class _SplitModel:
         for cached in (*self._cached_sums, self._events):
             cached.unpersist()
 
+    def _dealt(self, bags: DataFrame, common: DataFrame) -> DataFrame:
+        """Each event's ``block``, its words' ``columns`` (-1 if rare), and its rare ``hashes``.
+
+        An event follows the least frequent of its broadcast words that occurs more than once. If
+        even that one is frequent, the event goes by its id, so that no word can crowd a block.
+        """
+        listed = common.select("hash", "count").toArrow().sort_by("hash")
+        vocabulary = self._spark.sparkContext.broadcast([part.to_numpy() for part in listed])
+        too_many = _MAX_GATHERED_PER_BLOCK * self._n_blocks + 1
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, counts = vocabulary.value
+            index, base = pd.Index(known), len(known) + 1
+            # Places order the words by count, then column. The last stands for all rare words.
+            last = too_many * base
+            places = np.r_[np.where(counts > 1, counts * base + np.arange(base - 1), last), last]
+            for batch in batches:
+                hashes = batch["hashes"].flatten().to_numpy()
+                lengths = batch["hashes"].value_lengths().to_numpy()
+                columns = index.get_indexer(hashes).astype(np.int32)
+                least = np.full(len(batch), last)
+                np.minimum.at(least, np.repeat(np.arange(len(batch)), lengths), places[columns])
+                offsets, is_rare = np.r_[0, lengths.cumsum()], columns < 0
+                rare_offsets = np.r_[0, is_rare.cumsum()][offsets]
+                yield pa.record_batch(
+                    {
+                        "event_id": batch["event_id"],
+                        "leader": pa.array(least % base, mask=least == last),
+                        "columns": pa.ListArray.from_arrays(offsets, columns),
+                        "hashes": pa.ListArray.from_arrays(rare_offsets, hashes[is_rare]),
+                    }
+                )
+
+        schema = "event_id bigint, leader bigint, columns array<int>, hashes array<bigint>"
+        block = F.pmod(F.hash(F.coalesce("leader", "event_id")), F.lit(self._n_blocks))
+        return bags.mapInArrow(locate, schema).withColumn("block", block).drop("leader")
+
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_blocks, "block").sortWithinPartitions("block")
 
@@ -339,16 +384,16 @@ class _SplitModel:
         scales, smoothing = _scales(self._sizes)[:, None], self._settings.smoothing
         names, step = self._names, _EVENTS_PER_SLICE
         context = self._spark.sparkContext
-        model = context.broadcast((self._hashes, np.log(self._credits * scales + smoothing)))
+        model = context.broadcast(np.log(self._credits * scales + smoothing))
 
         def weigh(events: pa.Table, rare: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-            hashes, logs = model.value
             credits = np.array([rare[name].to_numpy() for name in names])
-            logs = np.hstack([logs, np.log(credits * scales + smoothing)])
-            known = pa.array(np.concatenate([hashes, rare["hash"].to_numpy()]))
-            waiting = pc.index_in(pc.list_flatten(events["hashes"]), known).to_numpy()
+            logs = np.hstack([model.value, np.log(credits * scales + smoothing)])
+            rows = pc.index_in(pc.list_flatten(events["hashes"]), rare["hash"].combine_chunks())
+            waiting = pc.list_flatten(events["columns"]).to_numpy().astype(np.intp)
+            waiting[waiting < 0] = model.value.shape[1] + rows.to_numpy()
             for first in range(0, len(events), step):
-                lengths = pc.list_value_length(events["hashes"].slice(first, step)).to_numpy()
+                lengths = pc.list_value_length(events["columns"].slice(first, step)).to_numpy()
                 columns, waiting = np.split(waiting, [lengths.sum()])
                 event = np.repeat(np.arange(len(lengths)), lengths)
                 fit = np.array([np.bincount(event, row[columns], len(lengths)) for row in logs])

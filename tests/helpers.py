@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import importlib.util
+import uuid
 from collections.abc import Callable
 from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
@@ -113,6 +114,21 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], list]) -> tuple[list,
     return result, sum(size for path, size in sizes().items() if path not in before)
 
 
+def stages_of(spark: SparkSession, work: Callable) -> tuple:
+    """What ``work`` returns, and the metrics of the stages that it runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = work()
+    finally:
+        context.removeJobTag(tag)
+    running, tracker = context._jsc.sc(), context.statusTracker()
+    running.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, running.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    return result, [running.statusStore().lastStageAttempt(number) for number in numbers]
+
+
 def sql_of(query: Callable) -> str | None:
     """The SQL statement of a query: the constant of the same name in the module beside it."""
     if importlib.util.find_spec(f"{query.__module__}_sql") is None:

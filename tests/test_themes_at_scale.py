@@ -7,7 +7,7 @@ import pytest
 
 from tallyloom.models import themes
 from tallyloom.operators.stop_list import StopList
-from tests.helpers import assert_same_table, frame, shuffled_bytes
+from tests.helpers import assert_same_table, frame, shuffled_bytes, stages_of
 
 
 def two_subjects(spark, n_events: int, n_words: int):
@@ -41,3 +41,18 @@ def test_themes_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch, max_b
     split = replace(finder, max_broadcast_credits=max_broadcast_credits).find(source, stop_list)
     assert_same_table(split.leading_words, whole.leading_words.toArrow())
     assert_same_table(split.event_mixes, whole.event_mixes.toArrow())
+
+
+def test_an_infrequent_word_costs_an_iteration_about_one_row(spark, monkeypatch):
+    monkeypatch.setattr(themes, "OCCURRENCES_PER_BLOCK", 5000)
+    logged = [(n, f"shared{n // 10} w{n % 13}") for n in range(20_000)]
+    logged += [(-n, f"own{n}") for n in range(1, 101)]
+    source = frame(spark, "event_id bigint, text string", logged)
+    stop_list = StopList.of(spark, [])
+
+    def cost(iterations: int) -> int:
+        finder = themes.ThemeFinder(iterations=iterations, max_broadcast_credits=8 * 2050)
+        _, stages = stages_of(spark, lambda: finder.find(source, stop_list))
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert 2000 <= cost(2) - cost(1) < 2 * 2000
