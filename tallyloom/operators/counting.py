@@ -4,6 +4,7 @@ Every count is summed inside each task before the shuffle, so a word that makes
 text costs the shuffle one row per task.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tallyloom.operators.stop_list import StopList
 
 # A task holds about this many bytes of first sightings before it merges them or passes them on.
 MAX_HELD_BYTES = 64 * 2**20
+# The sightings are compared in one task for about this much text, which bounds what a task sorts.
+SIGHTED_BYTES_PER_TASK = 32 * 2**20
 
 
 def tokenize(texts: DataFrame, text_column: str = "text") -> DataFrame:
@@ -86,7 +89,8 @@ def first_sightings(
     """Per kept word, ``first_seen``: the ``logged_at, event_id, sender`` of its first event.
 
     Spark finds the least of a struct by sorting all rows of a task. So each task first cuts its
-    occurrences down to about one per word, in bounded memory.
+    occurrences down to about one per word, in bounded memory. These are sorted only after they
+    are dealt out by word, over a number of tasks that grows with the text.
     """
     order = ["logged_at", "event_id", "sender"]
 
@@ -117,7 +121,11 @@ def first_sightings(
     split = texts.select(*order, words(F.col("text")).alias("words"))
     schema = f"{texts.select(*order).schema.toNullable().toDDL()}, word string"
     first_seen = F.min(F.struct(*order)).alias("first_seen")
-    return stop_list.drop(split.mapInArrow(earliest, schema).groupBy("word").agg(first_seen))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(text_bytes / SIGHTED_BYTES_PER_TASK))
+    dealt = split.mapInArrow(earliest, schema).repartition(n_tasks, "word")
+    return stop_list.drop(dealt.groupBy("word").agg(first_seen))
 
 
 def remove_stop_words(texts: DataFrame, stop_list: StopList) -> DataFrame:

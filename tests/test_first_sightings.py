@@ -1,13 +1,16 @@
 """The first event of each word."""
 
 import random
+from collections import Counter
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyloom.operators import counting
 from tallyloom.operators.counting import first_sightings
 from tallyloom.operators.stop_list import StopList
-from tests.helpers import at, frame, rows_of, settings
+from tests.helpers import at, executed_plan, frame, rows_of, settings
 
 TEXTS = "logged_at timestamp, event_id bigint, sender string, text string"
 
@@ -46,3 +49,15 @@ def test_the_earliest_event_wins_however_little_a_task_holds(spark, max_held_byt
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         found = first_sightings(source.coalesce(2), StopList.of(spark, ["w0"]), max_held_bytes)
         assert rows_of(found.select("word", "first_seen.*")) == sorted(expected.values())
+
+
+def test_more_text_is_sorted_in_more_tasks_and_only_after_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(counting, "SIGHTED_BYTES_PER_TASK", 500, raising=False)
+    source = frame(spark, TEXTS, [(at(), n, "feed", f"w{n % 2000:04}") for n in range(4000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = first_sightings(source.repartition(2), StopList.of(spark, []))
+        rows = rows_of(found.select("word", "first_seen.event_id", F.spark_partition_id()))
+        plan = executed_plan(found).partition("== Initial Plan ==")[0]
+    assert [row[:2] for row in rows] == [(f"w{n:04}", n) for n in range(2000)]
+    assert max(Counter(task for *_, task in rows).values()) < 100
+    assert "Sort" not in plan.partition("- Exchange ")[2]
