@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.evaluation import evaluated_once
 from tallyloom.functions.text import fold, is_word, words
 from tallyloom.operators.events import with_copies
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
@@ -21,6 +21,8 @@ from tallyloom.scratch import materialize
 TEXT_BYTES_PER_TASK = 16 * 2**20
 # A sender with more text than this is counted in parts.
 _TEXT_BYTES_PER_PART = TEXT_BYTES_PER_TASK // 8
+# What a sender's group is taken to need in a broadcast, besides the sender's name.
+_MEMBER_BYTES = 48
 
 
 def audit_lists(list_lines: DataFrame, token_counts: DataFrame) -> DataFrame:
@@ -79,9 +81,15 @@ def find_group_candidates(
 
     ``by_sender`` is from :func:`reach_by_sender`, and ``groups`` gives each ``sender`` a
     ``cluster_id``. The events of other senders are ignored.
+
+    The counts far outnumber the senders, so they pass by a hash table of the groups and are never
+    sorted. They are shuffled only if there are too many senders to broadcast.
     """
     by = ["cluster_id"]
-    members = lookup(by_sender, groups.select("sender", *by), ["sender"])
+    groups = materialize(groups.select("sender", *by), "sender-groups")
+    n_bytes = groups.agg(F.sum(_MEMBER_BYTES + F.octet_length("sender"))).first()[0] or 0
+    join = "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
+    members = lookup(by_sender, groups.hint(join), ["sender"])
     reach, totals = _summed_reach(members, by)
     return _reaching(min_share, lookup(reach, totals, by), by)
 

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import stop_list_reports
 from tallyloom.operators.stop_list import StopList
-from tallyloom.operators.stop_list_reports import reach_by_sender
-from tests.helpers import frame, rows_of, settings
+from tallyloom.operators.stop_list_reports import find_group_candidates, reach_by_sender
+from tests.helpers import frame, rows_of, settings, stages_of
 
 
 def test_the_counts_are_spread_by_the_size_of_the_text_even_for_busy_senders(spark):
@@ -29,3 +31,25 @@ def test_the_counts_are_spread_by_the_size_of_the_text_even_for_busy_senders(spa
     assert len(found) == len(counts)
     assert {row[:4] for row in found} == {(*pair, counts[pair], n_events[pair]) for pair in counts}
     assert max(Counter(task for *_, task in found).values()) < len(found) / 2
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_no_task_holds_the_counts_to_find_their_groups(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(
+        stop_list_reports, "MAX_BROADCAST_BYTES", max_broadcast_bytes, raising=False
+    )
+    groups = frame(spark, "sender string, cluster_id bigint", [(f"s{n}", n % 2) for n in range(20)])
+    one_task = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "1"}
+
+    def memory(n_senders: int) -> int:
+        counts = spark.range(100 * n_senders, numPartitions=2).selectExpr(
+            "concat('s', id div 100) AS sender",
+            "concat('w', nullif(id % 100, 0)) AS word",
+            "1L AS n_events",
+        )
+        with settings(spark, one_task):
+            found, stages = stages_of(spark, lambda: rows_of(find_group_candidates(counts, groups)))
+        assert found == sorted((n, f"w{k}", 10, 1.0, 10) for n in (0, 1) for k in range(1, 100))
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert memory(10_000) < memory(20) + 2**20
