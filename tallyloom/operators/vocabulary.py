sender_keywords: sort only the counts that can be keywords

Symptom: Ranking keywords holds more in a task than any other step, and spills on a large log.
Evidence: On 1 million events all 5.77 million counts are shuffled and sorted twice, by word and by score, for 40,000 result rows; that stage holds 136 MB in a task.
Fix: Score the most widespread words from a broadcast of fixed size, and drop before the join those that ten rarer words of the same sender are sure to beat. The keywords stay the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1040 -> 752 s, shuffle 3.04 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 3.13 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 847 -> 168 MB; at 6 GB of input CPU 4875 -> 3377 s, shuffle 21.75 -> 11.58 GB, spill 6.94 -> 0.00 GB, read 10.76 -> 18.51 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 1342 -> 273 MB; with hot keys, at 1 GB of input CPU 695 -> 722 s, shuffle 2.72 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.98 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 814 -> 101 MB.

@@ -1,15 +1,20 @@
 """Reports on the vocabulary. Most take ``counts``: ``word``, ``cnt`` and any grouping columns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.counting import kept_tokens_or_null
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, mark_candidates, most_used
 from tallyloom.operators.ordered import BLOCK, OrderedRows
 from tallyloom.operators.ranking import by_count, top, top_per_group
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
+# The words with most senders are broadcast up to this size, to rule most of them out as keywords.
+MAX_COMMON_WORDS_BYTES = 4 * 2**20
+# What a word is taken to need in that broadcast, besides its letters.
+_COMMON_WORD_BYTES = 48
+
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, each with its ``share`` of all counted occurrences."""
@@ -119,14 +124,46 @@ def sender_keywords(sender_counts: DataFrame, k: int = 10) -> DataFrame:
     decimals, so that the last bits of a logarithm do not decide between equal scores.
     """
     counts = materialize(sender_counts.where(F.col("sender").isNotNull()), "sender-counts")
-    all_senders = counts.agg(F.count_distinct("sender")).scalar()
-    rarity = (
-        counts.groupBy("word")
-        .agg(F.count("*").alias("n_senders"))
-        .withColumn("rarity", F.log(all_senders / F.col("n_senders")))
-        .where(F.col("rarity") > 0)
-    )
-    scored = lookup(counts, rarity, ["word"]).withColumn("score", F.col("cnt") * F.col("rarity"))
-    millionths = F.rint(F.col("score") * 10**6)
-    leaders = top_per_group(scored, ["sender"], [millionths.desc(), F.asc("word")], k)
+    per_word = counts.groupBy("word").agg(F.count("*").alias("n_senders"))
+    usage = materialize(per_word.where(F.col("word").isNotNull()), "word-usage")
+    contenders, all_senders = _keyword_contenders(counts, usage, k)
+    joined = lookup(contenders, usage.where(F.col("n_senders") < all_senders), ["word"])
+    scored = joined.withColumn("score", _tf_idf(F.col("cnt"), F.col("n_senders"), all_senders))
+    order = [_millionths(F.col("score")).desc(), F.asc("word")]
+    leaders = top_per_group(scored, ["sender"], order, k)
     return leaders.select("sender", "word", "word_rank", "cnt", "n_senders", "score")
+
+
+def _keyword_contenders(counts: DataFrame, usage: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The counts that may be among their sender's best ``k``, and the number of all senders.
+
+    Most counts are of the few common words, which are scored here without a shuffle. Any other word
+    scores at least as much as one use of the least common of them. For a sender with ``k`` such
+    rare words, nothing below that floor can be a keyword, so it need not be joined or sorted.
+    """
+    size = _COMMON_WORD_BYTES + F.octet_length("word")
+    common = usage.where(most_used(usage, "word", "n_senders", size, MAX_COMMON_WORDS_BYTES))
+    marked = lookup(counts, F.broadcast(common), ["word"], "left")
+    is_rare = F.col("n_senders").isNull()
+    per_sender = marked.groupBy("sender").agg(
+        F.count(F.when(is_rare & (F.col("cnt") >= 1), F.col("word"))).alias("n_rare"),
+        F.min("n_senders").alias("least_common"),
+    )
+    senders = materialize(per_sender, "senders")
+    all_senders, least_common = senders.agg(F.count("*"), F.min("least_common")).first()
+
+    floor = _tf_idf(F.lit(1), F.lit(least_common), all_senders)
+    score = _tf_idf(F.col("cnt"), F.col("n_senders"), all_senders)
+    without_floor = senders.where(F.col("n_rare") < k)
+    contenders = mark_candidates(marked, without_floor, "sender").where(
+        is_rare | F.col("is_candidate") | (_millionths(score) >= _millionths(floor))
+    )
+    return contenders.select("sender", "word", "cnt"), all_senders
+
+
+def _tf_idf(cnt: Column, n_senders: Column, all_senders: int) -> Column:
+    return cnt * F.log(all_senders / n_senders)
+
+
+def _millionths(score: Column) -> Column:
+    return F.rint(score * 10**6)
