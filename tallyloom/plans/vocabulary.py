sender_keywords: count each sender's words in tasks of bounded size

Symptom: Counting words per sender holds about twelve times a task's split in memory, and spills on full-sized splits.
Evidence: On 1 million events a task with a 10 MB split holds 117 MB of sender and word pairs, and merges so few that 8.1 million partial counts (157 MB) are shuffled.
Fix: Deal the events out by sender first, with one task for every 6 MB of text, and finish the counts there. A busy sender is counted in parts that are summed afterwards.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1040 -> 752 s, shuffle 3.04 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 3.13 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 847 -> 168 MB; at 6 GB of input CPU 4875 -> 3377 s, shuffle 21.75 -> 11.58 GB, spill 6.94 -> 0.00 GB, read 10.76 -> 18.51 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 1342 -> 273 MB; with hot keys, at 1 GB of input CPU 695 -> 722 s, shuffle 2.72 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.98 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 814 -> 101 MB.

@@ -6,6 +6,7 @@ from tallyloom.jobs.word_count import extend_stop_list
 from tallyloom.operators import stop_list_reports, vocabulary
 from tallyloom.operators.counting import count_tokens, word_count
 from tallyloom.operators.events import with_event_day
+from tallyloom.operators.sender_tasks import PART, SenderTasks
 from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
 
@@ -26,7 +27,10 @@ def top_words_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each sender apart: frequent in its events and rare in others'."""
     data = Dataset(spark, data_dir)
-    return vocabulary.sender_keywords(word_count(data.texts(), data.stop_list(), by=["sender"]))
+    texts = data.texts()
+    tasks = SenderTasks(texts)
+    counts = word_count(tasks.deal(texts), data.stop_list(), by=["sender", PART])
+    return vocabulary.sender_keywords(tasks.merge_parts(counts))
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.operators import vocabulary
+from tallyloom.operators.counting import word_count
+from tallyloom.operators.sender_tasks import PART, SenderTasks
+from tallyloom.operators.stop_list import StopList
+from tallyloom.plans.vocabulary import sender_keywords
+from tallyloom.sources.dataset import STOPWORD_LINES
 from tests.helpers import as_on_large_data, frame, rows_of, stages_of
 
 COUNTS = "sender string, word string, cnt bigint"
@@ -58,3 +64,42 @@ def test_the_keywords_are_the_same_however_many_words_are_broadcast(spark, monke
     counts += [(sender, "everywhere", 5) for sender in [*senders, "odd", "plain"]]
     found = rows_of(vocabulary.sender_keywords(frame(spark, COUNTS, counts), k=3))
     assert found == keywords_of(counts, k=3)
+
+
+def test_the_counts_of_a_sender_are_finished_in_one_task(spark, tmp_path, place):
+    # Made up for the test: 200 senders, each with 50 long words that fill all of its events.
+    own_words = "transform(sequence(1, 50), n -> concat(repeat('w', 20), n, '-', id % 200))"
+    spark.range(8000, numPartitions=40).selectExpr(
+        "id AS event_id",
+        "concat('s', id % 200) AS sender",
+        f"binary(array_join({own_words}, ' ')) AS body",
+    ).write.parquet(place("stream_events.parquet"))
+    frame(spark, STOPWORD_LINES, []).write.parquet(place("stopword_lines.parquet"))
+    found, stages = stages_of(spark, lambda: rows_of(sender_keywords(spark, str(tmp_path))))
+    assert Counter(row[3:5] for row in found) == {(40, 1): 200 * 10}
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 200 * 50
+
+
+@pytest.mark.parametrize("text_bytes_per_task", [2000, 2**20])
+def test_dealing_by_sender_changes_no_count(spark, text_bytes_per_task):
+    logged = [
+        (n, ["busy", None, f"feed{n % 50}"][n % 3], f"the own{n} w{n % 7} w{n % 5}")
+        for n in range(600)
+    ]
+    logged += [(-1, "busy", ""), (-2, "silent", None), (-3, "stopped", "the"), (-4, "", "w1")]
+    logged += [(None, "busy", "no id"), (0, "busy", "same id"), *logged[:30]]
+    source = frame(spark, "event_id bigint, sender string, text string", logged)
+    stop_list, tasks = StopList.of(spark, ["the"]), SenderTasks(source, text_bytes_per_task)
+    counts = tasks.merge_parts(word_count(tasks.deal(source), stop_list, by=["sender", PART]))
+    assert rows_of(counts) == rows_of(word_count(source, stop_list, by=["sender"]))
+
+
+@pytest.mark.parametrize("event_id", ["id", "7L"])
+def test_a_busy_sender_is_dealt_over_many_tasks_even_if_it_repeats_one_event(spark, event_id):
+    logged = spark.range(20_000, numPartitions=40).selectExpr(
+        f"{event_id} AS event_id",
+        "if(id % 2 = 0, 'busy', concat('s', id % 1000)) AS sender",
+        "'some words' AS text",
+    )
+    dealt = SenderTasks(logged, text_bytes_per_task=10_000).deal(logged)
+    assert max(Counter(rows_of(dealt.select(F.spark_partition_id()))).values()) < 2500
