@@ -7,7 +7,7 @@ first lets each task finish the counts of a few senders.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyloom.scratch import materialize
@@ -24,34 +24,45 @@ class SenderTasks:
     """A layout of ``texts`` by ``sender``, over as many tasks as their text needs."""
 
     def __init__(self, texts: DataFrame, text_bytes_per_task: int = TEXT_BYTES_PER_TASK):
-        per_sender = texts.groupBy("sender").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
-        sizes = materialize(per_sender, "sender-sizes")
-        needed = math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / text_bytes_per_task)
+        sizes = texts.groupBy("sender").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+        n_parts = F.ceil(F.col("n_bytes") * _PARTS_PER_TASK / text_bytes_per_task)
+        seen = Observation()
+        measures = F.sum("n_bytes").alias("n_bytes"), F.count_if(n_parts > 1).alias("n_busy")
+        parts = sizes.observe(seen, *measures).select("sender", n_parts).toDF("_busy", "_n_parts")
+        # There are only a few busy senders per task. The missing sender may be one of them.
+        self._busy = materialize(parts.where("_n_parts > 1"), "busy-senders")
+        needed = math.ceil((seen.get.get("n_bytes") or 0) / text_bytes_per_task)
         self._fits_one_task = needed <= 1
         self._n_tasks = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
-        # There are only a few busy senders per task. The missing sender may be one of them.
-        n_parts = F.ceil(F.col("n_bytes") * _PARTS_PER_TASK / text_bytes_per_task)
-        self._busy = sizes.select("sender", n_parts).toDF("_busy", "_n_parts").where("_n_parts > 1")
+        self._has_parts = not self._fits_one_task and seen.get["n_busy"] > 0
+
+    @property
+    def keys(self) -> list[str]:
+        """``sender``, and ``part`` if any sender is busy. It is null for those that are not."""
+        return ["sender", PART] if self._has_parts else ["sender"]
 
-    def deal(self, events: DataFrame) -> DataFrame:
-        """``events`` in tasks that can group by ``sender`` and ``part`` without a shuffle.
+    def deal(self, events: DataFrame, to_merge: bool = True) -> DataFrame:
+        """``events`` in tasks that can group by :attr:`keys` without a shuffle.
 
-        ``part`` numbers the shares of a busy sender's events, and is null for any other sender.
+        :meth:`merge_parts` gives the busy senders a scan and tasks of their own. Events that are
+        not ``to_merge`` stay together, and so get twice the tasks.
         """
         if self._fits_one_task:
-            return events.withColumn(PART, F.lit(None).cast("bigint"))
+            return events
+        if not self._has_parts:
+            return events.repartition(self._n_tasks, *self.keys)
         is_busy = F.col("sender").eqNullSafe(F.col("_busy"))
         marked = events.join(F.broadcast(self._busy), is_busy, "left")
         # By the id alone, all copies of an endlessly retried write would meet in one task.
         part = F.pmod(F.hash("event_id", F.spark_partition_id()), "_n_parts").alias(PART)
-        return marked.select(*events.columns, part).repartition(self._n_tasks, "sender", PART)
+        n_tasks = self._n_tasks if to_merge else 2 * self._n_tasks
+        return marked.select(*events.columns, part).repartition(n_tasks, *self.keys)
 
     def merge_parts(self, counts: DataFrame) -> DataFrame:
-        """Sum ``counts`` per ``sender, part, word`` into one row per ``sender`` and ``word``."""
-        whole = counts.where(F.col(PART).isNull()).drop(PART)
-        if self._fits_one_task:
-            return whole
-        pair = ["sender", "word"]
+        """Sum ``counts`` per :attr:`keys` and ``word`` into one row per sender and word."""
+        if not self._has_parts:
+            return counts
+        whole, pair = counts.where(F.col(PART).isNull()).drop(PART), ["sender", "word"]
         sums = (F.sum(name).alias(name) for name in whole.columns if name not in pair)
         parts = counts.where(F.col(PART).isNotNull()).repartition(self._n_tasks, *pair)
         return whole.unionByName(parts.groupBy(*pair).agg(*sums))

@@ -4,7 +4,6 @@
 holds the count of every word, stop words included, so the text is read once for all lists.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,13 +13,12 @@ from tallyloom.functions.evaluation import evaluated_once
 from tallyloom.functions.text import fold, is_word, words
 from tallyloom.operators.events import with_copies
 from tallyloom.operators.joins import MAX_BROADCAST_BYTES, lookup
+from tallyloom.operators.sender_tasks import PART, SenderTasks
 from tallyloom.operators.stop_list import StopList
 from tallyloom.scratch import materialize
 
 # A task counts the words per sender of about this much text, which bounds the counts that it holds.
 TEXT_BYTES_PER_TASK = 16 * 2**20
-# A sender with more text than this is counted in parts.
-_TEXT_BYTES_PER_PART = TEXT_BYTES_PER_TASK // 8
 # What a sender's group is taken to need in a broadcast, besides the sender's name.
 _MEMBER_BYTES = 48
 
@@ -70,7 +68,7 @@ def find_candidates(texts: DataFrame, stop_list: StopList, min_share: float = 0.
 
     The share is of the events that have any word, and a retried write counts once.
     """
-    reach, totals = _summed_reach(reach_by_sender(texts, stop_list), by=[])
+    reach, totals = _summed_reach(reach_by_sender(texts, stop_list, in_parts=True), by=[])
     return _reaching(min_share, reach.withColumn("all_events", totals.scalar()), by=[])
 
 
@@ -102,32 +100,16 @@ def find_leaks(token_counts: DataFrame, stop_list: StopList) -> DataFrame:
     return leaks.drop("is_stop")
 
 
-def reach_by_sender(texts: DataFrame, stop_list: StopList) -> DataFrame:
+def reach_by_sender(texts: DataFrame, stop_list: StopList, in_parts: bool = False) -> DataFrame:
     """Each kept word's ``cnt`` and ``n_events`` per sender. A null word stands for any word.
 
-    In a stretch of the log, nearly every occurrence is a new pair of sender and word. So the events
-    are dealt out by sender first, over as many tasks as their text needs, and counted there.
+    With ``in_parts``, a busy sender's word keeps a row for each part that it was counted in, which
+    saves a scan of the text. If there are such senders, their rows have a number in ``part``.
     """
+    tasks = SenderTasks(texts, TEXT_BYTES_PER_TASK)
     events = with_copies(texts.select("event_id", "sender", "text"))
-    text_bytes = F.sum(F.octet_length("text"))
-    n_tasks = math.ceil((texts.agg(text_bytes).first()[0] or 0) / TEXT_BYTES_PER_TASK)
-    if n_tasks <= 1:
-        return _reach(events, stop_list, ["sender"])
-    n_tasks = max(n_tasks, texts.sparkSession.sparkContext.defaultParallelism)
-
-    # There are only a few busy senders per task. The missing sender may be one of them.
-    n_parts = F.ceil(text_bytes / _TEXT_BYTES_PER_PART).alias("n_parts")
-    busy = texts.groupBy(F.col("sender").alias("busy")).agg(n_parts).where("n_parts > 1")
-    marked = events.join(F.broadcast(busy), F.col("sender").eqNullSafe(F.col("busy")), "left")
-    dealt = marked.withColumn("part", F.pmod(F.hash("event_id"), "n_parts"))
-    by, is_whole = ["sender", "part"], F.col("n_parts").isNull()
-    whole, parts = (
-        _reach(dealt.where(kind).repartition(n_tasks, *by), stop_list, by).drop("part")
-        for kind in (is_whole, ~is_whole)
-    )
-    sums = (F.sum(name).alias(name) for name in ("cnt", "n_events"))
-    by_pair = parts.repartition(n_tasks, "sender", "word").groupBy("sender", "word")
-    return whole.unionByName(by_pair.agg(*sums))
+    counts = _reach(tasks.deal(events, to_merge=not in_parts), stop_list, tasks.keys)
+    return counts if in_parts else tasks.merge_parts(counts)
 
 
 def _reach(events: DataFrame, stop_list: StopList, by: Sequence[str]) -> DataFrame:
@@ -144,8 +126,13 @@ def _reach(events: DataFrame, stop_list: StopList, by: Sequence[str]) -> DataFra
 
 def _summed_reach(by_sender: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Per value of ``by``: the reach of each word, and ``all_events`` that have any word."""
+    n_senders = F.count("sender")
+    if PART in by_sender.columns:
+        # Only the few senders that are in parts need the costlier distinct count.
+        is_whole, sender = F.col(PART).isNull(), F.col("sender")
+        n_senders = F.count(F.when(is_whole, sender)) + F.count_distinct(F.when(~is_whole, sender))
     summed = by_sender.groupBy(*by, "word").agg(
-        F.sum("n_events").alias("n_events"), F.count("sender").alias("n_senders")
+        F.sum("n_events").alias("n_events"), n_senders.alias("n_senders")
     )
     stored, any_word = materialize(summed, "word-reach"), F.col("word").isNull()
     totals = stored.where(any_word).select(*by, F.col("n_events").alias("all_events"))

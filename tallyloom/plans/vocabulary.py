@@ -6,7 +6,7 @@ from tallyloom.jobs.word_count import extend_stop_list
 from tallyloom.operators import stop_list_reports, vocabulary
 from tallyloom.operators.counting import count_tokens, word_count
 from tallyloom.operators.events import with_event_day
-from tallyloom.operators.sender_tasks import PART, SenderTasks
+from tallyloom.operators.sender_tasks import SenderTasks
 from tallyloom.plans.workspace import Workspace
 from tallyloom.sources.dataset import Dataset
 
@@ -29,7 +29,7 @@ def sender_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     texts = data.texts()
     tasks = SenderTasks(texts)
-    counts = word_count(tasks.deal(texts), data.stop_list(), by=["sender", PART])
+    counts = word_count(tasks.deal(texts), data.stop_list(), by=tasks.keys)
     return vocabulary.sender_keywords(tasks.merge_parts(counts))
 
 

@@ -5,9 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.jobs.word_count import extend_stop_list
 from tallyloom.operators import stop_list_reports
 from tallyloom.operators.stop_list import StopList
-from tallyloom.operators.stop_list_reports import find_group_candidates, reach_by_sender
+from tallyloom.operators.stop_list_reports import (
+    find_candidates,
+    find_group_candidates,
+    reach_by_sender,
+)
 from tests.helpers import frame, rows_of, settings, stages_of
 
 
@@ -53,3 +58,46 @@ def test_no_task_holds_the_counts_to_find_their_groups(spark, monkeypatch, max_b
         return max(stage.peakExecutionMemory() for stage in stages)
 
     assert memory(10_000) < memory(20) + 2**20
+
+
+def test_a_busy_sender_costs_no_further_scan_of_the_log(spark, place):
+    spark.range(3000, numPartitions=4).selectExpr(
+        "id % 2900 AS event_id",
+        "if(event_id % 2 = 0, 'busy', concat('feed', event_id % 100)) AS sender",
+        "binary(rpad(concat('the common own', event_id), 7000, ' ')) AS body",
+    ).write.parquet(place("log"))
+    log, stop_list = spark.read.parquet(place("log")), StopList.of(spark, ["the"])
+    found, stages = stages_of(
+        spark, lambda: rows_of(extend_stop_list(log, stop_list, place("longer.txt")))
+    )
+    assert found == [("common", 2900, 1.0, 51)]
+    scans = Counter(stage.inputRecords() for stage in stages)
+    assert scans.pop(3000) == 4
+    # The stored words are read for the number of all events and for the candidates, once each.
+    assert sum(scans.elements()) < 3 * 2900
+
+
+@pytest.mark.parametrize("padded_to", [30, 14_000])
+def test_a_sender_in_parts_counts_once_for_a_candidate(spark, padded_to):
+    logged = [
+        (n, ["busy", None, "also busy", f"feed{n % 100}"][n % 4], f"the own{n} w{n % 7} w{n % 5}")
+        for n in range(3000)
+    ]
+    logged += [(-1, "busy", ""), (-2, "silent", None), (-3, "stopped", "the"), *logged[:30]]
+    logged += [(0, "busy", "w6"), (None, "busy", "w6"), (None, "busy", "w6")]
+    logged += [(-n, None, "unsigned") for n in range(10, 60)]
+    held = [(sender, text.split()) for _, sender, text in set(logged) if text]
+    expected = []
+    for word in ["unsigned", *(f"w{n}" for n in range(7))]:
+        senders = [sender for sender, words in held if word in words]
+        expected.append((word, len(senders), len(senders) / len(held), len(set(senders) - {None})))
+
+    source = frame(spark, "event_id bigint, sender string, text string", logged).repartition(2)
+    padded = source.withColumn("text", F.rpad("text", padded_to, " "))
+    assert rows_of(find_candidates(padded, StopList.of(spark, ["the"]))) == expected
+
+
+@pytest.mark.parametrize("condition", ["false", "event_id < 0", "true"])
+def test_a_log_without_text_has_no_candidates(spark, condition):
+    silent = spark.range(3).selectExpr("id AS event_id", "'feed' AS sender", "string(null) AS text")
+    assert find_candidates(silent.where(condition), StopList.of(spark, [])).isEmpty()

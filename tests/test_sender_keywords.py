@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import vocabulary
 from tallyloom.operators.counting import word_count
-from tallyloom.operators.sender_tasks import PART, SenderTasks
+from tallyloom.operators.sender_tasks import SenderTasks
 from tallyloom.operators.stop_list import StopList
 from tallyloom.plans.vocabulary import sender_keywords
 from tallyloom.sources.dataset import STOPWORD_LINES
@@ -90,7 +90,7 @@ def test_dealing_by_sender_changes_no_count(spark, text_bytes_per_task):
     logged += [(None, "busy", "no id"), (0, "busy", "same id"), *logged[:30]]
     source = frame(spark, "event_id bigint, sender string, text string", logged)
     stop_list, tasks = StopList.of(spark, ["the"]), SenderTasks(source, text_bytes_per_task)
-    counts = tasks.merge_parts(word_count(tasks.deal(source), stop_list, by=["sender", PART]))
+    counts = tasks.merge_parts(word_count(tasks.deal(source), stop_list, by=tasks.keys))
     assert rows_of(counts) == rows_of(word_count(source, stop_list, by=["sender"]))
 
 
