@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import epoch_micros, instant
@@ -109,11 +109,11 @@ def refresh_daily_counts(events: DataFrame, stop_list: StopList, table: str) ->
     """
     daily = DailyTable(events.sparkSession, table, DAILY_COUNTS)
     counted = daily.notes.get("checksums", {})
-    checksum = F.sum(F.xxhash64("event_id").cast("decimal(28, 0)")).cast("string")
-    per_day = with_event_day(events).groupBy("event_day").agg(checksum).collect()
-    changed = {day: now for day, now in per_day if now != counted.get(str(day))}
+    per_day = _describe_days(events)
+    changed = {day: now for day, now, _ in per_day if now != counted.get(str(day))}
     if changed:
-        texts = decode_events(spread(_events_of_days(events, list(changed))))
+        filled = {split for day, _, splits in per_day if day in changed for split in splits}
+        texts = decode_events(spread(_events_of_days(events, list(changed)), len(filled)))
         daily.replace_days(
             count_with_retries(texts, stop_list, by=["event_day"]),
             days=changed,
@@ -146,6 +146,19 @@ def _expired(expiry: dict) -> Column:
     return F.col("logged_at") < F.timestamp_micros(F.lit(expiry["before"]))
 
 
+def _describe_days(events: DataFrame) -> list[Row]:
+    """Each day, a checksum of its event ids, and the splits that hold it, up to one per core."""
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return (
+        with_event_day(events)
+        .groupBy("event_day", F.spark_partition_id().alias("split"))
+        .agg(F.sum(F.xxhash64("event_id").cast("decimal(28, 0)")).alias("checksum"))
+        .groupBy("event_day")
+        .agg(F.sum("checksum").cast("string"), F.slice(F.collect_list("split"), 1, cores))
+        .collect()
+    )
+
+
 def _events_of_days(events: DataFrame, days: list[date]) -> DataFrame:
     """The events of ``days``. The range on ``ts`` is the part that the scan can skip data by."""
     start = datetime.combine(min(days), time.min)

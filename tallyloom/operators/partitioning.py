@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 _MAX_PROBED_SPLITS_PER_CORE = 8
 
 
-def spread(scanned: DataFrame) -> DataFrame:
+def spread(scanned: DataFrame, filled_splits: int | None = None) -> DataFrame:
     """Deal out the rows of a file scan if its splits would leave half of the cores or more idle.
 
     Splitting text costs far more than moving it. An input with enough splits is not shuffled.
+    Passing ``filled_splits``, the number of splits that hold rows, saves the scan that counts them.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     n_splits = scanned.rdd.getNumPartitions()
     if cores / 2 < n_splits <= cores * _MAX_PROBED_SPLITS_PER_CORE:
-        n_splits = _splits_with_rows(scanned)
+        n_splits = _splits_with_rows(scanned) if filled_splits is None else filled_splits
     return scanned.repartition(cores) if n_splits <= cores / 2 else scanned
 
 
