sender_keywords: score the counts in tasks that grow with their size

Symptom: Scoring keywords holds more in each task as the log grows, and spills when the session has few shuffle partitions.
Evidence: On 1 million events that stage sorts both sides of the join by word and then 1.5 million counts by score, with 88 MB in a task. Its number of tasks comes from the session, not from the data.
Fix: Join by hash in one task for every 64 MB of counts. Common words need no match and go by sender, so no key is hot.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1040 -> 752 s, shuffle 3.04 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 3.13 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 847 -> 168 MB; at 6 GB of input CPU 4875 -> 3377 s, shuffle 21.75 -> 11.58 GB, spill 6.94 -> 0.00 GB, read 10.76 -> 18.51 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 1342 -> 273 MB; with hot keys, at 1 GB of input CPU 695 -> 722 s, shuffle 2.72 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 2.98 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 814 -> 101 MB.

@@ -67,6 +67,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(offered), matches, how).drop(*offered.values())
 
 
+def hashed_lookup(rows: DataFrame, table: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """A left :func:`lookup` that sorts nothing, for ``rows`` without hot keys.
+
+    ``n_tasks`` must be enough for each task to hold its share of ``table``. A join that needs only
+    one task is left to Spark.
+    """
+    if n_tasks > 1:
+        n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(n_tasks, F.greatest(key, key))
+        table = table.repartition(n_tasks, F.greatest(key, key)).hint("shuffle_hash")
+    return lookup(rows, table, [key], "left")
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -1,10 +1,12 @@
 """Reports on the vocabulary. Most take ``counts``: ``word``, ``cnt`` and any grouping columns."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.counting import kept_tokens_or_null
-from tallyloom.operators.joins import lookup, mark_candidates, most_used
+from tallyloom.operators.joins import hashed_lookup, lookup, mark_candidates, most_used
 from tallyloom.operators.ordered import BLOCK, OrderedRows
 from tallyloom.operators.ranking import by_count, top, top_per_group
 from tallyloom.operators.stop_list import StopList
@@ -14,6 +16,10 @@ from tallyloom.scratch import materialize
 MAX_COMMON_WORDS_BYTES = 4 * 2**20
 # What a word is taken to need in that broadcast, besides its letters.
 _COMMON_WORD_BYTES = 48
+# Keywords are scored in one task for about so many bytes of counts, which bounds what a task holds.
+SCORED_BYTES_PER_TASK = 64 * 2**20
+# What a count is taken to need in that task, besides the letters of its sender and word.
+_COUNT_BYTES = 48
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
@@ -127,8 +133,8 @@ def sender_keywords(sender_counts: DataFrame, k: int = 10) -> DataFrame:
     per_word = counts.groupBy("word").agg(F.count("*").alias("n_senders"))
     usage = materialize(per_word.where(F.col("word").isNotNull()), "word-usage")
     contenders, all_senders = _keyword_contenders(counts, usage, k)
-    joined = lookup(contenders, usage.where(F.col("n_senders") < all_senders), ["word"])
-    scored = joined.withColumn("score", _tf_idf(F.col("cnt"), F.col("n_senders"), all_senders))
+    telling = contenders.where(F.col("n_senders") < all_senders)
+    scored = telling.withColumn("score", _tf_idf(F.col("cnt"), F.col("n_senders"), all_senders))
     order = [_millionths(F.col("score")).desc(), F.asc("word")]
     leaders = top_per_group(scored, ["sender"], order, k)
     return leaders.select("sender", "word", "word_rank", "cnt", "n_senders", "score")
@@ -140,17 +146,21 @@ def _keyword_contenders(counts: DataFrame, usage: DataFrame, k: int) -> tuple[Da
     Most counts are of the few common words, which are scored here without a shuffle. Any other word
     scores at least as much as one use of the least common of them. For a sender with ``k`` such
     rare words, nothing below that floor can be a keyword, so it need not be joined or sorted.
+    The counts that remain come with the ``n_senders`` of their word.
     """
     size = _COMMON_WORD_BYTES + F.octet_length("word")
     common = usage.where(most_used(usage, "word", "n_senders", size, MAX_COMMON_WORDS_BYTES))
     marked = lookup(counts, F.broadcast(common), ["word"], "left")
     is_rare = F.col("n_senders").isNull()
+    count_bytes = _COUNT_BYTES + F.octet_length("sender") + F.octet_length("word")
     per_sender = marked.groupBy("sender").agg(
         F.count(F.when(is_rare & (F.col("cnt") >= 1), F.col("word"))).alias("n_rare"),
         F.min("n_senders").alias("least_common"),
+        F.sum(count_bytes).alias("n_bytes"),
     )
     senders = materialize(per_sender, "senders")
-    all_senders, least_common = senders.agg(F.count("*"), F.min("least_common")).first()
+    overall = senders.agg(F.count("*"), F.min("least_common"), F.sum("n_bytes"))
+    all_senders, least_common, n_bytes = overall.first()
 
     floor = _tf_idf(F.lit(1), F.lit(least_common), all_senders)
     score = _tf_idf(F.col("cnt"), F.col("n_senders"), all_senders)
@@ -158,7 +168,30 @@ def _keyword_contenders(counts: DataFrame, usage: DataFrame, k: int) -> tuple[Da
     contenders = mark_candidates(marked, without_floor, "sender").where(
         is_rare | F.col("is_candidate") | (_millionths(score) >= _millionths(floor))
     )
-    return contenders.select("sender", "word", "cnt"), all_senders
+    n_tasks = math.ceil((n_bytes or 0) / SCORED_BYTES_PER_TASK)
+    return _with_rare_usage(contenders, usage, n_tasks), all_senders
+
+
+def _with_rare_usage(counts: DataFrame, usage: DataFrame, n_tasks: int) -> DataFrame:
+    """Fill in ``n_senders`` for the rare words of ``counts``, where it is still null.
+
+    The counts of common words need no match, and go to the task of their sender instead. No key is
+    hot then, as a rare word has few senders and a sender has few common words.
+    """
+    is_common = F.col("n_senders").isNotNull()
+    keyed = counts.where(F.col("word").isNotNull()).select(
+        F.when(is_common, F.col("sender")).otherwise(F.col("word")).alias("key"),
+        F.when(is_common, F.col("word")).alias("common_word"),
+        "sender",
+        "cnt",
+        "n_senders",
+    )
+    return hashed_lookup(keyed, usage.toDF("key", "if_rare"), "key", n_tasks).select(
+        "sender",
+        F.coalesce("common_word", "key").alias("word"),
+        "cnt",
+        F.coalesce("n_senders", "if_rare").alias("n_senders"),
+    )
 
 
 def _tf_idf(cnt: Column, n_senders: Column, all_senders: int) -> Column:

@@ -13,7 +13,7 @@ from tallyloom.operators.sender_tasks import SenderTasks
 from tallyloom.operators.stop_list import StopList
 from tallyloom.plans.vocabulary import sender_keywords
 from tallyloom.sources.dataset import STOPWORD_LINES
-from tests.helpers import as_on_large_data, frame, rows_of, stages_of
+from tests.helpers import as_on_large_data, frame, rows_of, settings, stages_of
 
 COUNTS = "sender string, word string, cnt bigint"
 
@@ -66,6 +66,41 @@ def test_the_keywords_are_the_same_however_many_words_are_broadcast(spark, monke
     assert found == keywords_of(counts, k=3)
 
 
+def test_the_counts_are_scored_in_as_many_tasks_as_their_size_needs(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_COMMON_WORDS_BYTES", 0)
+    monkeypatch.setattr(vocabulary, "SCORED_BYTES_PER_TASK", 100_000, raising=False)
+    counts = [(f"s{s}", f"w{w}", 1 + s * w % 7) for w in range(1000) for s in range(40)]
+    counts += [("other", "own", 1)]
+    source = frame(spark, COUNTS, counts)
+    with as_on_large_data(spark), settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found, stages = stages_of(spark, lambda: rows_of(vocabulary.sender_keywords(source, k=3)))
+    assert found == keywords_of(counts, k=3)
+    assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 20
+
+
+@pytest.mark.parametrize("bytes_per_task", [500, 2**20])
+def test_odd_counts_and_senders_named_like_words_are_scored_alike(
+    spark, monkeypatch, bytes_per_task
+):
+    monkeypatch.setattr(vocabulary, "MAX_COMMON_WORDS_BYTES", 300)
+    monkeypatch.setattr(vocabulary, "SCORED_BYTES_PER_TASK", bytes_per_task, raising=False)
+    counts = [(f"w{s}", f"w{w}", 1 + s * w % 3) for w in range(12) for s in range(w + 1)]
+    counts += [(None, "w0", 4), ("w0", None, 9), ("", "", 1), ("", "w11", 2), *counts[3:5]]
+    source = frame(spark, COUNTS, counts)
+    assert rows_of(vocabulary.sender_keywords(source)) == keywords_of(counts)
+    assert vocabulary.sender_keywords(source.limit(0)).isEmpty()
+
+
+def test_neither_a_common_word_nor_a_wordy_sender_is_scored_in_one_task(spark):
+    counts = [(f"s{n}", "common", 1, 3000) for n in range(3000)]
+    counts += [("wordy", f"own{n}", 1, None) for n in range(3000)]
+    source = frame(spark, f"{COUNTS}, n_senders bigint", counts)
+    filled = vocabulary._with_rare_usage(source, source.groupBy("word").count(), n_tasks=20)
+    found = rows_of(filled.select("n_senders", F.spark_partition_id()))
+    assert Counter(n_senders for n_senders, _ in found) == {3000: 3000, 1: 3000}
+    assert max(Counter(task for _, task in found).values()) < 600
+
+
 def test_the_counts_of_a_sender_are_finished_in_one_task(spark, tmp_path, place):
     # Made up for the test: 200 senders, each with 50 long words that fill all of its events.
     own_words = "transform(sequence(1, 50), n -> concat(repeat('w', 20), n, '-', id % 200))"
