@@ -1,6 +1,7 @@
 """The word count and the upkeep of its tables."""
 
 from datetime import date, datetime, time
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ COUNTS_BY_RUN = Layout("word string, cnt bigint, last_run bigint", key=["word"])
 TOTALS = Layout("word string, cnt bigint", key=["word"], merge={"cnt": "sum"})
 DAILY_COUNTS = "event_day date, word string, cnt bigint, n_events bigint"
 
+# Only the longest stretches of unchanged days are skipped, which keeps the scan's filter short.
+_MAX_SKIPPED_GAPS = 32
+
 
 def count_words(
     spark: SparkSession,
@@ -160,8 +164,19 @@ def _describe_days(events: DataFrame) -> list[Row]:
 
 
 def _events_of_days(events: DataFrame, days: list[date]) -> DataFrame:
-    """The events of ``days``. The range on ``ts`` is the part that the scan can skip data by."""
-    start = datetime.combine(min(days), time.min)
-    end = datetime.combine(max(days), time.max)
-    in_range = events.where(F.col("ts").between(instant(start), instant(end)))
-    return with_event_day(in_range).where(F.col("event_day").isin(days))
+    """The events of ``days``. The ranges on ``ts`` are the part that the scan can skip data by."""
+    ts = F.col("ts")
+    in_range = ts.between(_start_of(min(days)), _end_of(max(days)))
+    gaps = [(day, later) for day, later in pairwise(sorted(days)) if (later - day).days > 1]
+    gaps.sort(key=lambda gap: gap[1] - gap[0], reverse=True)
+    for day, later in gaps[:_MAX_SKIPPED_GAPS]:
+        in_range &= (ts <= _end_of(day)) | (ts >= _start_of(later))
+    return with_event_day(events.where(in_range)).where(F.col("event_day").isin(days))
+
+
+def _start_of(day: date) -> Column:
+    return instant(datetime.combine(day, time.min))
+
+
+def _end_of(day: date) -> Column:
+    return instant(datetime.combine(day, time.max))

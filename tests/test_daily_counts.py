@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.jobs import word_count
 from tallyloom.jobs.word_count import DAILY_COUNTS, refresh_daily_counts
 from tallyloom.operators.stop_list import StopList
 from tallyloom.sources.daily_table import DailyTable
@@ -34,6 +35,34 @@ def test_a_refresh_knows_whether_to_spread_without_a_further_scan(spark, place,
     assert (len(scans), len(passed_on)) == ((4, 1) if all_days_are_new else (3, 2))
 
 
+def test_a_very_late_event_does_not_have_the_days_in_between_read_again(spark, place):
+    n_events = 20 * EVENTS_PER_DAY
+    spark.range(n_events, numPartitions=20).selectExpr(
+        "id AS event_id",
+        f"timestamp_seconds(id div {EVENTS_PER_DAY} * 86400) AS ts",
+        "binary('cat') AS body",
+    ).write.parquet(place("log"))
+    log, stop_list = spark.read.parquet(place("log")), StopList.of(spark, [])
+    earlier = log.where(log.event_id.between(1, n_events - 2))
+    refresh_daily_counts(earlier, stop_list, place("daily"))
+
+    counts, stages = stages_of(spark, lambda: refresh_daily_counts(log, stop_list, place("daily")))
+    assert [row[1:] for row in rows_of(counts)] == [("cat", EVENTS_PER_DAY, EVENTS_PER_DAY)] * 20
+    # The whole log is read once for its checksums, and only its first and last day after that.
+    assert sum(stage.inputRecords() for stage in stages) <= n_events + 3 * 2 * EVENTS_PER_DAY
+
+
+@pytest.mark.parametrize("max_gaps", [1, 32])
+def test_days_beside_a_gap_keep_their_first_last_and_odd_rows(spark, place, monkeypatch, max_gaps):
+    monkeypatch.setattr(word_count, "_MAX_SKIPPED_GAPS", max_gaps, raising=False)
+    days, logged = [1, 3, 4, 9], []
+    for day in days:
+        logged += [event(day, "cat", at(day))] * 2 + [event(None, "cat", at(day, 24, -1))]
+        logged += [event(-day, None, at(day)), event(100 + day, "", at(day))]
+    counts = refresh_daily_counts(events(spark, *logged), StopList.of(spark, []), place("daily"))
+    assert rows_of(counts) == [(date(2025, 3, day), "cat", 3, 2) for day in days]
+
+
 def test_odd_rows_count_alike_and_restate_nothing_however_the_log_is_split(spark, place):
     logged = [event(1, "the cat")] * 2 + [event(1, "cat dog"), event(None, "dog", sender=None)]
     logged += [event(2, None, at(2)), event(3, "", at(2)), event(4, "the", at(2))]
